@@ -1,0 +1,185 @@
+"""Load epidemic reports, explore them, and train and apply a next-day case model."""
+
+import argparse
+import logging
+from collections.abc import Callable, Sequence
+from dataclasses import fields
+
+from pyspark.sql import DataFrame, SparkSession
+
+from epiloom.functions.parsing import parse_run_date
+from epiloom.ml.model import NextDayModel
+from epiloom.ml.settings import BoostingSettings
+from epiloom.ml.trees import TreeEnsemble
+from epiloom.plans import exploration, loading, scoring, training
+from epiloom.plans.store import Store
+from epiloom.queries.catalog import QUERIES
+from epiloom.schema import FORECAST_START, SCORING_END, TEST_START
+from epiloom.session import build_session
+from epiloom.sources.inputs import SCHEMAS, read_inputs, read_landed_files
+from epiloom.sources.storage import scratch_scope
+from epiloom.sources.table import Table
+
+Arguments = argparse.Namespace
+
+
+def load(spark: SparkSession, args: Arguments) -> None:
+    """Store downloads: everything, or with --date the facts of that day."""
+    loading.load_feed(_feed(spark, args), Store(spark, args.store), args.date, args.append)
+
+
+def replay(spark: SparkSession, args: Arguments) -> None:
+    """Work through a queue of load requests, going on where an earlier call stopped."""
+    requests, records = read_inputs(spark, args.data, "run_requests", "raw_locations")
+    loading.replay_runs(requests, records, Store(spark, args.store)).orderBy("run_id").show(truncate=False)
+
+
+def explore(spark: SparkSession, args: Arguments) -> None:
+    """Write the exploration report."""
+    exploration.write_report(*_stored_tables(spark, args), args.out, args.forecast_start)
+
+
+def train(spark: SparkSession, args: Arguments) -> None:
+    """Train the next-day model, save it and report its R-squared on the test period."""
+    training.train_model(*_stored_tables(spark, args), args.model, args.test_start, args.forecast_start, _settings(args))
+
+
+def tune(spark: SparkSession, args: Arguments) -> None:
+    """Cross-validate learning rates and depths, and report the best."""
+    periods = args.test_start, args.forecast_start
+    results = training.tune_model(*_stored_tables(spark, args), *periods, _settings(args), args.rates, args.depths)
+    Table(spark, args.out).replace(results)
+
+
+def score(spark: SparkSession, args: Arguments) -> None:
+    """Score a date range, or with --date one day, and store the scores as JSON lines."""
+    tables, scores = _stored_tables(spark, args), Table.by_month(spark, args.out, file_format="json")
+    first, last = (args.date, args.date) if args.date else (args.first, args.last)
+    if args.model:
+        scored = scoring.score_range_with_model(*tables, NextDayModel.load(spark, args.model), scores, first, last)
+    elif args.date:
+        scored = scoring.score_day(*tables, _trees(spark, args), scores, args.date)
+    else:
+        scored = scoring.score_range(*tables, _trees(spark, args), scores, first, last)
+    scoring.last_scores(scored).show(truncate=False)
+
+
+def load_and_score(spark: SparkSession, args: Arguments) -> None:
+    """Load downloads and score them; repeat a --run to go on with its unfinished stage."""
+    store, scores = Store(spark, args.store), Table.by_month(spark, args.out, file_format="json")
+    scoring.load_and_score(_feed(spark, args), store, _trees(spark, args), scores, args.run, args.first, args.last)
+
+
+def query(spark: SparkSession, args: Arguments) -> None:
+    """Run a named query and show its first rows, or with --out store them all."""
+    result = QUERIES[args.name](spark, args.data)
+    if args.out:
+        Table(spark, args.out).replace(result)
+    else:
+        result.show(truncate=40)
+
+
+def _feed(spark: SparkSession, args: Arguments) -> DataFrame:
+    if args.files:
+        return read_landed_files(spark, args.files)
+    return spark.read.schema(SCHEMAS["feed_files"]).parquet(args.feed_table)
+
+
+def _stored_tables(spark: SparkSession, args: Arguments) -> list[DataFrame]:
+    if args.data:
+        return read_inputs(spark, args.data, "observations", "location_info")
+    store = Store(spark, args.store)
+    return [store.observations(), store.location_info()]
+
+
+def _trees(spark: SparkSession, args: Arguments) -> TreeEnsemble:
+    return TreeEnsemble.load(spark.read.schema(SCHEMAS["model_nodes"]).parquet(args.nodes))
+
+
+def _settings(args: Arguments) -> BoostingSettings:
+    return BoostingSettings(**{field.name: getattr(args, field.name) for field in fields(BoostingSettings)})
+
+
+def _feed_options(parser: argparse.ArgumentParser) -> None:
+    feed = parser.add_mutually_exclusive_group(required=True)
+    feed.add_argument("--files", help="a downloaded JSON file, or a folder of them")
+    feed.add_argument("--feed-table", help="a Parquet table of downloads, shaped like feed_files")
+    parser.add_argument("--store", required=True, help="the folder of the fact and location tables")
+
+
+def _source_options(parser: argparse.ArgumentParser) -> None:
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--store", help="a folder that the load job has filled")
+    source.add_argument("--data", help="a folder with observations.parquet and location_info.parquet")
+
+
+def _training_options(parser: argparse.ArgumentParser) -> None:
+    _source_options(parser)
+    parser.add_argument("--test-start", type=parse_run_date, default=TEST_START)
+    parser.add_argument("--forecast-start", type=parse_run_date, default=FORECAST_START)
+    for field in fields(BoostingSettings):
+        parser.add_argument(f"--{field.name.replace('_', '-')}", type=field.type, default=field.default)
+
+
+def _scoring_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--first", type=parse_run_date, default=TEST_START)
+    parser.add_argument("--last", type=parse_run_date, default=SCORING_END)
+    parser.add_argument("--out", required=True, help="the folder of the score table")
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The commands and their options."""
+    root = argparse.ArgumentParser(prog="epiloom", description=__doc__)
+    commands = root.add_subparsers(required=True, metavar="command")
+
+    def command(run: Callable, *option_groups: Callable) -> argparse.ArgumentParser:
+        parser = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
+        parser.set_defaults(run_command=run)
+        for add_options in option_groups:
+            add_options(parser)
+        return parser
+
+    parser = command(load, _feed_options)
+    parser.add_argument("--date", type=parse_run_date, help="the run date of a daily load")
+    parser.add_argument("--append", action="store_true", help="add rows instead of replacing their dates")
+
+    parser = command(replay)
+    parser.add_argument("--data", required=True, help="a folder with run_requests.parquet and raw_locations.parquet")
+    parser.add_argument("--store", required=True)
+
+    parser = command(explore, _source_options)
+    parser.add_argument("--forecast-start", type=parse_run_date, default=FORECAST_START)
+    parser.add_argument("--out", required=True)
+
+    command(train, _training_options).add_argument("--model", required=True, help="the folder to save the model in")
+
+    parser = command(tune, _training_options)
+    parser.add_argument("--rates", type=float, nargs="+", default=training.LEARNING_RATES)
+    parser.add_argument("--depths", type=int, nargs="+", default=training.DEPTHS)
+    parser.add_argument("--out", required=True)
+
+    parser = command(score, _source_options, _scoring_options)
+    parser.add_argument("--date", type=parse_run_date, help="the run date of a daily scoring run")
+    model = parser.add_mutually_exclusive_group(required=True)
+    model.add_argument("--model", help="a folder that the train job has saved a model in")
+    model.add_argument("--nodes", help="a Parquet table of tree nodes over unscaled features")
+
+    parser = command(load_and_score, _feed_options, _scoring_options)
+    parser.add_argument("--nodes", required=True, help="a Parquet table of tree nodes over unscaled features")
+    parser.add_argument("--run", required=True, help="a name for this run")
+
+    parser = command(query)
+    parser.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
+    parser.add_argument("--data", required=True, help="the folder of the input tables")
+    parser.add_argument("--out")
+    return root
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command; its arguments are checked before Spark is started."""
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("epiloom").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session()
+    with scratch_scope(spark):
+        args.run_command(spark, args)

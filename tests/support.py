@@ -1,34 +1,30 @@
 """Helpers for running SQL over the input tables and comparing results."""
 
+import contextlib
 import importlib
-import inspect
+import io
+import itertools
 import math
-import pkgutil
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable, Iterator
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import epiloom.queries
+from epiloom.queries.catalog import QUERIES
 from epiloom.sources.inputs import SCHEMAS
+from epiloom.sources.storage import Versions
+from epiloom.sources.table import Table
 
 
-def named_queries() -> dict[str, tuple[Callable, str | None]]:
-    """Every named query with the SQL that states its result, if there is any."""
-    found = {}
-    for module_info in pkgutil.iter_modules(epiloom.queries.__path__):
-        if module_info.name.endswith("_sql") or module_info.name == "common":
-            continue
-        module = importlib.import_module(f"epiloom.queries.{module_info.name}")
-        statements = importlib.import_module(f"{module.__name__}_sql")
-        for name, query in inspect.getmembers(module, inspect.isfunction):
-            if query.__module__ == module.__name__ and not name.startswith("_"):
-                found[name] = query, getattr(statements, name.upper(), None)
-    return found
+def sql_of(name: str) -> str | None:
+    """The SQL that states a named query's result, if there is any."""
+    return getattr(importlib.import_module(f"{QUERIES[name].__module__}_sql"), name.upper(), None)
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
@@ -39,14 +35,46 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
-def frame(spark: SparkSession, rows: Iterable, schema: str) -> DataFrame:
-    """A DataFrame from tuples, or from dicts that may leave out columns."""
+def arrow_table(rows: Iterable, schema: str) -> pa.Table:
+    """A table from tuples, or from dicts that may leave out columns."""
     struct = StructType.fromDDL(schema)
     records = [row if isinstance(row, dict) else dict(zip(struct.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return pa.Table.from_pylist(records, to_arrow_schema(struct))
+
+
+def frame(spark: SparkSession, rows: Iterable, schema: str) -> DataFrame:
+    """Such rows as a DataFrame; ``schema`` may also be the name of an input table."""
+    schema = SCHEMAS.get(schema, schema)
+    return spark.createDataFrame(arrow_table(rows, schema), schema)
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+@contextlib.contextmanager
+def stopping_at(table: Table, write: int = 1) -> Iterator[None]:
+    """Make a job stop when its nth write to ``table`` has put down its files but not published them."""
+    writes, publish = itertools.count(1), Versions.publish
+
+    def interrupted(versions: Versions, record: dict) -> None:
+        if versions is table._versions and next(writes) == write:
+            raise InterruptedError("stopped on purpose")
+        publish(versions, record)
+
+    with mock.patch.object(Versions, "publish", interrupted), pytest.raises(Exception, match="stopped on purpose"):
+        yield
+
+
+def files_in(folder: Path) -> set[Path]:
+    """The data files below a folder."""
+    return set(folder.rglob("part-*"))
 
 
 def rows_of(result: DataFrame | pa.Table | Iterable) -> list[tuple]:
