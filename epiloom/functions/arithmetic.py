@@ -18,11 +18,6 @@ def rounded_ratio(numerator: str, denominator: str, places: int = 5) -> Column:
     return F.expr(f"CASE WHEN {defined} THEN coalesce({rounded} + 0D, 0D) END")
 
 
-def double_sql(value: float | None) -> str:
-    """An SQL literal for exactly this double."""
-    return "double(NULL)" if value is None else f"double('{value!r}')"
-
-
 def sum_or_zero(name: str) -> Column:
     """An aggregate: the sum of a column, zero if it has no values."""
     return F.coalesce(F.sum(name), F.lit(0.0))

@@ -1,0 +1,149 @@
+"""A few trees that grow together, one level in each pass over the data."""
+
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+
+import numpy as np
+
+from epiloom.ml.histograms import BINS, Histogram, tally
+from epiloom.ml.settings import BoostingSettings
+
+MIN_GAIN = 1e-12
+
+# A node sends bins up to ``cut`` to child ``left`` and the others to ``left + 1``. A leaf is its
+# own left child and its cut lets every bin pass.
+NODE = np.dtype(
+    [
+        ("tree", np.intp),
+        ("left", np.intp),
+        ("feature", np.intp),
+        ("rows", float),
+        ("value", float),
+        ("gain", float),
+        ("depth", np.int32),
+        ("cut", np.uint8),
+        ("missing_right", np.uint8),
+    ],
+    align=True,
+)
+
+
+@dataclass(frozen=True)
+class Grove:
+    """Trees that share a sample of the rows, each with its own sample of ``features``.
+
+    The first nodes are the roots.
+    """
+
+    model: int
+    settings: BoostingSettings
+    features: np.ndarray
+    row_seed: np.uint64
+    nodes: np.ndarray
+    levels: int = 0
+
+    @classmethod
+    def start(cls, model: int, settings: BoostingSettings, number: int, trees: int, width: int) -> "Grove":
+        """Bare roots; ``number`` decides which rows and which of ``width`` features they see."""
+        random = np.random.default_rng([settings.seed, number])
+        sampled = max(1, int(width * settings.feature_sample))
+        features = np.sort([random.permutation(width)[:sampled] for _ in range(trees)])
+        row_seed = random.integers(2**64, dtype=np.uint64) | np.uint64(1)
+        return cls(model, settings, features, row_seed, _leaves(0, np.arange(trees), 0))
+
+    @property
+    def is_finished(self) -> bool:
+        """Whether the trees have had a pass for each of their levels."""
+        return self.levels == self.settings.max_depth
+
+    @property
+    def leaves(self) -> np.ndarray:
+        """The places of the leaves among the nodes, tree by tree."""
+        leaves = np.flatnonzero(self.nodes["left"] == np.arange(len(self.nodes)))
+        return leaves[self.nodes["tree"][leaves].argsort(kind="stable")]
+
+    def predict(self, bins: np.ndarray) -> np.ndarray:
+        """The sum of the trees' leaf values for each row."""
+        main, rows, reached = self._route(bins)
+        values = self.nodes["value"]
+        beyond_main = values - values[main][self.nodes["tree"]]
+        return values[main].sum() + np.bincount(rows, beyond_main.take(reached), bins.shape[1])
+
+    def histogram(self, bins: np.ndarray, keys: np.ndarray, residuals: np.ndarray) -> Histogram:
+        """The tallies of all leaves over the sampled ones of these rows. Histograms add up."""
+        # Sampling by a hash of the id is the same on every retry and under every partitioning.
+        sample = np.flatnonzero((keys * self.row_seed) >> np.uint64(32) < self.settings.row_sample * 2**32)
+        return Histogram.of(self._tallies(bins.take(sample, axis=1), residuals.take(sample)))
+
+    def grown(self, histogram: Histogram) -> "Grove":
+        """The trees with every leaf split where that lowers the squared error most."""
+        if len(histogram.cells) == 0:
+            return self.stunted()
+        best = histogram.best_splits(self.features.shape[1], self.settings)
+        nodes, leaves, split = self.nodes.copy(), self.leaves, best.gain > MIN_GAIN
+        nodes["rows"][leaves], nodes["value"][leaves] = best.whole.real, self._leaf_values(best.whole)
+
+        parents = leaves[split]
+        nodes["left"][parents] = len(nodes) + 2 * np.arange(len(parents))
+        nodes["feature"][parents] = self.features[nodes["tree"][parents], best.feature[split]]
+        nodes["cut"][parents] = best.cut[split]
+        nodes["missing_right"][parents] = best.missing_right[split]
+        nodes["gain"][parents] = best.gain[split]
+
+        sides = np.column_stack([best.left, best.whole - best.left])[split].ravel()
+        children = _leaves(len(nodes), nodes["tree"][parents].repeat(2), nodes["depth"][parents].repeat(2) + 1)
+        children["rows"], children["value"] = sides.real, self._leaf_values(sides)
+        return replace(self, nodes=np.concatenate([nodes, children]), levels=self.levels + 1)
+
+    def stunted(self) -> "Grove":
+        """The grove finished as it is, for want of rows."""
+        return replace(self, levels=self.settings.max_depth)
+
+    def _leaf_values(self, tallies: np.ndarray) -> np.ndarray:
+        return self.settings.leaf_weight(len(self.features)) * tallies.imag / (tallies.real + self.settings.l2_penalty)
+
+    def _tallies(self, bins: np.ndarray, residuals: np.ndarray) -> Iterator[np.ndarray]:
+        """Each tree's tallies. Its main leaf gets what the others leave of the tallies of all rows."""
+        (overall,) = tally(bins, residuals, np.zeros(1, np.intp), 1)
+        main, strays, reached = self._route(bins)
+        leaves, tree_of = self.leaves, self.nodes["tree"]
+        ends = tree_of.take(reached).searchsorted(np.arange(1, len(main)))
+        for tree, (rows, leaf_of_row) in enumerate(zip(np.split(strays, ends), np.split(reached, ends))):
+            own, features = leaves[tree_of[leaves] == tree], self.features[tree]
+            found = [bins[feature].take(rows) for feature in features]
+            tallies = tally(found, residuals.take(rows), own.searchsorted(leaf_of_row), len(own))
+            tallies[own == main[tree]] = overall[features] - tallies.sum(axis=0)
+            yield tallies
+
+    def _route(self, bins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each tree's main leaf and, tree by tree, the rows that end in another leaf, with that leaf.
+
+        The main leaf lies behind the larger side of every split. Case counts are so uneven that it
+        takes most rows, and these need not be followed one by one.
+        """
+        left, feature, sizes, shift = (self.nodes[name].copy() for name in ("left", "feature", "rows", "missing_right"))
+        first_right = self.nodes["cut"] + 1 - shift
+
+        def goes_right(node: np.ndarray, found: np.ndarray) -> np.ndarray:
+            # Taking 1 from a byte turns bin 0, the missing values, into the highest bin.
+            return found - shift.take(node) >= first_right.take(node)
+
+        main = np.arange(len(self.features))
+        strays = np.zeros((len(main), bins.shape[1]), bool)
+        for _ in range(self.levels):
+            right_is_larger = 2 * sizes[left[main]] < sizes[main]
+            strays |= goes_right(main[:, None], bins[feature[main]]) != right_is_larger[:, None]
+            main = left[main] + right_is_larger
+
+        node, rows = np.divmod(np.flatnonzero(strays), bins.shape[1])
+        starts = feature * bins.shape[1]
+        for _ in range(self.levels):
+            node = left.take(node) + goes_right(node, bins.take(starts.take(node) + rows))
+        return main, rows, node
+
+
+def _leaves(first: int, trees: np.ndarray, depths: np.ndarray | int) -> np.ndarray:
+    nodes = np.zeros(len(trees), NODE)
+    nodes["tree"], nodes["depth"] = trees, depths
+    nodes["left"], nodes["cut"] = first + np.arange(len(trees)), BINS - 1
+    return nodes

@@ -1,7 +1,12 @@
-"""What a training task computes: histograms of its rows, and splits from summed histograms."""
+"""What training tasks send to the reducers, and how a reducer reads the best splits from it.
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+All that a split needs to know of a set of rows is its tally: the number of rows and the sum of
+their residuals. A tally is kept as the two parts of a complex number, so numpy adds both at once.
+"""
+
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -9,132 +14,95 @@ from epiloom.ml.settings import BoostingSettings
 
 # Each feature is cut into this many bins. Bin 0 holds the missing values.
 BINS = 40
-MIN_GAIN = 1e-12
-
-# A node sends bins up to ``cut`` to child ``left`` and the others to ``left + 1``. A leaf is its
-# own left child and its cut lets every bin pass.
-NODE = np.dtype(
-    [
-        ("left", np.intp),
-        ("feature", np.intp),
-        ("cut", np.uint8),
-        ("missing_right", bool),
-        ("depth", np.int32),
-        ("value", float),
-        ("gain", float),
-    ]
-)
 
 
-@dataclass(frozen=True)
-class Shard:
-    """The training rows of one task: a byte per feature, a hash of the id, a residual per model."""
+def to_bins(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """The bin of each value; bins 1 to ``c`` hold exactly the values below ``edges[c]``."""
+    return np.where(np.isnan(values), 0, np.searchsorted(edges, values, side="right")).astype(np.uint8)
 
-    bins: np.ndarray
-    keys: np.ndarray
-    residuals: np.ndarray
 
-    def after(self, finished: Sequence["Tree"]) -> "Shard":
-        """The shard with the predictions of finished trees taken off its residuals."""
-        residuals, rows = self.residuals.copy(), np.arange(len(self.keys))
-        for tree in finished:
-            residuals[tree.model] -= tree.nodes["value"].take(tree.route(self.bins, rows))
-        return replace(self, residuals=residuals)
+def tally(bins: Sequence[np.ndarray], residuals: np.ndarray, leaf_of_row: np.ndarray, leaves: int) -> np.ndarray:
+    """Tallies by leaf, feature and bin, from the rows' ``bins`` in each feature."""
+    tallies = np.zeros(leaves * len(bins) * BINS, complex)
+    starts, rows = leaf_of_row * (len(bins) * BINS), 1 + 1j * residuals
+    for feature, found in enumerate(bins):
+        np.add.at(tallies[feature * BINS :], starts + found, rows)
+    return tallies.reshape(leaves, len(bins), BINS)
 
 
-def to_bins(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    """The bin of each value; bins 1 to ``c`` hold exactly the values below ``edges[c]``."""
-    return np.where(np.isnan(values), 0, np.searchsorted(edges, values, side="right")).astype(np.uint8)
+class Splits(NamedTuple):
+    """The best split of each leaf, with the tallies of the ``whole`` leaf and of its ``left`` side."""
+
+    gain: np.ndarray
+    feature: np.ndarray
+    cut: np.ndarray
+    missing_right: np.ndarray
+    whole: np.ndarray
+    left: np.ndarray
 
 
 @dataclass(frozen=True)
-class Tree:
-    """A tree that gains one level with each pass, on its own sample of rows and features."""
+class Histogram:
+    """Tallies without their empty cells, which are most of them in the small leaves of deep trees."""
 
-    model: int
-    settings: BoostingSettings
-    weight: float
-    features: np.ndarray
-    row_seed: np.uint64
-    nodes: np.ndarray
-    levels: int = 0
+    cells: np.ndarray
+    tallies: np.ndarray
 
     @classmethod
-    def start(cls, model: int, settings: BoostingSettings, number: int, weight: float, width: int) -> "Tree":
-        """A single leaf; ``number`` decides which rows and which of ``width`` features it sees."""
-        random = np.random.default_rng([settings.seed, number])
-        features = np.sort(random.permutation(width)[: max(1, int(width * settings.feature_sample))])
-        row_seed = random.integers(2**64, dtype=np.uint64) | np.uint64(1)
-        return cls(model, settings, weight, features, row_seed, _leaves(0, np.zeros(1), np.zeros(1)))
-
-    @property
-    def is_finished(self) -> bool:
-        """Whether the tree has had a pass for each of its levels."""
-        return self.levels == self.settings.max_depth
-
-    @property
-    def leaves(self) -> np.ndarray:
-        """The places of the leaves among the nodes."""
-        return np.flatnonzero(self.nodes["left"] == np.arange(len(self.nodes)))
-
-    def route(self, bins: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """The leaf that each of ``rows`` ends in."""
-        steps = self.nodes["left"][:, None] + (np.arange(BINS) > self.nodes["cut"][:, None])
-        steps[:, 0] += self.nodes["missing_right"]
-        starts = self.nodes["feature"] * bins.shape[1]
-        node = np.zeros(len(rows), np.intp)
-        for _ in range(self.nodes["depth"].max()):
-            node = steps.take(node * BINS + bins.take(starts.take(node) + rows))
-        return node
-
-    def histogram(self, shard: Shard) -> np.ndarray:
-        """Row counts and residual sums by feature, leaf and bin. Shards' histograms add up."""
-        # Sampling by a hash of the id is the same on every retry and under every partitioning.
-        draws = (shard.keys * self.row_seed) >> np.uint64(32)
-        rows = np.flatnonzero(draws < self.settings.row_sample * 2**32)
-        leaves = self.leaves
-        offsets = np.zeros(len(self.nodes), np.intp)
-        offsets[leaves] = np.arange(len(leaves)) * BINS
-        offset, residuals = offsets.take(self.route(shard.bins, rows)), shard.residuals[self.model].take(rows)
-        size = len(leaves) * BINS
-        histogram = np.empty((2, len(self.features), size))
-        for place, feature in enumerate(self.features):
-            cells = offset + shard.bins[feature].take(rows)
-            histogram[0, place] = np.bincount(cells, minlength=size)
-            histogram[1, place] = np.bincount(cells, residuals, minlength=size)
-        return histogram.reshape(2, len(self.features), len(leaves), BINS)
-
-    def grown(self, histogram: np.ndarray) -> "Tree":
-        """The tree with every leaf split where that lowers the squared error most."""
-        penalty, leaves = self.settings.l2_penalty, self.leaves
-        by_leaf = histogram.swapaxes(1, 2)
-        through = by_leaf.cumsum(axis=-1)
-        total = through[:, :, 0, -1]
-        # Axes: count or sum, leaf, and the candidate (missing go right or not, feature, cut).
-        left = np.stack([through, through - by_leaf[..., :1]], axis=2).reshape(2, len(leaves), -1)
-        right = total[:, :, None] - left
-        merit = left[1] ** 2 / (left[0] + penalty) + right[1] ** 2 / (right[0] + penalty)
-        merit *= np.minimum(left[0], right[0]) >= self.settings.min_leaf_rows
-        best = merit.argmax(axis=1)
-        gain = merit.max(axis=1) - total[1] ** 2 / (total[0] + penalty)
-        split = np.flatnonzero(gain > MIN_GAIN)
-
-        nodes, parents = self.nodes.copy(), leaves[split]
-        nodes["value"][leaves] = self.weight * total[1] / (total[0] + penalty)
-        missing_right, place, cut = np.unravel_index(best[split], (2, len(self.features), BINS))
-        nodes["left"][parents] = len(nodes) + 2 * np.arange(len(split))
-        nodes["feature"][parents] = self.features[place]
-        nodes["cut"][parents] = cut
-        nodes["missing_right"][parents] = missing_right
-        nodes["gain"][parents] = gain[split]
-        counts, sums = np.stack([side[:, split, best[split]] for side in (left, right)], axis=2).reshape(2, -1)
-        depths = np.repeat(nodes["depth"][parents] + 1, 2)
-        children = _leaves(len(nodes), depths, self.weight * sums / (counts + penalty))
-        return replace(self, nodes=np.concatenate([nodes, children]), levels=self.levels + 1)
-
-
-def _leaves(first: int, depths: np.ndarray, values: np.ndarray) -> np.ndarray:
-    nodes = np.zeros(len(values), NODE)
-    nodes["left"], nodes["cut"] = first + np.arange(len(values)), BINS - 1
-    nodes["depth"], nodes["value"] = depths, values
-    return nodes
+    def of(cls, trees: Iterable[np.ndarray]) -> "Histogram":
+        """The histogram of several trees' tallies, with their leaves numbered one after the other."""
+        cells, tallies, start = [], [], 0
+        for tree in trees:
+            filled = np.flatnonzero(tree.real > 0)
+            cells.append(start + filled)
+            tallies.append(tree.take(filled))
+            start += tree.size
+        return cls(np.concatenate(cells).astype(np.int32), np.concatenate(tallies))
+
+    def __add__(self, other: "Histogram") -> "Histogram":
+        cells, tallies = np.concatenate([self.cells, other.cells]), np.concatenate([self.tallies, other.tallies])
+        order = cells.argsort(kind="stable")
+        starts = _run_starts(cells.take(order))
+        return Histogram(cells.take(order.take(starts)), np.add.reduceat(tallies.take(order), starts))
+
+    def best_splits(self, features: int, settings: BoostingSettings) -> Splits:
+        """Try a cut behind every cell, with the missing values on either side.
+
+        Every leaf has rows, so each of its ``features`` has a run of one or more cells.
+        """
+        run, cut = np.divmod(self.cells, BINS)
+        starts = _run_starts(run)
+        totals = np.add.reduceat(self.tallies, starts)
+        missing = (self.tallies[starts] * (cut[starts] == 0)).take(run)
+        restarting = self.tallies.copy()
+        restarting[starts[1:]] -= totals[:-1]
+        through = restarting.cumsum()
+
+        def merit(left: np.ndarray) -> np.ndarray:
+            right = totals.take(run) - left
+            allowed = np.minimum(left.real, right.real) >= settings.min_leaf_rows
+            return (_explained(left, settings) + _explained(right, settings)) * allowed
+
+        with_missing, without_missing = merit(through), merit(through - missing)
+        better = np.maximum(with_missing, without_missing)
+        best, whole = _first_maxima(better, starts[::features]), totals[::features]
+        missing_right = without_missing[best] > with_missing[best]
+        gain, left = better[best] - _explained(whole, settings), through[best] - missing[best] * missing_right
+        return Splits(gain, run[best] % features, cut[best], missing_right, whole, left)
+
+
+def _run_starts(ascending: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.diff(ascending, prepend=-1) > 0)
+
+
+def _explained(tallies: np.ndarray, settings: BoostingSettings) -> np.ndarray:
+    """By how much one leaf for these rows lowers their penalised squared error."""
+    return tallies.imag**2 / (tallies.real + settings.l2_penalty)
+
+
+def _first_maxima(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The place of the greatest value in each stretch; rounding noise does not decide a tie."""
+    values = values.astype(np.float32)
+    greatest = np.maximum.reduceat(values, starts).repeat(np.diff(starts, append=len(values)))
+    places = np.flatnonzero(values == greatest)
+    return places[places.searchsorted(starts)]

@@ -1,6 +1,6 @@
 """A saved model: regression trees as a table of nodes, and scoring rows with it."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import cached_property
 
 import numpy as np
@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiloom.functions.parsing import quoted
-from epiloom.operators.encoding import indicator
+from epiloom.operators.encoding import indicator_sql
 from epiloom.session import ship_library
 
 # A model is sent to every task, so its size is checked. This many nodes take about 100 MB.
@@ -43,11 +43,9 @@ class TreeEnsemble:
 
     def predict(self, values: Mapping[str, np.ndarray], rows: int) -> np.ndarray:
         """Scores for a batch of rows, given each feature's values with NaN for null."""
-        ids = self.nodes["node_id"].to_numpy()
-        tests = dict(zip(ids.tolist(), zip(*(self.nodes[name].to_numpy().tolist() for name in _TEST_COLUMNS))))
 
         def reached(node: int) -> np.ndarray | float:
-            is_leaf, leaf_value, feature, threshold, yes, no, missing = tests[node]
+            is_leaf, leaf_value, feature, threshold, yes, no, missing = self._tests[node]
             if is_leaf:
                 return leaf_value
             column = values[feature]
@@ -58,26 +56,31 @@ class TreeEnsemble:
             return present if missing == no else np.where(np.isnan(column), reached(missing), present)
 
         scores = np.zeros(rows)
-        for root in ids[self.nodes["node_depth"].to_numpy() == 0].tolist():
+        for root in self.nodes["node_id"].to_numpy()[self.nodes["node_depth"].to_numpy() == 0].tolist():
             scores += reached(root)
         return scores
 
+    @cached_property
+    def _tests(self) -> dict[int, tuple]:
+        ids, *columns = (self.nodes[name].to_numpy().tolist() for name in ("node_id", *_TEST_COLUMNS))
+        return dict(zip(ids, zip(*columns)))
+
 
 def units_feature(category: str) -> str:
     """The name of the feature that is 1 for rows with this test unit."""
     return _UNITS_PREFIX + category
 
 
-def feature_column(feature: str) -> Column:
-    """A feature's value as a double: a test unit indicator, or the column of that name."""
+def feature_sql(feature: str) -> str:
+    """SQL for a feature's value as a double: a test unit indicator, or the column of that name."""
     if feature.startswith(_UNITS_PREFIX):
-        return indicator("tests_units", feature.removeprefix(_UNITS_PREFIX)).cast("double")
-    return F.expr(f"double({quoted(feature)})")
+        return f"double({indicator_sql('tests_units', feature.removeprefix(_UNITS_PREFIX))})"
+    return f"double({quoted(feature)})"
 
 
-def packed(inputs: Sequence[Column | str]) -> Column:
-    """Feature columns as the single argument of an Arrow function."""
-    return F.array(*inputs).cast("array<double>")
+def packed(inputs: Iterable[str]) -> Column:
+    """Features, given as SQL, as the single argument of an Arrow function."""
+    return F.expr(f"array({', '.join(inputs)})").cast("array<double>")
 
 
 def unpacked(batch: pa.Array, features: Sequence[str]) -> dict[str, np.ndarray]:
@@ -95,7 +98,7 @@ def with_scores(
     """
     ship_library(rows.sparkSession)
     features = sorted({feature for model in models.values() for feature in model.features})
-    argument = packed([inputs[name] if inputs else feature_column(name) for name in features])
+    argument = packed(inputs[name] if inputs else feature_sql(name) for name in features)
 
     def scorer(model: TreeEnsemble):
         def score(batch: pa.Array) -> pa.Array:

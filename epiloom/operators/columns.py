@@ -1,11 +1,12 @@
 """Reshaping and typing whole sets of columns."""
 
 import zlib
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epiloom.functions.constants import text_array
 from epiloom.functions.parsing import date_sql, finite_sql, number_sql, quoted
 from epiloom.schema import MISSING, NUMERIC_COLUMNS
 
@@ -62,9 +63,13 @@ def to_long(rows: DataFrame, ids: Sequence[str], names: Sequence[str], nulls: bo
     return cells.select(*ids, text_array(names)[F.col("_index")].alias("column_name"), "value")
 
 
-def text_array(values: Iterable[str]) -> Column:
-    """A literal array of texts."""
-    return F.lit(list(values)).cast("array<string>")
+def summarize_columns(rows: DataFrame, names: Sequence[str], figures: Callable[[str], str]) -> DataFrame:
+    """One row for each column in ``names``, from a single pass that keeps the rows wide.
+
+    ``figures`` gives the named SQL aggregates for a column name.
+    """
+    summary = rows.selectExpr(*[f"struct({figures(name)}) AS {quoted(name)}" for name in names])
+    return to_long(summary, [], names, nulls=True).select("column_name", "value.*")
 
 
 def name_rows(spark: SparkSession, names: Iterable[str], column: str = "column_name") -> DataFrame:

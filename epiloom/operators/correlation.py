@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epiloom.functions.arithmetic import varies
-from epiloom.operators.columns import text_array, to_long
+from epiloom.functions.constants import text_array
+from epiloom.operators.columns import to_long
 from epiloom.session import ship_library
 
 _MOMENTS = ("n", "mean_a", "mean_b", "ss_a", "ss_b", "ss_ab", "min_a", "min_b", "max_a", "max_b")

@@ -1,49 +1,47 @@
 """Exact and approximate descriptions of how values are distributed.
 
-The functions take cells, as ``to_long`` makes them: group columns and a non-null ``value``.
+Cells are rows as ``to_long`` makes them: group columns and a non-null ``value``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiloom.operators.columns import name_rows, to_long
 from epiloom.operators.ranking import running_total
-from epiloom.operators.skew import lookup_join, materialize_if_large
+from epiloom.operators.skew import lookup_join
+from epiloom.sources.storage import materialize
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 NORMAL_95 = 1.96
-FENCE_WIDTH = 1.5
-# A value this close to a fence, relative to its size, differs from it only by rounding.
-FENCE_TOLERANCE = 1e-9
 
 
 def value_counts(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each distinct value of each group once, with its ``count``."""
-    return materialize_if_large(cells.groupBy(*keys, "value").count())
+    """Each distinct value of each group once, with its ``count``; stored, as all users read it twice."""
+    return materialize(cells.groupBy(*keys, "value").count())
 
 
-def exact_quartiles(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each group's ``value_count`` and linearly interpolated quartiles, from its value counts.
-
-    Spark's ``percentile`` holds all values of a group in one task's memory. Here a running count
-    tells which value lies at which position, and only those at the quartiles are kept.
-    """
-    sizes = counts.groupBy(*keys).agg(F.sum("count").alias("value_count"))
-    placed = running_total(counts, keys, ["value"], F.col("count"), "through")
-    placed = lookup_join(placed, sizes, keys)
-
-    def value_at(position: Column) -> Column:
-        return F.min(F.when(F.col("through") > position, F.col("value")))
+def interpolated_quartiles(value_at: Callable[[Column], Column]) -> list[Column]:
+    """The quartiles of ``value_count`` values, given the value at each 0-based position."""
 
     def quantile(share: float) -> Column:
         position = (F.col("value_count") - 1) * share
         below, above = value_at(F.floor(position)), value_at(F.ceil(position))
         return below + (above - below) * (position - F.floor(position))
 
-    grouped = placed.groupBy(*keys, "value_count")
-    return grouped.agg(*[quantile(share).alias(name) for name, share in QUARTILES.items()])
+    return [quantile(share).alias(name) for name, share in QUARTILES.items()]
+
+
+def exact_quartiles(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each group's ``value_count``, extremes and quartiles, from its value counts.
+
+    Spark's ``percentile`` holds all values of a group in one task's memory. Here a running count
+    tells which value lies at which position, and only those at the quartiles are kept.
+    """
+    placed = running_total(counts, keys, ["value"], F.col("count")).withColumnRenamed("total", "value_count")
+    quartiles = interpolated_quartiles(lambda position: F.min(F.when(F.col("through") > position, F.col("value"))))
+    return placed.groupBy(*keys, "value_count").agg(*quartiles, *_extremes())
 
 
 def describe(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -54,7 +52,7 @@ def describe(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     variance = F.try_divide(F.sum(count * (value - F.col("mean")) ** 2), F.sum(count) - 1)
     # One mean for each of the named columns.
     moments = counts.join(F.broadcast(means), "column_name").groupBy("column_name", "mean")
-    moments = moments.agg(F.sqrt(variance).alias("std"), *_extremes())
+    moments = moments.agg(F.sqrt(variance).alias("std"))
     summary = moments.join(exact_quartiles(counts, ["column_name"]), "column_name")
     return _for_all(summary, names).select(
         "column_name", "value_count", "mean", "std", "minimum", *QUARTILES, "maximum"
@@ -78,38 +76,37 @@ def _for_all(summary: DataFrame, names: Sequence[str]) -> DataFrame:
     return name_rows(summary.sparkSession, names).join(summary, "column_name", "left").fillna(0, "value_count")
 
 
-def box_stats(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each group's quartiles, the whiskers that reach to its last ordinary values, and outliers."""
-    counts = value_counts(cells, keys)
-    boxed = lookup_join(counts, materialize_if_large(exact_quartiles(counts, keys)), keys)
-    value, low, high = F.col("value"), F.col("q25"), F.col("q75")
-    reach = FENCE_WIDTH * (high - low)
-    beyond = F.greatest(low - reach - value, value - (high + reach))
-    outlier = beyond > FENCE_TOLERANCE * F.greatest(F.lit(1.0), F.abs(value))
-    return boxed.groupBy(*keys, "value_count", *QUARTILES).agg(
-        F.least(low, F.min(F.when(~outlier, value))).alias("whisker_low"),
-        F.greatest(high, F.max(F.when(~outlier, value))).alias("whisker_high"),
-        F.sum(F.when(outlier, F.col("count")).otherwise(0)).alias("outliers"),
-    )
+def histogram(cells: DataFrame, keys: Sequence[str], bins: int | None) -> DataFrame:
+    """The non-empty ones of ``bins`` equally wide bins between each group's extremes.
 
-
-def histogram(cells: DataFrame, keys: Sequence[str], bins: int) -> DataFrame:
-    """The non-empty ones of ``bins`` equally wide bins between each group's extremes."""
+    Without ``bins``, each group gets a number that suits its size and spread.
+    """
     counts = value_counts(cells, keys)
-    bounded = lookup_join(counts, counts.groupBy(*keys).agg(*_extremes()), keys)
-    low, span = F.col("minimum"), F.col("maximum") - F.col("minimum")
-    place = F.floor((F.col("value") - low) * bins / span) + 1
-    bin_number = F.when(span == 0, 1).otherwise(F.least(place, F.lit(bins))).cast("int")
-    binned = bounded.groupBy(*keys, "minimum", "maximum", bin_number.alias("bin"))
+    if bins is None:
+        layout = exact_quartiles(counts, keys).withColumn("bins", _suitable_bins())
+    else:
+        layout = counts.groupBy(*keys).agg(*_extremes()).withColumn("bins", F.lit(bins))
+    low, span, count = F.col("minimum"), F.col("maximum") - F.col("minimum"), F.col("bins")
+    place = F.floor((F.col("value") - low) * count / span) + 1
+    bin_number = F.when(span == 0, 1).otherwise(F.least(place, count)).cast("int").alias("bin")
+    binned = lookup_join(counts, layout, keys).groupBy(*keys, "minimum", "maximum", "bins", bin_number)
     return binned.agg(F.sum("count").alias("row_count")).select(
         *keys,
         "bin",
-        (low + (F.col("bin") - 1) * span / bins).alias("bin_low"),
-        (low + F.col("bin") * span / bins).alias("bin_high"),
+        (low + (F.col("bin") - 1) * span / count).alias("bin_low"),
+        (low + F.col("bin") * span / count).alias("bin_high"),
         "row_count",
     )
 
 
+def _suitable_bins() -> Column:
+    """The greater of the bin counts by the rules of Sturges and of Freedman and Diaconis."""
+    size, span = F.col("value_count"), F.col("maximum") - F.col("minimum")
+    by_spread = F.try_divide(span * F.cbrt(size), 2 * (F.col("q75") - F.col("q25")))
+    # A whole number must not be rounded up because of noise in its last digits.
+    return F.least(F.ceil(F.greatest(F.log2(size) + 1, by_spread) - 1e-9), size)
+
+
 def mean_intervals(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each group's mean with its 95% interval by the normal approximation; nulls are skipped."""
     summary = cells.groupBy(*keys).agg(

@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epiloom.functions.constants import text_sql
 from epiloom.functions.parsing import quoted
 from epiloom.operators.columns import column_names, discovered_names, to_long
 from epiloom.operators.ranking import rank_within
@@ -62,13 +63,13 @@ class Dictionaries:
         return dict(self.table.read().groupBy("column_name").count().collect())
 
 
-def indicator(column: str, category: str) -> Column:
-    """1 where ``column`` is ``category``, else 0."""
-    return F.col(column).eqNullSafe(category).cast("int")
+def indicator_sql(column: str, category: str) -> str:
+    """SQL for 1 where ``column`` is ``category``, else 0."""
+    return f"int({quoted(column)} <=> {text_sql(category)})"
 
 
 def one_hot(rows: DataFrame, column: str, categories: Sequence[str]) -> tuple[DataFrame, list[str]]:
     """Add an indicator named ``column=category`` for each category; also gives their SQL names."""
     names = column_names([f"{column}={category}" for category in categories], dict.fromkeys(rows.columns))
-    indicators = {name: indicator(column, value) for name, value in zip(names.values(), categories)}
+    indicators = {name: F.expr(indicator_sql(column, value)) for name, value in zip(names.values(), categories)}
     return rows.withColumns(indicators), [quoted(name) for name in indicators]

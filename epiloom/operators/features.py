@@ -1,17 +1,23 @@
-"""The label the model learns and the features derived from a location's reports."""
+"""The label the model learns and the features derived from a location's reports.
+
+Where a function takes ``locations``, it keeps only their reports and adds their columns, at no
+further shuffle of the reports.
+"""
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from epiloom.functions.arithmetic import rounded_ratio
-from epiloom.operators.panel import reports
-from epiloom.operators.series import REPORT_ORDER, last_reports, over_series
-from epiloom.operators.skew import materialize_if_large
+from epiloom.operators.columns import typed
+from epiloom.operators.panel import text_reports
+from epiloom.operators.series import DAY_ORDER, REPORT_ORDER, last_reports, over_series
 from epiloom.schema import CASE_MEAN, RATIOS
+from epiloom.sources.sizes import materialize_if_large, spread_if_small
+from epiloom.sources.storage import materialize
 
 # The case mean covers a report and this many before it.
 LOOKBACK = 2
@@ -27,24 +33,26 @@ def next_cases(window: WindowSpec) -> Column:
     return F.lead("new_cases").over(window)
 
 
-def with_case_mean(rows: DataFrame, order: Sequence[str] = REPORT_ORDER) -> DataFrame:
+def with_case_mean(
+    rows: DataFrame, locations: DataFrame | None = None, order: Sequence[str] = REPORT_ORDER
+) -> DataFrame:
     """Add the three-row case mean and ``values_used``, the number of values in it."""
 
     def columns(window: WindowSpec) -> dict[str, Column]:
         used = F.count("new_cases").over(window.rowsBetween(-LOOKBACK, 0))
         return {"values_used": used.cast("int"), CASE_MEAN: case_mean(window)}
 
-    return over_series(rows, columns, LOOKBACK, order)
+    return over_series(rows, columns, LOOKBACK, order, locations)
 
 
-def with_target(rows: DataFrame) -> DataFrame:
+def with_target(rows: DataFrame, locations: DataFrame | None = None) -> DataFrame:
     """Add ``target``, ``target_date`` and the case mean, then drop the rows without a target."""
 
     def columns(window: WindowSpec) -> dict[str, Column]:
         following = F.lead("date").over(window)
         return {"target": next_cases(window), "target_date": following, CASE_MEAN: case_mean(window)}
 
-    return over_series(rows, columns, LOOKBACK).where(F.col("target").isNotNull())
+    return over_series(rows, columns, LOOKBACK, locations=locations).where(F.col("target").isNotNull())
 
 
 def with_second_target(rows: DataFrame) -> DataFrame:
@@ -60,7 +68,7 @@ def with_next_day_target(days: DataFrame) -> DataFrame:
         follows = F.lead("date").over(window).eqNullSafe(F.date_add("date", 1))
         return {"has_next_day": follows, "target": F.when(follows, next_cases(window))}
 
-    return over_series(days, columns, 1, ["date"])
+    return over_series(days, columns, 1, DAY_ORDER)
 
 
 def with_ratios(rows: DataFrame) -> DataFrame:
@@ -68,24 +76,17 @@ def with_ratios(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: rounded_ratio(*sides) for name, sides in RATIOS.items()})
 
 
-def reports_with_lookback(
-    facts: DataFrame, first: date, last: date, ids: Sequence[str] = ("obs_id",), newest_only: bool = False
+def period_with_lookback(
+    facts: DataFrame, since: date, before: date, ids: Sequence[str] = ("obs_id",), newest_only: bool = False
 ) -> DataFrame:
-    """The reports from ``first`` to ``last``, with case means that look back before ``first``."""
-    rows = _with_lookback(facts, first, last + timedelta(days=1), ids, newest_only)
-    return with_case_mean(rows, ["date", *ids]).where(F.col("date") >= first).drop("values_used")
-
-
-def labelled_period(facts: DataFrame, since: date, before: date) -> DataFrame:
-    """The reports in ``[since, before)`` that have a target, with case means that look back."""
-    return with_target(_with_lookback(facts, since, before, ("obs_id",), False)).where(F.col("date") >= since)
-
-
-def _with_lookback(facts: DataFrame, since: date, before: date, ids: Sequence[str], newest_only: bool) -> DataFrame:
-    """Of the history before a period only the cases are read, and two rows per location shuffled."""
-    read = partial(reports, facts, ids=ids, newest_only=newest_only)
-    earlier = last_reports(read(["new_cases"], before=since), LOOKBACK, ["date", *ids])
-    return read(since=since, before=before).unionByName(materialize_if_large(earlier), allowMissingColumns=True)
+    """The reports in ``[since, before)``, and each location's two before, however old they are.
+
+    Of the history only the cases are read, and each task shuffles two rows per location at most.
+    """
+    read = partial(text_reports, facts, ids=ids, newest_only=newest_only)
+    earlier = materialize(last_reports(read(["new_cases"], before=since), LOOKBACK, ["date", *ids]))
+    rows = read(since=since, before=before).unionByName(earlier, allowMissingColumns=True)
+    return typed(spread_if_small(rows, "location"))
 
 
 def split_name(test_start: date) -> Column:

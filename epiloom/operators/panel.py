@@ -11,12 +11,16 @@ from epiloom.functions.parsing import valid_date
 from epiloom.operators.columns import align, or_missing, typed
 from epiloom.operators.ranking import latest_per_key
 from epiloom.operators.skew import lookup_join
-from epiloom.schema import FACT_COLUMNS, FORECAST_START, LOCATION_COLUMNS, MEASURES, PANEL_COLUMNS
+from epiloom.schema import FORECAST_START, LOCATION_COLUMNS, REPORTED_COLUMNS
+from epiloom.sources.sizes import spread_if_small
 
 DAY_KEY = ("location", "date")
 # Of two stored reports for one day, the one that is greater in these is the newer.
 LOAD_ORDER = ("loaded_at", "obs_id")
 
+# From this many columns on, typing a row costs more than sending it to another core.
+_WIDE = 10
+
 
 class Continents(Enum):
     """Which locations take part. A null continent marks an aggregate region, such as the world."""
@@ -57,32 +61,39 @@ def placed_facts(facts: DataFrame, since: date | None = None, before: date | Non
     return facts.where(is_placed())
 
 
-def reports(
+def text_reports(
     facts: DataFrame,
-    columns: Sequence[str] = FACT_COLUMNS[2:],
+    columns: Sequence[str] = REPORTED_COLUMNS,
     since: date | None = None,
     before: date | None = None,
     ids: Sequence[str] = ("obs_id",),
     newest_only: bool = False,
 ) -> DataFrame:
-    """Placed facts, typed: ``ids``, location, date and ``columns``, which the table may lack.
+    """Placed facts with ``ids``, location, date and ``columns``, which the table may lack.
 
     With ``newest_only``, each location and date keeps just the row that is greatest in ``ids``.
     """
     rows = align(placed_facts(facts, since, before), [*ids, *DAY_KEY, *columns])
-    return typed(latest_per_key(rows, DAY_KEY, ids) if newest_only else rows)
+    return latest_per_key(rows, DAY_KEY, ids) if newest_only else rows
+
+
+def reports(facts: DataFrame, columns: Sequence[str] = REPORTED_COLUMNS, **selection) -> DataFrame:
+    """The rows that ``text_reports`` selects, typed."""
+    if len(columns) >= _WIDE:
+        facts = spread_if_small(facts, "location")
+    return typed(text_reports(facts, columns, **selection))
 
 
 def build_panel(
     observations: DataFrame,
     location_info: DataFrame,
+    columns: Sequence[str] = REPORTED_COLUMNS,
     continents: Continents = Continents.NOT_EMPTY,
-    before: date | None = FORECAST_START,
+    before: date = FORECAST_START,
 ) -> DataFrame:
-    """Every report before a date whose location is known, with that location's traits."""
+    """``columns`` of every report before a date whose location is known, with that location's traits."""
     locations = current_locations(location_info, continents)
-    panel = lookup_join(reports(observations, before=before), locations, "location")
-    return panel.select("obs_id", *PANEL_COLUMNS)
+    return lookup_join(reports(observations, columns, before=before), locations, "location")
 
 
 def label_missing(panel: DataFrame) -> DataFrame:
@@ -94,15 +105,16 @@ def label_missing(panel: DataFrame) -> DataFrame:
 def location_summary(
     observations: DataFrame,
     location_info: DataFrame,
+    measures: Sequence[str] = (),
     continents: Continents = Continents.NOT_EMPTY,
     before: date = FORECAST_START,
 ) -> DataFrame:
-    """For each location of the panel: its traits, ``row_count`` and the maximum of each measure.
+    """For each location of the panel: its traits, ``row_count`` and the maxima of ``measures``.
 
     The facts are reduced to one row per location before the join, so no key is hot in it.
     """
-    maxima = [F.expr(f"max({name}) AS {name}") for name in MEASURES]
-    grouped = reports(observations, before=before).groupBy("location")
+    maxima = [F.expr(f"max({name}) AS {name}") for name in measures]
+    grouped = reports(observations, measures, before=before).groupBy("location")
     summary = grouped.agg(F.count("*").alias("row_count"), *maxima)
     return summary.join(current_locations(location_info, continents), "location")
 

@@ -5,76 +5,73 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epiloom.functions.parsing import date_sql, number_sql, quoted
-from epiloom.operators.columns import to_long, typed, typed_sql
+from epiloom.functions.parsing import date_sql, finite_number, number_sql, quoted, valid_date
+from epiloom.operators.columns import summarize_columns, to_long, typed, typed_sql
 from epiloom.operators.ranking import rank_within
 from epiloom.schema import MEASURES
 
 
-def _per_column(rows: DataFrame, names: Sequence[str], figures: Sequence[str]) -> DataFrame:
-    """Aggregate all columns in one pass, then give each column's struct of figures a row."""
-    summary = rows.selectExpr(*[f"struct({sql}) AS {quoted(name)}" for name, sql in zip(names, figures)])
-    return to_long(summary, [], names).select("column_name", "value.*")
-
-
 def column_profile(stored: DataFrame) -> DataFrame:
     """Each column's type after typing, and its non-null values before and after."""
-    figures = [
-        f"'{new_type}' AS data_type, count(*) AS row_count, count({quoted(name)}) AS raw_non_null, "
-        f"count({typed_sql(name, old_type)}) AS non_null"
-        for (name, old_type), (_, new_type) in zip(stored.dtypes, typed(stored).dtypes)
-    ]
-    return _per_column(stored, stored.columns, figures)
+    stored_types, new_types = dict(stored.dtypes), dict(typed(stored).dtypes)
+
+    def figures(name: str) -> str:
+        return (
+            f"'{new_types[name]}' AS data_type, count(*) AS row_count, count({quoted(name)}) AS raw_non_null, "
+            f"count({typed_sql(name, stored_types[name])}) AS non_null"
+        )
+
+    return summarize_columns(stored, stored.columns, figures)
 
 
 def distinct_profile(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Each column's number of values and, within about 1%, of different values."""
-    # Values are hashed first because the sketch would ignore empty text.
-    figures = [
-        f"count({column}) AS non_null, hll_sketch_estimate(hll_sketch_agg("
-        f"CASE WHEN {column} IS NOT NULL THEN xxhash64({column}) END, 14)) AS distinct_values"
-        for column in map(quoted, names)
-    ]
-    return _per_column(rows, names, figures)
-
-
-def duplicate_counts(rows: DataFrame) -> DataFrame:
-    """How many rows repeat an earlier one, with ``date`` ignored and with it compared."""
-    values = [name for name in rows.columns if name != "date"]
-    per_day = rows.groupBy(*values, "date").count()
-    alike = per_day.groupBy(*values).agg(F.sum("count").alias("rows"), F.count("*").alias("days"))
-    totals = {
-        "row_count": F.sum("rows"),
-        "duplicates": F.sum(F.col("rows") - 1),
-        "same_day_duplicates": F.sum(F.col("rows") - F.col("days")),
+
+    def figures(name: str) -> str:
+        # Values are hashed first because the sketch would ignore empty text.
+        sketch = f"hll_sketch_agg(CASE WHEN {quoted(name)} IS NOT NULL THEN xxhash64({quoted(name)}) END, 14)"
+        return f"count({quoted(name)}) AS non_null, hll_sketch_estimate({sketch}) AS distinct_values"
+
+    return summarize_columns(rows, names, figures)
+
+
+def duplicate_counts(reports: DataFrame, locations: DataFrame) -> DataFrame:
+    """How many reports of ``locations`` repeat an earlier one, with ``date`` ignored and compared.
+
+    The wide rows are shuffled once: the calendar bounds the dates that a set of alike rows can
+    have, and the locations are joined to the counts rather than to the rows.
+    """
+    values = [name for name in reports.columns if name != "date"]
+    alike = reports.groupBy(*values).agg(F.count("*").alias("rows"), F.size(F.collect_set("date")).alias("days"))
+    figures = {
+        "row_count": F.col("rows"),
+        "duplicates": F.col("rows") - 1,
+        "same_day_duplicates": F.col("rows") - F.col("days"),
     }
-    return alike.agg(*[F.coalesce(total, F.lit(0)).alias(name) for name, total in totals.items()])
+    by_location = alike.groupBy("location").agg(*[F.sum(figure).alias(name) for name, figure in figures.items()])
+    known = by_location.join(locations, "location", "left_semi")
+    return known.agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in figures])
 
 
 def ranked_categories(rows: DataFrame, names: Sequence[str], weight: str = "row_count") -> DataFrame:
-    """The values of each category column, ranked by their total ``weight``."""
+    """The values of each category column, ranked by their total ``weight``, heaviest first."""
     counts = to_long(rows, [weight], names).groupBy("column_name", "value").agg(F.sum(weight).alias(weight))
-    return rank_within(counts, "column_name", [F.desc(weight), "value"])
+    ranked = rank_within(counts.withColumn("_lightness", -F.col(weight)), "column_name", ["_lightness", "value"])
+    return ranked.drop("_lightness")
 
 
 def is_typable() -> Column:
     """Whether a stored fact has a valid date and nothing but finite numbers among its measures."""
-    checks = [f"({name} IS NULL OR {number_sql(name)} IS NOT NULL)" for name in MEASURES]
-    return F.expr(" AND ".join([f"{date_sql('date')} IS NOT NULL", *checks]))
-
-
-def failing_cells() -> Column:
-    """For a stored fact, the array of its date and measure cells that cannot be typed, and why."""
-    date_reason = (
-        f"CASE WHEN date IS NULL THEN 'missing_date' WHEN {date_sql('date')} IS NULL THEN 'bad_date' END"
-    )
-    reasons = {"date": date_reason} | {
-        name: f"CASE WHEN {name} IS NOT NULL AND {number_sql(name)} IS NULL "
-        f"THEN if(trim({name}) = '', 'blank', 'bad_number') END"
-        for name in MEASURES
-    }
-    cells = ", ".join(
-        f"struct('{name}' AS column_name, {name} AS raw_value, {reason} AS reason)"
-        for name, reason in reasons.items()
-    )
-    return F.expr(f"filter(array({cells}), cell -> cell.reason IS NOT NULL)")
+    measures = f"forall(array({', '.join(MEASURES)}), text -> text IS NULL OR {number_sql('text')} IS NOT NULL)"
+    return F.expr(f"{date_sql('date')} IS NOT NULL AND {measures}")
+
+
+def failing_cells(facts: DataFrame) -> DataFrame:
+    """The date and measure cells of stored facts that cannot be typed, each with the ``reason``."""
+    value = F.col("value")
+    date_reason = F.when(value.isNull(), "missing_date").when(valid_date("value").isNull(), "bad_date")
+    is_junk = value.isNotNull() & finite_number("value").isNull()
+    number_reason = F.when(F.trim(value) == "", "blank").when(is_junk, "bad_number")
+    reason = F.when(F.col("column_name") == "date", date_reason).otherwise(number_reason)
+    cells = to_long(facts, ["obs_id"], ["date", *MEASURES], nulls=True).withColumn("reason", reason)
+    return cells.dropna(subset="reason").withColumnRenamed("value", "raw_value")

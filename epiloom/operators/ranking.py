@@ -6,15 +6,10 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from epiloom.functions.constants import constant
 from epiloom.functions.parsing import quoted
-from epiloom.operators.skew import (
-    BLOCK,
-    hot_keys,
-    is_among,
-    materialize_if_large,
-    range_blocks,
-    shuffle_partitions,
-)
+from epiloom.operators.blocks import BLOCK, Blocks
+from epiloom.sources.sizes import materialize_if_large, shuffle_partitions
 from epiloom.sources.storage import materialize
 
 Order = Sequence[str | Column]
@@ -64,41 +59,40 @@ def number_rows(rows: DataFrame, order: Order, name: str = "position") -> tuple[
     partition = F.shiftright(name, _PLACE_BITS).cast("int")
     sizes = dict(stored.groupBy(partition).count().collect())
     starts = list(accumulate((sizes.get(index, 0) for index in range(partitions)), initial=0))
-    start = F.expr(f"array({', '.join(f'{start}L' for start in starts)})")[partition]
+    start = constant(starts, "array<bigint>")[partition]
     place = F.col(name).bitwiseAND(2**_PLACE_BITS - 1)
     return stored.withColumn(name, start + place + 1), starts[-1]
 
 
-def running_total(
-    rows: DataFrame, keys: Sequence[str], order: Order, amount: Column, name: str
-) -> DataFrame:
-    """The sum of ``amount`` over each row and those before it in its group.
+def running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], amount: Column) -> DataFrame:
+    """Add two sums of ``amount`` within each group: ``through`` each row, and the ``total``.
 
-    ``order`` must be unique within a group. Groups that are hot by their first key are summed
-    block by block, each block starting from the total of the blocks before it.
+    The ascending ``order`` must be unique within a group, and no key null. Groups that are hot by
+    their first key are summed block by block, each starting from the total of the blocks before it.
+    Finding the blocks reads the rows a few times, so they should be stored.
     """
 
-    def so_far(*group: str) -> Column:
-        window = Window.partitionBy(*group).orderBy(*order)
-        return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-
-    rows = materialize_if_large(rows)
-    hot = hot_keys(rows, keys[0])
-    if not hot:
-        return rows.withColumn(name, so_far(*keys))
-    blocks = range_blocks(rows.where(is_among(keys[0], hot)), *keys, *order)
-    totals = blocks.groupBy(*keys, BLOCK).agg(F.sum(amount).alias("_total"))
-    earlier = F.sum("_total").over(Window.partitionBy(*keys).orderBy(BLOCK)) - F.col("_total")
-    starts = totals.select(*keys, BLOCK, earlier.alias("_start"))
-    split = blocks.join(starts, [*keys, BLOCK]).withColumn(name, F.col("_start") + so_far(*keys, BLOCK))
-    whole = rows.where(~is_among(keys[0], hot)).withColumn(name, so_far(*keys))
-    return whole.unionByName(split.drop(BLOCK, "_start"))
-
-
-def rank_within(rows: DataFrame, key: str, order: Order, name: str = "rank") -> DataFrame:
-    """Number the rows of each group from 1, however large the group is."""
-    ranked = running_total(rows, [key], order, F.lit(1), name)
-    return ranked.withColumn(name, F.col(name).cast("int"))
+    def sums(value: Column, group: Sequence[str], along: Sequence[str]) -> dict[str, Column]:
+        window = Window.partitionBy(*group).orderBy(*along)
+        ends = {"through": Window.currentRow, "total": Window.unboundedFollowing}
+        return {name: F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, ends[name])) for name in ends}
+
+    blocks = Blocks.cut(rows, [*keys, *order])
+    if not blocks:
+        return rows.withColumns(sums(amount, keys, order))
+    rows = rows.withColumn(BLOCK, blocks.of_row())
+    by_block = rows.where(blocks.is_hot).groupBy(*keys, BLOCK).agg(F.sum(amount).alias("_own"))
+    by_block = by_block.withColumns(sums(F.col("_own"), keys, [BLOCK]))
+    elsewhere = by_block.selectExpr(*keys, BLOCK, "through - _own AS _through", "total - _own AS _total")
+    summed = rows.withColumns(sums(amount, [*keys, BLOCK], order)).join(elsewhere, [*keys, BLOCK], "left")
+    whole = {name: F.col(name) + F.zeroifnull(f"_{name}") for name in ("through", "total")}
+    return summed.withColumns(whole).select(*rows.columns, *whole).drop(BLOCK)
+
+
+def rank_within(rows: DataFrame, key: str, order: Sequence[str], name: str = "rank") -> DataFrame:
+    """Number the rows of each group from 1 in ascending ``order``, however large the group is."""
+    counted = running_total(materialize_if_large(rows), [key], order, F.lit(1))
+    return counted.select(*rows.columns, F.col("through").cast("int").alias(name))
 
 
 def assign_folds(rows: DataFrame, order: Order, folds: int = 5) -> DataFrame:

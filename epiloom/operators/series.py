@@ -5,10 +5,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from epiloom.operators.blocks import BLOCK, Blocks
 from epiloom.operators.ranking import first_per_key
-from epiloom.operators.skew import BLOCK, hot_keys, is_among, range_blocks
+from epiloom.sources.sizes import broadcast_if_small
 
 REPORT_ORDER = ("date", "obs_id")
+# The order of series with one row per day. The calendar bounds their length, so none is hot.
+DAY_ORDER = ("date",)
+
 _BORROWED = "_borrowed"
 
 
@@ -17,33 +21,40 @@ def over_series(
     columns: Callable[[WindowSpec], dict[str, Column]],
     reach: int,
     order: Sequence[str] = REPORT_ORDER,
+    locations: DataFrame | None = None,
 ) -> DataFrame:
-    """Add window columns that look at most ``reach`` rows back or ahead within a location.
+    """Add window columns over ``new_cases`` and the ``order``, which is unique within a location.
+
+    The columns look at most ``reach`` rows back or ahead. Hot locations are cut into blocks; each
+    block borrows the nearest rows of its neighbours, so the result equals that of one plain window.
 
-    ``order`` must be unique within a location. Hot locations are cut into blocks; each block
-    borrows the nearest rows of its neighbours, so the result equals that of one plain window.
+    ``locations``, one row each, are inner-joined on the window's own partitions, so that the
+    reports are shuffled only once.
     """
-    hot = hot_keys(rows, "location")
-    if not hot:
-        return rows.withColumns(columns(Window.partitionBy("location").orderBy(*order)))
-    blocks = range_blocks(rows.where(is_among("location", hot)), "location", *order)
-    whole = rows.where(~is_among("location", hot)).withColumn(BLOCK, F.lit(0))
-    own = whole.unionByName(blocks).withColumn(_BORROWED, F.lit(False))
-    padded = own.unionByName(_borrowed_rows(blocks, reach, order).withColumn(_BORROWED, F.lit(True)))
-    windowed = padded.withColumns(columns(Window.partitionBy("location", BLOCK).orderBy(*order)))
-    return windowed.where(~F.col(_BORROWED)).drop(BLOCK, _BORROWED)
-
-
-def _borrowed_rows(blocks: DataFrame, reach: int, order: Sequence[str]) -> DataFrame:
+    keys = ["location"]
+    blocks = None if tuple(order) == DAY_ORDER else Blocks.cut(rows, [*keys, *order])
+    if blocks:
+        keys.append(BLOCK)
+        rows = rows.withColumn(BLOCK, blocks.of_row())
+        hot = rows.where(blocks.is_hot).select(*keys, *order, "new_cases")
+        rows = rows.unionByName(_borrowed_rows(hot, reach, order), allowMissingColumns=True)
+    windowed = rows.withColumns(columns(Window.partitionBy(*keys).orderBy(*order)))
+    if locations is not None:
+        copies = locations.withColumn(BLOCK, F.explode(blocks.of_key())) if blocks else locations
+        windowed = windowed.join(broadcast_if_small(copies), keys)
+    return windowed.where(F.isnull(_BORROWED)).drop(BLOCK, _BORROWED) if blocks else windowed
+
+
+def _borrowed_rows(hot: DataFrame, reach: int, order: Sequence[str]) -> DataFrame:
     """Copies of each block's outermost rows, labelled with the other blocks that need them."""
     keys = ["location", BLOCK]
-    heads = first_per_key(blocks, keys, [F.asc(name) for name in order], reach)
-    tails = first_per_key(blocks, keys, [F.desc(name) for name in order], reach)
-    edges = heads.unionByName(tails).dropDuplicates(["location", *order])
+    heads = first_per_key(hot, keys, [F.asc(name) for name in order], reach)
+    tails = first_per_key(hot, keys, [F.desc(name) for name in order], reach)
+    edges = heads.unionByName(tails).repartition("location").dropDuplicates(["location", *order])
     along = Window.partitionBy("location").orderBy(*order)
     nearby = [shift(BLOCK, step).over(along) for shift in (F.lag, F.lead) for step in range(1, reach + 1)]
-    others = F.array_except(F.array_compact(F.array(*nearby)), F.array(BLOCK))
-    return edges.withColumn("_others", others).withColumn(BLOCK, F.explode("_others")).drop("_others")
+    needed = edges.withColumn("_others", F.array_except(F.array_compact(F.array(*nearby)), F.array(BLOCK)))
+    return needed.withColumn(BLOCK, F.explode("_others")).drop("_others").withColumn(_BORROWED, F.lit(True))
 
 
 def last_reports(rows: DataFrame, count: int, order: Sequence[str] = REPORT_ORDER) -> DataFrame:

@@ -1,100 +1,78 @@
-"""Coping with keys that hold a large share of all rows.
+"""Finding keys that hold a large share of all rows, and joining on them.
 
-A key is hot when it has more rows than one shuffle partition should get. There can be no more
-hot keys than shuffle partitions, so their list is always small. Two session settings apply:
-
-``spark.epiloom.hotKeyRows``
-    A key with at most this many rows is never hot.
-``spark.epiloom.smallInputBytes``
-    Inputs up to this size on disk are not searched for hot keys, and may be broadcast.
+A key is large when it has more than ``spark.epiloom.hotKeyRows`` rows, and hot when that is also
+more than one shuffle partition should get. There can be no more hot keys than shuffle partitions,
+so their list is always small. Small inputs are not searched for either.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epiloom.functions.constants import constant
+from epiloom.sources.sizes import is_small, shuffle_partitions
 from epiloom.sources.storage import materialize
 
 HOT_KEY_ROWS = "spark.epiloom.hotKeyRows"
-SMALL_INPUT_BYTES = "spark.epiloom.smallInputBytes"
-_DEFAULTS = {HOT_KEY_ROWS: 50_000, SMALL_INPUT_BYTES: 10 * 2**20}
-
-BLOCK = "_block"
-_SALT = "_salt"
-
-
-def _setting(rows: DataFrame, name: str) -> int:
-    return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of partitions that the session shuffles into."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+_DEFAULT_HOT_KEY_ROWS = 50_000
 
+# The hot rows are cut into this many pieces per partition, as hashing puts some pieces together.
+PIECES_PER_PARTITION = 2
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether everything ``rows`` is computed from is small. Runs no job; unknown is not small."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = [int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size())]
-    return sum(sizes) <= _setting(rows, SMALL_INPUT_BYTES)
+_SALT = "_salt"
+_ROW_IDS = ("obs_id", "record_id", "entry_no")
 
 
-def materialize_if_large(rows: DataFrame) -> DataFrame:
-    """Store rows that several steps will read, unless computing them again is cheaper."""
-    return rows if is_small(rows) else materialize(rows)
+def _is_large(rows: DataFrame) -> Column:
+    return F.col("count") > int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The non-null values of ``key`` that are too frequent for one task."""
+def hot_keys(rows: DataFrame, key: str) -> dict[str, int]:
+    """The non-null values of ``key`` that are too frequent for one task, with their row counts."""
     if is_small(rows):
-        return []
+        return {}
     partitions = shuffle_partitions(rows)
     # The rollup adds the grand total, which is the largest count and so is among those fetched.
-    counts = rows.rollup(key).count().orderBy(F.desc("count")).limit(partitions + 2).collect()
-    total = max((count for _, count in counts), default=0)
-    limit = max(_setting(rows, HOT_KEY_ROWS), total / partitions)
-    return [value for value, count in counts if value is not None and count > limit]
-
-
-def is_among(key: str, values: Sequence) -> Column:
-    """Whether ``key`` is one of ``values``; false, not null, for a null key."""
-    return F.col(key).isNotNull() & F.col(key).isin(list(values))
+    large = rows.rollup(key).count().where(_is_large(rows))
+    counts = large.orderBy(F.desc("count")).limit(partitions + 2).collect()
+    fair_share = max((count for _, count in counts), default=0) / partitions
+    return {value: count for value, count in counts if value is not None and count > fair_share}
 
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join ``rows`` to a table with few rows per key; ``how`` is inner, left or left_semi.
+def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a table with few rows per key; ``how`` is inner or one of the left joins.
 
     A small lookup is broadcast. Otherwise the rows of hot keys, judged by the first key column,
-    and those with a null key are spread over all partitions, and the lookup's rows for hot keys
-    are repeated to meet them. Spark's own skew handling does not apply to a lookup that comes
-    straight from an aggregation, as most here do.
+    and those with a null key are salted, and the lookup's rows for hot keys are repeated to meet
+    them. Spark's own skew handling does not apply to a lookup that comes straight from an
+    aggregation, as most here do.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    hot = is_among(keys[0], hot_keys(rows, keys[0]))
-    salts = shuffle_partitions(rows)
+    hot, pieces = hot_keys(rows, keys[0]), PIECES_PER_PARTITION * shuffle_partitions(rows)
+    hot_rows = sum(hot.values())
+    shares = constant({value: math.ceil(pieces * count / hot_rows) for value, count in hot.items()}, "map<string, int>")
+    salts = F.coalesce(F.try_element_at(shares, keys[0]), F.lit(1))
     # Salting by content keeps a retried task's rows where they went the first time.
-    content = F.xxhash64(*[rows[name] for name in _salt_columns(rows)])
-    salt = F.when(hot | F.isnull(keys[0]), F.pmod(content, F.lit(salts)).cast("int")).otherwise(0)
-    copies = F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0)))
-    salted = rows.withColumn(_SALT, salt).join(lookup.withColumn(_SALT, copies), [*keys, _SALT], how)
-    return salted.drop(_SALT)
+    salt = F.pmod(F.hash(*_identity(rows)), F.when(F.isnull(keys[0]), pieces).otherwise(salts))
+    copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return rows.withColumn(_SALT, salt).join(copies, [*keys, _SALT], how).drop(_SALT)
 
 
-def _salt_columns(rows: DataFrame) -> list[str]:
+def _identity(rows: DataFrame) -> list[Column]:
     """The row's id if it has one, so that salting does not keep unused columns from being pruned."""
-    ids = [name for name in ("obs_id", "record_id", "entry_no") if name in rows.columns]
-    return ids or [name for name, data_type in rows.dtypes if "map<" not in data_type]
+    ids = [name for name in _ROW_IDS if name in rows.columns]
+    return [rows[name] for name in ids or rows.columns]
 
 
-def range_blocks(rows: DataFrame, *order: str | Column) -> DataFrame:
-    """Cut rows into equally large stretches of a total order, numbered in ``BLOCK``.
-
-    The cuts come from a sample, so the result is stored to let all its readers see the same ones.
-    """
-    spread = rows.repartitionByRange(shuffle_partitions(rows), *order)
-    return materialize(spread.withColumn(BLOCK, F.spark_partition_id()))
+def split_by_size(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the keys that fit into memory, and those of the large keys if there are any."""
+    if is_small(rows):
+        return rows, None
+    large = materialize(rows.groupBy(key).count().where(_is_large(rows)).select(key))
+    if large.isEmpty():
+        return rows, None
+    return lookup_join(rows, large, key, "left_anti"), lookup_join(rows, large, key, "left_semi")

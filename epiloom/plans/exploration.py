@@ -14,6 +14,7 @@ from epiloom.operators.flatten import SOURCE_ORDER, entry_facts
 from epiloom.operators.panel import Continents, build_panel, current_locations, reports
 from epiloom.operators.ranking import top_ranked
 from epiloom.schema import CASE_MEAN, FORECAST_START
+from epiloom.sources.sizes import materialize_if_large
 from epiloom.sources.storage import materialize
 from epiloom.sources.table import Table
 
@@ -62,7 +63,7 @@ def rate_cells(panel: DataFrame, nulls: bool = False) -> DataFrame:
 def peak_locations(records: DataFrame, count: int = 10) -> DataFrame:
     """The locations of a download with the highest three-row case mean, and when they reached it."""
     series = reports(entry_facts(records, ["date", "new_cases"]), ["new_cases"], ids=SOURCE_ORDER)
-    means = with_case_mean(series, ["date", *SOURCE_ORDER]).dropna(subset=CASE_MEAN)
+    means = with_case_mean(materialize_if_large(series), order=["date", *SOURCE_ORDER]).dropna(subset=CASE_MEAN)
     highest_then_earliest = F.struct(-F.col(CASE_MEAN), "date")
     peaks = means.groupBy("location").agg(
         F.max(CASE_MEAN).alias("peak"), F.min_by("date", highest_then_earliest).alias("peak_date")
@@ -78,7 +79,8 @@ def write_report(
 
     One pass sums the panel by location and by date; all sections follow from those sums.
     """
-    panel = build_panel(observations, location_info, before=before).withColumn("continent", or_missing("continent"))
+    panel = build_panel(observations, location_info, ["total_deaths", "new_cases", "new_deaths", *RATES], before=before)
+    panel = panel.withColumn("continent", or_missing("continent"))
     averaged = (*DESCRIBED, *RATES)
     sums = materialize(
         panel.groupingSets([["continent", "location"], ["date"]], "continent", "location", "date").agg(

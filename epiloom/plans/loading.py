@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epiloom.functions.parsing import entry_date, parse_run_date, quoted, valid_date
+from epiloom.functions.parsing import entry_date, parse_run_date, quoted
 from epiloom.operators.columns import align, typed
 from epiloom.operators.flatten import (
     SOURCE_ORDER,
@@ -31,6 +31,8 @@ from epiloom.sources.table import Table
 
 log = logging.getLogger(__name__)
 
+_RUN_LOG = "run_id bigint, mode string, run_date date, fact_rows bigint, location_rows bigint"
+
 
 def load_feed(files: DataFrame, store: Store, run_date: date | None = None, append: bool = False) -> None:
     """Load landed downloads, and list the unusable ones in ``store.rejected_files``.
@@ -89,21 +91,24 @@ def replay_runs(requests: DataFrame, records: DataFrame, store: Store) -> DataFr
     """Work through load requests in ``run_id`` order; gives the log of all finished runs.
 
     A run is logged once its tables are written, and logged runs are skipped, so a stopped replay
-    goes on with the first unfinished run. The download is flattened once for all runs.
+    goes on with the first unfinished run. One pass over the download serves all daily runs.
     """
     if store.load_runs.exists:
         requests = requests.join(store.load_runs.read(), "run_id", "left_anti")
-    facts, locations = materialize(flatten(records, store.facts.schema)), location_rows(records)
-    rows_by_date = dict(facts.groupBy(valid_date("date")).count().collect())
-    schema = "run_id bigint, mode string, run_date date, fact_rows bigint, location_rows bigint"
-    for run_id, date_arg in sorted(requests.select("run_id", "date_arg").collect()):
-        mode, run_date = _read_request(date_arg)
-        counts = (0, 0)
-        if mode != "rejected":
-            _store_run(facts, locations, store, run_date, append=False)
-            counts = (rows_by_date.get(run_date, 0), 0) if run_date else (sum(rows_by_date.values()), locations.count())
-        store.load_runs.append(small_table(store.spark, [(run_id, mode, run_date, *counts)], schema))
-    return store.load_runs.read() if store.load_runs.exists else small_table(store.spark, [], schema)
+    runs = [(run_id, *_read_request(text)) for run_id, text in sorted(requests.select("run_id", "date_arg").collect())]
+    facts, locations = flatten(records, store.facts.schema), location_rows(records)
+    days = materialize(facts.where(F.col("date").isin([day.isoformat() for _, _, day in runs if day])))
+    rows_by_day = dict(days.groupBy(F.to_date("date")).count().collect())
+    for run_id, mode, run_date in runs:
+        counts = 0, 0
+        if mode == "initial":
+            _store_run(facts, locations, store, None, append=False)
+            counts = store.facts.read().count(), store.locations.read().count()
+        elif mode == "daily":
+            _store_run(days, locations, store, run_date, append=False)
+            counts = rows_by_day.get(run_date, 0), 0
+        store.load_runs.append(small_table(store.spark, [(run_id, mode, run_date, *counts)], _RUN_LOG))
+    return store.load_runs.read() if store.load_runs.exists else small_table(store.spark, [], _RUN_LOG)
 
 
 def _read_request(date_arg: str | None) -> tuple[str, date | None]:

@@ -13,6 +13,7 @@ from epiloom.operators.ranking import latest_per_key
 from epiloom.schema import DECLARED_COLUMNS, FACT_COLUMNS, MEASURES
 from epiloom.session import in_parallel
 from epiloom.sources.documents import parse_documents
+from epiloom.sources.sizes import spread_if_small
 from epiloom.sources.storage import materialize
 from epiloom.sources.table import Table
 
@@ -20,11 +21,11 @@ from epiloom.sources.table import Table
 def separate_bad_values(observations: DataFrame, clean: Table, quarantine: Table) -> DataFrame:
     """Store fully typable facts typed and all others unchanged; gives the cells that failed."""
     writes = [
-        lambda: clean.replace(typed(observations.where(is_typable()))),
+        lambda: clean.replace(typed(spread_if_small(observations.where(is_typable()), "obs_id"))),
         lambda: quarantine.replace(observations.where(~is_typable())),
     ]
     in_parallel(clean.spark, writes)
-    return quarantine.read().select("obs_id", F.inline(failing_cells()))
+    return failing_cells(quarantine.read())
 
 
 def compact_facts(observations: DataFrame, current: Table, set_aside: Table) -> None:
@@ -32,7 +33,8 @@ def compact_facts(observations: DataFrame, current: Table, set_aside: Table) ->
 
     ``stored_rows`` tells how many rows it stands for, and ``versions`` how many different ones.
     """
-    versions = latest_per_key(placed_facts(observations), DECLARED_COLUMNS, LOAD_ORDER, stored_rows=F.count("*"))
+    placed = spread_if_small(placed_facts(observations), *DAY_KEY)
+    versions = latest_per_key(placed, DECLARED_COLUMNS, LOAD_ORDER, stored_rows=F.count("*"))
     newest = latest_per_key(versions, DAY_KEY, LOAD_ORDER, stored_rows=F.sum("stored_rows"), versions=F.count("*"))
     writes = [lambda: current.replace(typed(newest)), lambda: set_aside.replace(observations.where(~is_placed()))]
     in_parallel(current.spark, writes)
@@ -99,7 +101,7 @@ def scan_dates(facts: DataFrame, first: str, last: str) -> DataFrame:
 def export_documents(observations: DataFrame, documents: Table) -> DataFrame:
     """Write typed facts as JSON lines without their null fields; gives them as they read back."""
     columns = ["obs_id", "location", "date", "tests_units", "remark", *MEASURES]
-    documents.replace(typed(align(observations, columns)))
+    documents.replace(typed(spread_if_small(align(observations, columns), "obs_id")))
     lines = documents.spark.read.text(documents.folders())
     parsed = lines.select(F.from_json("value", documents.schema, {"mode": "FAILFAST"}).alias("fact"), "value")
     field_count = F.array_size(F.json_object_keys("value")).alias("field_count")

@@ -8,7 +8,7 @@ from epiloom.ml.trees import TreeEnsemble
 from epiloom.operators.features import with_target
 from epiloom.operators.panel import Continents, build_panel, reports
 from epiloom.plans.store import Store
-from epiloom.schema import FORECAST_START
+from epiloom.schema import FORECAST_START, REPORTED_COLUMNS
 from epiloom.sources.inputs import read_input, read_inputs
 from epiloom.sources.storage import new_folder
 from epiloom.sources.table import Table
@@ -19,9 +19,15 @@ def stored_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_inputs(spark, data_dir, "observations", "location_info")
 
 
-def read_panel(spark: SparkSession, data_dir: str, continents: Continents = Continents.NOT_EMPTY) -> DataFrame:
-    """The typed panel up to the start of forecasting."""
-    return build_panel(*stored_tables(spark, data_dir), continents)
+def read_panel(
+    spark: SparkSession,
+    data_dir: str,
+    columns: Sequence[str] = REPORTED_COLUMNS,
+    continents: Continents = Continents.NOT_EMPTY,
+) -> DataFrame:
+    """The typed panel up to the start of forecasting, with all traits and the reported ones of ``columns``."""
+    reported = [name for name in columns if name in REPORTED_COLUMNS]
+    return build_panel(*stored_tables(spark, data_dir), reported, continents)
 
 
 def read_labelled(spark: SparkSession, data_dir: str, measures: Sequence[str] = ()) -> DataFrame:

@@ -12,8 +12,9 @@ from epiloom.operators.ranking import number_rows, top_ranked
 from epiloom.operators.skew import lookup_join
 from epiloom.plans import exploration
 from epiloom.queries.common import new_table, read_panel, stored_tables
-from epiloom.schema import FACT_COLUMNS, FORECAST_START, NUMERIC_COLUMNS, PANEL_COLUMNS
+from epiloom.schema import FACT_COLUMNS, FORECAST_START, MEASURES, NUMERIC_COLUMNS, PANEL_COLUMNS
 from epiloom.sources.inputs import read_inputs
+from epiloom.sources.sizes import spread_if_small
 from epiloom.sources.storage import new_folder
 
 
@@ -47,12 +48,13 @@ def null_safe_location_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def typed_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the typed panel of facts and location traits that exploration starts from."""
-    return new_table(spark, "panel").replace(panel.label_missing(read_panel(spark, data_dir, Continents.ANY))).read()
+    rows = panel.label_missing(read_panel(spark, data_dir, continents=Continents.ANY))
+    return new_table(spark, "panel").replace(rows.select("obs_id", *PANEL_COLUMNS)).read()
 
 
 def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The period that the panel covers."""
-    days = read_panel(spark, data_dir, Continents.ANY).groupBy("date").count()
+    days = read_panel(spark, data_dir, [], Continents.ANY).groupBy("date").count()
     return days.agg(
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
@@ -65,14 +67,16 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each panel column's type, and how many values it has before and after typing."""
     observations, location_info = stored_tables(spark, data_dir)
     facts = panel.placed_facts(observations, before=FORECAST_START).select("obs_id", *FACT_COLUMNS)
-    stored = lookup_join(facts, panel.newest_location_rows(location_info), "location")
+    stored = lookup_join(spread_if_small(facts, "obs_id"), panel.newest_location_rows(location_info), "location")
     return profiling.column_profile(stored.select(*PANEL_COLUMNS))
 
 
 def duplicate_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many panel rows repeat another, with and without regard to their date."""
+    observations, location_info = stored_tables(spark, data_dir)
     # The continent and the statics follow from the location, so they need not be compared.
-    return profiling.duplicate_counts(read_panel(spark, data_dir, Continents.ANY).select(*FACT_COLUMNS))
+    rows = panel.reports(observations, before=FORECAST_START, ids=[])
+    return profiling.duplicate_counts(rows, location_info.select("location").distinct())
 
 
 def category_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +88,7 @@ def category_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_columns(spark: SparkSession, data_dir: str, names: Sequence[str] = exploration.DESCRIBED) -> DataFrame:
     """Exact summary statistics, with quartiles, of deaths, population and new cases."""
-    return distributions.describe(read_panel(spark, data_dir), names)
+    return distributions.describe(read_panel(spark, data_dir, names), names)
 
 
 def approx_column_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +99,7 @@ def approx_column_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_and_last_rows(spark: SparkSession, data_dir: str, head: int = 5, tail: int = 7) -> DataFrame:
     """Both ends of the panel in the order of location, date and id."""
     order = ["location", "date", "obs_id"]
-    rows = read_panel(spark, data_dir, Continents.ANY)
+    rows = read_panel(spark, data_dir, ["total_cases", "new_cases"], Continents.ANY)
     rows = rows.select("obs_id", "location", "date", "continent", "total_cases", "new_cases")
 
     def end(side: str, candidates: DataFrame, count: int) -> DataFrame:
@@ -106,7 +110,7 @@ def first_and_last_rows(spark: SparkSession, data_dir: str, head: int = 5, tail:
 
 def location_maxima(spark: SparkSession, data_dir: str) -> DataFrame:
     """The highest value that each location ever had in every numeric column."""
-    return panel.location_summary(*stored_tables(spark, data_dir)).select("location", *NUMERIC_COLUMNS)
+    return panel.location_summary(*stored_tables(spark, data_dir), MEASURES).select("location", *NUMERIC_COLUMNS)
 
 
 def top_gdp_locations(spark: SparkSession, data_dir: str, count: int = exploration.TOP_GDP) -> DataFrame:
@@ -117,21 +121,22 @@ def top_gdp_locations(spark: SparkSession, data_dir: str, count: int = explorati
 
 def top_case_rate_locations(spark: SparkSession, data_dir: str, count: int = exploration.TOP_CASES) -> DataFrame:
     """The locations with the most cases per million, shown with their deaths per million."""
-    summary = panel.location_summary(*stored_tables(spark, data_dir))
-    shown = summary.select("location", *exploration.RATES, "total_cases", "total_deaths", "population")
+    measures = [*exploration.RATES, "total_cases", "total_deaths"]
+    summary = panel.location_summary(*stored_tables(spark, data_dir), measures)
+    shown = summary.select("location", *measures, "population")
     return exploration.top_locations(shown, "total_cases_per_million", count)
 
 
 def sorted_case_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each panel row's place when all are sorted by cases per million, highest first."""
-    rows = read_panel(spark, data_dir).select("obs_id", "continent", *exploration.RATES)
+    rows = read_panel(spark, data_dir, exploration.RATES).select("obs_id", "continent", *exploration.RATES)
     numbered, _ = number_rows(rows, [F.desc_nulls_last("total_cases_per_million"), "obs_id"])
     return numbered.select("position", *rows.columns)
 
 
 def daily_death_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """New deaths over all locations for each calendar day."""
-    days = exploration.daily_deaths(read_panel(spark, data_dir))
+    days = exploration.daily_deaths(read_panel(spark, data_dir, ["new_deaths"]))
     return days.select(*exploration.calendar_parts(), "new_deaths", "reports", "reported")
 
 
@@ -139,22 +144,24 @@ def monthly_mean_daily_deaths(
     spark: SparkSession, data_dir: str, years: Sequence[int] = (2020, 2021, 2022)
 ) -> DataFrame:
     """For each month of the chosen years, the mean and range of the daily death totals."""
-    return exploration.monthly_deaths(read_panel(spark, data_dir), years)
+    return exploration.monthly_deaths(read_panel(spark, data_dir, ["new_deaths"]), years)
 
 
 def continent_mean_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each continent's mean cases and deaths per million, with a normal 95% interval."""
-    cells = exploration.rate_cells(read_panel(spark, data_dir), nulls=True)
+    cells = exploration.rate_cells(read_panel(spark, data_dir, exploration.RATES), nulls=True)
     return distributions.mean_intervals(cells, ["continent", "measure"])
 
 
 def continent_bootstrap_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each continent's mean cases and deaths per million, with a resampled 95% interval."""
-    return bootstrap.mean_intervals(exploration.rate_cells(read_panel(spark, data_dir)), ["continent", "measure"])
+    cells = exploration.rate_cells(read_panel(spark, data_dir, exploration.RATES))
+    return bootstrap.mean_intervals(cells, ["continent", "measure"])
 
 
 def log_cases_and_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of a log-log view of total deaths against total cases."""
-    positive = read_panel(spark, data_dir).where("total_cases > 0 AND total_deaths > 0")
+    rows = read_panel(spark, data_dir, ["total_cases", "total_deaths"])
+    positive = rows.where("total_cases > 0 AND total_deaths > 0")
     logs = ["log10(total_cases) AS log_cases", "log10(total_deaths) AS log_deaths"]
     return positive.selectExpr("obs_id", "location", "date", *logs)

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from epiloom.ml.evaluation import fit_by_location
 from epiloom.ml.model import NextDayModel
 from epiloom.ml.settings import PRODUCTION, BoostingSettings
-from epiloom.operators.features import LOOKBACK, labelled_period, split_name
+from epiloom.operators.features import LOOKBACK, period_with_lookback, split_name, with_target
 from epiloom.operators.panel import reports
 from epiloom.operators.series import last_reports
 from epiloom.plans import scoring, training
 from epiloom.queries.common import new_store, new_table, read_labelled, saved_trees, stored_tables
 from epiloom.schema import CASE_MEAN, FORECAST_START, SCORING_END, TEST_START
 from epiloom.sources.inputs import declared_names, read_input
-from epiloom.sources.storage import materialize, new_folder
+from epiloom.sources.storage import new_folder
 from epiloom.sources.table import Table
 
 _SCORE_COLUMNS = ("location", "date", CASE_MEAN, "continent_num", "location_num", "score")
@@ -26,12 +26,6 @@ def _score_documents(spark: SparkSession) -> Table:
     return new_table(spark, "scores", month_of="date", file_format="json")
 
 
-def _trained(spark: SparkSession, data_dir: str, settings: BoostingSettings) -> tuple[NextDayModel, DataFrame]:
-    """A model fitted to the training period, and the labelled rows of both periods."""
-    labelled = materialize(training.labelled_panel(*stored_tables(spark, data_dir)))
-    return NextDayModel.fit(labelled.where(F.col("date") < TEST_START), settings), labelled
-
-
 def train_next_day_model(
     spark: SparkSession,
     data_dir: str,
@@ -56,23 +50,24 @@ def monthly_backtest(spark: SparkSession, data_dir: str, settings: BoostingSetti
 
 def trained_model_r2(spark: SparkSession, data_dir: str, settings: BoostingSettings = PRODUCTION) -> DataFrame:
     """How well a newly trained model fits the training and test rows, overall and by location."""
-    model, labelled = _trained(spark, data_dir, settings)
-    return fit_by_location(model.predict(labelled).withColumn("split", split_name(TEST_START)), "prediction", ["split"])
+    model, examples = training.fit_model(*stored_tables(spark, data_dir), settings=settings)
+    return fit_by_location(model.predict(examples).withColumn("split", split_name(TEST_START)), "prediction", ["split"])
 
 
 def feature_importance(spark: SparkSession, data_dir: str, settings: BoostingSettings = PRODUCTION) -> DataFrame:
     """Train and save the model; gives its variables ranked by how much they reduce its error."""
-    model, _ = _trained(spark, data_dir, settings)
+    model, _ = training.fit_model(*stored_tables(spark, data_dir), settings=settings)
     return spark.read.parquet(f"{model.save(spark, new_folder(spark, 'model'))}/importance")
 
 
 def score_with_trained_model(spark: SparkSession, data_dir: str, settings: BoostingSettings = PRODUCTION) -> DataFrame:
     """Score with a model that went through storage, beside the score it gave before it was saved."""
-    (model, _), path = _trained(spark, data_dir, settings), new_folder(spark, "model")
+    tables, path = stored_tables(spark, data_dir), new_folder(spark, "model")
+    model, _ = training.fit_model(*tables, settings=settings)
     model.save(spark, path)
-    tables = stored_tables(spark, data_dir)
     scored = scoring.score_range_with_model(*tables, NextDayModel.load(spark, path), _score_documents(spark))
-    compared = model.predict(scored.drop("continent_num", "location_num"), "score_before_save")
+    recoded = model.encoding.with_codes(scored.drop("continent_num", "location_num"))
+    compared = model.predict(model.encoding.with_inputs(recoded), "score_before_save")
     return compared.select("obs_id", "location", "date", "location_seen", "score", "score_before_save")
 
 
@@ -108,8 +103,9 @@ def baseline_r2(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_model_r2(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the saved model predicted what was later reported, overall and by location."""
     observations, location_info = stored_tables(spark, data_dir)
-    test = labelled_period(observations, TEST_START, FORECAST_START)
-    scored = scoring.score_reports(test, scoring.coded_locations(location_info), saved_trees(spark, data_dir))
+    period = period_with_lookback(observations, TEST_START, FORECAST_START)
+    test = with_target(period, scoring.coded_locations(location_info)).where(F.col("date") >= TEST_START)
+    scored = scoring.score_reports(test, saved_trees(spark, data_dir))
     return fit_by_location(scored, "score").selectExpr(*_R2_COLUMNS)
 
 

@@ -1,6 +1,6 @@
 """Queries that prepare reports for learning: labels, features, codes, splits and scaling."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from epiloom.operators import features, scaling
 from epiloom.operators.columns import discovered_names, or_missing, typed
 from epiloom.operators.encoding import CODE_COLUMNS, PLACES, Dictionaries, one_hot
-from epiloom.operators.panel import DAY_KEY, LOAD_ORDER, Continents, build_panel, location_summary, reports
+from epiloom.operators.panel import DAY_KEY, LOAD_ORDER, Continents, current_locations, location_summary, reports
 from epiloom.operators.ranking import assign_folds
+from epiloom.operators.skew import lookup_join
 from epiloom.plans.training import FOLD_ORDER
 from epiloom.queries.common import new_table, read_panel, stored_tables
 from epiloom.schema import CASE_MEAN, FORECAST_START, NUMERIC_COLUMNS, RATIOS, SCORING_END, TEST_START
 from epiloom.session import small_table
 from epiloom.sources.inputs import read_input
-from epiloom.sources.storage import new_folder
+from epiloom.sources.storage import materialize, new_folder
 
 _REPORT = ("obs_id", *DAY_KEY)
 
@@ -54,19 +55,26 @@ def ratio_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense codes for the continent and the location of every modelling row."""
-    dictionaries = Dictionaries.fit(location_summary(*stored_tables(spark, data_dir), Continents.NAMED))
-    coded = dictionaries.look_up(read_panel(spark, data_dir, Continents.NAMED))
-    return coded.select("obs_id", *PLACES, "continent_num", "location_num")
+    observations, location_info = stored_tables(spark, data_dir)
+    locations = materialize(location_summary(observations, location_info, [], Continents.NAMED).select(*PLACES))
+    coded = Dictionaries.fit(locations).look_up(locations)
+    rows = lookup_join(reports(observations, [], before=FORECAST_START), coded, "location")
+    return rows.select("obs_id", *PLACES, "continent_num", "location_num")
 
 
 def encode_with_training_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring period encoded with dictionaries saved from the training period."""
-    panel = build_panel(*stored_tables(spark, data_dir), Continents.NOT_NULL, before=None)
-    panel = panel.select(*_REPORT, "continent", or_missing("tests_units"))
-    path, columns = new_folder(spark, "dictionaries"), list(CODE_COLUMNS)
-    Dictionaries.fit(panel.where(F.col("date") < TEST_START).where(Continents.NAMED.value), columns, path)
-    encoded = Dictionaries(spark, path).encode(panel.where(F.col("date").between(TEST_START, SCORING_END)), columns)
-    return encoded.select(*_REPORT, *CODE_COLUMNS.values())
+    observations, location_info = stored_tables(spark, data_dir)
+    path = new_folder(spark, "dictionaries")
+    used = reports(observations, ["tests_units"], before=TEST_START).select("location", or_missing("tests_units"))
+    training = lookup_join(used.distinct(), current_locations(location_info, Continents.NAMED), "location")
+    Dictionaries.fit(training, list(CODE_COLUMNS), path)
+
+    saved = Dictionaries(spark, path)
+    rows = reports(observations, ["tests_units"], since=TEST_START, before=SCORING_END + timedelta(days=1))
+    rows = saved.encode(rows.withColumn("tests_units", or_missing("tests_units")), ["tests_units"])
+    locations = saved.encode(current_locations(location_info, Continents.NOT_NULL))
+    return lookup_join(rows, locations, "location").select(*_REPORT, *CODE_COLUMNS.values())
 
 
 def one_hot_test_units(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,9 +100,9 @@ def time_split(
 
 def _split_panel(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The modelling rows with their split, and the training rows alone."""
-    tables = stored_tables(spark, data_dir)
-    rows = build_panel(*tables, Continents.NAMED).select("obs_id", features.split_name(TEST_START), *NUMERIC_COLUMNS)
-    return rows, build_panel(*tables, Continents.NAMED, before=TEST_START)
+    panel = read_panel(spark, data_dir, NUMERIC_COLUMNS, Continents.NAMED)
+    rows = materialize(panel.select("obs_id", features.split_name(TEST_START), *NUMERIC_COLUMNS))
+    return rows, rows.where(F.col("split") == "train")
 
 
 def min_max_scale(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiloom.operators import bootstrap, correlation, distributions
-from epiloom.operators.columns import to_long
+from epiloom.operators.box_plots import box_stats
 from epiloom.operators.features import with_target
-from epiloom.operators.panel import Continents, reports
+from epiloom.operators.panel import Continents, current_locations, reports
 from epiloom.operators.ranking import top_ranked
-from epiloom.plans.training import labelled_panel
 from epiloom.queries.common import read_labelled, stored_tables
 from epiloom.schema import FORECAST_START, MEASURES, NUMERIC_COLUMNS
 from epiloom.sources.inputs import read_input
@@ -16,10 +15,15 @@ from epiloom.sources.inputs import read_input
 PREDICTORS = ("positive_rate", "tests_per_case")
 
 
+def _labelled_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    observations, location_info = stored_tables(spark, data_dir)
+    locations = current_locations(location_info, Continents.NOT_EMPTY)
+    return with_target(reports(observations, before=FORECAST_START), locations)
+
+
 def target_correlations(spark: SparkSession, data_dir: str, at_least: float = 0.29) -> DataFrame:
     """The numeric columns that correlate most with the target over the whole panel, ranked."""
-    labelled = labelled_panel(*stored_tables(spark, data_dir), Continents.NOT_EMPTY)
-    found = correlation.correlations(labelled, [], NUMERIC_COLUMNS, low=at_least)
+    found = correlation.correlations(_labelled_panel(spark, data_dir), [], NUMERIC_COLUMNS, low=at_least)
     ranked = top_ranked(found, [F.round("correlation", 9).desc(), "column_name"], len(NUMERIC_COLUMNS))
     return ranked.select(*found.columns, "rank")
 
@@ -31,8 +35,7 @@ def location_target_correlations(spark: SparkSession, data_dir: str) -> DataFram
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every two of the numeric panel columns and the target."""
-    labelled = labelled_panel(*stored_tables(spark, data_dir), Continents.NOT_EMPTY)
-    return correlation.correlation_matrix(labelled, [*NUMERIC_COLUMNS, "target"])
+    return correlation.correlation_matrix(_labelled_panel(spark, data_dir), [*NUMERIC_COLUMNS, "target"])
 
 
 def single_location_series(spark: SparkSession, data_dir: str, location: str = "Quorvane") -> DataFrame:
@@ -69,4 +72,4 @@ def line_fit_bootstrap_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 def location_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot figures for every measure in each location."""
     rows = reports(read_input(spark, data_dir, "observations"), MEASURES, before=FORECAST_START)
-    return distributions.box_stats(to_long(rows, ["location"], MEASURES), ["location", "column_name"])
+    return box_stats(rows, "location", MEASURES)

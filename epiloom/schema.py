@@ -68,7 +68,8 @@ _UNITS_AT = MEASURES.index("tests_per_case") + 1
 DECLARED_COLUMNS = ("location", "date", *MEASURES[:_UNITS_AT], "tests_units", *MEASURES[_UNITS_AT:])
 
 # The declared columns in the order of typed tables: labels first, then numbers.
-FACT_COLUMNS = ("location", "date", "tests_units", *MEASURES)
+REPORTED_COLUMNS = ("tests_units", *MEASURES)
+FACT_COLUMNS = ("location", "date", *REPORTED_COLUMNS)
 LOCATION_COLUMNS = ("location", "continent", *STATICS)
 PANEL_COLUMNS = ("continent", *FACT_COLUMNS, *STATICS)
 

@@ -1,10 +1,8 @@
 """Creating a session, and the few things that jobs need from one."""
 
-import atexit
 import contextvars
-import functools
-import shutil
-import tempfile
+import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -17,16 +15,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from epiloom.sources.storage import folder_until_exit, write_bytes
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     # The JVM never compiles a longer method, and projections of 51 columns easily exceed it.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The jobs share their wide projections, which are slow to compile and to warm up again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+_shipping = threading.Lock()
+_shipped_to: set[SparkContext] = set()
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session tuned for the wide tables of this library; ``settings`` win over the defaults."""
@@ -38,27 +43,31 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 def ship_library(spark: SparkSession) -> None:
     """Make this package importable in the Python workers, where it need not be installed."""
-    _ship_once(spark.sparkContext)
+    package = Path(__file__).parent
+    with _shipping:
+        # A package that is no folder runs from an archive, which spark-submit has distributed.
+        if spark.sparkContext in _shipped_to or not package.is_dir():
+            return
+        folder = folder_until_exit(spark, "epiloom")
+        archive = f"{folder}/{folder.rpartition('/')[2]}.zip"
+        write_bytes(spark, archive, _zipped(package))
+        spark.sparkContext.addPyFile(archive)
+        _shipped_to.add(spark.sparkContext)
 
 
-@functools.cache
-def _ship_once(context: SparkContext) -> None:
-    package = Path(__file__).parent
-    if not package.is_dir():
-        return  # Running from an archive that spark-submit has already distributed.
-    folder = tempfile.mkdtemp(prefix="epiloom-code-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    archive = Path(folder) / f"{Path(folder).name}.zip"
-    with zipfile.ZipFile(archive, "w") as bundle:
+def _zipped(package: Path) -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for source in package.rglob("*.py"):
-            bundle.write(source, source.relative_to(package.parent))
-    context.addPyFile(str(archive))
+            archive.write(source, source.relative_to(package.parent))
+    return content.getvalue()
 
 
 def in_parallel(spark: SparkSession, steps: Iterable[Callable[[], Any]]) -> list:
     """Run independent chains of Spark jobs side by side, so that short stages fill the cluster."""
+    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=8) as pool:
-        futures = [pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(contextvars.copy_context().run, inheriting(step)) for step in steps]
         return [future.result() for future in futures]
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from epiloom.functions.strict_json import is_well_formed, json_type, parse_as
 from epiloom.schema import LOCATION_COLUMNS
+from epiloom.sources.sizes import spread_if_small
 
 ACCEPTED = "accepted"
 
@@ -23,7 +24,7 @@ def parse_feed(files: DataFrame) -> DataFrame:
     Only rejected files keep their ``body``. Nothing is salvaged from them.
     """
     fetched = F.col("status_code") == 200
-    parsed = files.withColumn("members", F.when(fetched, parse_as("body", _BODY)))
+    parsed = spread_if_small(files, "file_id").withColumn("members", F.when(fetched, parse_as("body", _BODY)))
     verdict = (
         F.when(F.col("members").isNotNull(), ACCEPTED)
         .when(~fetched, "bad_status")
@@ -81,7 +82,8 @@ def count_contents(parsed: DataFrame) -> DataFrame:
 def infer_field_types(files: DataFrame) -> DataFrame:
     """For each field of the records and of their entries: its JSON types and a type fitting all."""
     members = F.map_values(parse_as("body", _UNTYPED_BODY))
-    records = files.where(F.col("status_code") == 200).select(F.explode(members).alias("record"))
+    fetched = spread_if_small(files, "file_id").where(F.col("status_code") == 200)
+    records = fetched.select(F.explode(members).alias("record"))
     entries = F.coalesce(F.col("record")["data"].try_cast("array<map<string, variant>>"), F.array())
     objects = records.select(F.posexplode(F.concat(F.array("record"), entries)).alias("place", "fields"))
     values = objects.select(

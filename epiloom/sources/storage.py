@@ -7,7 +7,7 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,11 +42,21 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+def folder_until_exit(spark: SparkSession, label: str) -> str:
+    """A new, empty folder below the shared folder, which is removed when the application ends."""
+    folder = new_folder(spark, label)
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return file_system.makeQualified(path).toString()
+
+
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder for intermediate results, which lasts until the enclosing scope ends."""
-    folder = new_folder(spark, "scratch")
-    if (folders := _scratch_in_scope.get()) is not None:
-        folders.append(folder)
+    """A new folder for intermediate results, which lasts until the enclosing scope or application ends."""
+    folders = _scratch_in_scope.get()
+    if folders is None:
+        return folder_until_exit(spark, "scratch")
+    folders.append(folder := new_folder(spark, "scratch"))
     return folder
 
 
@@ -70,7 +80,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache this survives lost executors, fixes non-deterministic columns, and gives later
     steps a true size and column pruning.
     """
-    folder = scratch_folder(rows.sparkSession)
+    folder = f"{scratch_folder(rows.sparkSession)}/rows"
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
@@ -83,6 +93,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a small file that does not exist yet."""
+    file_system, path = _locate(spark, location)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(content)
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
@@ -106,11 +123,7 @@ class Versions:
         """Make ``record`` the current version."""
         file_system, draft = _locate(self._spark, f"{self._folder}/{uuid.uuid4().hex}.draft")
         _, final = _locate(self._spark, f"{self._folder}/{self._number + 1:010d}.json")
-        stream = file_system.create(draft, False)
-        try:
-            stream.write(json.dumps(record).encode())
-        finally:
-            stream.close()
+        write_bytes(self._spark, draft.toString(), json.dumps(record).encode())
         if file_system.exists(final) or not file_system.rename(draft, final):
             raise RuntimeError(f"another job has written to {self._folder} in the meantime")
         self._number += 1
@@ -118,8 +131,5 @@ class Versions:
 
     def _read(self, name: str) -> dict:
         file_system, path = _locate(self._spark, f"{self._folder}/{name}")
-        stream = file_system.open(path)
-        try:
+        with closing(file_system.open(path)) as stream:
             return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()

@@ -65,8 +65,7 @@ class Table:
         """The current rows, of all or some partitions. Later writes do not change the result."""
         if not self.exists:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        reader = self.spark.read.schema(self.schema).format(self._format)
-        return reader.option("mode", "FAILFAST").load(self.folders(partitions))
+        return self._load(self.folders(partitions))
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` belong to."""
@@ -85,11 +84,15 @@ class Table:
         return self._write(rows, self._state["folders"], self.schema, batch_id)
 
     def replace_where(self, rows: DataFrame, condition: Column, months: Sequence[str]) -> "Table":
-        """Put ``rows`` in place of the stored rows that meet ``condition``, all within ``months``."""
-        if self.folders(months):
-            others = self.read(months).where(~condition.eqNullSafe(True))
+        """Put ``rows`` in place of the stored rows that meet ``condition``, all within ``months``.
+
+        Only folders that hold such rows are rewritten, so adding a new day costs just that day.
+        """
+        outdated = self._folders_holding(condition, months)
+        if outdated:
+            others = self._load(outdated).where(~condition.eqNullSafe(True))
             rows = others.unionByName(rows, allowMissingColumns=True)
-        return self._rewrite(rows, months, None)
+        return self._rewrite(rows, outdated, None)
 
     def merge(
         self,
@@ -101,8 +104,8 @@ class Table:
         if not self.exists or self.has_batch(batch_id):
             return self.replace(rows, batch_id)
         rows = materialize(rows)
-        touched = self._partitions_of(rows)
-        return self._rewrite(combine(self.read(touched), rows), touched, batch_id)
+        touched = self.folders(self._partitions_of(rows))
+        return self._rewrite(combine(self._load(touched), rows), touched, batch_id)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], batch_id: int | None = None) -> "Table":
         """Add ``rows``, each in place of the stored row with its key, which fixes the partition."""
@@ -117,13 +120,27 @@ class Table:
     def _state(self) -> dict:
         return self._versions.current or {"folders": {}, "batch": -1}
 
+    def _load(self, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).format(self._format).option("mode", "FAILFAST").load(folders)
+
+    def _folders_holding(self, condition: Column, partitions: Sequence[str]) -> list[str]:
+        folders = self.folders(partitions)
+        if not folders:
+            return []
+        parent = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
+        found = [row[0] for row in self._load(folders).where(condition).select(parent).distinct().collect()]
+        return [folder for folder in folders if any(path.endswith(folder.removeprefix(self.path)) for path in found)]
+
     def _partitions_of(self, rows: DataFrame) -> list[str]:
         if self._partition is None:
             return [_WHOLE]
         return [row[0] for row in rows.select(self._partition).distinct().collect()]
 
-    def _rewrite(self, rows: DataFrame, partitions: Sequence[str], batch_id: int | None) -> "Table":
-        kept = {name: kept for name, kept in self._state["folders"].items() if name not in partitions}
+    def _rewrite(self, rows: DataFrame, outdated: Sequence[str], batch_id: int | None) -> "Table":
+        kept = {
+            name: [folder for folder in folders if f"{self.path}/{folder}" not in outdated]
+            for name, folders in self._state["folders"].items()
+        }
         return self._write(rows, kept, self.schema, batch_id)
 
     def _write(self, rows: DataFrame, kept: dict, known: StructType, batch_id: int | None) -> "Table":

@@ -10,9 +10,10 @@ from epiloom.operators.columns import or_missing
 from epiloom.operators.flatten import SOURCE_ORDER, entry_facts
 from epiloom.operators.panel import DAY_KEY, LOAD_ORDER, Continents, current_locations, reports
 from epiloom.operators.ranking import latest_per_key
-from epiloom.operators.skew import lookup_join, materialize_if_large
+from epiloom.operators.skew import lookup_join
 from epiloom.plans.exploration import daily_deaths
 from epiloom.sources.feed import feed_records, parse_feed, rejected_files
+from epiloom.sources.sizes import materialize_if_large
 from epiloom.sources.storage import materialize
 from epiloom.sources.table import Table
 from epiloom.streaming.batches import for_each_batch

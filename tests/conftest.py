@@ -5,8 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from epiloom.operators.skew import HOT_KEY_ROWS, SMALL_INPUT_BYTES
+from epiloom.operators.skew import HOT_KEY_ROWS
 from epiloom.session import build_session
+from epiloom.sources.sizes import SMALL_INPUT_BYTES
 from tests.awkward import write_tables
 
 

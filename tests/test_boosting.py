@@ -23,9 +23,9 @@ def examples(count: int, seed: int, whole: bool = False) -> dict[str, np.ndarray
     return {"obs_id": np.arange(count), "a": a, "b": b, "c": np.ones(count), "target": target}
 
 
-def fit(spark, data: dict, *candidates: BoostingSettings, shards: int = 1) -> list[trees.TreeEnsemble]:
+def fit(spark, data: dict, *candidates: BoostingSettings, tasks: int = 1) -> list[trees.TreeEnsemble]:
     table = pa.table({name: pa.array(values, from_pandas=True) for name, values in data.items()})
-    return fit_boosted_trees(spark.createDataFrame(table), INPUTS, candidates, shards)
+    return fit_boosted_trees(spark.createDataFrame(table), INPUTS, candidates, tasks)
 
 
 def predict(model: trees.TreeEnsemble, data: dict) -> np.ndarray:
@@ -55,12 +55,12 @@ def exhaustive_tree(data: dict, residuals: np.ndarray, rows: np.ndarray, depth:
     return sum(exhaustive_tree(data, residuals, side, depth - 1) for side in (left, rows & ~left))
 
 
-@pytest.mark.parametrize("shards", [1, 3])
-def test_one_tree_equals_an_exhaustive_search(spark, shards):
+@pytest.mark.parametrize("tasks", [1, 3])
+def test_one_tree_equals_an_exhaustive_search(spark, tasks):
     data = examples(300, seed=1, whole=True)
     mean = data["target"].mean()
     expected = mean + exhaustive_tree(data, data["target"] - mean, np.ones(300, bool), depth=3)
-    assert np.allclose(predict(*fit(spark, data, ONE_FULL_TREE, shards=shards), data), expected)
+    assert np.allclose(predict(*fit(spark, data, ONE_FULL_TREE, tasks=tasks), data), expected)
 
 
 def test_stumps_grown_one_per_pass_equal_textbook_boosting(spark):
@@ -79,17 +79,17 @@ def test_the_production_settings_predict_held_out_rows(spark):
     assert model.features == ["a", "b"]
 
 
-def test_a_model_depends_neither_on_shards_nor_on_other_candidates(spark):
+def test_a_model_depends_neither_on_tasks_nor_on_other_candidates(spark):
     data, settings = examples(500, seed=5, whole=True), BoostingSettings(trees=25, max_depth=2)
     (alone,) = fit(spark, data, settings)
-    _, together = fit(spark, data, BoostingSettings(trees=7, max_depth=4, learning_rate=0.5), settings, shards=4)
+    _, together = fit(spark, data, BoostingSettings(trees=7, max_depth=4, learning_rate=0.5), settings, tasks=4)
     assert np.allclose(predict(alone, data), predict(together, data))
 
 
 @pytest.mark.parametrize("count", [0, 1, 7])
 def test_too_few_rows_to_split_give_the_mean(spark, count):
     data = examples(count, seed=6)
-    (model,) = fit(spark, data, ONE_FULL_TREE, shards=2)
+    (model,) = fit(spark, data, ONE_FULL_TREE, tasks=2)
     assert np.allclose(predict(model, examples(5, seed=7)), data["target"].mean() if count else 0)
 
 

@@ -46,7 +46,7 @@ def neighbours(window) -> dict:
 
 
 def test_only_keys_beyond_a_fair_share_are_hot(reports):
-    assert skew.hot_keys(reports, "location") == ["hot"]
+    assert skew.hot_keys(reports, "location") == {"hot": ROWS // 2}
 
 
 @pytest.mark.parametrize("size", [1, 2, 3, 9, 17, ROWS])
@@ -70,8 +70,9 @@ def test_the_case_mean_counts_rows_and_skips_gaps(spark):
 
 def test_running_totals_equal_one_plain_window(reports):
     rows, amount = reports.dropna(subset="location"), F.pmod("obs_id", F.lit(5))
-    plain = rows.withColumn("total", F.sum(amount).over(Window.partitionBy("location", "date").orderBy("obs_id")))
-    assert_same_rows(ranking.running_total(rows, ["location", "date"], ["obs_id"], amount, "total"), plain)
+    group = Window.partitionBy("location", "date")
+    sums = {"through": F.sum(amount).over(group.orderBy("obs_id")), "total": F.sum(amount).over(group)}
+    assert_same_rows(ranking.running_total(rows, ["location", "date"], ["obs_id"], amount), rows.withColumns(sums))
 
 
 def test_rows_are_numbered_without_a_single_partition(reports):

@@ -77,7 +77,7 @@ def test_a_writer_that_has_been_overtaken_fails(spark, table):
 
 def test_scratch_space_is_shared_and_ends_with_its_scope(spark):
     def folder_of(rows) -> Path:
-        return Path(urlparse(rows.inputFiles()[0]).path).parent
+        return Path(urlparse(rows.inputFiles()[0]).path).parents[1]
 
     lasting = folder_of(storage.materialize(spark.range(3)))
     with storage.scratch_scope(spark):

@@ -94,10 +94,10 @@ def test_the_grid_has_every_setting_and_fold_and_one_best(spark, odd_dir):
 
 def test_a_held_out_fold_does_not_train(spark, awkward_dir):
     """With targets that are noise, trees that had seen the fold would score well on it."""
-    labelled = training.labelled_panel(*stored_tables(spark, awkward_dir))
-    noise = labelled.withColumn("target", F.pmod(F.xxhash64("obs_id"), F.lit(1000)).cast("double"))
+    encoding, examples = training.build_examples(*stored_tables(spark, awkward_dir))
+    noise = examples.withColumn("target", F.pmod(F.xxhash64("obs_id"), F.lit(1000)).cast("double"))
     memorising = BoostingSettings(trees=20, max_depth=7, learning_rate=0.5, min_leaf_rows=1)
-    assert training.cross_validate(noise, [memorising], folds=2).first().mean_r2 < 0
+    assert training.cross_validate(encoding, noise, [memorising], folds=2).first().mean_r2 < 0
 
 
 def test_the_backtest_uses_the_rows_before_each_month(spark, odd_dir):
