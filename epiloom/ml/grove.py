@@ -104,13 +104,13 @@ class Grove:
 
     def _tallies(self, bins: np.ndarray, residuals: np.ndarray) -> Iterator[np.ndarray]:
         """Each tree's tallies. Its main leaf gets what the others leave of the tallies of all rows."""
-        (overall,) = tally(bins, residuals, np.zeros(1, np.intp), 1)
+        (overall,) = tally(bins, residuals, 0, 1)
         main, strays, reached = self._route(bins)
         leaves, tree_of = self.leaves, self.nodes["tree"]
         ends = tree_of.take(reached).searchsorted(np.arange(1, len(main)))
         for tree, (rows, leaf_of_row) in enumerate(zip(np.split(strays, ends), np.split(reached, ends))):
             own, features = leaves[tree_of[leaves] == tree], self.features[tree]
-            found = [bins[feature].take(rows) for feature in features]
+            found = bins.take(rows, axis=1)[features]
             tallies = tally(found, residuals.take(rows), own.searchsorted(leaf_of_row), len(own))
             tallies[own == main[tree]] = overall[features] - tallies.sum(axis=0)
             yield tallies

@@ -4,7 +4,7 @@ All that a split needs to know of a set of rows is its tally: the number of rows
 their residuals. A tally is kept as the two parts of a complex number, so numpy adds both at once.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -15,19 +15,26 @@ from epiloom.ml.settings import BoostingSettings
 # Each feature is cut into this many bins. Bin 0 holds the missing values.
 BINS = 40
 
+# Enough values to be worth a call into numpy, and few enough to stay in the processor's cache.
+_VALUES_PER_CALL = 8000
+
 
 def to_bins(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """The bin of each value; bins 1 to ``c`` hold exactly the values below ``edges[c]``."""
     return np.where(np.isnan(values), 0, np.searchsorted(edges, values, side="right")).astype(np.uint8)
 
 
-def tally(bins: Sequence[np.ndarray], residuals: np.ndarray, leaf_of_row: np.ndarray, leaves: int) -> np.ndarray:
-    """Tallies by leaf, feature and bin, from the rows' ``bins`` in each feature."""
-    tallies = np.zeros(leaves * len(bins) * BINS, complex)
-    starts, rows = leaf_of_row * (len(bins) * BINS), 1 + 1j * residuals
-    for feature, found in enumerate(bins):
-        np.add.at(tallies[feature * BINS :], starts + found, rows)
-    return tallies.reshape(leaves, len(bins), BINS)
+def tally(bins: np.ndarray, residuals: np.ndarray, leaf_of_row: np.ndarray | int, leaves: int) -> np.ndarray:
+    """Tallies by leaf, feature and bin; ``bins`` has a line for each feature."""
+    features, rows = bins.shape
+    tallies = np.zeros((leaves, features, BINS), complex)
+    together = min(features, _VALUES_PER_CALL // (rows + 1) + 1)
+    starts = (leaf_of_row * features + np.arange(together)[:, None]) * BINS
+    single_rows = np.tile(1 + 1j * residuals, together)
+    for first in range(0, features, together):
+        some = bins[first : first + together]
+        np.add.at(tallies.ravel()[first * BINS :], (starts[: len(some)] + some).ravel(), single_rows[: some.size])
+    return tallies
 
 
 class Splits(NamedTuple):

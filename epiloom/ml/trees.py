@@ -51,10 +51,16 @@ class TreeEnsemble:
             column = values[feature]
             # NaN fails both comparisons, so the choice of comparison routes the missing values.
             if missing == yes:
-                return np.where(column >= threshold, reached(no), reached(yes))
-            present = np.where(column < threshold, reached(yes), reached(no))
+                return either(column >= threshold, no, yes)
+            present = either(column < threshold, yes, no)
             return present if missing == no else np.where(np.isnan(column), reached(missing), present)
 
+        def either(condition: np.ndarray, if_true: int, if_false: int) -> np.ndarray | float:
+            met = np.count_nonzero(condition)
+            if met in (0, rows):
+                return reached(if_true if met else if_false)
+            return np.where(condition, reached(if_true), reached(if_false))
+
         scores = np.zeros(rows)
         for root in self.nodes["node_id"].to_numpy()[self.nodes["node_depth"].to_numpy() == 0].tolist():
             scores += reached(root)

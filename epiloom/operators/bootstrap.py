@@ -6,16 +6,18 @@ the same distribution (Chamandy et al., 2012). A task thus sees a bounded number
 and the result does not depend on how the data is partitioned.
 """
 
-from collections.abc import Sequence
-from functools import lru_cache
+from collections.abc import Callable, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from epiloom.operators.columns import to_long
 from epiloom.session import ship_library
+from epiloom.sources.sizes import spread_if_small
 
 PERCENTILES = (2.5, 97.5)
 
@@ -24,24 +26,16 @@ def mean_intervals(
     cells: DataFrame, keys: Sequence[str], resamples: int = 1000, buckets: int = 4096, seed: int = 0
 ) -> DataFrame:
     """For each group of cells: ``value_count``, ``mean``, ``ci_low`` and ``ci_high``."""
-    ship_library(cells.sparkSession)
-    summed = cells.groupBy(*keys, _bucket(buckets)).agg(
-        F.count("value").alias("n"),
-        F.sum("value").alias("total"),
-        F.min("value").alias("low"),
-        F.max("value").alias("high"),
-    )
-
-    def interval(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("bucket")
-        sums = _draw_counts(len(group), resamples, seed) @ group[["total", "n"]].to_numpy(float)
-        bounds = np.percentile(sums[:, 0] / sums[:, 1], PERCENTILES)
-        count = group["n"].sum()
-        bounds = bounds.clip(group["low"].min(), group["high"].max())
-        return pd.DataFrame([(*key, count, group["total"].sum() / count, *bounds)])
 
+    def interval(sums: np.ndarray) -> list[Sequence]:
+        n, total, low, high = sums
+        draws = _draw_counts(len(n), resamples, seed)
+        bounds = np.percentile((draws @ total) / (draws @ n), PERCENTILES).clip(low.min(), high.max())
+        return [[figure] for figure in (int(n.sum()), total.sum() / n.sum(), *bounds)]
+
+    sums = [F.count("value"), F.sum("value"), F.min("value"), F.max("value")]
     figures = "value_count bigint, mean double, ci_low double, ci_high double"
-    return summed.groupBy(*keys).applyInPandas(interval, _schema(summed, keys, figures))
+    return _from_buckets(cells, keys, buckets, sums, interval, figures)
 
 
 def line_bands(
@@ -58,58 +52,61 @@ def line_bands(
     Gives ``fit``, ``band_low`` and ``band_high`` at evenly spaced points ``x`` across the column's
     range. A column with only one value has no line and gives no rows.
     """
-    ship_library(rows.sparkSession)
-    cells = to_long(rows, [*keys, "obs_id", "target"], names)
-    keys = [*keys, "column_name"]
-    summed = cells.groupBy(*keys, _bucket(buckets)).agg(
-        F.count("*").alias("n"),
-        F.avg("value").alias("x"),
-        F.avg("target").alias("y"),
-        F.var_pop("value").alias("xx"),
-        F.covar_pop("value", "target").alias("xy"),
-        F.min("value").alias("low"),
-        F.max("value").alias("high"),
-    )
-
-    def band(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        low, high = group["low"].min(), group["high"].max()
-        if low == high:
-            return pd.DataFrame()
-        n, x, y, xx, xy = group.sort_values("bucket")[["n", "x", "y", "xx", "xy"]].to_numpy(float).T
-        centre = np.average(x, weights=n)
+
+    def band(moments: np.ndarray) -> list[Sequence] | None:
+        n, x, y, xx, xy, low, high = moments
+        if low.min() == high.max():
+            return None
+        grid, centre = np.linspace(low.min(), high.max(), points), np.average(x, weights=n)
         x = x - centre
         sums = np.column_stack([np.ones_like(n), x, y, xx + x * x, xy + x * y]) * n[:, None]
-        grid = np.linspace(low, high, points)
-        weights = np.vstack([np.ones_like(n), _draw_counts(len(n), resamples, seed)])
-        lines = _lines_at(weights @ sums, grid - centre)
-        bounds = np.percentile(lines[1:], PERCENTILES, axis=0)
-        columns = [*key, int(n.sum()), np.arange(1, points + 1), grid, lines[0], *bounds]
-        return pd.DataFrame(dict(enumerate(columns)))
+        fit = _lines_at(sums.sum(axis=0, keepdims=True), grid - centre)[:, 0]
+        resampled = _lines_at(_draw_counts(len(n), resamples, seed) @ sums, grid - centre)
+        bounds = np.percentile(np.sort(resampled), PERCENTILES, axis=1)
+        return [[int(n.sum())] * points, range(1, points + 1), grid, fit, *bounds]
 
+    moments = [F.count("*"), F.avg("value"), F.avg("target"), F.var_pop("value"), F.covar_pop("value", "target")]
+    moments += [F.min("value"), F.max("value")]
+    cells = to_long(rows, [*keys, "obs_id", "target"], names)
     figures = "pairs bigint, point int, x double, fit double, band_low double, band_high double"
-    return summed.groupBy(*keys).applyInPandas(band, _schema(summed, keys, figures))
+    return _from_buckets(cells, [*keys, "column_name"], buckets, moments, band, figures)
 
 
-def _bucket(buckets: int) -> Column:
-    return F.pmod(F.xxhash64("obs_id"), F.lit(buckets)).alias("bucket")
+def _from_buckets(
+    cells: DataFrame,
+    keys: Sequence[str],
+    buckets: int,
+    aggregates: Sequence[Column],
+    compute: Callable[[np.ndarray], list[Sequence] | None],
+    figures: str,
+) -> DataFrame:
+    """Aggregate each group's buckets, and let ``compute`` turn them into the columns of ``figures``."""
+    ship_library(cells.sparkSession)
+    schema = StructType([*cells.select(*keys).schema, *StructType.fromDDL(figures)]).toNullable()
+    arrow_schema = to_arrow_schema(schema)
 
+    def for_group(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+        sums = group.sort_by("bucket").drop_columns([*keys, "bucket"])
+        columns = compute(np.array([column.to_numpy() for column in sums.columns], float))
+        if columns is None:
+            return arrow_schema.empty_table()
+        return pa.table([*(pa.repeat(value, len(columns[0])) for value in key), *columns], schema=arrow_schema)
 
-def _schema(rows: DataFrame, keys: Sequence[str], figures: str) -> str:
-    types = dict(rows.dtypes)
-    return ", ".join([*(f"{key} {types[key]}" for key in keys), figures])
+    bucket = F.pmod(F.xxhash64("obs_id"), F.lit(buckets)).alias("bucket")
+    summed = spread_if_small(cells, *keys).groupBy(*keys, bucket).agg(*aggregates)
+    return summed.groupBy(*keys).applyInArrow(for_group, schema)
 
 
-@lru_cache(maxsize=8)
 def _draw_counts(size: int, resamples: int, seed: int) -> np.ndarray:
     """How often each of ``size`` items is drawn in each resample of that size."""
     draws = np.random.default_rng(seed).integers(size, size=(resamples, size))
-    cells = draws + size * np.arange(resamples)[:, None]
-    return np.bincount(cells.ravel(), minlength=resamples * size).reshape(resamples, size).astype(float)
+    draws += size * np.arange(resamples)[:, None]
+    return np.bincount(draws.ravel(), minlength=draws.size).reshape(draws.shape).astype(float)
 
 
 def _lines_at(sums: np.ndarray, grid: np.ndarray) -> np.ndarray:
-    """Least-squares lines from rows of (n, Σx, Σy, Σxx, Σxy); flat where x did not vary."""
+    """At each point, the least-squares lines of rows of (n, Σx, Σy, Σxx, Σxy); flat if x did not vary."""
     x, y, xx, xy = (sums[:, 1:] / sums[:, :1]).T
     spread = xx - x * x
     slope = np.divide(xy - x * y, spread, out=np.zeros_like(x), where=spread > 1e-12 * xx)
-    return y[:, None] + slope[:, None] * (grid - x[:, None])
+    return y + slope * (grid[:, None] - x)

@@ -100,7 +100,10 @@ def histogram(cells: DataFrame, keys: Sequence[str], bins: int | None) -> DataFr
 
 
 def _suitable_bins() -> Column:
-    """The greater of the bin counts by the rules of Sturges and of Freedman and Diaconis."""
+    """The greater of the bin counts by the rules of Sturges and of Freedman and Diaconis.
+
+    A group never gets more bins than it has values.
+    """
     size, span = F.col("value_count"), F.col("maximum") - F.col("minimum")
     by_spread = F.try_divide(span * F.cbrt(size), 2 * (F.col("q75") - F.col("q25")))
     # A whole number must not be rounded up because of noise in its last digits.

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from epiloom.functions.arithmetic import rounded_ratio
@@ -42,7 +42,7 @@ def with_case_mean(
         used = F.count("new_cases").over(window.rowsBetween(-LOOKBACK, 0))
         return {"values_used": used.cast("int"), CASE_MEAN: case_mean(window)}
 
-    return over_series(rows, columns, LOOKBACK, order, locations)
+    return over_series(rows, columns, back=LOOKBACK, order=order, locations=locations)
 
 
 def with_target(rows: DataFrame, locations: DataFrame | None = None) -> DataFrame:
@@ -52,7 +52,7 @@ def with_target(rows: DataFrame, locations: DataFrame | None = None) -> DataFram
         following = F.lead("date").over(window)
         return {"target": next_cases(window), "target_date": following, CASE_MEAN: case_mean(window)}
 
-    return over_series(rows, columns, LOOKBACK, locations=locations).where(F.col("target").isNotNull())
+    return over_series(rows, columns, back=LOOKBACK, ahead=1, locations=locations).where(F.isnotnull("target"))
 
 
 def with_second_target(rows: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def with_next_day_target(days: DataFrame) -> DataFrame:
         follows = F.lead("date").over(window).eqNullSafe(F.date_add("date", 1))
         return {"has_next_day": follows, "target": F.when(follows, next_cases(window))}
 
-    return over_series(days, columns, 1, DAY_ORDER)
+    return over_series(days, columns, ahead=1, order=DAY_ORDER)
 
 
 def with_ratios(rows: DataFrame) -> DataFrame:
@@ -89,6 +89,22 @@ def period_with_lookback(
     return typed(spread_if_small(rows, "location"))
 
 
+def recent_reports(rows: DataFrame) -> DataFrame:
+    """Each location's last report and those that its case mean needs."""
+    return last_reports(rows, LOOKBACK + 1)
+
+
+def newest_with_mean(recent: DataFrame) -> DataFrame:
+    """The last of each location's recent reports, typed, with its case mean and ``previous_cases``."""
+    along = Window.partitionBy("location").orderBy(*REPORT_ORDER)
+    columns = {
+        CASE_MEAN: case_mean(along),
+        "previous_cases": F.lag("new_cases").over(along),
+        "_is_last": F.lead("date").over(along).isNull(),
+    }
+    return typed(recent).withColumns(columns).where("_is_last").drop("_is_last")
+
+
 def split_name(test_start: date) -> Column:
     """'train' for rows before ``test_start``, else 'test'."""
     return F.when(F.col("date") < test_start, "train").otherwise("test").alias("split")

@@ -19,14 +19,16 @@ _BORROWED = "_borrowed"
 def over_series(
     rows: DataFrame,
     columns: Callable[[WindowSpec], dict[str, Column]],
-    reach: int,
+    *,
+    back: int = 0,
+    ahead: int = 0,
     order: Sequence[str] = REPORT_ORDER,
     locations: DataFrame | None = None,
 ) -> DataFrame:
     """Add window columns over ``new_cases`` and the ``order``, which is unique within a location.
 
-    The columns look at most ``reach`` rows back or ahead. Hot locations are cut into blocks; each
-    block borrows the nearest rows of its neighbours, so the result equals that of one plain window.
+    The columns look at most so many rows ``back`` and ``ahead``. Hot locations are cut into blocks;
+    each block borrows those rows from its neighbours, so the result equals that of a plain window.
 
     ``locations``, one row each, are inner-joined on the window's own partitions, so that the
     reports are shuffled only once.
@@ -37,7 +39,9 @@ def over_series(
         keys.append(BLOCK)
         rows = rows.withColumn(BLOCK, blocks.of_row())
         hot = rows.where(blocks.is_hot).select(*keys, *order, "new_cases")
-        rows = rows.unionByName(_borrowed_rows(hot, reach, order), allowMissingColumns=True)
+        for count, inwards in ((back, F.desc), (ahead, F.asc)):
+            if count:
+                rows = rows.unionByName(_lent_rows(hot, count, [*map(inwards, order)]), allowMissingColumns=True)
     windowed = rows.withColumns(columns(Window.partitionBy(*keys).orderBy(*order)))
     if locations is not None:
         copies = locations.withColumn(BLOCK, F.explode(blocks.of_key())) if blocks else locations
@@ -45,16 +49,13 @@ def over_series(
     return windowed.where(F.isnull(_BORROWED)).drop(BLOCK, _BORROWED) if blocks else windowed
 
 
-def _borrowed_rows(hot: DataFrame, reach: int, order: Sequence[str]) -> DataFrame:
-    """Copies of each block's outermost rows, labelled with the other blocks that need them."""
-    keys = ["location", BLOCK]
-    heads = first_per_key(hot, keys, [F.asc(name) for name in order], reach)
-    tails = first_per_key(hot, keys, [F.desc(name) for name in order], reach)
-    edges = heads.unionByName(tails).repartition("location").dropDuplicates(["location", *order])
-    along = Window.partitionBy("location").orderBy(*order)
-    nearby = [shift(BLOCK, step).over(along) for shift in (F.lag, F.lead) for step in range(1, reach + 1)]
-    needed = edges.withColumn("_others", F.array_except(F.array_compact(F.array(*nearby)), F.array(BLOCK)))
-    return needed.withColumn(BLOCK, F.explode("_others")).drop("_others").withColumn(_BORROWED, F.lit(True))
+def _lent_rows(hot: DataFrame, count: int, inwards: Sequence[Column]) -> DataFrame:
+    """The rows at one end of each block, copied into the other blocks that reach them."""
+    ends = first_per_key(hot, ["location", BLOCK], inwards, count)
+    along = Window.partitionBy("location").orderBy(*inwards)
+    reaching = F.array_compact(F.array(*[F.lag(BLOCK, step + 1).over(along) for step in range(count)]))
+    borrowers = ends.withColumn("_others", F.array_except(reaching, F.array(BLOCK)))
+    return borrowers.withColumn(BLOCK, F.explode("_others")).drop("_others").withColumn(_BORROWED, F.lit(True))
 
 
 def last_reports(rows: DataFrame, count: int, order: Sequence[str] = REPORT_ORDER) -> DataFrame:

@@ -44,7 +44,7 @@ def hot_keys(rows: DataFrame, key: str) -> dict[str, int]:
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a table with few rows per key; ``how`` is inner or one of the left joins.
 
-    A small lookup is broadcast. Otherwise the rows of hot keys, judged by the first key column,
+    A small lookup is broadcast. Otherwise the rows of hot keys, found by the first key column,
     and those with a null key are salted, and the lookup's rows for hot keys are repeated to meet
     them. Spark's own skew handling does not apply to a lookup that comes straight from an
     aggregation, as most here do.

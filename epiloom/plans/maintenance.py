@@ -66,9 +66,9 @@ def merge_rows(incoming: DataFrame, table: Table, keys: Sequence[str]) -> DataFr
     values = F.struct(*[name for name in incoming.columns if name not in keys])
     stored = table.read().select(*keys, values.alias("_stored"))
     action = F.when(F.isnull("_stored"), "inserted").when(F.col("_stored") == values, "unchanged").otherwise("updated")
-    judged = materialize(incoming.join(stored, keys, "left").withColumn("action", action).drop("_stored"))
-    table.upsert(judged.where(F.col("action") != "unchanged").drop("action"), keys)
-    return table.read().join(judged.select(*keys, "action"), keys, "left").fillna("kept", "action")
+    compared = materialize(incoming.join(stored, keys, "left").withColumn("action", action).drop("_stored"))
+    table.upsert(compared.where(F.col("action") != "unchanged").drop("action"), keys)
+    return table.read().join(compared.select(*keys, "action"), keys, "left").fillna("kept", "action")
 
 
 def backfill(records: DataFrame, facts: Table) -> DataFrame:

@@ -77,7 +77,7 @@ entry_reports AS (
     SELECT record_id, entry_no, location, {ENTRY_DATE} AS date, entry['tests_units'] AS tests_units, {ENTRY_MEASURES}
     FROM entries WHERE location IS NOT NULL AND {ENTRY_DATE} IS NOT NULL)"""
 
-FEED = f"""judged AS (
+FEED = f"""checked AS (
     SELECT *, CASE WHEN status_code <> 200 THEN 'bad_status' WHEN body IS NULL OR body = '' THEN 'no_body'
                    WHEN NOT json_valid(body) THEN 'malformed' WHEN json_type(body) <> 'OBJECT' THEN 'not_object'
                    ELSE 'accepted' END AS verdict
@@ -85,7 +85,7 @@ FEED = f"""judged AS (
 members AS (
     SELECT file_id, fetched_at,
            unnest(map_entries(CASE WHEN verdict = 'accepted' THEN body::JSON::MAP(VARCHAR, JSON) END)) AS pair
-    FROM judged),
+    FROM checked),
 records AS (
     SELECT file_id, fetched_at, pair.key AS member, pair.value AS record, pair.value ->> 'location' AS location,
            pair.value ->> 'continent' AS continent, (pair.value -> 'data')::MAP(VARCHAR, VARCHAR)[] AS data

@@ -8,10 +8,8 @@ from pyspark.sql import functions as F
 from epiloom.ml.evaluation import fit_by_location
 from epiloom.ml.model import NextDayModel
 from epiloom.ml.settings import PRODUCTION, BoostingSettings
-from epiloom.operators.features import LOOKBACK, period_with_lookback, split_name, with_target
-from epiloom.operators.panel import reports
-from epiloom.operators.series import last_reports
-from epiloom.plans import scoring, training
+from epiloom.operators.features import period_with_lookback, split_name, with_target
+from epiloom.plans import forecasting, scoring, training
 from epiloom.queries.common import new_store, new_table, read_labelled, saved_trees, stored_tables
 from epiloom.schema import CASE_MEAN, FORECAST_START, SCORING_END, TEST_START
 from epiloom.sources.inputs import declared_names, read_input
@@ -111,7 +109,5 @@ def stored_model_r2(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recursive_week_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a seven-day forecast for every location, feeding each score back into the saved model."""
-    observations, location_info = stored_tables(spark, data_dir)
-    recent = last_reports(reports(observations, before=FORECAST_START), LOOKBACK + 1)
-    week = scoring.forecast_ahead(recent, scoring.coded_locations(location_info), saved_trees(spark, data_dir))
+    week = forecasting.forecast_ahead(*stored_tables(spark, data_dir), saved_trees(spark, data_dir))
     return new_table(spark, "forecast").replace(week).read()

@@ -20,7 +20,8 @@ _SCORING_RANGE = "date BETWEEN DATE '2022-04-01' AND DATE '2022-11-07'"
 
 SCORABLE = f"""{REPORTS}, {LOCATIONS},
 scorable AS (
-    SELECT *, {CASE_MEAN} AS new_cases_avg_3g FROM reports JOIN locations USING (location) WHERE continent IS NOT NULL)"""
+    SELECT *, {CASE_MEAN} AS new_cases_avg_3g
+    FROM reports JOIN locations USING (location) WHERE continent IS NOT NULL)"""
 
 SCORE_DATE_RANGE = f"""WITH {SCORABLE}, chosen AS (FROM scorable WHERE {_SCORING_RANGE}),
 features AS MATERIALIZED ({with_features("chosen", "chosen")})
@@ -33,7 +34,8 @@ SELECT obs_id, {_SCORE_COLUMNS} FROM {scored("features", "obs_id")}"""
 _RECORD_STATICS = each(number("(record ->> '@')") + " AS @", STATICS)
 
 FEED_TO_SCORES = f"""WITH {FEED},
-locations AS (SELECT location, continent, {_RECORD_STATICS} FROM records {newest("location", "fetched_at, file_id, member")}),
+locations AS (
+    SELECT location, continent, {_RECORD_STATICS} FROM records {newest("location", "fetched_at, file_id, member")}),
 scorable AS (
     SELECT *, date || location AS row_key,
            avg(new_cases) OVER (PARTITION BY location ORDER BY date ROWS 2 PRECEDING) AS new_cases_avg_3g
@@ -50,7 +52,8 @@ def _r_squared(rows: str, forecast: str) -> str:
 UNION ALL SELECT 'location', location, {figures} FROM {rows} GROUP BY location"""
 
 
-BASELINE_R2 = f"""WITH {LABELLED}, test AS (FROM labelled WHERE date >= DATE '2022-04-01' AND new_cases_avg_3g IS NOT NULL)
+BASELINE_R2 = f"""WITH {LABELLED},
+test AS (FROM labelled WHERE date >= DATE '2022-04-01' AND new_cases_avg_3g IS NOT NULL)
 {_r_squared("test", "new_cases_avg_3g")}"""
 
 STORED_MODEL_R2 = f"""WITH {LABELLED}, {LOCATIONS},

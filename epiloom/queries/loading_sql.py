@@ -37,7 +37,7 @@ SELECT file_id, verdict,
        CASE WHEN verdict = 'accepted' THEN count(member) END AS records,
        CASE WHEN verdict = 'accepted' THEN count(member) - count(location) END AS unnamed_records,
        CASE WHEN verdict = 'accepted' THEN coalesce(sum(len(data)), 0)::BIGINT END AS entries
-FROM judged LEFT JOIN records USING (file_id) GROUP BY file_id, verdict"""
+FROM checked LEFT JOIN records USING (file_id) GROUP BY file_id, verdict"""
 
 APPEND_LOADS = f"""WITH {ENTRIES}
 SELECT coalesce(entry['date'], '__missing__') AS date, count(*) AS stored_rows, count(DISTINCT location) AS locations

@@ -54,7 +54,8 @@ SELECT obs_id, location, date,
 FROM usable {each(f"LEFT JOIN {codes('@', 'training')} USING (@)", _ENCODED, " ")}
 WHERE date BETWEEN DATE '2022-04-01' AND DATE '2022-11-07'"""
 
-ONE_HOT_TEST_UNITS = """WITH units AS (SELECT obs_id, coalesce(tests_units, '__missing__') AS category FROM observations)
+ONE_HOT_TEST_UNITS = """
+WITH units AS (SELECT obs_id, coalesce(tests_units, '__missing__') AS category FROM observations)
 SELECT obs_id, category, [(listed = category)::INTEGER FOR listed IN categories] AS indicators
 FROM units, (SELECT list_sort(list(DISTINCT category)) AS categories FROM units)"""
 

@@ -35,7 +35,8 @@ features AS MATERIALIZED ({with_features("chosen", "location_info")})
 SELECT location, obs_id, date, new_cases_avg_3g, score FROM {scored("features", "obs_id")}"""
 
 STREAM_TYPED_DOCUMENTS = f"""WITH {DOCUMENTS}
-SELECT doc_id, entry['location'] AS location, {ENTRY_DATE} AS date, entry['tests_units'] AS tests_units, {ENTRY_MEASURES}
+SELECT doc_id, entry['location'] AS location, {ENTRY_DATE} AS date, entry['tests_units'] AS tests_units,
+       {ENTRY_MEASURES}
 FROM readable WHERE entry['location'] IS NOT NULL AND {ENTRY_DATE} IS NOT NULL"""
 
 STREAM_KEY_DISCOVERY = f"""WITH {DOCUMENTS}

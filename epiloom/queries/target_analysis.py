@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from epiloom.operators import bootstrap, correlation, distributions
 from epiloom.operators.box_plots import box_stats
+from epiloom.operators.columns import to_long
 from epiloom.operators.features import with_target
 from epiloom.operators.panel import Continents, current_locations, reports
 from epiloom.operators.ranking import top_ranked
@@ -13,6 +14,8 @@ from epiloom.schema import FORECAST_START, MEASURES, NUMERIC_COLUMNS
 from epiloom.sources.inputs import read_input
 
 PREDICTORS = ("positive_rate", "tests_per_case")
+# The location that is studied on its own unless another is asked for.
+FOCUS_LOCATION = "Quorvane"
 
 
 def _labelled_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +24,11 @@ def _labelled_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_target(reports(observations, before=FORECAST_START), locations)
 
 
+def _labelled_location(spark: SparkSession, data_dir: str, location: str) -> DataFrame:
+    facts = read_input(spark, data_dir, "observations").where(F.col("location") == location)
+    return with_target(reports(facts, ["new_cases", "total_cases"], before=FORECAST_START))
+
+
 def target_correlations(spark: SparkSession, data_dir: str, at_least: float = 0.29) -> DataFrame:
     """The numeric columns that correlate most with the target over the whole panel, ranked."""
     found = correlation.correlations(_labelled_panel(spark, data_dir), [], NUMERIC_COLUMNS, low=at_least)
@@ -33,28 +41,49 @@ def location_target_correlations(spark: SparkSession, data_dir: str) -> DataFram
     return correlation.correlations(read_labelled(spark, data_dir, MEASURES), ["location"], MEASURES)
 
 
+def transposed_target_correlations(
+    spark: SparkSession, data_dir: str, low: float | None = None, high: float | None = None
+) -> DataFrame:
+    """Those correlations laid out for a heat map: a row for each location, a column for each measure.
+
+    Correlations that are undefined or outside the bounds are null.
+    """
+    found = correlation.correlations(read_labelled(spark, data_dir, MEASURES), ["location"], MEASURES, low, high)
+    return found.groupBy("location").pivot("column_name", list(MEASURES)).max("correlation")
+
+
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every two of the numeric panel columns and the target."""
     return correlation.correlation_matrix(_labelled_panel(spark, data_dir), [*NUMERIC_COLUMNS, "target"])
 
 
-def single_location_series(spark: SparkSession, data_dir: str, location: str = "Quorvane") -> DataFrame:
+def single_location_series(spark: SparkSession, data_dir: str, location: str = FOCUS_LOCATION) -> DataFrame:
     """One location's daily curves of the target and of total cases."""
-    facts = read_input(spark, data_dir, "observations").where(F.col("location") == location)
-    labelled = with_target(reports(facts, ["new_cases", "total_cases"], before=FORECAST_START))
-    return labelled.groupBy("date").agg(
+    days = _labelled_location(spark, data_dir, location).groupBy("date")
+    return days.agg(
         F.count("*").alias("reports"),
         F.avg("target").alias("mean_target"),
         F.avg("total_cases").alias("mean_total_cases"),
     )
 
 
-def target_histograms(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
+def single_location_bands(spark: SparkSession, data_dir: str, location: str = FOCUS_LOCATION) -> DataFrame:
+    """Resampled 95% bands around those curves, which show how far a day's reports disagree."""
+    cells = to_long(_labelled_location(spark, data_dir, location), ["obs_id", "date"], ["target", "total_cases"])
+    return bootstrap.mean_intervals(cells.withColumnRenamed("column_name", "curve"), ["curve", "date"])
+
+
+def target_histograms(spark: SparkSession, data_dir: str, bins: int | None = 20) -> DataFrame:
     """The distribution of the target in each location, in equally wide bins."""
     cells = read_labelled(spark, data_dir).selectExpr("location", "target AS value")
     return distributions.histogram(cells, ["location"], bins)
 
 
+def auto_binned_target_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same distributions, with as many bins as suit each location's number and spread of targets."""
+    return target_histograms(spark, data_dir, bins=None)
+
+
 def target_line_fits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's straight lines of the target on test positivity and on tests per case."""
     fits = correlation.line_fits(read_labelled(spark, data_dir, PREDICTORS), ["location"], PREDICTORS)

@@ -1,7 +1,7 @@
 """The results of the queries about the target, in DuckDB SQL."""
 
 from epiloom.queries.common_sql import LABELLED, MEASURE_LIST, PANEL, REPORTS, STATIC_LIST, each
-from epiloom.schema import NUMERIC_COLUMNS
+from epiloom.schema import MEASURES, NUMERIC_COLUMNS
 
 _LABELLED_PANEL = f"""{PANEL},
 labelled_panel AS (SELECT * FROM labelled JOIN locations USING (location) WHERE continent IS DISTINCT FROM '')"""
@@ -20,10 +20,15 @@ SELECT location, column_name, count(*) AS pairs, {_CORRELATION} AS correlation
 FROM (UNPIVOT labelled ON {MEASURE_LIST} INTO NAME column_name VALUE x)
 GROUP BY location, column_name HAVING correlation IS NOT NULL"""
 
+TRANSPOSED_TARGET_CORRELATIONS = f"""
+SELECT location, {each("max(correlation) FILTER (column_name = '@') AS @", MEASURES)}
+FROM ({LOCATION_TARGET_CORRELATIONS}) GROUP BY location"""
+
 CORRELATION_MATRIX = f"""WITH {_LABELLED_PANEL},
 names AS (SELECT unnest([{each("'@'", NUMERIC_COLUMNS)}, 'target']) AS name),
 cells AS (
-    SELECT obs_id, name, x FROM (UNPIVOT labelled_panel ON {MEASURE_LIST}, {STATIC_LIST}, target INTO NAME name VALUE x)),
+    SELECT obs_id, name, x
+    FROM (UNPIVOT labelled_panel ON {MEASURE_LIST}, {STATIC_LIST}, target INTO NAME name VALUE x)),
 found AS (
     SELECT a.name AS column_a, b.name AS column_b, count(*) AS pairs,
            CASE WHEN min(a.x) < max(a.x) AND min(b.x) < max(b.x) THEN corr(a.x, b.x) END AS correlation
@@ -36,15 +41,25 @@ SINGLE_LOCATION_SERIES = f"""WITH {LABELLED}
 SELECT date, count(*) AS reports, avg(target) AS mean_target, avg(total_cases) AS mean_total_cases
 FROM labelled WHERE location = 'Quorvane' GROUP BY date"""
 
-TARGET_HISTOGRAMS = f"""WITH {LABELLED},
+
+def _histograms(bins: str) -> str:
+    return f"""WITH {LABELLED},
+layout AS (SELECT location, min(target) AS lo, max(target) AS hi, {bins} AS bins FROM labelled GROUP BY location),
 binned AS (
-    SELECT location, min(target) OVER own AS lo, max(target) OVER own AS hi,
-           CASE WHEN lo = hi THEN 1 WHEN target = hi THEN 20
-                ELSE floor((target - lo) * 20 / (hi - lo)) + 1 END::INTEGER AS bin
-    FROM labelled WINDOW own AS (PARTITION BY location))
-SELECT location, bin, lo + (bin - 1) * (hi - lo) / 20 AS bin_low, lo + bin * (hi - lo) / 20 AS bin_high,
+    SELECT layout.*, CASE WHEN lo = hi THEN 1 WHEN target = hi THEN bins
+                          ELSE floor((target - lo) * bins / (hi - lo)) + 1 END::INTEGER AS bin
+    FROM labelled JOIN layout USING (location))
+SELECT location, bin, lo + (bin - 1) * (hi - lo) / bins AS bin_low, lo + bin * (hi - lo) / bins AS bin_high,
        count(*) AS row_count
-FROM binned GROUP BY location, bin, lo, hi"""
+FROM binned GROUP BY location, bin, lo, hi, bins"""
+
+
+TARGET_HISTOGRAMS = _histograms("20")
+
+AUTO_BINNED_TARGET_HISTOGRAMS = _histograms("""least(count(*), ceil(greatest(
+    log2(count(*)) + 1,
+    (hi - lo) * cbrt(count(*))
+        / nullif(2 * (quantile_cont(target, 0.75) - quantile_cont(target, 0.25)), 0)) - 1e-9))""")
 
 TARGET_LINE_FITS = f"""WITH {LABELLED}
 SELECT location, predictor, count(*) AS pairs,

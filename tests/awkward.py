@@ -57,7 +57,9 @@ def _location(chance: random.Random) -> str | None:
 
 def _value(chance: random.Random) -> str:
     kind = chance.random()
-    return chance.choice(JUNK) if kind < 0.05 else chance.choice(SPELLINGS) if kind < 0.3 else f"{chance.expovariate(0.02):.1f}"
+    if kind < 0.3:
+        return chance.choice(JUNK if kind < 0.05 else SPELLINGS)
+    return f"{chance.expovariate(0.02):.1f}"
 
 
 def _report(chance: random.Random) -> dict:
@@ -115,7 +117,8 @@ def _feed_files(chance: random.Random) -> list[tuple]:
         return json.dumps(members, indent=chance.choice([None, 1]))
 
     good = [body() for _ in range(8)]
-    damaged = [None, "", " ", "{}", "[]", "null", "7", "<html>", good[0][:-1], good[0] + "}", good[0] + " x", "{'a': 1}"]
+    damaged = [None, "", " ", "{}", "[]", "null", "7", "<html>"]
+    damaged += [good[0][:-1], good[0] + "}", good[0] + " x", "{'a': 1}"]
     files = [(200, text) for text in [*good, good[1], '{"a": {}}', *damaged]] + [(206, good[2]), (404, None)]
     return [(file_id, _moment(chance), *file) for file_id, file in enumerate(files)]
 

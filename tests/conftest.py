@@ -9,11 +9,18 @@ from epiloom.operators.skew import HOT_KEY_ROWS
 from epiloom.session import build_session
 from epiloom.sources.sizes import SMALL_INPUT_BYTES
 from tests.awkward import write_tables
+from tests.support import session_settings
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        # The tests run many short plans, for which the JVM's optimizing compiler never pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -40,8 +47,5 @@ def empty_dir(spark, tmp_path_factory) -> str:
 def as_if_large(spark):
     """Make small data take the ways meant for large data: nothing is broadcast, hot keys are split."""
     settings = {HOT_KEY_ROWS: "0", SMALL_INPUT_BYTES: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with session_settings(spark, settings):
+        yield

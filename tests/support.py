@@ -58,6 +58,18 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextlib.contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply settings that the test session otherwise leaves at their defaults."""
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 @contextlib.contextmanager
 def stopping_at(table: Table, write: int = 1) -> Iterator[None]:
     """Make a job stop when its nth write to ``table`` has put down its files but not published them."""

@@ -5,10 +5,12 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressor
 
-from epiloom.ml import trees
-from epiloom.ml.boosting import fit_boosted_trees
+from epiloom.ml import boosting, trees
 from epiloom.ml.settings import PRODUCTION, BoostingSettings
+from tests.support import session_settings
 
 INPUTS = {"a": "a", "b": "b", "c": "c"}
 ONE_FULL_TREE = BoostingSettings(trees=1, max_depth=3, learning_rate=1.0, row_sample=1.0, feature_sample=1.0)
@@ -25,7 +27,7 @@ def examples(count: int, seed: int, whole: bool = False) -> dict[str, np.ndarray
 
 def fit(spark, data: dict, *candidates: BoostingSettings, tasks: int = 1) -> list[trees.TreeEnsemble]:
     table = pa.table({name: pa.array(values, from_pandas=True) for name, values in data.items()})
-    return fit_boosted_trees(spark.createDataFrame(table), INPUTS, candidates, tasks)
+    return boosting.fit_boosted_trees(spark.createDataFrame(table), INPUTS, candidates, tasks)
 
 
 def predict(model: trees.TreeEnsemble, data: dict) -> np.ndarray:
@@ -86,6 +88,42 @@ def test_a_model_depends_neither_on_tasks_nor_on_other_candidates(spark):
     assert np.allclose(predict(alone, data), predict(together, data))
 
 
+@pytest.mark.parametrize("tasks", [1, 9])
+def test_many_shards_and_salted_sums_give_the_same_model(spark, monkeypatch, tasks):
+    data, settings = examples(900, seed=8, whole=True), BoostingSettings(trees=12, max_depth=3)
+    (expected,) = fit(spark, data, settings)
+    monkeypatch.setattr(boosting, "MAX_FAN_IN", 2)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        (model,) = fit(spark, data, settings, tasks=tasks)
+    assert np.allclose(predict(model, data), predict(expected, data))
+
+
+def test_training_survives_the_loss_of_everything_cached(spark, monkeypatch):
+    data, settings = examples(300, seed=9, whole=True), BoostingSettings(trees=14, max_depth=1, trees_per_pass=1)
+    (expected,), grow = fit(spark, data, settings), boosting._grow
+
+    def grow_and_lose(shards, *groves):
+        grown = grow(shards, *groves)
+        shards.unpersist(blocking=True)
+        return grown
+
+    monkeypatch.setattr(boosting, "_grow", grow_and_lose)
+    assert np.allclose(predict(*fit(spark, data, settings, tasks=2), data), predict(expected, data))
+
+
+def test_overlapping_trees_predict_as_well_as_those_of_mllib(spark):
+    def vectors(data: dict):
+        filled = pa.table({name: np.nan_to_num(values, nan=-1) for name, values in data.items()})
+        return VectorAssembler(inputCols=list(INPUTS), outputCol="features").transform(spark.createDataFrame(filled))
+
+    training, test = examples(2000, seed=10), examples(2000, seed=11)
+    learner = GBTRegressor(labelCol="target", maxIter=50, stepSize=0.1, minInstancesPerNode=4, subsamplingRate=0.7)
+    theirs = learner.setSeed(0).fit(vectors(training).coalesce(1)).transform(vectors(test))
+    their_error = theirs.selectExpr("avg(pow(target - prediction, 2)) / var_pop(target)").first()[0]
+    (model,) = fit(spark, training, BoostingSettings(trees=50, learning_rate=0.1, trees_per_pass=3))
+    assert r_squared(model, test) > 1 - their_error - 0.01
+
+
 @pytest.mark.parametrize("count", [0, 1, 7])
 def test_too_few_rows_to_split_give_the_mean(spark, count):
     data = examples(count, seed=6)

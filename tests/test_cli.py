@@ -36,6 +36,30 @@ def test_loading_and_scoring_with_a_node_table(spark, awkward_dir, tmp_path):
     assert_same_rows(scores.select(*expected.column_names), expected)
 
 
+def test_checking_replaying_and_backtesting(spark, awkward_dir, tmp_path):
+    run(f"validate --feed-table {awkward_dir}/feed_files.parquet --store {tmp_path}")
+    run(f"replay --data {awkward_dir} --store {tmp_path}")
+    run(f"backtest --store {tmp_path} --out {tmp_path}/errors --test-start 2022-10-01 --trees 3 --max-depth 1")
+    assert not Table(spark, f"{tmp_path}/rejected_files").read().isEmpty()
+    assert Table(spark, f"{tmp_path}/errors").read().first().model_rmse > 0
+
+
+@pytest.mark.parametrize(
+    ("command", "table", "query"),
+    [
+        ("compact", "facts", "compact_fact_store"),
+        ("merge", "current_facts", "upsert_revised_facts"),
+        ("stream latest_facts", "facts", "stream_latest_facts"),
+        ("forecast --nodes {data}/model_nodes.parquet", "", "recursive_week_forecast"),
+    ],
+)
+def test_a_repeated_command_leaves_the_same_table(spark, awkward_dir, tmp_path, command, table, query):
+    expected = run_sql(awkward_dir, f"SELECT COLUMNS(lambda name: name <> 'action') FROM ({sql_of(query)})")
+    for _ in range(2):
+        run(f"{command.format(data=awkward_dir)} --data {awkward_dir} --out {tmp_path}")
+        assert_same_rows(Table(spark, str(tmp_path / table)).read().select(*expected.column_names), expected)
+
+
 def test_a_named_query_can_be_stored(spark, awkward_dir, tmp_path):
     run(f"query contiguous_folds --data {awkward_dir} --out {tmp_path}")
     assert_same_rows(Table(spark, str(tmp_path)).read(), run_sql(awkward_dir, sql_of("contiguous_folds")))

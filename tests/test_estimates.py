@@ -21,6 +21,14 @@ def resampled(size: int) -> np.ndarray:
     return np.random.default_rng(1).integers(size, size=(RESAMPLES, size))
 
 
+def assert_interval_of(values: np.ndarray, row) -> None:
+    assert values.min() <= row.ci_low <= row.ci_high <= values.max()
+    if len(values) >= 30:
+        expected = np.percentile(values[resampled(len(values))].mean(axis=1), [2.5, 97.5])
+        error = values.std(ddof=1) / np.sqrt(len(values))
+        assert np.allclose([row.ci_low, row.ci_high], expected, rtol=1e-9, atol=error / 2)
+
+
 def test_sketched_quartiles_are_values_near_the_right_rank(spark, data_dir):
     panel = run_sql(data_dir, f"WITH {PANEL} FROM panel")
     rows = QUERIES["approx_column_quartiles"](spark, data_dir).collect()
@@ -50,16 +58,24 @@ def test_distinct_counts_are_close(spark, data_dir):
 
 def test_continent_intervals_match_resampling_the_rows(spark, data_dir):
     intervals = QUERIES["continent_bootstrap_intervals"](spark, data_dir)
-    exact = f"SELECT continent, measure, value_count, mean FROM ({sql_of('continent_mean_rates')}) WHERE value_count > 0"
+    means = sql_of("continent_mean_rates")
+    exact = f"SELECT continent, measure, value_count, mean FROM ({means}) WHERE value_count > 0"
     assert_same_rows(intervals.drop("ci_low", "ci_high"), run_sql(data_dir, exact))
     panel = run_sql(data_dir, f"WITH {PANEL} FROM panel").to_pandas().fillna({"continent": "__missing__"})
     for row in intervals.collect():
         values = panel.loc[panel.continent == row.continent, row.measure].dropna().to_numpy()
-        assert values.min() <= row.ci_low <= row.ci_high <= values.max()
-        if len(values) >= 30:
-            expected = np.percentile(values[resampled(len(values))].mean(axis=1), [2.5, 97.5])
-            error = values.std(ddof=1) / np.sqrt(len(values))
-            assert np.allclose([row.ci_low, row.ci_high], expected, rtol=1e-9, atol=error / 2)
+        assert_interval_of(values, row)
+
+
+def test_daily_bands_match_resampling_the_reports(spark, data_dir):
+    days = run_sql(data_dir, f"WITH {LABELLED} FROM labelled WHERE location = 'Quorvane'").to_pandas()
+    groups = days.melt("date", ["target", "total_cases"], "curve").dropna().groupby(["curve", "date"])
+    bands = QUERIES["single_location_bands"](spark, data_dir).collect()
+    assert len(bands) == groups.ngroups
+    for row in bands:
+        values = groups.get_group((row.curve, row.date))["value"].to_numpy()
+        assert (row.value_count, row.mean) == (len(values), pytest.approx(values.mean()))
+        assert_interval_of(values, row)
 
 
 def test_a_large_group_gets_the_normal_interval_under_any_partitioning(spark):
@@ -83,7 +99,8 @@ def test_bands_surround_the_fitted_lines(spark, data_dir):
 
 
 def test_bands_match_resampling_the_rows(spark, sample_dir):
-    points = f"WITH {LABELLED} SELECT positive_rate, target FROM labelled WHERE location = 'Quorvane' AND positive_rate >= 0"
+    points = f"""WITH {LABELLED}
+        SELECT positive_rate, target FROM labelled WHERE location = 'Quorvane' AND positive_rate >= 0"""
     x, y = (column.to_numpy() for column in run_sql(sample_dir, points).columns)
     bands = QUERIES["line_fit_bootstrap_bands"](spark, sample_dir)
     band = bands.where("location = 'Quorvane' AND predictor = 'positive_rate'").toArrow().to_pandas()

@@ -33,7 +33,8 @@ def test_only_finite_numbers_are_read(spark):
 
 
 def test_only_real_days_in_the_exact_form_are_dates(spark):
-    invalid = [None, "", "2021-02-29", "2021-3-7", "07.03.2021", "2021/03/07", "2021-03-07 ", "2021-03-07\n", "0000-01-01"]
+    invalid = [None, "", "2021-02-29", "2021-3-7", "07.03.2021", "2021/03/07"]
+    invalid += ["2021-03-07 ", "2021-03-07\n", "0000-01-01"]
     expected = {"2020-02-29": date(2020, 2, 29)} | dict.fromkeys(invalid)
     assert results(spark, valid_date("text"), expected) == expected
 
@@ -45,7 +46,8 @@ def test_whole_numbers_lose_their_fraction_and_fit_64_bits(spark):
 
 
 def test_rows_without_a_month_share_one_partition(spark):
-    expected = {"2021-05-03": "2021-05", "2021-02-30": "2021-02"} | dict.fromkeys(["2021-13-01", "a/b", None], "undated")
+    expected = {"2021-05-03": "2021-05", "2021-02-30": "2021-02"}
+    expected |= dict.fromkeys(["2021-13-01", "a/b", None], "undated")
     assert results(spark, month_of("text"), expected) == expected
 
 
@@ -58,7 +60,8 @@ def test_strict_typing_fails_on_junk_but_not_on_null(spark):
 
 def test_json_must_be_exactly_one_value(spark):
     # Damaged on purpose.
-    damaged = ['{"a": 1', '{"a": 1} x', '{"a": 1}]', '{"a": 1}, 2', "{'a': 1}", '{"a": NaN}', '{"a": 1,}', " ", "", None]
+    damaged = ['{"a": 1', '{"a": 1} x', '{"a": 1}]', '{"a": 1}, 2']
+    damaged += ["{'a': 1}", '{"a": NaN}', '{"a": 1,}', " ", "", None]
     expected = dict.fromkeys(["{}", " [] ", "null", '"x"', "7"], True) | dict.fromkeys(damaged, False)
     assert results(spark, is_well_formed("text"), expected) == expected
 

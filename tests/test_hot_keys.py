@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from epiloom.operators import ranking, skew
-from epiloom.operators.features import with_case_mean
+from epiloom.operators.features import with_case_mean, with_target
 from epiloom.operators.series import over_series
 from epiloom.schema import CASE_MEAN
 from tests.support import assert_same_rows, frame, plan_of
@@ -54,11 +54,30 @@ def test_series_windows_equal_one_plain_window(reports, size):
     """The small sizes give blocks of one and two rows, which borrow from several neighbours."""
     rows = reports.orderBy("obs_id").limit(size)
     plain = rows.withColumns(neighbours(Window.partitionBy("location").orderBy("date", "obs_id")))
-    assert_same_rows(over_series(rows, neighbours, reach=2), plain)
+    assert_same_rows(over_series(rows, neighbours, back=2, ahead=1), plain)
+
+
+def test_several_hot_locations_get_their_traits_in_every_block(spark, reports):
+    """The names need escaping, and the ids are nested as those of loaded downloads are."""
+    names = F.lit(['d\'Or, "Isle"\\', "\U0001f30d", "Ａ", ""])[F.pmod("obs_id", F.lit(4)).cast("int")]
+    nested_id = F.struct(F.timestamp_micros(F.col("obs_id") % 5000).cast("timestamp_ntz").alias("at"), "obs_id")
+    renamed = F.when(F.dayofmonth("date") != 2, names).otherwise(F.col("location"))
+    rows = reports.withColumns({"location": renamed, "obs_id": nested_id})
+    traits = rows.where("location != 'place3'").groupBy("location").count()
+    plain = rows.withColumns(neighbours(Window.partitionBy("location").orderBy("date", "obs_id")))
+    assert len(skew.hot_keys(rows, "location")) == 4
+    assert_same_rows(over_series(rows, neighbours, back=2, ahead=1, locations=traits), plain.join(traits, "location"))
+
+
+def test_the_window_and_the_join_share_one_shuffle_of_the_wide_rows(reports):
+    wide = reports.withColumn("payload", F.sha1(F.col("obs_id").cast("string")))
+    plan = plan_of(with_target(wide, reports.groupBy("location").count()))
+    exchanges = [step for step in plan.split("\n\n") if ") Exchange" in step]
+    assert sum("payload" in step for step in exchanges) == 1 and "Broadcast" not in plan
 
 
 def test_no_window_holds_the_whole_hot_location(reports):
-    sizes = over_series(reports, lambda window: {"seen": F.row_number().over(window)}, reach=2)
+    sizes = over_series(reports, lambda window: {"seen": F.row_number().over(window)}, back=2, ahead=2)
     assert sizes.agg(F.max("seen")).first()[0] < ROWS / 8
 
 
@@ -88,7 +107,7 @@ def test_folds_differ_by_one_row_at_most(spark, rows, sizes):
     assert [row.fold for row in folds] == [fold for fold, size in enumerate(sizes) for _ in range(size)]
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_joins_equal_plain_joins(spark, reports, how):
     rows = [("hot", 1), ("hot", 2), ("place3", 3), (None, 4), ("absent", 5)]
     lookup = frame(spark, rows, "location string, trait int")
@@ -101,6 +120,12 @@ def test_a_large_lookup_is_not_broadcast_and_the_hot_key_is_spread(reports, unco
     assert largest_task(joined.where("count > 0")) < ROWS / 3
 
 
+def test_rows_without_a_key_are_spread_too(reports, uncoalesced):
+    rows = reports.replace("hot", None, "location")
+    joined = skew.lookup_join(rows, reports.groupBy("location").count(), "location", "left")
+    assert largest_task(joined.where("count IS NULL")) < ROWS / 4
+
+
 def test_the_first_rows_of_a_key_are_cut_before_the_shuffle(reports):
     plan = plan_of(ranking.first_per_key(reports, ["location"], ["obs_id"], 3))
     assert "row_number(), 3, Partial" in plan

@@ -54,7 +54,8 @@ def test_a_merge_can_be_stopped_and_changes_nothing_the_second_time(spark, obser
     assert_same_rows(maintenance.merge_download(records, facts).select(*expected.column_names), expected)
 
     folders = facts.folders()
-    assert rows_of(maintenance.merge_download(records, facts).select("action").distinct()) == [("kept",), ("unchanged",)]
+    actions = maintenance.merge_download(records, facts).select("action").distinct()
+    assert rows_of(actions) == [("kept",), ("unchanged",)]
     assert facts.folders() == folders
 
 

@@ -49,6 +49,14 @@ def test_a_day_can_be_replaced_by_nothing(spark, table):
     assert table.folders(["2021-04"]) == april
 
 
+def test_adding_a_day_and_adding_it_again_rewrite_no_other_day(spark, table):
+    folders = set(table.folders())
+    for cases in (5, 6):
+        table.replace_where(frame(spark, [("2021-05-04", cases)], DAYS), F.col("date") == "2021-05-04", ["2021-05"])
+        assert_same_rows(table.read(), [*ROWS, ("2021-05-04", cases)])
+        assert folders < set(table.folders())
+
+
 def test_an_upsert_rewrites_only_the_months_it_touches(spark, table):
     april = table.folders(["2021-04"])
     table.upsert(frame(spark, [("2021-05-03", 30), ("2021-06-01", 5)], DAYS), ["date"])

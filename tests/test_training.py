@@ -71,7 +71,8 @@ def test_fit_figures_add_up_over_locations(spark, odd_dir):
 
 def test_importance_covers_every_variable(spark, odd_dir):
     rows = QUERIES["feature_importance"](spark, odd_dir, SMALL).orderBy("rank").collect()
-    units = f"SELECT DISTINCT 'tests_units=' || coalesce(tests_units, '__missing__') FROM ({MODELLED}) WHERE split = 'train'"
+    units = f"""SELECT DISTINCT 'tests_units=' || coalesce(tests_units, '__missing__')
+                FROM ({MODELLED}) WHERE split = 'train'"""
     units = run_sql(odd_dir, units).column(0).to_pylist()
     shares = {row.variable: row.importance for row in rows}
     assert sorted(shares) == sorted([*BASE_FEATURES, *units])
@@ -81,7 +82,8 @@ def test_importance_covers_every_variable(spark, odd_dir):
 
 
 def test_the_grid_has_every_setting_and_fold_and_one_best(spark, odd_dir):
-    grid = QUERIES["tune_model_grid"](spark, odd_dir, SMALL).toArrow().to_pandas().astype({"r2": float, "mean_r2": float})
+    grid = QUERIES["tune_model_grid"](spark, odd_dir, SMALL).toArrow().to_pandas()
+    grid = grid.astype({"r2": float, "mean_r2": float})
     count = run_sql(odd_dir, f"FROM ({MODELLED}) WHERE split = 'train'").num_rows
     combinations = grid.sort_values("fold").groupby(["learning_rate", "max_depth"])
     assert list(combinations.groups) == [(rate, depth) for rate in (0.03, 0.05, 0.07) for depth in (5, 6, 7)]
@@ -104,7 +106,8 @@ def test_the_backtest_uses_the_rows_before_each_month(spark, odd_dir):
     result = QUERIES["monthly_backtest"](spark, odd_dir, SMALL)
     expected = f"""WITH modelled AS MATERIALIZED ({MODELLED}),
         months AS (SELECT unnest(range(DATE '2022-04-01', DATE '2022-11-01', INTERVAL 1 MONTH))::DATE AS start),
-        before AS (SELECT start, count(target) AS n, avg(target) AS mean FROM months LEFT JOIN modelled ON date < start GROUP BY 1)
+        before AS (SELECT start, count(target) AS n, avg(target) AS mean
+                   FROM months LEFT JOIN modelled ON date < start GROUP BY 1)
         SELECT start, n, count(target), sqrt(avg(pow(target - mean, 2)))
         FROM before LEFT JOIN modelled ON date_trunc('month', date) = start GROUP BY 1, 2"""
     assert_same_rows(result.drop("model_rmse"), run_sql(odd_dir, expected))
