@@ -10,6 +10,9 @@ from epiloom.ml.settings import BoostingSettings
 
 MIN_GAIN = 1e-12
 
+# A grove deals the rows into this many lots, and each of its trees samples whole lots.
+LOTS = 20
+
 # A node sends bins up to ``cut`` to child ``left`` and the others to ``left + 1``. A leaf is its
 # own left child and its cut lets every bin pass.
 NODE = np.dtype(
@@ -30,7 +33,7 @@ NODE = np.dtype(
 
 @dataclass(frozen=True)
 class Grove:
-    """Trees that share a sample of the rows, each with its own sample of ``features``.
+    """Trees that each see their own sample of the ``features`` and of the ``lots`` of rows.
 
     The first nodes are the roots.
     """
@@ -38,6 +41,7 @@ class Grove:
     model: int
     settings: BoostingSettings
     features: np.ndarray
+    lots: np.ndarray
     row_seed: np.uint64
     nodes: np.ndarray
     levels: int = 0
@@ -48,8 +52,9 @@ class Grove:
         random = np.random.default_rng([settings.seed, number])
         sampled = max(1, int(width * settings.feature_sample))
         features = np.sort([random.permutation(width)[:sampled] for _ in range(trees)])
+        lots = np.array([random.permutation(LOTS) < max(1, round(LOTS * settings.row_sample)) for _ in range(trees)])
         row_seed = random.integers(2**64, dtype=np.uint64) | np.uint64(1)
-        return cls(model, settings, features, row_seed, _leaves(0, np.arange(trees), 0))
+        return cls(model, settings, features, lots, row_seed, _leaves(0, np.arange(trees), 0))
 
     @property
     def is_finished(self) -> bool:
@@ -72,13 +77,11 @@ class Grove:
     def histogram(self, bins: np.ndarray, keys: np.ndarray, residuals: np.ndarray) -> Histogram:
         """The tallies of all leaves over the sampled ones of these rows. Histograms add up."""
         # Sampling by a hash of the id is the same on every retry and under every partitioning.
-        sample = np.flatnonzero((keys * self.row_seed) >> np.uint64(32) < self.settings.row_sample * 2**32)
-        return Histogram.of(self._tallies(bins.take(sample, axis=1), residuals.take(sample)))
+        lot_of_row = (((keys * self.row_seed) >> np.uint64(32)).astype(np.intp) * LOTS) >> 32
+        return Histogram.of(self._tallies(bins, residuals, lot_of_row))
 
     def grown(self, histogram: Histogram) -> "Grove":
         """The trees with every leaf split where that lowers the squared error most."""
-        if len(histogram.cells) == 0:
-            return self.stunted()
         best = histogram.best_splits(self.features.shape[1], self.settings)
         nodes, leaves, split = self.nodes.copy(), self.leaves, best.gain > MIN_GAIN
         nodes["rows"][leaves], nodes["value"][leaves] = best.whole.real, self._leaf_values(best.whole)
@@ -102,21 +105,21 @@ class Grove:
     def _leaf_values(self, tallies: np.ndarray) -> np.ndarray:
         return self.settings.leaf_weight(len(self.features)) * tallies.imag / (tallies.real + self.settings.l2_penalty)
 
-    def _tallies(self, bins: np.ndarray, residuals: np.ndarray) -> Iterator[np.ndarray]:
-        """Each tree's tallies. Its main leaf gets what the others leave of the tallies of all rows."""
-        (overall,) = tally(bins, residuals, 0, 1)
-        main, strays, reached = self._route(bins)
+    def _tallies(self, bins: np.ndarray, residuals: np.ndarray, lot_of_row: np.ndarray) -> Iterator[np.ndarray]:
+        """Each tree's tallies. Its main leaf gets what the others leave of the tallies of its lots."""
+        by_lot = tally(bins, residuals, lot_of_row, LOTS)
+        main, strays, reached = self._route(bins, self.lots.take(lot_of_row, axis=1))
         leaves, tree_of = self.leaves, self.nodes["tree"]
         ends = tree_of.take(reached).searchsorted(np.arange(1, len(main)))
         for tree, (rows, leaf_of_row) in enumerate(zip(np.split(strays, ends), np.split(reached, ends))):
             own, features = leaves[tree_of[leaves] == tree], self.features[tree]
             found = bins.take(rows, axis=1)[features]
             tallies = tally(found, residuals.take(rows), own.searchsorted(leaf_of_row), len(own))
-            tallies[own == main[tree]] = overall[features] - tallies.sum(axis=0)
+            tallies[own == main[tree]] = by_lot[self.lots[tree]].sum(axis=0)[features] - tallies.sum(axis=0)
             yield tallies
 
-    def _route(self, bins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each tree's main leaf and, tree by tree, the rows that end in another leaf, with that leaf.
+    def _route(self, bins: np.ndarray, seen: np.ndarray | bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each tree's main leaf and, tree by tree, the ``seen`` rows that end in another leaf, with that leaf.
 
         The main leaf lies behind the larger side of every split. Case counts are so uneven that it
         takes most rows, and these need not be followed one by one.
@@ -135,7 +138,7 @@ class Grove:
             strays |= goes_right(main[:, None], bins[feature[main]]) != right_is_larger[:, None]
             main = left[main] + right_is_larger
 
-        node, rows = np.divmod(np.flatnonzero(strays), bins.shape[1])
+        node, rows = np.divmod(np.flatnonzero(strays & seen), bins.shape[1])
         starts = feature * bins.shape[1]
         for _ in range(self.levels):
             node = left.take(node) + goes_right(node, bins.take(starts.take(node) + rows))

@@ -24,7 +24,7 @@ def to_bins(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return np.where(np.isnan(values), 0, np.searchsorted(edges, values, side="right")).astype(np.uint8)
 
 
-def tally(bins: np.ndarray, residuals: np.ndarray, leaf_of_row: np.ndarray | int, leaves: int) -> np.ndarray:
+def tally(bins: np.ndarray, residuals: np.ndarray, leaf_of_row: np.ndarray, leaves: int) -> np.ndarray:
     """Tallies by leaf, feature and bin; ``bins`` has a line for each feature."""
     features, rows = bins.shape
     tallies = np.zeros((leaves, features, BINS), complex)
@@ -50,7 +50,10 @@ class Splits(NamedTuple):
 
 @dataclass(frozen=True)
 class Histogram:
-    """Tallies without their empty cells, which are most of them in the small leaves of deep trees."""
+    """Tallies without their empty cells, which are most of them in the small leaves of deep trees.
+
+    Bin 0 is always kept, and so starts a run of cells for each feature of each leaf.
+    """
 
     cells: np.ndarray
     tallies: np.ndarray
@@ -60,7 +63,7 @@ class Histogram:
         """The histogram of several trees' tallies, with their leaves numbered one after the other."""
         cells, tallies, start = [], [], 0
         for tree in trees:
-            filled = np.flatnonzero(tree.real > 0)
+            filled = np.flatnonzero((tree.real > 0) | (np.arange(BINS) == 0))
             cells.append(start + filled)
             tallies.append(tree.take(filled))
             start += tree.size
@@ -69,18 +72,14 @@ class Histogram:
     def __add__(self, other: "Histogram") -> "Histogram":
         cells, tallies = np.concatenate([self.cells, other.cells]), np.concatenate([self.tallies, other.tallies])
         order = cells.argsort(kind="stable")
-        starts = _run_starts(cells.take(order))
+        starts = np.flatnonzero(np.diff(cells.take(order), prepend=-1) > 0)
         return Histogram(cells.take(order.take(starts)), np.add.reduceat(tallies.take(order), starts))
 
     def best_splits(self, features: int, settings: BoostingSettings) -> Splits:
-        """Try a cut behind every cell, with the missing values on either side.
-
-        Every leaf has rows, so each of its ``features`` has a run of one or more cells.
-        """
+        """Try a cut behind every cell of a leaf's ``features``, with the missing values on either side."""
         run, cut = np.divmod(self.cells, BINS)
-        starts = _run_starts(run)
-        totals = np.add.reduceat(self.tallies, starts)
-        missing = (self.tallies[starts] * (cut[starts] == 0)).take(run)
+        starts = np.flatnonzero(cut == 0)
+        totals, missing = np.add.reduceat(self.tallies, starts), self.tallies[starts].take(run)
         restarting = self.tallies.copy()
         restarting[starts[1:]] -= totals[:-1]
         through = restarting.cumsum()
@@ -98,10 +97,6 @@ class Histogram:
         return Splits(gain, run[best] % features, cut[best], missing_right, whole, left)
 
 
-def _run_starts(ascending: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.diff(ascending, prepend=-1) > 0)
-
-
 def _explained(tallies: np.ndarray, settings: BoostingSettings) -> np.ndarray:
     """By how much one leaf for these rows lowers their penalised squared error."""
     return tallies.imag**2 / (tallies.real + settings.l2_penalty)

@@ -66,7 +66,8 @@ def test_several_hot_locations_get_their_traits_in_every_block(spark, reports):
     traits = rows.where("location != 'place3'").groupBy("location").count()
     plain = rows.withColumns(neighbours(Window.partitionBy("location").orderBy("date", "obs_id")))
     assert len(skew.hot_keys(rows, "location")) == 4
-    assert_same_rows(over_series(rows, neighbours, back=2, ahead=1, locations=traits), plain.join(traits, "location"))
+    split = over_series(rows, neighbours, back=2, ahead=1, locations=traits)
+    assert_same_rows(split.collect(), plain.join(traits, "location").collect())
 
 
 def test_the_window_and_the_join_share_one_shuffle_of_the_wide_rows(reports):
