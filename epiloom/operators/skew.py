@@ -2,7 +2,7 @@
 
 A key is large when it has more than ``spark.epiloom.hotKeyRows`` rows, and hot when that is also
 more than one shuffle partition should get. There can be no more hot keys than shuffle partitions,
-so their list is always small. Small inputs are not searched for either.
+so their list is always small. Small inputs are not searched for hot keys.
 """
 
 import math
@@ -70,8 +70,6 @@ def _identity(rows: DataFrame) -> list[Column]:
 
 def split_by_size(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the keys that fit into memory, and those of the large keys if there are any."""
-    if is_small(rows):
-        return rows, None
     large = materialize(rows.groupBy(key).count().where(_is_large(rows)).select(key))
     if large.isEmpty():
         return rows, None

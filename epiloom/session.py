@@ -23,8 +23,6 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The JVM never compiles a longer method, and projections of 51 columns easily exceed it.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # The jobs share their wide projections, which are slow to compile and to warm up again.
-    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

@@ -5,11 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from epiloom.operators.skew import HOT_KEY_ROWS
 from epiloom.session import build_session
-from epiloom.sources.sizes import SMALL_INPUT_BYTES
 from tests.awkward import write_tables
-from tests.support import session_settings
+from tests.support import AS_IF_LARGE, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -45,7 +43,6 @@ def empty_dir(spark, tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small data take the ways meant for large data: nothing is broadcast, hot keys are split."""
-    settings = {HOT_KEY_ROWS: "0", SMALL_INPUT_BYTES: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with session_settings(spark, settings):
+    """No broadcasts, and every frequent key is split."""
+    with session_settings(spark, AS_IF_LARGE):
         yield

@@ -16,11 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from epiloom.operators.skew import HOT_KEY_ROWS
 from epiloom.queries.catalog import QUERIES
 from epiloom.sources.inputs import SCHEMAS
+from epiloom.sources.sizes import SMALL_INPUT_BYTES
 from epiloom.sources.storage import Versions
 from epiloom.sources.table import Table
 
+# Makes small data take the ways meant for large data: nothing is broadcast, hot keys are split.
+AS_IF_LARGE = {HOT_KEY_ROWS: "0", SMALL_INPUT_BYTES: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def sql_of(name: str) -> str | None:
     """The SQL that states a named query's result, if there is any."""

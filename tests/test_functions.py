@@ -11,14 +11,13 @@ from epiloom.functions.arithmetic import rounded_ratio
 from epiloom.functions.parsing import finite_number, month_of, parse_run_date, valid_date, whole_number
 from epiloom.functions.strict_json import is_well_formed, parse_as
 from epiloom.operators.columns import typed
-from tests.support import frame
+from tests.support import frame, session_settings
 
 
 @pytest.fixture(autouse=True, params=["true", "false"], ids=["ansi", "legacy"])
 def ansi_mode(spark, request):
-    spark.conf.set("spark.sql.ansi.enabled", request.param)
-    yield
-    spark.conf.unset("spark.sql.ansi.enabled")
+    with session_settings(spark, {"spark.sql.ansi.enabled": request.param}):
+        yield
 
 
 def results(spark, expression, texts) -> dict:

@@ -8,7 +8,7 @@ from epiloom.operators import ranking, skew
 from epiloom.operators.features import with_case_mean, with_target
 from epiloom.operators.series import over_series
 from epiloom.schema import CASE_MEAN
-from tests.support import assert_same_rows, frame, plan_of
+from tests.support import assert_same_rows, frame, plan_of, session_settings
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -32,9 +32,8 @@ def largest_task(rows) -> int:
 
 @pytest.fixture
 def uncoalesced(spark):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
 
 
 def neighbours(window) -> dict:

@@ -1,20 +1,34 @@
 """Every named query whose result SQL can state gives that result."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from epiloom.queries.catalog import QUERIES
-from tests.support import assert_matches_sql, sql_of
+from tests.support import AS_IF_LARGE, assert_matches_sql, session_settings, sql_of
 
-pytestmark = pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
+CASES = {
+    "the sample tables": ("sample_dir", {}),
+    "odd rows with hot keys split": ("awkward_dir", AS_IF_LARGE),
+    "empty tables": ("empty_dir", {}),
+}
 
 
-def test_on_the_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), sample_dir, sql_of(name))
+@pytest.fixture(scope="module", params=CASES)
+def comparisons(request, spark) -> dict[str, Future]:
+    """The outcomes of all selected queries. They run side by side, as each leaves most cores idle."""
+    tables, settings = CASES[request.param]
+    data_dir = request.getfixturevalue(tables)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    names = [params["name"] for params in selected if params["comparisons"] == request.param]
 
+    def compare(name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, sql_of(name))
 
-def test_on_odd_rows_with_hot_keys_split(spark, awkward_dir, as_if_large, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, sql_of(name))
+    with session_settings(spark, settings), ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(compare, name) for name in names}
 
 
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), empty_dir, sql_of(name))
+@pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
+def test_a_query_gives_what_its_sql_states(comparisons, name):
+    comparisons[name].result()
