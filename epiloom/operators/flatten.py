@@ -1,10 +1,10 @@
 """From nested records, one per location, to flat facts, one per report."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from epiloom.functions.parsing import entry_date
 from epiloom.operators.columns import column_names, discovered_names, to_long, typed
@@ -13,6 +13,9 @@ from epiloom.schema import DECLARED_COLUMNS, LOCATION_COLUMNS
 # Where a fact came from. Of two facts, the one that is greater in these is the newer.
 SOURCE_ORDER = ("record_id", "entry_no")
 
+# Up to this many keys are cheaper to look up one by one than to read together.
+_FEW_KEYS = 8
+
 
 def explode_entries(records: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One row for each ``entry`` of ``data``, with ``entry_no`` from 1 and the record's location.
@@ -34,8 +37,29 @@ def tagged_entry() -> Column:
 
 def pick_keys(entries: DataFrame, carried: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """The ``carried`` columns, then one text column for each other name in ``keys``."""
-    entry = F.col("entry")
-    return entries.select(*carried, *[entry[key].alias(key) for key in keys if key not in carried])
+    rows, values = _read_keys(entries, [key for key in keys if key not in carried])
+    return rows.select(*carried, *[value.alias(key) for key, value in values.items()])
+
+
+def _read_keys(entries: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, dict[str, Column]]:
+    """Rows to select from, and the column with the value of each key in ``entry``.
+
+    Every lookup searches the whole map. Reading the map as JSON finds all keys in one go, which
+    for forty keys is about four times as fast. The date stays a lookup, so that filters on it
+    come before the rest of the work.
+    """
+    together = [key for key in keys if key != "date"]
+    if len(together) <= _FEW_KEYS:
+        return entries, {key: F.col("entry")[key] for key in keys}
+    # Any key may occur but 'date', and keys may differ only in case; hence the option and the numbers.
+    fields = {key: f"key{place}" for place, key in enumerate(together)}
+    parsed = F.from_json(F.to_json("entry"), _text_struct(fields), {"columnNameOfCorruptRecord": "date"})
+    rows = entries.withColumn("_values", parsed.cast(_text_struct(fields.values())))
+    return rows, {key: F.col(f"_values.{fields[key]}") if key in fields else F.col("entry")[key] for key in keys}
+
+
+def _text_struct(names: Iterable[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
 
 
 def entry_facts(records: DataFrame, keys: Sequence[str] = DECLARED_COLUMNS) -> DataFrame:
@@ -57,9 +81,9 @@ def widen(entries: DataFrame, keys: Sequence[str], stored: StructType | None = N
     taken = dict.fromkeys(SOURCE_ORDER) | {name: name for name in DECLARED_COLUMNS}
     taken |= keys_of(stored or StructType())
     names = column_names(["date", *(key for key in keys if key not in ("location", "date"))], taken)
-    entry = F.col("entry")
-    cells = [entry[key].alias(name, metadata={"key": key}) for key, name in names.items()]
-    return entries.select(*SOURCE_ORDER, "location", *cells)
+    rows, values = _read_keys(entries, list(names))
+    cells = [values[key].alias(name, metadata={"key": key}) for key, name in names.items()]
+    return rows.select(*SOURCE_ORDER, "location", *cells)
 
 
 def flatten(records: DataFrame, stored: StructType | None = None) -> DataFrame:

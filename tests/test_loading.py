@@ -6,13 +6,13 @@ from datetime import date
 import pytest
 
 from epiloom.operators import columns
-from epiloom.operators.flatten import flatten, keys_of
+from epiloom.operators.flatten import SOURCE_ORDER, fact_cells, flatten, keys_of
 from epiloom.plans import loading
 from epiloom.plans.store import Store
 from epiloom.queries.catalog import QUERIES
 from epiloom.sources.inputs import read_input, read_inputs, read_landed_files
 from epiloom.sources.table import Table
-from tests.support import assert_same_rows, files_in, frame, run_sql, sql_of, stopping_at
+from tests.support import assert_same_rows, files_in, frame, plan_of, run_sql, sql_of, stopping_at
 
 DAY = date(2021, 5, 3)
 
@@ -104,6 +104,16 @@ def test_keys_that_differ_only_in_case_keep_their_columns_across_loads(spark, st
     assert_same_rows(stored, [("Remark", None), ("Remark", None), (None, "remark")])
 
 
+def test_odd_keys_and_values_are_widened_unchanged_and_read_once(spark):
+    texts = ["", " ", "null", "1.50", '{"a": 1}', "\\u0041\\", "\x00\n\r\t", "\U0001f30d", "a.b", "A.B", "`", "é" * 900]
+    keys = [*texts, "_corrupt_record", "_values", "key0", "date"]
+    entries = [dict.fromkeys(keys, text) for text in [*texts, "x" * 25_000]]
+    facts = flatten(frame(spark, [{"record_id": 1, "data": [*entries, dict.fromkeys(keys), None]}], "raw_locations"))
+    expected = [(1, place, *pair) for place, entry in enumerate(entries, start=1) for pair in entry.items()]
+    assert_same_rows(fact_cells(facts, SOURCE_ORDER), expected)
+    assert plan_of(facts.where("date > '2021'")).count("from_json") == 1
+
+
 def test_a_feed_with_endless_keys_fails_instead_of_losing_some(spark, monkeypatch):
     monkeypatch.setattr(columns, "MAX_DISCOVERED_COLUMNS", 2)
     with pytest.raises(ValueError, match="more than 2 columns"):
