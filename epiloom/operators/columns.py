@@ -3,12 +3,13 @@
 import zlib
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from epiloom.functions.constants import text_array
 from epiloom.functions.parsing import date_sql, finite_sql, number_sql, quoted
 from epiloom.schema import MISSING, NUMERIC_COLUMNS
+from epiloom.sources.sizes import shuffle_partitions
 
 # Names that come from the data become columns; more than this is no usable table but a broken feed.
 MAX_DISCOVERED_COLUMNS = 10_000
@@ -68,13 +69,27 @@ def summarize_columns(rows: DataFrame, names: Sequence[str], figures: Callable[[
 
     ``figures`` gives the named SQL aggregates for a column name.
     """
-    summary = rows.selectExpr(*[f"struct({figures(name)}) AS {quoted(name)}" for name in names])
+    return _summarize(rows.groupBy(), names, figures)
+
+
+def sketch_columns(rows: DataFrame, names: Sequence[str], figures: Callable[[str], str]) -> GroupedData:
+    """Partial figures of each column, grouped by ``column_name`` for the caller to merge.
+
+    Sketches are too large for one reducer to take those of all tasks, so they meet in two steps.
+    """
+    share = F.spark_partition_id() % shuffle_partitions(rows)
+    return _summarize(rows.groupBy(share), names, figures).groupBy("column_name")
+
+
+def _summarize(groups: GroupedData, names: Sequence[str], figures: Callable[[str], str]) -> DataFrame:
+    summary = groups.agg(*[F.expr(f"struct({figures(name)}) AS {quoted(name)}") for name in names])
     return to_long(summary, [], names, nulls=True).select("column_name", "value.*")
 
 
-def name_rows(spark: SparkSession, names: Iterable[str], column: str = "column_name") -> DataFrame:
-    """One row for each name; joined to a summary, it brings back the names that had no data."""
-    return spark.range(0, 1, 1, 1).select(F.explode(text_array(names)).alias(column))
+def with_all_columns(summary: DataFrame, names: Sequence[str], *counts: str) -> DataFrame:
+    """Give a summary by ``column_name`` a row, with zero ``counts``, for each name that had no data."""
+    listed = summary.sparkSession.range(0, 1, 1, 1).select(F.explode(text_array(names)).alias("column_name"))
+    return listed.join(summary, "column_name", "left").fillna(0, counts)
 
 
 def discovered_names(values: DataFrame) -> list[str]:

@@ -8,7 +8,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epiloom.operators.columns import name_rows, to_long
+from epiloom.functions.parsing import quoted
+from epiloom.operators.columns import sketch_columns, to_long, with_all_columns
 from epiloom.operators.ranking import running_total
 from epiloom.operators.skew import lookup_join
 from epiloom.sources.storage import materialize
@@ -54,26 +55,38 @@ def describe(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     moments = counts.join(F.broadcast(means), "column_name").groupBy("column_name", "mean")
     moments = moments.agg(F.sqrt(variance).alias("std"))
     summary = moments.join(exact_quartiles(counts, ["column_name"]), "column_name")
-    return _for_all(summary, names).select(
+    return with_all_columns(summary, names, "value_count").select(
         "column_name", "value_count", "mean", "std", "minimum", *QUARTILES, "maximum"
     )
 
 
-def approximate_quartiles(rows: DataFrame, names: Sequence[str], accuracy: int = 10_000) -> DataFrame:
-    """Exact count and extremes of each column, and quartiles within 1/accuracy of their rank."""
-    sketch = F.percentile_approx("value", list(QUARTILES.values()), accuracy).alias("quartiles")
-    grouped = to_long(rows, [], names).groupBy("column_name")
-    summary = grouped.agg(F.count("*").alias("value_count"), sketch, *_extremes())
-    quartiles = [F.col("quartiles")[index].alias(name) for index, name in enumerate(QUARTILES)]
-    return _for_all(summary, names).select("column_name", "value_count", "minimum", *quartiles, "maximum")
+def approximate_quartiles(rows: DataFrame, names: Sequence[str], sketch_size: int = 10_000) -> DataFrame:
+    """Exact count and extremes of each column, and quartiles from a KLL sketch.
 
+    At the default size a quartile's rank is off by less than 0.03% of the values, 99 times in 100.
+    """
 
-def _extremes() -> list[Column]:
-    return [F.min("value").alias("minimum"), F.max("value").alias("maximum")]
+    def figures(name: str) -> str:
+        column = quoted(name)
+        sketch = f"kll_sketch_agg_double({column}, {sketch_size})"
+        return f"count({column}) AS size, min({column}) AS low, max({column}) AS high, {sketch} AS sketch"
 
+    summary = sketch_columns(rows, names, figures).agg(
+        F.sum("size").alias("value_count"),
+        F.min("low").alias("minimum"),
+        F.max("high").alias("maximum"),
+        F.kll_merge_agg_double("sketch", sketch_size).alias("sketch"),
+    )
+    quartiles = [
+        F.when(F.col("value_count") > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(share))).alias(name)
+        for name, share in QUARTILES.items()
+    ]
+    summary = summary.select("column_name", "value_count", "minimum", *quartiles, "maximum")
+    return with_all_columns(summary, names, "value_count")
 
-def _for_all(summary: DataFrame, names: Sequence[str]) -> DataFrame:
-    return name_rows(summary.sparkSession, names).join(summary, "column_name", "left").fillna(0, "value_count")
+
+def _extremes() -> list[Column]:
+    return [F.min("value").alias("minimum"), F.max("value").alias("maximum")]
 
 
 def histogram(cells: DataFrame, keys: Sequence[str], bins: int | None) -> DataFrame:

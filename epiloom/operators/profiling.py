@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiloom.functions.parsing import date_sql, finite_number, number_sql, quoted, valid_date
-from epiloom.operators.columns import summarize_columns, to_long, typed, typed_sql
+from epiloom.operators.columns import sketch_columns, summarize_columns, to_long, typed, typed_sql, with_all_columns
 from epiloom.operators.ranking import rank_within
 from epiloom.schema import MEASURES
 
@@ -30,9 +30,11 @@ def distinct_profile(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     def figures(name: str) -> str:
         # Values are hashed first because the sketch would ignore empty text.
         sketch = f"hll_sketch_agg(CASE WHEN {quoted(name)} IS NOT NULL THEN xxhash64({quoted(name)}) END, 14)"
-        return f"count({quoted(name)}) AS non_null, hll_sketch_estimate({sketch}) AS distinct_values"
+        return f"count({quoted(name)}) AS non_null, {sketch} AS sketch"
 
-    return summarize_columns(rows, names, figures)
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_values")
+    summary = sketch_columns(rows, names, figures).agg(F.sum("non_null").alias("non_null"), estimate)
+    return with_all_columns(summary, names, "non_null", "distinct_values")
 
 
 def duplicate_counts(reports: DataFrame, locations: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from epiloom.operators import bootstrap, correlation
+from epiloom.operators import bootstrap, correlation, distributions, profiling
 from epiloom.queries.catalog import QUERIES
 from epiloom.queries.common_sql import LABELLED, PANEL, each
 from epiloom.schema import DECLARED_COLUMNS, NUMERIC_COLUMNS
@@ -45,6 +45,15 @@ def test_sketched_quartiles_are_values_near_the_right_rank(spark, data_dir):
             assert np.abs(positions - share * len(values)).min() <= 0.001 * len(values) + 1
 
 
+def test_full_sketches_of_many_tasks_are_merged_accurately(spark):
+    size = 2_000_000
+    rows = spark.range(size, numPartitions=40).selectExpr("double(id) AS number", "string(id % 300000) AS text")
+    row = distributions.approximate_quartiles(rows, ["number"]).first()
+    assert (row.value_count, row.minimum, row.maximum) == (size, 0, size - 1)
+    assert np.allclose([row.q25, row.q50, row.q75], size * np.array([0.25, 0.5, 0.75]), rtol=0, atol=0.001 * size)
+    assert profiling.distinct_profile(rows, ["text"]).first()[1:] == (size, pytest.approx(300_000, rel=0.05))
+
+
 def test_distinct_counts_are_close(spark, data_dir):
     counts = "SELECT '@', count(@), count(DISTINCT @) FROM observations"
     exact = run_sql(data_dir, each(counts, DECLARED_COLUMNS, " UNION ALL "))
