@@ -105,7 +105,8 @@ def test_keys_that_differ_only_in_case_keep_their_columns_across_loads(spark, st
 
 
 def test_odd_keys_and_values_are_widened_unchanged_and_read_once(spark):
-    texts = ["", " ", "null", "1.50", '{"a": 1}', "\\u0041\\", "\x00\n\r\t", "\U0001f30d", "a.b", "A.B", "`", "é" * 900]
+    texts = ["", " ", "null", "1.50", '{"a": 1}', "\\u0041\\", "\x00\n\r\t", "\U0001f30d"]
+    texts += ["a.b", "A.B", "`", "é" * 900]
     keys = [*texts, "_corrupt_record", "_values", "key0", "date"]
     entries = [dict.fromkeys(keys, text) for text in [*texts, "x" * 25_000]]
     facts = flatten(frame(spark, [{"record_id": 1, "data": [*entries, dict.fromkeys(keys), None]}], "raw_locations"))
