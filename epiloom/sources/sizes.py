@@ -13,13 +13,16 @@ SMALL_INPUT_BYTES = "spark.epiloom.smallInputBytes"
 _DEFAULT_SMALL_INPUT_BYTES = 10 * 2**20
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether everything ``rows`` is computed from is small. Runs no job; unknown is not small."""
-    if rows.isStreaming:
-        return False
+def input_bytes(rows: DataFrame) -> int:
+    """The size of everything ``rows`` is computed from. Runs no job; an unknown size is huge."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(str(sources.apply(place).stats().sizeInBytes())) for place in range(sources.size()))
-    return size <= int(rows.sparkSession.conf.get(SMALL_INPUT_BYTES, str(_DEFAULT_SMALL_INPUT_BYTES)))
+    return sum(int(str(sources.apply(place).stats().sizeInBytes())) for place in range(sources.size()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether everything ``rows`` is computed from is small; a stream never is."""
+    limit = int(rows.sparkSession.conf.get(SMALL_INPUT_BYTES, str(_DEFAULT_SMALL_INPUT_BYTES)))
+    return not rows.isStreaming and input_bytes(rows) <= limit
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
