@@ -2,8 +2,8 @@
 
 A page is ``PAGE_WINDOWS`` consecutive word windows of a document. Windows are dealt into buckets by
 their 64-bit hash, as arrays, which take about half the bytes of one row per window. A chunk of
-documents settles its own repeats first and sends each distinct window once, so the buckets stay
-even when a third of the corpus shares a passage.
+documents settles its own repeats first and sends a window for one document only, so the buckets
+stay even when a third of the corpus shares a passage.
 """
 
 import math
@@ -39,8 +39,8 @@ def _deal(chunk: pa.RecordBatch, window: int, buckets: int) -> pa.RecordBatch:
     hashes, counts = window_hashes(split_words(chunk["text"]), window)
     doc_ids = np.repeat(chunk["doc_id"].to_numpy(), counts)
     pages = (ranges(0, counts) // PAGE_WINDOWS).astype(np.int32)
-    repeats, links = _link_repeats(hashes, doc_ids, pages)
-    sent = np.delete(np.arange(len(hashes)), repeats)
+    settled, links = _link_repeats(hashes, doc_ids, pages)
+    sent = np.delete(np.arange(len(hashes)), settled)
     bucket_of = (hashes[sent] % buckets).astype(np.min_scalar_type(buckets))
     order = np.argsort(bucket_of, kind="stable")
     used, sizes = np.unique(bucket_of[order], return_counts=True)
@@ -66,7 +66,10 @@ def _link_bucket(bucket: pa.Table) -> pa.Table:
 
 
 def _link_repeats(hashes: np.ndarray, doc_ids: np.ndarray, pages: np.ndarray) -> tuple[np.ndarray, pa.StructArray]:
-    """The windows that are not the earliest with their hash, and the links from their pages to its page."""
+    """The windows that need no further search, and the links to the earliest page with each window.
+
+    The earliest document is not linked here, so each of its pages keeps one copy of the window.
+    """
     order = np.argsort(hashes)
     ties = np.flatnonzero(np.diff(hashes[order]) == 0)
     is_shared = np.zeros(len(order), bool)
@@ -77,8 +80,9 @@ def _link_repeats(hashes: np.ndarray, doc_ids: np.ndarray, pages: np.ndarray) ->
     is_earliest[1:] = np.diff(hashes[shared]) != 0
     earliest = shared[is_earliest][np.cumsum(is_earliest) - 1]
     crosses = doc_ids[shared] != doc_ids[earliest]
+    settled = shared[crosses | (~is_earliest & (pages[shared] == np.roll(pages[shared], 1)))]
     later, earliest = shared[crosses], earliest[crosses]
     names = ["doc_id", "page", "source_id", "source_page"]
     links = pa.table([doc_ids[later], pages[later], doc_ids[earliest], pages[earliest]], names)
     links = links.group_by(names, use_threads=False).aggregate([])
-    return shared[~is_earliest], pa.StructArray.from_arrays([links[name].combine_chunks() for name in names], names)
+    return settled, pa.StructArray.from_arrays([links[name].combine_chunks() for name in names], names)
