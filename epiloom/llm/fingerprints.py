@@ -8,7 +8,7 @@ long one contains can be read from the two sketches. Built-in functions only.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epiloom.llm.frames import let, spread, stored, whole_text, words_of
+from epiloom.llm.frames import let, spread, stored, whole_text, with_fields, words_of
 
 SHINGLE_WORDS = 5
 FRACTION = 1 / 8
