@@ -5,7 +5,6 @@ characters, and their use of the language's most common words. Both are compared
 by Jensen-Shannon distance. Built-in functions only; judging a document needs no shuffle.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
@@ -37,10 +36,11 @@ class QualityRules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_class_distance: float = 0.2
-    max_word_distance: float = 0.3
-    # A short text strays by chance. Its limits allow for this many times the expected divergence.
-    chance_allowance: float = 3.0
+    max_class_distance: float = 0.15
+    max_word_distance: float = 0.18
+    # Chance, or one phone number, moves a text of n words by a divergence in proportion to 1 / n.
+    # This many bits over n are added to the squares of both limits.
+    short_text_allowance: float = 7.0
 
 
 @dataclass(frozen=True)
@@ -186,16 +186,13 @@ def _word_counts(words: Column, common: Column) -> Column:
 
 
 def _nearest(words: Column, classes: Column, references: Sequence[Reference], rules: QualityRules) -> Column:
-    def limit(distance: float, shares: Column) -> Column:
-        # n draws from k bins diverge from their source by about (k - 1) / (8 n ln 2) bits.
-        by_chance = (F.size(shares) - 1) / (8 * math.log(2) * F.size(words))
-        return F.sqrt(distance**2 + rules.chance_allowance * by_chance)
+    def limit(distance: float) -> Column:
+        return F.sqrt(distance**2 + rules.short_text_allowance / F.size(words))
 
     def compared(reference: Column) -> Column:
         def result(distances: Column) -> Column:
             excess = F.greatest(
-                distances[0] / limit(rules.max_class_distance, reference["classes"]),
-                distances[1] / limit(rules.max_word_distance, reference["shares"]),
+                distances[0] / limit(rules.max_class_distance), distances[1] / limit(rules.max_word_distance)
             )
             named = [distances[0].alias("class_distance"), distances[1].alias("word_distance")]
             return F.struct(excess.alias("excess"), reference["lang"].alias("reference_lang"), *named)
