@@ -25,7 +25,7 @@ def inverted_lists(items: DataFrame, values: str, needed: Column) -> DataFrame:
     by_item = by_item.agg(F.sort_array(F.collect_list(F.struct("count", "value"))).alias("shared"))
     typicality = F.aggregate("shared", F.lit(0.0), lambda total, each: total + 1 - 1 / each["count"]) / F.col("length")
     rarest = F.slice("shared.value", 1, F.greatest(F.size("shared") - needed + 1, F.lit(0)).cast("int"))
-    posted = by_item.select("doc_id", "size", typicality.alias("typicality"), F.size("shared").alias("shared"), rarest.alias("rarest"))
+    posted = by_item.withColumns({"typicality": typicality, "shared": F.size("shared"), "rarest": rarest})
     posted = posted.select("*", F.posexplode("rarest").alias("place", "value"))
     posted = stored(posted.selectExpr("value", "doc_id", "size", "shared - place AS remaining", "typicality"))
     pivot = F.min_by("doc_id", F.struct(-F.col("typicality"), "doc_id"))

@@ -129,8 +129,8 @@ def _predict(texts: pa.Array, models: LanguageModels) -> pa.Array:
     best, scores = np.full(len(texts), len(models.languages)), np.zeros(len(texts))
     if models.languages:
         words = split_words(texts)
-        owners = owners_of(words.counts)
-        sums = np.array([np.bincount(owners, row[words.codes], len(texts)) for row in models.word_scores(words.distinct)])
+        owners, by_language = owners_of(words.counts), models.word_scores(words.distinct)
+        sums = np.array([np.bincount(owners, row[words.codes], len(texts)) for row in by_language])
         has_letter = sums[0] < 0
         best[has_letter] = sums.argmax(axis=0)[has_letter]
         scores[has_letter] = 1 / np.exp(sums - sums.max(axis=0)).sum(axis=0)[has_letter]

@@ -45,7 +45,7 @@ FROM tokens LEFT JOIN counts USING (token), totals GROUP BY doc_id, held_out, n
 QUALITY_COUNTS = rf"""
 WITH docs AS (
     SELECT doc_id, coalesce(text, '') AS whole, {_WORDS} AS words,
-           list_filter(string_split(coalesce(text, ''), chr(10)), lambda l: regexp_matches(l, '[^\x20\x09-\x0D]')) AS lines
+           list_filter(string_split(whole, chr(10)), lambda l: regexp_matches(l, '[^\x20\x09-\x0D]')) AS lines
     FROM documents
 ),
 places AS (SELECT doc_id, unnest(words) AS word, unnest(range(1, len(words) + 1)) AS place FROM docs),

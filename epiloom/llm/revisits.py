@@ -19,6 +19,10 @@ FIXED_HEADERS = (
 )
 # Query parameters that only track the visitor.
 _TRACKING = "(?i)^(utm_[a-z]+|gclid|fbclid)(=|$)"
+_HOST_PATH_QUERY = (
+    r"(?i)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#]*?)\.?(?::80|:443)?(?=[/?#]|$)"
+    r"/?([^?#]*)\??([^#]*)"
+)
 _PERIOD_SECONDS = 3600
 
 
@@ -28,8 +32,7 @@ def canonical_url(url: Column) -> Column:
     The scheme, user, ``www.``, default port, fragment and tracking parameters are dropped, the host
     is lower-cased, an empty path becomes ``/`` and the parameters are sorted. Null without a host.
     """
-    parts = r"(?i)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#]*?)\.?(?::80|:443)?(?=[/?#]|$)/?([^?#]*)\??([^#]*)"
-    host, path, query = (F.regexp_extract(url, parts, group) for group in (1, 2, 3))
+    host, path, query = (F.regexp_extract(url, _HOST_PATH_QUERY, group) for group in (1, 2, 3))
     parameters = F.sort_array(F.filter(F.split(query, "&"), lambda pair: (pair != "") & ~pair.rlike(_TRACKING)))
     joined = F.concat(F.lower(host), F.lit("/"), path, F.lit("?"), F.array_join(parameters, "&"))
     return let(F.rtrim(joined, F.lit("?")), lambda whole: F.when(~whole.startswith("/"), whole))

@@ -113,8 +113,8 @@ def _read_pages(texts: DataFrame, wanted: DataFrame, page_words: int) -> DataFra
                 rows.append((request["shard"], request["is_reference"], doc_id, start, page))
         return pa.RecordBatch.from_struct_array(pa.array(rows, _PAGE_TYPES))
 
-    by_document = wanted.groupBy("doc_id").agg(F.collect_set(F.struct("page", "shard", "is_reference")).alias("requests"))
-    return map_chunks(join_by_id(texts, by_document, "inner"), read, _PAGES)
+    of_document = F.collect_set(F.struct("page", "shard", "is_reference")).alias("requests")
+    return map_chunks(join_by_id(texts, wanted.groupBy("doc_id").agg(of_document), "inner"), read, _PAGES)
 
 
 def _match_by_broadcast(pages: DataFrame, min_words: int) -> DataFrame:

@@ -53,7 +53,8 @@ def test_scores_equal_a_plain_tree_whose_distributions_sum_to_one(spark, as_if_l
     training = [phrased(seed) for seed in range(200)]
     texts = [*(phrased(seed) for seed in range(190, 220)), *ODD_TEXTS, "a b c d", "a b c e", "a b c d " * 30_000]
     model = fit_suffix_tree(with_clashes(documents(spark, training), "word", "count"))
-    found, plain = by_id(score_documents(with_clashes(documents(spark, texts), "score", "row"), model)), PlainTree(training)
+    found = by_id(score_documents(with_clashes(documents(spark, texts), "score", "row"), model))
+    plain = PlainTree(training)
     expected = [sum(math.log10(plain.probability(*event)) for event in plain.events(text)) for text in texts]
     assert [found[number].score for number in range(len(texts))] == pytest.approx(expected)
     for context in [("york",), ("new", "york"), ("a", "b", "c"), ("",), ("the", "of")]:

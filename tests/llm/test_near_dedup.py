@@ -20,7 +20,8 @@ def groups_by_brute_force(texts: dict[int, str | None], width: int, percent: int
     }
     groups = {doc_id: {doc_id} for doc_id in texts}
     for (first, a), (second, b) in combinations(sets.items(), 2):
-        if a and 100 * min(len(a), len(b)) >= percent * max(len(a), len(b)) and 100 * len(a & b) >= percent * len(a | b):
+        sizes_fit = 100 * min(len(a), len(b)) >= percent * max(len(a), len(b))
+        if a and sizes_fit and 100 * len(a & b) >= percent * len(a | b):
             together = groups[first] | groups[second]
             groups |= dict.fromkeys(together, together)
     return [(doc_id, len(sets[doc_id]), min(group), doc_id == min(group)) for doc_id, group in groups.items()]
@@ -55,7 +56,8 @@ def test_crowds_chains_and_boilerplate_lose_no_link(spark, as_if_large):
 
 def test_one_row_of_each_group_stays(spark):
     long_text = prose(1, 60_000)
-    texts = [(-5, long_text), (-5, long_text), (2, f"{long_text} more"), (3, None), (4, ""), (None, long_text), (None, "")]
+    texts = [(-5, long_text), (-5, long_text), (2, f"{long_text} more")]
+    texts += [(3, None), (4, ""), (None, long_text), (None, "")]
     docs = documents(spark, [{"doc_id": doc_id, "text": text} for doc_id, text in texts])
     docs = with_clashes(docs, "kept", "row", "size", "component_id")
     kept = drop_near_duplicates(docs)

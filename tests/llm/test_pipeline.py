@@ -17,7 +17,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     clean += [{"doc_id": 60, "text": prose(60, 20_000)}, {"doc_id": None, "text": prose(61, 200), "source": "a"}]
     leaky = {"doc_id": 70, "text": f"{prose(70, 200)} password=Zq8xT4mPw2", "lang": "en", "source": "a"}
     copies = [clean[0], clean[1] | {"doc_id": 80}, clean[2] | {"doc_id": 81, "text": f"{clean[2]['text']} and more"}]
-    junk = [{"doc_id": 90 + n, "text": text} for n, text in enumerate([*ODD_TEXTS, prose(90, 200).replace(" ", "%%% ")])]
+    noise = prose(90, 200).replace(" ", "%%% ")
+    junk = [{"doc_id": 90 + n, "text": text} for n, text in enumerate([*ODD_TEXTS, noise])]
     docs = with_clashes(documents(spark, [*clean, leaky, *copies, *junk]), "kept", "size", "row", "token_ids")
     columns, results = docs.columns, []
     for _, stage in corpus_pipeline.STAGES:

@@ -28,7 +28,8 @@ def references(spark):
 
 def test_the_distance_equals_its_definition(spark):
     pairs = [([0.5, 0.5], [0.5, 0.5]), ([1.0, 0.0], [0.0, 1.0]), ([0.2, 0.8, 0.0], [0.6, 0.3, 0.1])]
-    found = frame(spark, pairs, "p array<double>, q array<double>").select(jensen_shannon_distance(F.col("p"), F.col("q")))
+    shares = frame(spark, pairs, "p array<double>, q array<double>")
+    found = shares.select(jensen_shannon_distance(shares.p, shares.q))
     assert [row[0] for row in found.collect()] == pytest.approx([distance(*pair) for pair in pairs])
 
 
@@ -60,7 +61,7 @@ def test_filtering_keeps_columns_and_repeated_rows(spark, references):
 def test_without_documents_there_are_no_references_and_only_the_base_rules(spark):
     assert learn_references(documents(spark, [])) == []
     assert assess_quality(documents(spark, []), []).collect() == []
-    assert [row.doc_id for row in filter_quality(documents(spark, [prose(1, 99).upper(), "short"]), []).collect()] == [0]
+    assert list(by_id(filter_quality(documents(spark, [prose(1, 99).upper(), "short"]), []))) == [0]
 
 
 def test_the_query_equals_sql_and_agrees_with_the_labels(spark, corpus_dir, sample_dir):

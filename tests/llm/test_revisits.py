@@ -16,7 +16,9 @@ START = datetime(2024, 1, 1, tzinfo=UTC)
 BINARY = b"\xff\xfe\x00 no text \r\n\r\nWARC/1.1\r\n" * 40_000
 
 
-def record(kind: str, name: str, url: str | None, minute: int | None, head: str, body: bytes = b"", extra: str = "") -> bytes:
+def record(
+    kind: str, name: str, url: str | None, minute: int | None, head: str, body: bytes = b"", extra: str = ""
+) -> bytes:
     block = f"HTTP/1.1 {head}\n\n".replace("\n", "\r\n").encode() + body
     date = None if minute is None else f"{START + timedelta(minutes=minute):%Y-%m-%dT%H:%M:%SZ}"
     fields = {"WARC-Type": kind, "WARC-Record-ID": name, "warc-target-uri": url, "WARC-Date": date}
@@ -68,8 +70,8 @@ def resolved(spark) -> list:
 
 
 def test_validators_decide_the_outcome(resolved):
-    found = sorted((row.record_id, row.outcome, row.original_id, row.payload) for row in resolved if row.record_id[0] != "h")
-    assert found == [
+    planted = [row for row in resolved if not row.record_id.startswith("h")]
+    assert sorted((row.record_id, row.outcome, row.original_id, row.payload) for row in planted) == [
         ("after undated", "no_response", None, None),
         ("by date", "resolved", "dated", BINARY),
         ("changed", "mismatch", "tagged", None),
@@ -90,7 +92,7 @@ def test_only_permitted_headers_are_updated(resolved):
 def test_the_as_of_join_equals_brute_force(resolved):
     found, visits = {row.record_id: (row.original_id, row.outcome) for row in resolved}, history()
     for _, name, url, minute in (visit for visit in visits if not visit[0]):
-        earlier = [(when, other) for is_full, other, where, when in visits if is_full and where == url and when < minute]
+        earlier = [(when, other) for full, other, where, when in visits if full and where == url and when < minute]
         assert found[name] == ((max(earlier)[1], "unvalidated") if earlier else (None, "no_response"))
 
 

@@ -57,7 +57,8 @@ def test_spans_count_code_points_and_are_ordered_by_start_then_kind(spark):
 
 def test_guess_cost_decides_which_credential_values_are_reported(spark):
     hard = ["pwd: k9$Lq2!x.", "postgres://me:Zx8#pq7Lw@db", "run --password 'v4 Tq!9zR'", "My password is Qm3&zk8P"]
-    easy = ["pwd: qwertyuiop", "the password is required", "pwd=${DB_PASSWORD}", "pwd = xxxxxxxxxxxx", "pwd: 01.02.1990"]
+    easy = ["pwd: qwertyuiop", "the password is required", "pwd=${DB_PASSWORD}"]
+    easy += ["pwd = xxxxxxxxxxxx", "pwd: 01.02.1990"]
     found = by_id(scan_secrets(documents(spark, hard + easy)))
     values = [[text[secret.start : secret.end] for secret in found[n].secrets] for n, text in enumerate(hard + easy)]
     assert values == [["k9$Lq2!x"], ["Zx8#pq7Lw"], ["v4 Tq!9zR"], ["Qm3&zk8P"], *[[]] * len(easy)]
