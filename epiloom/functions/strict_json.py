@@ -2,7 +2,8 @@
 
 ``from_json`` salvages parts of damaged documents and tolerates single quotes, and both it and
 ``parse_json`` ignore whatever follows the first value. Here the text is parsed as the first
-element of an array with a marker behind it, so trailing text displaces the marker.
+element of an array with a marker behind it, so trailing text displaces the marker. The marker is a
+digest of the text, which the text itself cannot hold.
 """
 
 from pyspark.sql import Column
@@ -10,26 +11,61 @@ from pyspark.sql import functions as F
 
 from epiloom.functions.parsing import quoted
 
-_MARKER = "end of text"
+# A variant may take 128 MiB, and up to a few times the bytes of its text. Longer texts are streamed.
+LONGEST_VARIANT_TEXT = 16 * 2**20
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STARTS_OBJECT = r"^[ \t\r\n]*\{"
 
 
 def parse_as(name: str, data_type: str) -> Column:
-    """The JSON in a text column as ``data_type``.
+    """The JSON in a text column as ``data_type``, for texts that fit into a variant.
 
     Null unless the text is well-formed and its value has the outer shape of the type. Nested
     values that do not fit their type become null on their own.
     """
-    parsed = f"""try_parse_json(concat('[', {quoted(name)}, ',"{_MARKER}"]'))"""
+    parsed = f"""try_parse_json(concat('[', {quoted(name)}, ',"', marker, '"]'))"""
     value = (
-        f"CASE WHEN try_variant_get(pair, '$[1]', 'string') = '{_MARKER}' "
+        "CASE WHEN try_variant_get(pair, '$[1]', 'string') = marker AND try_variant_get(pair, '$[2]') IS NULL "
         f"THEN try_variant_get(pair, '$[0]', '{data_type}') END"
     )
-    return F.expr(f"transform(array({parsed}), pair -> {value})[0]")
+    return F.expr(f"transform(array(md5({quoted(name)})), marker -> transform(array({parsed}), pair -> {value})[0])[0]")
+
+
+def parse_objects(name: str, member_type: str) -> Column:
+    """A JSON object of any length as a map from its names to ``member_type``; other members than objects are null.
+
+    A long text is checked and cut into its members by a streaming parser, and each is then read by itself.
+    """
+
+    def member(_: Column, text: Column) -> Column:
+        return F.when(text.rlike(_STARTS_OBJECT), F.from_json(text, member_type))
+
+    is_object = F.col(name).rlike(_STARTS_OBJECT) & _streams_to_the_end(name)
+    members = F.when(is_object, F.transform_values(F.from_json(name, "map<string, string>"), member))
+    return F.when(is_long(name), members).otherwise(parse_as(name, f"map<string, {member_type}>"))
 
 
 def is_well_formed(name: str) -> Column:
-    """Whether a text column holds one well-formed JSON value of any type."""
-    return parse_as(name, "variant").isNotNull()
+    """Whether a text column holds one well-formed JSON value of any type and length."""
+    return F.when(is_long(name), _streams_to_the_end(name)).otherwise(parse_as(name, "variant").isNotNull())
+
+
+def is_long(name: str) -> Column:
+    """Whether a text column is too long to be parsed as one variant."""
+    return F.coalesce(F.octet_length(name) > LONGEST_VARIANT_TEXT, F.lit(False))
+
+
+def _streams_to_the_end(name: str) -> Column:
+    """Whether a strict parser that skips over the text's value finds nothing but the marker behind it."""
+
+    def reaches(marker: Column) -> Column:
+        pair = F.concat(F.lit('[{"skipped":'), name, F.lit('},{"marker":"'), marker, F.lit('"}]'))
+        markers = F.from_json(pair, "array<struct<marker: string>>", _STRICT)["marker"]
+        names = F.json_object_keys(F.concat(F.lit('{"skipped":'), name, F.lit("}")))
+        return markers.eqNullSafe(F.array(F.lit(None), marker)) & F.array_size(names).eqNullSafe(1)
+
+    return F.exists(F.array(F.md5(name)), reaches)
 
 
 def json_type(name: str) -> Column:

@@ -6,7 +6,7 @@ A record holds the location's traits and, in ``data``, one entry for each report
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epiloom.functions.strict_json import is_well_formed, json_type, parse_as
+from epiloom.functions.strict_json import is_long, is_well_formed, json_type, parse_objects
 from epiloom.schema import LOCATION_COLUMNS
 from epiloom.sources.sizes import spread_if_small
 
@@ -14,8 +14,8 @@ ACCEPTED = "accepted"
 
 # Everything is read as text, since the feed quotes numbers at will and its entry keys change.
 _TRAITS = ", ".join(f"{name}: string" for name in LOCATION_COLUMNS)
-_BODY = f"map<string, struct<{_TRAITS}, data: array<map<string, string>>>>"
-_UNTYPED_BODY = "map<string, map<string, variant>>"
+_RECORD = f"struct<{_TRAITS}, data: array<map<string, string>>>"
+_UNTYPED_RECORD = "map<string, variant>"
 
 
 def parse_feed(files: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def parse_feed(files: DataFrame) -> DataFrame:
     Only rejected files keep their ``body``. Nothing is salvaged from them.
     """
     fetched = F.col("status_code") == 200
-    parsed = spread_if_small(files, "file_id").withColumn("members", F.when(fetched, parse_as("body", _BODY)))
+    parsed = spread_if_small(files, "file_id").withColumn("members", F.when(fetched, parse_objects("body", _RECORD)))
     verdict = (
         F.when(F.col("members").isNotNull(), ACCEPTED)
         .when(~fetched, "bad_status")
@@ -32,7 +32,8 @@ def parse_feed(files: DataFrame) -> DataFrame:
         .when(is_well_formed("body"), "not_object")
         .otherwise("malformed")
     )
-    return parsed.withColumns({"verdict": verdict, "body": F.when(F.isnull("members"), F.col("body"))})
+    body = F.when(F.isnull("members"), F.col("body"))
+    return parsed.withColumns({"verdict": verdict, "is_long": is_long("body"), "body": body})
 
 
 def keep_date(parsed: DataFrame, date_text: str) -> DataFrame:
@@ -49,11 +50,16 @@ def feed_records(parsed: DataFrame) -> DataFrame:
     """One row for each record of the accepted files, with its traits as text.
 
     ``record_id`` orders the records from oldest to newest: by fetch time, file and member name.
+    The records of long files are dealt over many tasks; the others are not shuffled.
     """
-    # A plain explode would make Spark add a filter that parses every body a second time.
-    members = parsed.select("fetched_at", "file_id", F.explode_outer("members").alias("member", "record"))
-    record_id = F.struct("fetched_at", "file_id", "member").alias("record_id")
-    return members.where(F.col("record").isNotNull()).select(record_id, "record.*")
+
+    def records(files: DataFrame) -> DataFrame:
+        # A plain explode would make Spark add a filter that parses every body a second time.
+        members = files.select("fetched_at", "file_id", F.explode_outer("members").alias("member", "record"))
+        record_id = F.struct("fetched_at", "file_id", "member").alias("record_id")
+        return members.where(F.col("record").isNotNull()).select(record_id, "record.*")
+
+    return records(parsed.where("NOT is_long")).union(records(parsed.where("is_long")).repartition("record_id"))
 
 
 def rejected_files(parsed: DataFrame) -> DataFrame:
@@ -81,7 +87,7 @@ def count_contents(parsed: DataFrame) -> DataFrame:
 
 def infer_field_types(files: DataFrame) -> DataFrame:
     """For each field of the records and of their entries: its JSON types and a type fitting all."""
-    members = F.map_values(parse_as("body", _UNTYPED_BODY))
+    members = F.map_values(parse_objects("body", _UNTYPED_RECORD))
     fetched = spread_if_small(files, "file_id").where(F.col("status_code") == 200)
     records = fetched.select(F.explode(members).alias("record"))
     entries = F.coalesce(F.col("record")["data"].try_cast("array<map<string, variant>>"), F.array())

@@ -57,10 +57,13 @@ def test_strict_typing_fails_on_junk_but_not_on_null(spark):
         typed(rows, strict=True).collect()
 
 
-def test_json_must_be_exactly_one_value(spark):
+@pytest.mark.parametrize("longest_variant_text", [0, 1000])
+def test_json_must_be_exactly_one_value(spark, monkeypatch, longest_variant_text):
+    monkeypatch.setattr("epiloom.functions.strict_json.LONGEST_VARIANT_TEXT", longest_variant_text)
     # Damaged on purpose.
     damaged = ['{"a": 1', '{"a": 1} x', '{"a": 1}]', '{"a": 1}, 2']
     damaged += ["{'a': 1}", '{"a": NaN}', '{"a": 1,}', " ", "", None]
+    damaged += ['{"a":{"location":"X"}},"end of text"] <html> junk', '{}, "skipped": 1', '1},{"marker":"x"}] junk']
     expected = dict.fromkeys(["{}", " [] ", "null", '"x"', "7"], True) | dict.fromkeys(damaged, False)
     assert results(spark, is_well_formed("text"), expected) == expected
 
