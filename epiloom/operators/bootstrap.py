@@ -1,11 +1,11 @@
-"""Resampled 95% intervals whose cost does not grow with the number of resamples times rows.
+"""Resampled 95% intervals by the Poisson bootstrap (Hanley and MacGibbon, 2006).
 
-Spark first deals each group's rows into a fixed number of buckets by a hash of ``obs_id`` and
-sums them up. The buckets are independent draws just as the rows are, so resampling them estimates
-the same distribution (Chamandy et al., 2012). A task thus sees a bounded number of rows per group,
-and the result does not depend on how the data is partitioned.
+Every row enters every resample with its own Poisson(1) weight, which follows from its ``obs_id``.
+So a group can be cut into pieces whose weighted sums are formed in different tasks and then added.
+Pieces and their order follow from the rows alone, so any partitioning gives the same bounds.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -17,35 +17,33 @@ from pyspark.sql.types import StructType
 
 from epiloom.operators.columns import to_long
 from epiloom.session import ship_library
-from epiloom.sources.sizes import spread_if_small
+from epiloom.sources.sizes import broadcast_if_small, spread_if_small
+from epiloom.sources.storage import materialize
 
 PERCENTILES = (2.5, 97.5)
 
+# A group of n rows has sqrt(n / this) pieces, so that a piece and the sums of all pieces both stay small.
+_PIECE_SCALE = 2_000
+_ROWS_AT_ONCE = 256
+# The Poisson(1) weight for each 16-bit random number.
+_WEIGHTS = np.searchsorted(
+    np.cumsum([1 / math.e / math.factorial(count) for count in range(12)]), (np.arange(2**16) + 0.5) / 2**16
+).astype(float)
 
-def mean_intervals(
-    cells: DataFrame, keys: Sequence[str], resamples: int = 1000, buckets: int = 4096, seed: int = 0
-) -> DataFrame:
+
+def mean_intervals(cells: DataFrame, keys: Sequence[str], resamples: int = 1000, seed: int = 0) -> DataFrame:
     """For each group of cells: ``value_count``, ``mean``, ``ci_low`` and ``ci_high``."""
 
-    def interval(sums: np.ndarray) -> list[Sequence]:
-        n, total, low, high = sums
-        draws = _draw_counts(len(n), resamples, seed)
-        bounds = np.percentile((draws @ total) / (draws @ n), PERCENTILES).clip(low.min(), high.max())
-        return [[figure] for figure in (int(n.sum()), total.sum() / n.sum(), *bounds)]
+    def interval(sums: np.ndarray, resampled: np.ndarray, low: float, high: float) -> list[Sequence]:
+        bounds = np.percentile(resampled[:, 1] / resampled[:, 0], PERCENTILES).clip(low, high)
+        return [[figure] for figure in (int(sums[0]), sums[1] / sums[0], *bounds)]
 
-    sums = [F.count("value"), F.sum("value"), F.min("value"), F.max("value")]
     figures = "value_count bigint, mean double, ci_low double, ci_high double"
-    return _from_buckets(cells, keys, buckets, sums, interval, figures)
+    return _resample(cells, keys, [F.col("value")], F.lit(True), interval, figures, resamples, seed)
 
 
 def line_bands(
-    rows: DataFrame,
-    keys: Sequence[str],
-    names: Sequence[str],
-    points: int = 20,
-    resamples: int = 1000,
-    buckets: int = 512,
-    seed: int = 0,
+    rows: DataFrame, keys: Sequence[str], names: Sequence[str], points: int = 20, resamples: int = 1000, seed: int = 0
 ) -> DataFrame:
     """The band around each group's line of ``target`` on each column in ``names``.
 
@@ -53,57 +51,77 @@ def line_bands(
     range. A column with only one value has no line and gives no rows.
     """
 
-    def band(moments: np.ndarray) -> list[Sequence] | None:
-        n, x, y, xx, xy, low, high = moments
-        if low.min() == high.max():
-            return None
-        grid, centre = np.linspace(low.min(), high.max(), points), np.average(x, weights=n)
-        x = x - centre
-        sums = np.column_stack([np.ones_like(n), x, y, xx + x * x, xy + x * y]) * n[:, None]
-        fit = _lines_at(sums.sum(axis=0, keepdims=True), grid - centre)[:, 0]
-        resampled = _lines_at(_draw_counts(len(n), resamples, seed) @ sums, grid - centre)
-        bounds = np.percentile(np.sort(resampled), PERCENTILES, axis=1)
-        return [[int(n.sum())] * points, range(1, points + 1), grid, fit, *bounds]
-
-    moments = [F.count("*"), F.avg("value"), F.avg("target"), F.var_pop("value"), F.covar_pop("value", "target")]
-    moments += [F.min("value"), F.max("value")]
-    cells = to_long(rows, [*keys, "obs_id", "target"], names)
+    def band(sums: np.ndarray, resampled: np.ndarray, low: float, high: float) -> list[Sequence]:
+        grid = np.linspace(low, high, points)
+        bounds = np.percentile(np.sort(_lines_at(resampled, grid - low)), PERCENTILES, axis=1)
+        return [[int(sums[0])] * points, range(1, points + 1), grid, _lines_at(sums[None], grid - low)[:, 0], *bounds]
+
+    x, y = F.col("value") - F.col("low"), F.col("target")
+    cells, varies = to_long(rows, [*keys, "obs_id", "target"], names), F.col("low") < F.col("high")
     figures = "pairs bigint, point int, x double, fit double, band_low double, band_high double"
-    return _from_buckets(cells, [*keys, "column_name"], buckets, moments, band, figures)
+    return _resample(cells, [*keys, "column_name"], [x, y, x * x, x * y], varies, band, figures, resamples, seed)
+
+
+def poisson_weights(row_seeds: np.ndarray, resamples: int) -> np.ndarray:
+    """Each row's weight in each resample, from a SplitMix64 stream that starts at its 64-bit seed."""
+    steps = np.arange(1, math.ceil(resamples / 4) + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    bits = row_seeds.view(np.uint64)[:, None] + steps
+    for shift, multiplier in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+        bits = (bits ^ (bits >> np.uint64(shift))) * np.uint64(multiplier)
+    return _WEIGHTS.take(bits.view(np.uint16)[:, :resamples])
 
 
-def _from_buckets(
+def _resample(
     cells: DataFrame,
     keys: Sequence[str],
-    buckets: int,
-    aggregates: Sequence[Column],
-    compute: Callable[[np.ndarray], list[Sequence] | None],
+    terms: Sequence[Column],
+    is_wanted: Column,
+    compute: Callable[[np.ndarray, np.ndarray, float, float], list[Sequence]],
     figures: str,
+    resamples: int,
+    seed: int,
 ) -> DataFrame:
-    """Aggregate each group's buckets, and let ``compute`` turn them into the columns of ``figures``."""
+    """Let ``compute`` make the columns of ``figures`` for each group, whose keys must not be null.
+
+    It gets the count and the sums of ``terms``, the same for each resample that drew any row, and
+    the least and greatest value.
+    """
     ship_library(cells.sparkSession)
+    cells = materialize(cells)
+    pieces = F.ceil(F.sqrt(F.count("*") / _PIECE_SCALE)).alias("pieces")
+    groups = cells.groupBy(*keys).agg(F.min("value").alias("low"), F.max("value").alias("high"), pieces)
+    row_seed = F.xxhash64(F.lit(seed), "obs_id")
+    dealt = cells.join(broadcast_if_small(materialize(groups.where(is_wanted))), list(keys)).select(
+        *keys,
+        "low",
+        "high",
+        F.pmod(row_seed, "pieces").alias("piece"),
+        row_seed.alias("row_seed"),
+        F.array(F.lit(1.0), *terms).alias("terms"),
+    )
+    labels = [*keys, "low", "high", "piece"]
+    piece_schema = StructType([*dealt.select(*labels).schema, *StructType.fromDDL("sums binary")]).toNullable()
     schema = StructType([*cells.select(*keys).schema, *StructType.fromDDL(figures)]).toNullable()
     arrow_schema = to_arrow_schema(schema)
 
+    def sum_piece(piece: pa.Table) -> pa.Table:
+        piece = piece.sort_by("row_seed")
+        row_seeds = piece["row_seed"].to_numpy()
+        values = piece["terms"].combine_chunks().flatten().to_numpy().reshape(len(piece), -1)
+        blocks = (slice(start, start + _ROWS_AT_ONCE) for start in range(0, len(piece), _ROWS_AT_ONCE))
+        resampled = sum(poisson_weights(row_seeds[block], resamples).T @ values[block] for block in blocks)
+        sums = np.vstack([values.sum(axis=0), resampled])
+        return piece.select(labels)[:1].append_column("sums", pa.array([sums.tobytes()]))
+
     def for_group(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
-        sums = group.sort_by("bucket").drop_columns([*keys, "bucket"])
-        columns = compute(np.array([column.to_numpy() for column in sums.columns], float))
-        if columns is None:
-            return arrow_schema.empty_table()
+        sums = sum(np.frombuffer(part.as_py()) for part in group.sort_by("piece")["sums"]).reshape(resamples + 1, -1)
+        columns = compute(sums[0], sums[1:][sums[1:, 0] > 0], group["low"][0].as_py(), group["high"][0].as_py())
         return pa.table([*(pa.repeat(value, len(columns[0])) for value in key), *columns], schema=arrow_schema)
 
-    bucket = F.pmod(F.xxhash64("obs_id"), F.lit(buckets)).alias("bucket")
-    summed = spread_if_small(cells, *keys).groupBy(*keys, bucket).agg(*aggregates)
+    summed = spread_if_small(dealt, *keys, "piece").groupBy(*keys, "piece").applyInArrow(sum_piece, piece_schema)
     return summed.groupBy(*keys).applyInArrow(for_group, schema)
 
 
-def _draw_counts(size: int, resamples: int, seed: int) -> np.ndarray:
-    """How often each of ``size`` items is drawn in each resample of that size."""
-    draws = np.random.default_rng(seed).integers(size, size=(resamples, size))
-    draws += size * np.arange(resamples)[:, None]
-    return np.bincount(draws.ravel(), minlength=draws.size).reshape(draws.shape).astype(float)
-
-
 def _lines_at(sums: np.ndarray, grid: np.ndarray) -> np.ndarray:
     """At each point, the least-squares lines of rows of (n, Σx, Σy, Σxx, Σxy); flat if x did not vary."""
     x, y, xx, xy = (sums[:, 1:] / sums[:, :1]).T

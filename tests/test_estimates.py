@@ -134,3 +134,9 @@ def test_correlations_can_be_bounded_on_both_sides(spark):
     rows = frame(spark, [(1, -1, 2), (2, -2, 4), (3, -3, 7), (None, None, 1)], "up double, down double, target double")
     found = correlation.correlations(rows, [], ["up", "down"], low=-1, high=0).collect()
     assert [tuple(row) for row in found] == [("down", 3, pytest.approx(-0.993399, abs=1e-6))]
+
+
+def test_every_row_has_its_own_poisson_weights():
+    weights = bootstrap.poisson_weights(np.random.default_rng(1).integers(-(2**63), 2**63, 5000), 1000)
+    assert (weights.mean(), weights.var(), (weights == 0).mean()) == pytest.approx((1, 1, np.exp(-1)), abs=0.005)
+    assert weights.sum(axis=0).var() == pytest.approx(5000, rel=0.15)
