@@ -1,7 +1,7 @@
 """The panel: typed facts, each with the current traits of its location."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +13,7 @@ from epiloom.operators.ranking import latest_per_key
 from epiloom.operators.skew import lookup_join
 from epiloom.schema import FORECAST_START, LOCATION_COLUMNS, REPORTED_COLUMNS
 from epiloom.sources.sizes import spread_if_small
+from epiloom.sources.table import STORED_MONTH
 
 DAY_KEY = ("location", "date")
 # Of two stored reports for one day, the one that is greater in these is the newer.
@@ -52,8 +53,12 @@ def is_placed() -> Column:
 def placed_facts(facts: DataFrame, since: date | None = None, before: date | None = None) -> DataFrame:
     """The stored facts with a location and a valid date in ``[since, before)``, still as text.
 
-    Valid dates sort as text, so the bounds are compared as text and reach the file scan.
+    Valid dates sort as text, so the bounds are compared as text and reach the file scan. Of facts
+    that are stored by month, only the files of these months are opened.
     """
+    if STORED_MONTH in facts.columns:
+        first, last = since or date.min, before - timedelta(days=1) if before else date.max
+        facts = facts.where(F.col(STORED_MONTH).between(first.isoformat()[:7], last.isoformat()[:7]))
     if since:
         facts = facts.where(F.col("date") >= since.isoformat())
     if before:

@@ -70,8 +70,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _scratch_in_scope.reset(token)
         for folder in folders:
-            file_system, path = _locate(spark, folder)
-            file_system.delete(path, True)
+            remove_folder(spark, folder)
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has itself made in this run."""
+    file_system, path = _locate(spark, folder)
+    file_system.delete(path, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -2,22 +2,33 @@
 
 Spark's overwrite mode deletes before it writes and cannot replace what it is reading. So every
 write here goes to a new folder, and a small record then names the folders that make up the table.
-No file is ever changed or removed.
+No file is ever changed, and only ``reclaim`` removes any.
 """
 
+import re
 import uuid
 from collections.abc import Callable, Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from epiloom.functions.parsing import month_of
-from epiloom.sources.storage import Versions, list_names, materialize
+from epiloom.sources.storage import Versions, list_names, materialize, remove_folder
 
 _PARTITION = "_partition"
 _WHOLE = "all"
 
+# A column that names the month of a row's folder. A filter on it skips files without opening them.
+STORED_MONTH = "_stored_month"
+
+
+def months_between(first: date, last: date) -> list[str]:
+    """The partitions of a table by month that a closed range of dates touches."""
+    months = range(first.year * 12 + first.month - 1, last.year * 12 + last.month)
+    return [f"{month // 12:04d}-{month % 12 + 1:02d}" for month in months]
+
 
 class Table:
     """A Parquet or JSON-lines table in ``path``.
@@ -39,6 +50,7 @@ class Table:
         self._partition = partition
         self._format = file_format
         self._versions = Versions(spark, path)
+        self._written: set[str] = set()
 
     @classmethod
     def by_month(cls, spark: SparkSession, path: str, column: str = "date", **options) -> "Table":
@@ -55,6 +67,11 @@ class Table:
         """The columns of all stored rows; none before the first write."""
         return StructType.fromJson(self._state["schema"]) if self.exists else StructType()
 
+    @property
+    def partitions(self) -> list[str]:
+        """The names of the partitions that have rows."""
+        return [name for name, folders in self._state["folders"].items() if folders]
+
     def folders(self, partitions: Iterable[str] | None = None) -> list[str]:
         """The folders that hold the current rows, for tools that read the files themselves."""
         stored = self._state["folders"]
@@ -67,9 +84,20 @@ class Table:
             raise FileNotFoundError(f"no table has been written to {self.path}")
         return self._load(self.folders(partitions))
 
+    def read_with_months(self) -> DataFrame:
+        """The current rows of a table by month, with ``STORED_MONTH``."""
+        month = F.regexp_extract("_metadata.file_path", f"/{_PARTITION}=([^/]*)/[^/]*$", 1)
+        return self.read().withColumn(STORED_MONTH, month)
+
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` belong to."""
-        return self.read(self._partitions_of(rows))
+        return self.read(self.partitions_of(rows))
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that ``rows`` belong to."""
+        if self._partition is None:
+            return [] if rows.isEmpty() else [_WHOLE]
+        return [row[0] for row in rows.select(self._partition).distinct().collect()]
 
     def has_batch(self, batch_id: int | None) -> bool:
         """Whether a micro-batch has already been written."""
@@ -83,6 +111,13 @@ class Table:
         """Add ``rows``. Columns that only the old or the new rows have are null in the others."""
         return self._write(rows, self._state["folders"], self.schema, batch_id)
 
+    def replace_partitions(self, rows: DataFrame, partitions: Sequence[str]) -> "Table":
+        """Make those of ``rows`` that belong to ``partitions`` their whole content."""
+        if not partitions:
+            return self
+        inside = rows if self._partition is None else rows.where(self._partition.isin(list(partitions)))
+        return self._rewrite(inside, self.folders(partitions), None)
+
     def replace_where(self, rows: DataFrame, condition: Column, months: Sequence[str]) -> "Table":
         """Put ``rows`` in place of the stored rows that meet ``condition``, all within ``months``.
 
@@ -104,7 +139,7 @@ class Table:
         if not self.exists or self.has_batch(batch_id):
             return self.replace(rows, batch_id)
         rows = materialize(rows)
-        touched = self.folders(self._partitions_of(rows))
+        touched = self.folders(self.partitions_of(rows))
         return self._rewrite(combine(self._load(touched), rows), touched, batch_id)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], batch_id: int | None = None) -> "Table":
@@ -116,6 +151,19 @@ class Table:
 
         return self.merge(rows, prefer_new, batch_id)
 
+    def superseded(self) -> list[str]:
+        """The folders of earlier or stopped writes that hold no current row. They are safe to remove
+        once no reader of an earlier version is left."""
+        in_use = {folder.removeprefix(f"{self.path}/").partition("/")[0] for folder in self.folders()}
+        names = [name for name in list_names(self.spark, self.path) if re.fullmatch("[0-9a-f]{32}", name)]
+        return [f"{self.path}/{name}" for name in names if name not in in_use]
+
+    def reclaim(self) -> None:
+        """Remove what this object has itself written and since replaced. Earlier results of ``read`` may need it."""
+        for folder in self._written - set(self.folders()):
+            remove_folder(self.spark, folder)
+            self._written.remove(folder)
+
     @property
     def _state(self) -> dict:
         return self._versions.current or {"folders": {}, "batch": -1}
@@ -131,11 +179,6 @@ class Table:
         found = [row[0] for row in self._load(folders).where(condition).select(parent).distinct().collect()]
         return [folder for folder in folders if any(path.endswith(folder.removeprefix(self.path)) for path in found)]
 
-    def _partitions_of(self, rows: DataFrame) -> list[str]:
-        if self._partition is None:
-            return [_WHOLE]
-        return [row[0] for row in rows.select(self._partition).distinct().collect()]
-
     def _rewrite(self, rows: DataFrame, outdated: Sequence[str], batch_id: int | None) -> "Table":
         kept = {
             name: [folder for folder in folders if f"{self.path}/{folder}" not in outdated]
@@ -150,6 +193,7 @@ class Table:
         folders = dict(kept)
         for name, folder in self._write_files(rows).items():
             folders[name] = [*folders.get(name, ()), folder]
+            self._written.add(f"{self.path}/{folder}")
         batch = self._state["batch"] if batch_id is None else batch_id
         self._versions.publish({"schema": schema.jsonValue(), "folders": folders, "batch": batch})
         return self
