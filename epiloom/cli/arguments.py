@@ -13,7 +13,7 @@ from epiloom.plans.training import DEPTHS, LEARNING_RATES
 from epiloom.queries.catalog import QUERIES
 from epiloom.schema import FORECAST_START, SCORING_END, TEST_START
 
-_NODES = "a Parquet table of tree nodes over unscaled features"
+_TRAINED = "a folder that the train command has saved a model in"
 _STREAMS = [name.removeprefix("stream_") for name in QUERIES if name.startswith("stream_")]
 
 
@@ -40,8 +40,13 @@ def build_parser() -> ArgumentParser:
     command(commands.merge, _data, _out)
     command(commands.explore, _source, _history_end, _out)
 
+    study = command(commands.study, _source, _history_end, _out)
+    study.add_argument("--location", required=True, help="the exact name of the location")
+
     train = command(commands.train, _source, _training)
     train.add_argument("--model", required=True, help="the folder to save the model in")
+    train.add_argument("--target-passes", type=int, default=1, help="how often rows are labelled and dropped")
+    train.add_argument("--location", help="a location whose own R-squared is reported too")
 
     tune = command(commands.tune, _source, _training, _out)
     tune.add_argument("--rates", type=float, nargs="+", default=LEARNING_RATES, help="the learning rates to try")
@@ -49,22 +54,23 @@ def build_parser() -> ArgumentParser:
 
     command(commands.backtest, _source, _training, _out)
 
-    score = command(commands.score, _source, _scoring_range, _out)
+    score = command(commands.score, _source, _model, _scoring_range, _out)
     score.add_argument("--date", type=parse_run_date, help="the run date of a daily scoring run")
-    model = score.add_mutually_exclusive_group(required=True)
-    model.add_argument("--model", help="a folder that the train command has saved a model in")
-    model.add_argument("--nodes", help=_NODES)
 
-    load_and_score = command(commands.load_and_score, _feed, _store, _scoring_range, _out)
-    load_and_score.add_argument("--nodes", required=True, help=_NODES)
-    load_and_score.add_argument("--run", required=True, help="a name for this run")
+    command(commands.refresh, _source, _model, _out)
+    command(commands.load_and_score, _feed, _store, _model, _scoring_range, _run, _out)
+
+    whole = command(commands.load_train_score, _feed, _store, _settings, _scoring_range, _run, _out)
+    whole.add_argument("--model", required=True, help="the folder to save the model in")
 
-    forecast = command(commands.forecast, _source, _history_end, _out)
-    forecast.add_argument("--nodes", required=True, help=_NODES)
+    forecast = command(commands.forecast, _source, _model, _history_end, _out)
     forecast.add_argument("--days", type=int, default=FORECAST_DAYS, help="how many days to forecast")
 
+    command(commands.hindcast, _data, _model, _scoring_range, _out)
+
     stream = command(commands.stream, _data, _out)
     stream.add_argument("name", choices=_STREAMS, metavar="name", help=", ".join(_STREAMS))
+    stream.add_argument("--model", help=f"for latest_scores: {_TRAINED}")
 
     query = command(commands.query, _data)
     query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
@@ -96,6 +102,16 @@ def _source(parser: ArgumentParser) -> None:
     source.add_argument("--data", help="a folder with observations.parquet and location_info.parquet")
 
 
+def _model(parser: ArgumentParser) -> None:
+    model = parser.add_mutually_exclusive_group(required=True)
+    model.add_argument("--model", help=_TRAINED)
+    model.add_argument("--nodes", help="a Parquet table of tree nodes over unscaled features")
+
+
+def _run(parser: ArgumentParser) -> None:
+    parser.add_argument("--run", required=True, help="a name for this run")
+
+
 def _date(parser: ArgumentParser, option: str, default: object, meaning: str) -> None:
     parser.add_argument(option, type=parse_run_date, default=default, help=f"{meaning} (default: %(default)s)")
 
@@ -112,6 +128,10 @@ def _scoring_range(parser: ArgumentParser) -> None:
 def _training(parser: ArgumentParser) -> None:
     _date(parser, "--test-start", TEST_START, "reports from this day on are held out")
     _history_end(parser)
+    _settings(parser)
+
+
+def _settings(parser: ArgumentParser) -> None:
     for field in fields(BoostingSettings):
         option = f"--{field.name.replace('_', '-')}"
         parser.add_argument(option, type=field.type, default=field.default, help="default: %(default)s")

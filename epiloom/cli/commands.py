@@ -9,7 +9,8 @@ from epiloom.ml.model import NextDayModel
 from epiloom.ml.settings import BoostingSettings
 from epiloom.ml.trees import TreeEnsemble
 from epiloom.operators.panel import current_locations
-from epiloom.plans import exploration, forecasting, loading, maintenance, scoring, training
+from epiloom.plans import end_to_end, exploration, forecasting, loading, maintenance, rescoring, scoring, training
+from epiloom.plans.location_study import write_study
 from epiloom.plans.store import Store
 from epiloom.queries.catalog import QUERIES
 from epiloom.sources.inputs import SCHEMAS, read_inputs, read_landed_files, read_whole_input
@@ -59,9 +60,16 @@ def explore(spark: SparkSession, args: Namespace) -> None:
     exploration.write_report(*_stored_tables(spark, args), args.out, args.forecast_start)
 
 
+def study(spark: SparkSession, args: Namespace) -> None:
+    """Write the correlations, curves, histogram, line fits and box figures of one location."""
+    observations, _ = _stored_tables(spark, args)
+    write_study(observations, args.location, args.out, args.forecast_start)
+
+
 def train(spark: SparkSession, args: Namespace) -> None:
     """Train the next-day model, save it and report its R-squared on the test period."""
-    training.train_model(*_stored_tables(spark, args), args.model, *_training_arguments(args))
+    options = [*_training_arguments(args), args.target_passes, args.location]
+    training.train_model(*_stored_tables(spark, args), args.model, *options)
 
 
 def tune(spark: SparkSession, args: Namespace) -> None:
@@ -89,10 +97,24 @@ def score(spark: SparkSession, args: Namespace) -> None:
     scoring.last_scores(scored).show(truncate=False)
 
 
+def refresh(spark: SparkSession, args: Namespace) -> None:
+    """Score the reports that the table in --out lacks, and again those that late reports have affected."""
+    scores = Table.by_month(spark, args.out)
+    refreshed = rescoring.refresh_scores(*_stored_tables(spark, args), _trees(spark, args), scores)
+    refreshed.groupBy("action").count().orderBy("action").show()
+
+
 def load_and_score(spark: SparkSession, args: Namespace) -> None:
     """Load downloads and score them; repeat a --run to go on with its unfinished stage."""
     store, scores = Store(spark, args.store), Table.by_month(spark, args.out, file_format="json")
-    scoring.load_and_score(_feed(spark, args), store, _trees(spark, args), scores, args.run, args.first, args.last)
+    end_to_end.load_and_score(_feed(spark, args), store, _trees(spark, args), scores, args.run, args.first, args.last)
+
+
+def load_train_score(spark: SparkSession, args: Namespace) -> None:
+    """Load downloads, train on the days before --first and score; repeat a --run to go on with it."""
+    store, scores = Store(spark, args.store), Table.by_month(spark, args.out, file_format="json")
+    options = [args.run, args.first, args.last, _settings(args)]
+    end_to_end.load_train_and_score(_feed(spark, args), store, args.model, scores, *options)
 
 
 def forecast(spark: SparkSession, args: Namespace) -> None:
@@ -101,9 +123,16 @@ def forecast(spark: SparkSession, args: Namespace) -> None:
     Table(spark, args.out).replace(forecasting.forecast_ahead(*tables, trees, args.forecast_start, args.days))
 
 
+def hindcast(spark: SparkSession, args: Namespace) -> None:
+    """Recover the forecast of each past day from the reports that had been loaded by then."""
+    tables, trees = _stored_tables(spark, args), _trees(spark, args)
+    Table(spark, args.out).replace(rescoring.scores_as_known(*tables, trees, args.first, args.last))
+
+
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Bring a stream's tables in --out up to date with the files that have landed."""
-    QUERIES[f"stream_{args.name}"](spark, args.data, args.out)
+    options = {"model_path": args.model} if args.name == "latest_scores" else {}
+    QUERIES[f"stream_{args.name}"](spark, args.data, args.out, **options)
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -129,9 +158,14 @@ def _stored_tables(spark: SparkSession, args: Namespace) -> list[DataFrame]:
 
 
 def _trees(spark: SparkSession, args: Namespace) -> TreeEnsemble:
-    return TreeEnsemble.load(spark.read.schema(SCHEMAS["model_nodes"]).parquet(args.nodes))
+    if args.model:
+        return NextDayModel.load(spark, args.model).scorer
+    return TreeEnsemble.load(spark.read.parquet(args.nodes))
+
+
+def _settings(args: Namespace) -> BoostingSettings:
+    return BoostingSettings(**{field.name: getattr(args, field.name) for field in fields(BoostingSettings)})
 
 
 def _training_arguments(args: Namespace) -> tuple:
-    settings = BoostingSettings(**{field.name: getattr(args, field.name) for field in fields(BoostingSettings)})
-    return args.test_start, args.forecast_start, settings
+    return args.test_start, args.forecast_start, _settings(args)

@@ -2,7 +2,7 @@
 
 A crawler that is told a page has not changed stores only the reply's headers. The page is the
 latest earlier full response for the same canonical URL, if its validators agree. All matching is done
-on headers; payloads are shuffled once, at the end.
+on headers; payloads are joined only at the end.
 """
 
 from pyspark.sql import Column, DataFrame, Window

@@ -1,7 +1,8 @@
 """A saved model: regression trees as a table of nodes, and scoring rows with it."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,18 @@ from epiloom.session import ship_library
 MAX_NODES = 1_000_000
 
 _UNITS_PREFIX = "tests_units="
-_TEST_COLUMNS = ("is_leaf", "leaf_value", "feature", "threshold", "yes_id", "no_id", "missing_id")
+
+
+class Test(NamedTuple):
+    """What a node does with a row."""
+
+    is_leaf: bool
+    leaf_value: float
+    feature: str
+    threshold: float
+    yes_id: int
+    no_id: int
+    missing_id: int
 
 
 class TreeEnsemble:
@@ -27,14 +39,25 @@ class TreeEnsemble:
     """
 
     def __init__(self, nodes: pa.Table):
-        if nodes.num_rows > MAX_NODES:
-            raise ValueError(f"a model may have at most {MAX_NODES} nodes")
         self.nodes = nodes.sort_by("node_id")
 
     @classmethod
-    def load(cls, nodes: DataFrame) -> "TreeEnsemble":
-        """The model in a stored node table."""
-        return cls(nodes.coalesce(1).limit(MAX_NODES + 1).toArrow())
+    def load(cls, nodes: DataFrame, max_nodes: int = MAX_NODES) -> "TreeEnsemble":
+        """The model in a stored node table whose thresholds are on the features' own scales."""
+        table = nodes.coalesce(1).limit(max_nodes + 1).toArrow()
+        if table.num_rows > max_nodes:
+            raise ValueError(f"a model may have at most {max_nodes} nodes")
+        if "threshold" not in table.column_names or table["threshold"].null_count:
+            raise ValueError("the nodes have no thresholds for unscaled features; load a trained model as a whole")
+        return cls(table)
+
+    def input_sql(self, feature: str) -> str:
+        """SQL for the value that ``predict`` expects for a feature."""
+        return feature_sql(feature)
+
+    def own_codes(self, location_info: DataFrame) -> DataFrame | None:
+        """The locations that can be scored, with the model's own codes; a bare node table has none."""
+        return None
 
     @cached_property
     def features(self) -> list[str]:
@@ -45,7 +68,7 @@ class TreeEnsemble:
         """Scores for a batch of rows, given each feature's values with NaN for null."""
 
         def reached(node: int) -> np.ndarray | float:
-            is_leaf, leaf_value, feature, threshold, yes, no, missing = self._tests[node]
+            is_leaf, leaf_value, feature, threshold, yes, no, missing = self.tests[node]
             if is_leaf:
                 return leaf_value
             column = values[feature]
@@ -62,14 +85,34 @@ class TreeEnsemble:
             return np.where(condition, reached(if_true), reached(if_false))
 
         scores = np.zeros(rows)
-        for root in self.nodes["node_id"].to_numpy()[self.nodes["node_depth"].to_numpy() == 0].tolist():
+        for root in self._roots:
             scores += reached(root)
         return scores
 
+    def steps(self, values: Mapping[str, np.ndarray], rows: int) -> Iterator[tuple[int, int, np.ndarray]]:
+        """Every branch that rows of a batch take: the node, its child and the numbers of those rows."""
+        pending = [(root, np.arange(rows)) for root in self._roots]
+        while pending:
+            node, passing = pending.pop()
+            test = self.tests[node]
+            if not test.is_leaf:
+                column = values[test.feature][passing]
+                present = np.where(column < test.threshold, test.yes_id, test.no_id)
+                children = np.where(np.isnan(column), test.missing_id, present)
+                for child in {test.yes_id, test.no_id, test.missing_id}:
+                    if len(taking := passing[children == child]):
+                        pending.append((child, taking))
+                        yield node, child, taking
+
+    @cached_property
+    def tests(self) -> dict[int, Test]:
+        """The nodes by their ids."""
+        ids, *columns = (self.nodes[name].to_numpy().tolist() for name in ("node_id", *Test._fields))
+        return dict(zip(ids, map(Test, *columns)))
+
     @cached_property
-    def _tests(self) -> dict[int, tuple]:
-        ids, *columns = (self.nodes[name].to_numpy().tolist() for name in ("node_id", *_TEST_COLUMNS))
-        return dict(zip(ids, zip(*columns)))
+    def _roots(self) -> list[int]:
+        return self.nodes["node_id"].to_numpy()[self.nodes["node_depth"].to_numpy() == 0].tolist()
 
 
 def units_feature(category: str) -> str:
@@ -100,16 +143,15 @@ def with_scores(
 ) -> DataFrame:
     """Add a score column for each of ``models``; ``inputs`` names the column of each feature.
 
-    By default the features are taken unscaled from the columns of their own names.
+    By default each model takes its features from the columns of their own names.
     """
     ship_library(rows.sparkSession)
     features = sorted({feature for model in models.values() for feature in model.features})
-    argument = packed(inputs[name] if inputs else feature_sql(name) for name in features)
 
-    def scorer(model: TreeEnsemble):
+    def scores(model: TreeEnsemble) -> Column:
         def score(batch: pa.Array) -> pa.Array:
-            return pa.array(model.predict(unpacked(batch, features), len(batch)))
+            return pa.array(model.predict(unpacked(batch, features), len(batch)), from_pandas=True)
 
-        return F.arrow_udf(score, "double")
+        return F.arrow_udf(score, "double")(packed(map(inputs.get if inputs else model.input_sql, features)))
 
-    return rows.withColumns({name: scorer(model)(argument) for name, model in models.items()})
+    return rows.withColumns({name: scores(model) for name, model in models.items()})

@@ -12,7 +12,8 @@ from epiloom.schema import MISSING, NUMERIC_COLUMNS
 from epiloom.sources.sizes import shuffle_partitions
 
 # Names that come from the data become columns; more than this is no usable table but a broken feed.
-MAX_DISCOVERED_COLUMNS = 10_000
+MAX_DISCOVERED_COLUMNS = "spark.epiloom.maxDiscoveredColumns"
+_DEFAULT_MAX_DISCOVERED_COLUMNS = 10_000
 
 
 def typed_sql(name: str, data_type: str, strict: bool = False) -> str:
@@ -94,9 +95,10 @@ def with_all_columns(summary: DataFrame, names: Sequence[str], *counts: str) ->
 
 def discovered_names(values: DataFrame) -> list[str]:
     """The distinct texts of a one-column DataFrame that are to become columns, sorted."""
-    names = [row[0] for row in values.distinct().limit(MAX_DISCOVERED_COLUMNS + 1).collect()]
-    if len(names) > MAX_DISCOVERED_COLUMNS:
-        raise ValueError(f"the data asks for more than {MAX_DISCOVERED_COLUMNS} columns")
+    limit = int(values.sparkSession.conf.get(MAX_DISCOVERED_COLUMNS, str(_DEFAULT_MAX_DISCOVERED_COLUMNS)))
+    names = [row[0] for row in values.distinct().limit(limit + 1).collect()]
+    if len(names) > limit:
+        raise ValueError(f"the data asks for more than {limit} columns; see {MAX_DISCOVERED_COLUMNS}")
     return sorted(names)
 
 

@@ -89,19 +89,21 @@ def _extremes() -> list[Column]:
     return [F.min("value").alias("minimum"), F.max("value").alias("maximum")]
 
 
-def histogram(cells: DataFrame, keys: Sequence[str], bins: int | None) -> DataFrame:
+def histogram(cells: DataFrame, keys: Sequence[str], bins: int | None, sparse: bool = False) -> DataFrame:
     """The non-empty ones of ``bins`` equally wide bins between each group's extremes.
 
-    Without ``bins``, each group gets a number that suits its size and spread.
+    Without ``bins``, each group gets a number that suits its size and spread: at most one for each
+    of its values, unless the histogram may be ``sparse``.
     """
     counts = value_counts(cells, keys)
     if bins is None:
-        layout = exact_quartiles(counts, keys).withColumn("bins", _suitable_bins())
+        suitable = _suitable_bins() if sparse else F.least(_suitable_bins(), "value_count")
+        layout = exact_quartiles(counts, keys).withColumn("bins", suitable)
     else:
         layout = counts.groupBy(*keys).agg(*_extremes()).withColumn("bins", F.lit(bins))
     low, span, count = F.col("minimum"), F.col("maximum") - F.col("minimum"), F.col("bins")
     place = F.floor((F.col("value") - low) * count / span) + 1
-    bin_number = F.when(span == 0, 1).otherwise(F.least(place, count)).cast("int").alias("bin")
+    bin_number = F.when(span == 0, 1).otherwise(F.least(place, count)).cast("bigint" if sparse else "int").alias("bin")
     binned = lookup_join(counts, layout, keys).groupBy(*keys, "minimum", "maximum", "bins", bin_number)
     return binned.agg(F.sum("count").alias("row_count")).select(
         *keys,
@@ -113,14 +115,11 @@ def histogram(cells: DataFrame, keys: Sequence[str], bins: int | None) -> DataFr
 
 
 def _suitable_bins() -> Column:
-    """The greater of the bin counts by the rules of Sturges and of Freedman and Diaconis.
-
-    A group never gets more bins than it has values.
-    """
+    """The greater of the bin counts by the rules of Sturges and of Freedman and Diaconis."""
     size, span = F.col("value_count"), F.col("maximum") - F.col("minimum")
     by_spread = F.try_divide(span * F.cbrt(size), 2 * (F.col("q75") - F.col("q25")))
     # A whole number must not be rounded up because of noise in its last digits.
-    return F.least(F.ceil(F.greatest(F.log2(size) + 1, by_spread) - 1e-9), size)
+    return F.ceil(F.greatest(F.log2(size) + 1, by_spread) - 1e-9)
 
 
 def mean_intervals(cells: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -45,14 +45,15 @@ def with_case_mean(
     return over_series(rows, columns, back=LOOKBACK, order=order, locations=locations)
 
 
-def with_target(rows: DataFrame, locations: DataFrame | None = None) -> DataFrame:
-    """Add ``target``, ``target_date`` and the case mean, then drop the rows without a target."""
+def with_target(rows: DataFrame, locations: DataFrame | None = None, with_mean: bool = False) -> DataFrame:
+    """Add ``target``, ``target_date`` and, if asked, the case mean; then drop the rows without a target."""
 
     def columns(window: WindowSpec) -> dict[str, Column]:
-        following = F.lead("date").over(window)
-        return {"target": next_cases(window), "target_date": following, CASE_MEAN: case_mean(window)}
+        labels = {"target": next_cases(window), "target_date": F.lead("date").over(window)}
+        return labels | {CASE_MEAN: case_mean(window)} if with_mean else labels
 
-    return over_series(rows, columns, back=LOOKBACK, ahead=1, locations=locations).where(F.isnotnull("target"))
+    labelled = over_series(rows, columns, back=LOOKBACK if with_mean else 0, ahead=1, locations=locations)
+    return labelled.where(F.isnotnull("target"))
 
 
 def with_second_target(rows: DataFrame) -> DataFrame:
@@ -61,6 +62,20 @@ def with_second_target(rows: DataFrame) -> DataFrame:
     return with_target(materialize_if_large(survivors))
 
 
+def labelled_in_passes(rows: DataFrame, locations: DataFrame, passes: int = 1) -> DataFrame:
+    """Label and drop rows ``passes`` times, and add the case mean.
+
+    After one pass the mean covers all reports; after more, only those that survived the last.
+    """
+    if passes < 1:
+        raise ValueError("the target needs at least one pass")
+    if passes == 1:
+        return with_target(rows, locations, with_mean=True)
+    for _ in range(passes):
+        rows = materialize_if_large(with_target(rows.drop("target", "target_date")))
+    return with_case_mean(rows, locations)
+
+
 def with_next_day_target(days: DataFrame) -> DataFrame:
     """Label rows, one per location and date, with the new cases of exactly the following day."""
 
@@ -77,7 +92,7 @@ def with_ratios(rows: DataFrame) -> DataFrame:
 
 
 def period_with_lookback(
-    facts: DataFrame, since: date, before: date, ids: Sequence[str] = ("obs_id",), newest_only: bool = False
+    facts: DataFrame, since: date, before: date | None, ids: Sequence[str] = ("obs_id",), newest_only: bool = False
 ) -> DataFrame:
     """The reports in ``[since, before)``, and each location's two before, however old they are.
 

@@ -12,6 +12,8 @@ from epiloom.schema import DECLARED_COLUMNS, LOCATION_COLUMNS
 
 # Where a fact came from. Of two facts, the one that is greater in these is the newer.
 SOURCE_ORDER = ("record_id", "entry_no")
+# Their names in wide tables, which leave the plain ones to entry keys.
+STORED_ORDER = ("_record_id", "_entry_no")
 
 # Up to this many keys are cheaper to look up one by one than to read together.
 _FEW_KEYS = 8
@@ -78,12 +80,13 @@ def widen(entries: DataFrame, keys: Sequence[str], stored: StructType | None = N
     A column is named exactly like its key unless that name is taken, here or in the ``stored``
     table that the facts will join; the key itself is always kept in the column's metadata.
     """
-    taken = dict.fromkeys(SOURCE_ORDER) | {name: name for name in DECLARED_COLUMNS}
+    taken = dict.fromkeys(STORED_ORDER) | {name: name for name in DECLARED_COLUMNS}
     taken |= keys_of(stored or StructType())
     names = column_names(["date", *(key for key in keys if key not in ("location", "date"))], taken)
     rows, values = _read_keys(entries, list(names))
     cells = [values[key].alias(name, metadata={"key": key}) for key, name in names.items()]
-    return rows.select(*SOURCE_ORDER, "location", *cells)
+    source = [F.col(name).alias(reserved) for name, reserved in zip(SOURCE_ORDER, STORED_ORDER)]
+    return rows.select(*source, "location", *cells)
 
 
 def flatten(records: DataFrame, stored: StructType | None = None) -> DataFrame:
@@ -94,7 +97,7 @@ def flatten(records: DataFrame, stored: StructType | None = None) -> DataFrame:
 
 def keys_of(schema: StructType) -> dict[str, str]:
     """The entry key behind each column of a wide fact table."""
-    fields = [field for field in schema if field.name not in SOURCE_ORDER]
+    fields = [field for field in schema if field.name not in STORED_ORDER]
     return {field.name: field.metadata.get("key", field.name) for field in fields}
 
 

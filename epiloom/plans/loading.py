@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from epiloom.functions.parsing import entry_date, parse_run_date, quoted
 from epiloom.operators.columns import align, typed
 from epiloom.operators.flatten import (
-    SOURCE_ORDER,
+    STORED_ORDER,
     discover_keys,
     explode_entries,
     fact_cells,
@@ -35,7 +35,7 @@ _RUN_LOG = "run_id bigint, mode string, run_date date, fact_rows bigint, locatio
 
 
 def load_feed(files: DataFrame, store: Store, run_date: date | None = None, append: bool = False) -> None:
-    """Load landed downloads, and list the unusable ones in ``store.rejected_files``.
+    """Load landed downloads, and add the unusable ones to ``store.rejected_files``.
 
     The JSON is parsed once; a daily load drops the other dates before anything is written.
     """
@@ -43,7 +43,8 @@ def load_feed(files: DataFrame, store: Store, run_date: date | None = None, appe
     parsed = materialize(keep_date(parsed, run_date.isoformat()) if run_date else parsed)
 
     def report_rejected() -> None:
-        rejected = store.rejected_files.replace(rejected_files(parsed)).read()
+        rejected = rejected_files(parsed)
+        store.rejected_files.upsert(rejected, ["file_id"])
         for verdict, count in sorted(rejected.groupBy("verdict").count().collect()):
             log.warning("%d files rejected as %s; see %s", count, verdict, store.rejected_files.path)
 
@@ -82,7 +83,7 @@ def stored_day(store: Store, day: date) -> DataFrame:
 
 def declared_view(facts: DataFrame) -> DataFrame:
     """Wide facts with typed measures and, in ``other_values``, a count of their undeclared values."""
-    others = [quoted(name) for name in facts.columns if name not in {*DECLARED_COLUMNS, *SOURCE_ORDER}]
+    others = [quoted(name) for name in facts.columns if name not in {*DECLARED_COLUMNS, *STORED_ORDER}]
     counted = facts.withColumn("other_values", F.expr(f"array_size(array_compact(array({', '.join(others)})))"))
     return typed(align(counted, [*FACT_COLUMNS, "other_values"]), keep=["date"])
 
@@ -124,7 +125,7 @@ def _read_request(date_arg: str | None) -> tuple[str, date | None]:
 def validate_files(files: DataFrame, quarantine: Table) -> DataFrame:
     """Give every download a verdict and counts of its contents; set the unusable ones aside."""
     checked = materialize(count_contents(parse_feed(files)))
-    quarantine.replace(rejected_files(checked))
+    quarantine.upsert(rejected_files(checked), ["file_id"])
     return checked.select("file_id", "verdict", "records", "unnamed_records", "entries")
 
 

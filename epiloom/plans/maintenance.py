@@ -31,11 +31,13 @@ def separate_bad_values(observations: DataFrame, clean: Table, quarantine: Table
 def compact_facts(observations: DataFrame, current: Table, set_aside: Table) -> None:
     """Store the newest row of each location and date, typed, and set aside rows that lack either.
 
-    ``stored_rows`` tells how many rows it stands for, and ``versions`` how many different ones.
+    ``stored_rows`` tells how many rows it stands for, and ``versions`` how many different ones. Those
+    are counted from digests, so the wide rows are shuffled once.
     """
     placed = spread_if_small(placed_facts(observations), *DAY_KEY)
-    versions = latest_per_key(placed, DECLARED_COLUMNS, LOAD_ORDER, stored_rows=F.count("*"))
-    newest = latest_per_key(versions, DAY_KEY, LOAD_ORDER, stored_rows=F.sum("stored_rows"), versions=F.count("*"))
+    content = F.unhex(F.sha2(F.to_json(F.array(*DECLARED_COLUMNS)), 256))
+    versions = placed.groupBy(*DAY_KEY).agg(F.count_distinct(content).alias("versions"))
+    newest = latest_per_key(placed, DAY_KEY, LOAD_ORDER, stored_rows=F.count("*")).join(versions, list(DAY_KEY))
     writes = [lambda: current.replace(typed(newest)), lambda: set_aside.replace(observations.where(~is_placed()))]
     in_parallel(current.spark, writes)
 
@@ -60,15 +62,30 @@ def merge_rows(incoming: DataFrame, table: Table, keys: Sequence[str]) -> DataFr
     """Let incoming rows, one per key, replace stored rows whole.
 
     Gives the merged table, where ``action`` is 'inserted', 'updated', 'unchanged' or 'kept'. Only
-    partitions with an inserted or updated row are rewritten, so merging twice writes no row.
+    the partitions of incoming rows are joined, once, and only those with an inserted or updated row
+    are rewritten, so merging twice writes no row.
     """
-    keys = list(keys)
+    incoming = materialize(incoming)
+    touched = table.partitions_of(incoming)
+    untouched = table.read(name for name in table.partitions if name not in touched)
+    merged = materialize(merged_with_actions(table.read(touched), incoming, keys))
+    changed = table.partitions_of(merged.where(F.col("action").isin("inserted", "updated")))
+    table.replace_partitions(merged.drop("action"), changed)
+    return merged.unionByName(untouched.withColumn("action", F.lit("kept")))
+
+
+def merged_with_actions(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each key of either side, the incoming row or else the stored one, and what happened to it."""
     values = F.struct(*[name for name in incoming.columns if name not in keys])
-    stored = table.read().select(*keys, values.alias("_stored"))
-    action = F.when(F.isnull("_stored"), "inserted").when(F.col("_stored") == values, "unchanged").otherwise("updated")
-    compared = materialize(incoming.join(stored, keys, "left").withColumn("action", action).drop("_stored"))
-    table.upsert(compared.where(F.col("action") != "unchanged").drop("action"), keys)
-    return table.read().join(compared.select(*keys, "action"), keys, "left").fillna("kept", "action")
+    old, new = stored.select(*keys, values.alias("old")), incoming.select(*keys, values.alias("new"))
+    both = old.join(new, list(keys), "full")
+    action = (
+        F.when(F.isnull("new"), "kept")
+        .when(F.isnull("old"), "inserted")
+        .when(F.col("old") == F.col("new"), "unchanged")
+        .otherwise("updated")
+    )
+    return both.withColumn("merged", F.coalesce("new", "old")).select(*keys, "merged.*", action.alias("action"))
 
 
 def backfill(records: DataFrame, facts: Table) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiloom.operators.flatten import SOURCE_ORDER
+from epiloom.operators.flatten import STORED_ORDER
 from epiloom.sources.table import Table
 
 
@@ -20,7 +20,7 @@ class Store:
 
     def observations(self) -> DataFrame:
         """The facts as exploration, training and scoring take them: with one ordered ``obs_id``."""
-        return self.facts.read().withColumn("obs_id", F.struct(*SOURCE_ORDER))
+        return self.facts.read_with_months().withColumn("obs_id", F.struct(*STORED_ORDER))
 
     def location_info(self) -> DataFrame:
         """The location rows, the newest of a location having the highest ``info_id``."""

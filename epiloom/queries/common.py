@@ -13,6 +13,9 @@ from epiloom.sources.inputs import read_input, read_inputs
 from epiloom.sources.storage import new_folder
 from epiloom.sources.table import Table
 
+# The location that is studied on its own unless another is asked for.
+FOCUS_LOCATION = "Quorvane"
+
 
 def stored_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The stored facts and the stored location rows."""
@@ -30,10 +33,23 @@ def read_panel(
     return build_panel(*stored_tables(spark, data_dir), reported, continents)
 
 
-def read_labelled(spark: SparkSession, data_dir: str, measures: Sequence[str] = ()) -> DataFrame:
+def read_observations(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """The stored facts of all locations, or of one, which is picked in the scan."""
+    observations = read_input(spark, data_dir, "observations")
+    return observations if location is None else observations.where(observations.location == location)
+
+
+def read_labelled(
+    spark: SparkSession,
+    data_dir: str,
+    measures: Sequence[str] = (),
+    location: str | None = None,
+    with_mean: bool = False,
+) -> DataFrame:
     """The reports up to the start of forecasting that have a target, known location or not."""
     columns = list(dict.fromkeys(["new_cases", *measures]))
-    return with_target(reports(read_input(spark, data_dir, "observations"), columns, before=FORECAST_START))
+    rows = reports(read_observations(spark, data_dir, location), columns, before=FORECAST_START)
+    return with_target(rows, with_mean=with_mean)
 
 
 def saved_trees(spark: SparkSession, data_dir: str) -> TreeEnsemble:

@@ -123,21 +123,26 @@ def with_features(rows: str, coded_from: str) -> str:
     )
 
 
-def scored(rows: str, key: str) -> str:
-    """A subquery that adds the saved model's ``score`` to ``rows``."""
+def walk(rows: str, key: str) -> str:
+    """Recursive table expressions that end in ``walk``: every node that each of ``rows`` passes, and its parent."""
     features = [*MEASURES, *STATICS, *RATIOS, "new_cases_avg_3g", "continent_num", "location_num"]
-    return f"""(WITH RECURSIVE
+    return f"""
     inputs AS MATERIALIZED (
         SELECT {key} AS id, unnest([{each("'@'", features)}, 'tests_units=' || tests_units]) AS feature,
                unnest([{each("@::DOUBLE", features)}, 1]) AS given
         FROM {rows}),
     walk AS (
-        SELECT {key} AS id, node_id FROM {rows}, model_nodes WHERE node_depth = 0
+        SELECT {key} AS id, node_id, NULL::BIGINT AS parent_id FROM {rows}, model_nodes WHERE node_depth = 0
         UNION ALL
         SELECT walk.id, CASE WHEN given IS NULL AND NOT starts_with(node.feature, 'tests_units=') THEN missing_id
-                             WHEN coalesce(given, 0) < threshold THEN yes_id ELSE no_id END
+                             WHEN coalesce(given, 0) < threshold THEN yes_id ELSE no_id END, node.node_id
         FROM walk JOIN model_nodes node USING (node_id)
         LEFT JOIN inputs ON inputs.id = walk.id AND inputs.feature = node.feature
-        WHERE NOT is_leaf)
+        WHERE NOT is_leaf)"""
+
+
+def scored(rows: str, key: str) -> str:
+    """A subquery that adds the saved model's ``score`` to ``rows``."""
+    return f"""(WITH RECURSIVE {walk(rows, key)}
     SELECT {rows}.*, score FROM {rows}
     JOIN (SELECT id, sum(leaf_value) AS score FROM walk JOIN model_nodes USING (node_id) GROUP BY id) ON id = {key})"""

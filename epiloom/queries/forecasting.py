@@ -1,17 +1,21 @@
 """Queries that train, tune, evaluate and apply the next-day case model."""
 
-from datetime import date
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epiloom.ml.contributions import mean_contributions
 from epiloom.ml.evaluation import fit_by_location
 from epiloom.ml.model import NextDayModel
 from epiloom.ml.settings import PRODUCTION, BoostingSettings
-from epiloom.operators.features import period_with_lookback, split_name, with_target
-from epiloom.plans import forecasting, scoring, training
-from epiloom.queries.common import new_store, new_table, read_labelled, saved_trees, stored_tables
-from epiloom.schema import CASE_MEAN, FORECAST_START, SCORING_END, TEST_START
+from epiloom.operators.drift import monthly_drift
+from epiloom.operators.features import period_with_lookback, split_name, with_ratios, with_target
+from epiloom.operators.panel import DAY_KEY, Continents, build_panel
+from epiloom.plans import end_to_end, forecasting, rescoring, scoring, training
+from epiloom.queries.common import FOCUS_LOCATION, new_store, new_table, read_labelled, saved_trees, stored_tables
+from epiloom.queries.streams import stream_latest_scores
+from epiloom.schema import CASE_MEAN, FORECAST_START, NUMERIC_COLUMNS, SCORING_END, TEST_START
 from epiloom.sources.inputs import declared_names, read_input
 from epiloom.sources.storage import new_folder
 from epiloom.sources.table import Table
@@ -89,25 +93,100 @@ def feed_to_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed downloads and score the loaded tables with the saved model."""
     files, trees = read_input(spark, data_dir, "feed_files"), saved_trees(spark, data_dir)
     scores = new_table(spark, "scores", month_of="date")
-    return scoring.load_and_score(files, new_store(spark), trees, scores, "first run").select(*_SCORE_COLUMNS)
+    return end_to_end.load_and_score(files, new_store(spark), trees, scores, "first run").select(*_SCORE_COLUMNS)
 
 
 def baseline_r2(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the plain three-row mean predicts the target in the test period: the yardstick."""
-    test = read_labelled(spark, data_dir).where(F.col("date") >= TEST_START).dropna(subset=CASE_MEAN)
+    test = read_labelled(spark, data_dir, with_mean=True).where(F.col("date") >= TEST_START).dropna(subset=CASE_MEAN)
     return fit_by_location(test, CASE_MEAN).selectExpr(*_R2_COLUMNS)
 
 
 def stored_model_r2(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the saved model predicted what was later reported, overall and by location."""
     observations, location_info = stored_tables(spark, data_dir)
-    period = period_with_lookback(observations, TEST_START, FORECAST_START)
-    test = with_target(period, scoring.coded_locations(location_info)).where(F.col("date") >= TEST_START)
-    scored = scoring.score_reports(test, saved_trees(spark, data_dir))
+    period, trees = period_with_lookback(observations, TEST_START, FORECAST_START), saved_trees(spark, data_dir)
+    labelled = with_target(period, scoring.coded_locations(location_info, trees), with_mean=True)
+    scored = scoring.score_reports(labelled.where(F.col("date") >= TEST_START), trees)
     return fit_by_location(scored, "score").selectExpr(*_R2_COLUMNS)
 
 
 def recursive_week_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a seven-day forecast for every location, feeding each score back into the saved model."""
     week = forecasting.forecast_ahead(*stored_tables(spark, data_dir), saved_trees(spark, data_dir))
-    return new_table(spark, "forecast").replace(week).read()
+    return new_table(spark, "forecast").replace(week).read().drop("obs_id")
+
+
+def train_two_pass_model(
+    spark: SparkSession,
+    data_dir: str,
+    settings: BoostingSettings = PRODUCTION,
+    test_start: date = TEST_START,
+    forecast_start: date = FORECAST_START,
+    target_passes: int = 2,
+    location: str = FOCUS_LOCATION,
+) -> DataFrame:
+    """Train and save a model of the rows that survive labelling twice; gives its predictions for them all."""
+    model, examples = training.fit_model(
+        *stored_tables(spark, data_dir), test_start, forecast_start, settings, target_passes, code_test_rows=True
+    )
+    training.save_and_test(model, examples, new_folder(spark, "model"), test_start, location)
+    prediction = F.when(F.lit(model.training_rows > 0), F.col("prediction")).alias("prediction")
+    features = [CASE_MEAN, "continent_num", "location_num"]
+    return model.predict(examples).select("obs_id", *DAY_KEY, split_name(test_start), *features, "target", prediction)
+
+
+def feed_to_trained_scores(spark: SparkSession, data_dir: str, settings: BoostingSettings = PRODUCTION) -> DataFrame:
+    """Load the landed downloads, train and save a model on the loaded tables, and score with what was saved."""
+    files, path = read_input(spark, data_dir, "feed_files"), new_folder(spark, "model")
+    scores = _score_documents(spark)
+    scored = end_to_end.load_train_and_score(files, new_store(spark), path, scores, "first run", settings=settings)
+    return scored.select(*DAY_KEY, "target", "location_seen", "score")
+
+
+def serve_trained_model(spark: SparkSession, data_dir: str, settings: BoostingSettings = PRODUCTION) -> DataFrame:
+    """One saved model's seven-day forecast from each location's last report, beside its score in the stream."""
+    tables, path = stored_tables(spark, data_dir), new_folder(spark, "model")
+    model, _ = training.fit_model(*tables, TEST_START, None, settings)
+    model.save(spark, path)
+    week = forecasting.forecast_ahead(*tables, NextDayModel.load(spark, path).scorer, before=None)
+    streamed = stream_latest_scores(spark, data_dir, model_path=path).selectExpr("location", "score AS stream_score")
+    return new_table(spark, "forecast").replace(week).read().drop("forecast_date").join(streamed, "location", "left")
+
+
+def refresh_stale_scores(spark: SparkSession, data_dir: str, first_run: datetime = datetime(2022, 11, 1)) -> DataFrame:
+    """Score what was loaded before ``first_run``, then refresh the table; gives each score before and after."""
+    observations, location_info = stored_tables(spark, data_dir)
+    trees, scores = saved_trees(spark, data_dir), new_table(spark, "scores", month_of="date")
+    seen_first = observations.where(F.col("loaded_at") < F.lit(first_run.isoformat()).cast("timestamp_ntz"))
+    rescoring.refresh_scores(seen_first, location_info, trees, scores)
+    refreshed = rescoring.refresh_scores(observations, location_info, trees, scores)
+    compared = scores.read().join(refreshed, "obs_id", "left")
+    outcome = ["coalesce(action, 'kept') AS action", "if(action IS NULL, score, old_score) AS old_score", "score"]
+    return compared.selectExpr("obs_id", *DAY_KEY, *outcome)
+
+
+def point_in_time_scores(
+    spark: SparkSession, data_dir: str, first: date = TEST_START, last: date = SCORING_END
+) -> DataFrame:
+    """The forecast that each location had on each past day, beside what was finally reported."""
+    return rescoring.scores_as_known(*stored_tables(spark, data_dir), saved_trees(spark, data_dir), first, last)
+
+
+def feature_drift_report(
+    spark: SparkSession, data_dir: str, first: date = TEST_START, last: date = SCORING_END
+) -> DataFrame:
+    """How far each scoring month's values of every numeric input are from those of the training period."""
+    tables, is_scored = stored_tables(spark, data_dir), F.col("date") >= first
+    panel = build_panel(*tables, continents=Continents.NOT_NULL, before=last + timedelta(days=1))
+    rows = panel.where(is_scored | F.expr(Continents.NAMED.value))
+    return monthly_drift(rows.withColumn("month_start", F.when(is_scored, F.trunc("date", "month"))), NUMERIC_COLUMNS)
+
+
+def explain_location_scores(
+    spark: SparkSession, data_dir: str, first: date = TEST_START, last: date = SCORING_END
+) -> DataFrame:
+    """How much each input of the saved model moves each location's scores away from the overall mean."""
+    (observations, location_info), trees = stored_tables(spark, data_dir), saved_trees(spark, data_dir)
+    rows = scoring.reports_to_score(observations, scoring.coded_locations(location_info, trees), first, last)
+    return mean_contributions(with_ratios(rows), trees, ["location"])

@@ -9,6 +9,7 @@ from epiloom.functions.parsing import finite_number, parse_run_date, whole_numbe
 from epiloom.operators.columns import or_missing, typed
 from epiloom.operators.flatten import (
     SOURCE_ORDER,
+    STORED_ORDER,
     entry_facts,
     explode_entries,
     fact_cells,
@@ -106,7 +107,7 @@ def discover_observation_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def widen_discovered_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the reports with one column for each key found; gives the stored non-null cells."""
     wide = new_table(spark, "wide_facts").replace(flatten(read_input(spark, data_dir, "raw_locations")))
-    return fact_cells(wide.read(), SOURCE_ORDER)
+    return fact_cells(wide.read(), STORED_ORDER).withColumnsRenamed(dict(zip(STORED_ORDER, SOURCE_ORDER)))
 
 
 def location_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from epiloom.operators.auditing import revision_history, series_findings
 from epiloom.operators.columns import typed
 from epiloom.operators.panel import DAY_KEY, current_locations
 from epiloom.operators.profiling import distinct_profile
 from epiloom.plans import maintenance
 from epiloom.queries.common import new_table
-from epiloom.schema import DECLARED_COLUMNS, MEASURES, SCORING_END, STATICS, TEST_START
+from epiloom.schema import DECLARED_COLUMNS, MEASURES, REPORTED_COLUMNS, SCORING_END, STATICS, TEST_START
 from epiloom.sources.documents import key_drift, parse_documents
 from epiloom.sources.inputs import declared_names, read_input, read_inputs, read_whole_input
 
@@ -75,3 +76,14 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different values each stored column holds."""
     return distinct_profile(read_input(spark, data_dir, "observations"), DECLARED_COLUMNS)
+
+
+def audit_report_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing days, negative daily figures, falling totals and totals at odds with the daily figures."""
+    return series_findings(read_input(spark, data_dir, "observations"))
+
+
+def fact_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version of every report; gives what changed in each, and from when to when it held."""
+    history = revision_history(read_input(spark, data_dir, "observations"))
+    return new_table(spark, "revisions", month_of="date").replace(history).read().drop(*REPORTED_COLUMNS)

@@ -13,7 +13,7 @@ from epiloom.queries.common_sql import (
     newest,
     number,
 )
-from epiloom.schema import DECLARED_COLUMNS, MEASURES, STATICS
+from epiloom.schema import DECLARED_COLUMNS, MEASURES, REPORTED_COLUMNS, STATICS
 
 QUARANTINE_BAD_VALUES = f"""
 SELECT obs_id, 'date' AS column_name, date AS raw_value, if(date IS NULL, 'missing_date', 'bad_date') AS reason
@@ -76,3 +76,34 @@ SELECT date, documents,
        coalesce(array_to_string([name FOR name IN names IF NOT list_contains(seen, name)], ','), '') AS missing_columns,
        coalesce(array_to_string([name FOR name IN seen IF NOT list_contains(names, name)], ','), '') AS extra_keys
 FROM days, expected"""
+
+_SUBJECT_ROWS = "SELECT location, date, obs_id, '@' AS subject, new_@ AS daily, total_@ AS total FROM days"
+
+AUDIT_REPORT_SERIES = f"""WITH {REPORTS},
+days AS MATERIALIZED (FROM reports {newest("location, date", "loaded_at, obs_id")}),
+subjects AS ({each(_SUBJECT_ROWS, ("cases", "deaths", "tests", "vaccinations"), " UNION ALL ")}),
+amounts AS (
+    SELECT location, date, 'date' AS subject, 'gap' AS finding, obs_id,
+           (date - lag(date) OVER (PARTITION BY location ORDER BY date) - 1)::DOUBLE AS amount FROM days
+    UNION ALL SELECT location, date, subject, 'negative', obs_id, daily FROM subjects
+    UNION ALL SELECT location, date, subject, 'fall', obs_id,
+                     total - lag(total) OVER (PARTITION BY location, subject ORDER BY date)
+    FROM subjects WHERE total IS NOT NULL
+    UNION ALL SELECT a.location, a.date, a.subject, 'mismatch', a.obs_id, a.total - b.total - a.daily
+    FROM subjects a JOIN subjects b ON (a.location, a.subject, a.date - 1) = (b.location, b.subject, b.date))
+FROM amounts WHERE CASE finding WHEN 'gap' THEN amount > 0 WHEN 'mismatch' THEN abs(amount) > 0.5 ELSE amount < 0 END"""
+
+_CHANGED = each("if(@ IS DISTINCT FROM lag(@) OVER loads, '@', NULL)", sorted(REPORTED_COLUMNS))
+
+FACT_REVISION_HISTORY = f"""WITH {REPORTS},
+compared AS (
+    SELECT location, date, obs_id, loaded_at, row_number() OVER loads AS place,
+           if(row_number() OVER loads = 1, '', concat_ws(',', {_CHANGED})) AS changed
+    FROM reports WINDOW loads AS (PARTITION BY location, date ORDER BY loaded_at, obs_id)),
+numbered AS (
+    SELECT *, (1 + sum((changed <> '')::INTEGER) OVER (PARTITION BY location, date ORDER BY place))::INTEGER AS version
+    FROM compared)
+SELECT location, date, version, arg_min(obs_id, place) AS obs_id, min(loaded_at) AS valid_from,
+       lead(min(loaded_at)) OVER (PARTITION BY location, date ORDER BY version) AS valid_to,
+       count(*) AS stored_rows, max(changed) AS changed_columns
+FROM numbered GROUP BY location, date, version"""

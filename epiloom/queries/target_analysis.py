@@ -1,4 +1,7 @@
-"""Queries about the target, the new cases of a location's next report, and what goes with it."""
+"""Queries about the target, the new cases of a location's next report, and what goes with it.
+
+Those with a result for each location take a ``location`` to read and compute just that one.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,13 +12,10 @@ from epiloom.operators.columns import to_long
 from epiloom.operators.features import with_target
 from epiloom.operators.panel import Continents, current_locations, reports
 from epiloom.operators.ranking import top_ranked
-from epiloom.queries.common import read_labelled, stored_tables
-from epiloom.schema import FORECAST_START, MEASURES, NUMERIC_COLUMNS
-from epiloom.sources.inputs import read_input
-
-PREDICTORS = ("positive_rate", "tests_per_case")
-# The location that is studied on its own unless another is asked for.
-FOCUS_LOCATION = "Quorvane"
+from epiloom.plans.location_study import write_study
+from epiloom.queries.common import FOCUS_LOCATION, read_labelled, read_observations, stored_tables
+from epiloom.schema import FORECAST_START, MEASURES, NUMERIC_COLUMNS, PREDICTORS
+from epiloom.sources.storage import new_folder
 
 
 def _labelled_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,11 +24,6 @@ def _labelled_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_target(reports(observations, before=FORECAST_START), locations)
 
 
-def _labelled_location(spark: SparkSession, data_dir: str, location: str) -> DataFrame:
-    facts = read_input(spark, data_dir, "observations").where(F.col("location") == location)
-    return with_target(reports(facts, ["new_cases", "total_cases"], before=FORECAST_START))
-
-
 def target_correlations(spark: SparkSession, data_dir: str, at_least: float = 0.29) -> DataFrame:
     """The numeric columns that correlate most with the target over the whole panel, ranked."""
     found = correlation.correlations(_labelled_panel(spark, data_dir), [], NUMERIC_COLUMNS, low=at_least)
@@ -36,9 +31,9 @@ def target_correlations(spark: SparkSession, data_dir: str, at_least: float = 0.
     return ranked.select(*found.columns, "rank")
 
 
-def location_target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def location_target_correlations(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """How each measure correlates with the target within each location."""
-    return correlation.correlations(read_labelled(spark, data_dir, MEASURES), ["location"], MEASURES)
+    return correlation.correlations(read_labelled(spark, data_dir, MEASURES, location), ["location"], MEASURES)
 
 
 def transposed_target_correlations(
@@ -59,7 +54,7 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def single_location_series(spark: SparkSession, data_dir: str, location: str = FOCUS_LOCATION) -> DataFrame:
     """One location's daily curves of the target and of total cases."""
-    days = _labelled_location(spark, data_dir, location).groupBy("date")
+    days = read_labelled(spark, data_dir, ["total_cases"], location).groupBy("date")
     return days.agg(
         F.count("*").alias("reports"),
         F.avg("target").alias("mean_target"),
@@ -69,36 +64,44 @@ def single_location_series(spark: SparkSession, data_dir: str, location: str = F
 
 def single_location_bands(spark: SparkSession, data_dir: str, location: str = FOCUS_LOCATION) -> DataFrame:
     """Resampled 95% bands around those curves, which show how far a day's reports disagree."""
-    cells = to_long(_labelled_location(spark, data_dir, location), ["obs_id", "date"], ["target", "total_cases"])
+    labelled = read_labelled(spark, data_dir, ["total_cases"], location)
+    cells = to_long(labelled, ["obs_id", "date"], ["target", "total_cases"])
     return bootstrap.mean_intervals(cells.withColumnRenamed("column_name", "curve"), ["curve", "date"])
 
 
-def target_histograms(spark: SparkSession, data_dir: str, bins: int | None = 20) -> DataFrame:
+def target_histograms(
+    spark: SparkSession, data_dir: str, bins: int | None = 20, location: str | None = None
+) -> DataFrame:
     """The distribution of the target in each location, in equally wide bins."""
-    cells = read_labelled(spark, data_dir).selectExpr("location", "target AS value")
+    cells = read_labelled(spark, data_dir, location=location).selectExpr("location", "target AS value")
     return distributions.histogram(cells, ["location"], bins)
 
 
-def auto_binned_target_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+def auto_binned_target_histograms(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The same distributions, with as many bins as suit each location's number and spread of targets."""
-    return target_histograms(spark, data_dir, bins=None)
+    return target_histograms(spark, data_dir, None, location)
 
 
-def target_line_fits(spark: SparkSession, data_dir: str) -> DataFrame:
+def target_line_fits(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Each location's straight lines of the target on test positivity and on tests per case."""
-    fits = correlation.line_fits(read_labelled(spark, data_dir, PREDICTORS), ["location"], PREDICTORS)
+    fits = correlation.line_fits(read_labelled(spark, data_dir, PREDICTORS, location), ["location"], PREDICTORS)
     return fits.selectExpr(
         "location", "column_name AS predictor", "pairs", "slope", "intercept", "pow(correlation, 2) AS r2"
     )
 
 
-def line_fit_bootstrap_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+def line_fit_bootstrap_bands(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Resampled 95% bands around those lines, at 20 points across each predictor's range."""
-    bands = bootstrap.line_bands(read_labelled(spark, data_dir, PREDICTORS), ["location"], PREDICTORS)
+    bands = bootstrap.line_bands(read_labelled(spark, data_dir, PREDICTORS, location), ["location"], PREDICTORS)
     return bands.withColumnRenamed("column_name", "predictor")
 
 
-def location_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def location_box_stats(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Box-plot figures for every measure in each location."""
-    rows = reports(read_input(spark, data_dir, "observations"), MEASURES, before=FORECAST_START)
+    rows = reports(read_observations(spark, data_dir, location), MEASURES, before=FORECAST_START)
     return box_stats(rows, "location", MEASURES)
+
+
+def location_study_report(spark: SparkSession, data_dir: str, location: str = FOCUS_LOCATION) -> DataFrame:
+    """One location's correlations, daily curves, histogram, line fits and box figures, stored as a report."""
+    return write_study(read_observations(spark, data_dir), location, new_folder(spark, "location_study"))

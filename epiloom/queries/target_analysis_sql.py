@@ -82,3 +82,31 @@ marked AS (
 SELECT location, column_name, value_count, q25, q50, q75, least(q25, min(x) FILTER (NOT far)) AS whisker_low,
        greatest(q75, max(x) FILTER (NOT far)) AS whisker_high, count(*) FILTER (far) AS outliers
 FROM marked GROUP BY location, column_name, value_count, q25, q50, q75"""
+
+LOCATION_STUDY_REPORT = f"""WITH {LABELLED},
+own AS MATERIALIZED (FROM labelled WHERE location = 'Quorvane'),
+cells AS (
+    SELECT item, x, target FROM (UNPIVOT own ON {MEASURE_LIST} INTO NAME item VALUE x)
+    UNION ALL SELECT 'target', target, target FROM own),
+summary AS (
+    SELECT item, count(*) AS n, min(x) AS lo, max(x) AS hi, {_CORRELATION} AS pearson,
+           quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.5) AS q50, quantile_cont(x, 0.75) AS q75,
+           if(lo < hi, regr_slope(target, x), NULL) AS slope, if(lo < hi, regr_intercept(target, x), NULL) AS intercept,
+           ceil(greatest(log2(n) + 1, (hi - lo) * cbrt(n) / nullif(2 * (q75 - q25), 0))) AS bins
+    FROM cells GROUP BY item),
+marked AS (
+    SELECT *, greatest(q25 - x, x - q75) > 1.5 * (q75 - q25) + 1e-9 * greatest(1, abs(x)) AS far,
+           if(lo = hi, 1, least(bins, floor((x - lo) * bins / (hi - lo)) + 1))::BIGINT AS bin
+    FROM cells JOIN summary USING (item)),
+boxes AS (
+    SELECT item, q25, q50, q75, (count(*) FILTER (far))::DOUBLE AS outliers,
+           least(q25, min(x) FILTER (NOT far)) AS whisker_low, greatest(q75, max(x) FILTER (NOT far)) AS whisker_high
+    FROM marked GROUP BY item, q25, q50, q75),
+days AS (SELECT date::VARCHAR AS item, avg(target) AS target, avg(total_cases) AS total_cases FROM own GROUP BY date)
+SELECT 'correlation' AS section, item, 'pearson' AS figure, pearson AS value FROM summary
+WHERE item <> 'target' AND pearson IS NOT NULL
+UNION ALL SELECT 'series', * FROM (UNPIVOT days ON target, total_cases)
+UNION ALL SELECT 'histogram', bin::VARCHAR, 'rows', count(*) FROM marked WHERE item = 'target' GROUP BY bin
+UNION ALL SELECT 'fit', item, name, value FROM (UNPIVOT summary ON slope, intercept)
+WHERE item IN ('positive_rate', 'tests_per_case')
+UNION ALL SELECT 'box', * FROM (UNPIVOT boxes ON q25, q50, q75, outliers, whisker_low, whisker_high)"""

@@ -81,6 +81,9 @@ RATIOS = {
     "icu_patient_ratio": ("icu_patients", "hosp_patients"),
 }
 
+# The measures that the target is fitted against in straight lines.
+PREDICTORS = ("positive_rate", "tests_per_case")
+
 CASE_MEAN = "new_cases_avg_3g"
 
 # The category that stands for a null continent or test unit.

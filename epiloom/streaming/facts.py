@@ -2,16 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from epiloom.functions.parsing import month_of
 from epiloom.operators.columns import or_missing
 from epiloom.operators.flatten import SOURCE_ORDER, entry_facts
 from epiloom.operators.panel import DAY_KEY, LOAD_ORDER, Continents, current_locations, reports
 from epiloom.operators.ranking import latest_per_key
 from epiloom.operators.skew import lookup_join
 from epiloom.plans.exploration import daily_deaths
+from epiloom.sources.changes import ChangeLog
 from epiloom.sources.feed import feed_records, parse_feed, rejected_files
 from epiloom.sources.sizes import materialize_if_large
 from epiloom.sources.storage import materialize
@@ -21,53 +23,63 @@ from epiloom.streaming.batches import for_each_batch
 HEADLINE_MEASURES = ("total_cases", "new_cases", "total_deaths", "new_deaths")
 
 
+def feed_facts_table(spark: SparkSession, path: str) -> ChangeLog:
+    """The table of ``ingest_feed``: the most recently fetched entry of each location and date."""
+    return ChangeLog(spark, path, lambda rows: latest_per_key(rows, DAY_KEY, SOURCE_ORDER), month_of("date"))
+
+
 def ingest_feed(
-    files: DataFrame, facts: Table, rejected: Table, checkpoint: str, every: str | None = None
+    files: DataFrame, facts: ChangeLog, rejected: Table, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the most recently fetched entry of each location and date, in whatever order files land."""
-
-    def newest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        return latest_per_key(stored.unionByName(incoming), DAY_KEY, SOURCE_ORDER)
+    """Keep the facts of the downloads current, in whatever order files land."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         parsed = materialize(parse_feed(batch))
         rejected.append(rejected_files(parsed), batch_id)
-        facts.merge(reports(entry_facts(feed_records(parsed)), ids=SOURCE_ORDER, newest_only=True), newest, batch_id)
+        facts.add(reports(entry_facts(feed_records(parsed)), ids=SOURCE_ORDER), batch_id)
 
     return for_each_batch(files, apply, checkpoint, every)
 
 
+def latest_facts_table(spark: SparkSession, path: str) -> ChangeLog:
+    """The table of ``track_latest_facts``: each location and date's newest report and number of ``reports``."""
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, DAY_KEY, LOAD_ORDER, reports=F.sum("reports"))
+
+    return ChangeLog(spark, path, newest, month_of("date"))
+
+
 def track_latest_facts(
     observations: DataFrame,
-    latest: Table,
+    latest: ChangeLog,
     checkpoint: str,
     every: str | None = None,
     measures: Sequence[str] = HEADLINE_MEASURES,
 ) -> StreamingQuery:
-    """Keep the most recently loaded report of each location and date, and count its ``reports``."""
+    """Keep the most recently loaded report of each location and date."""
+    counted = reports(observations, measures, ids=LOAD_ORDER).withColumn("reports", F.lit(1))
+    return for_each_batch(counted, latest.add, checkpoint, every)
 
-    def newest(rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, DAY_KEY, LOAD_ORDER, reports=F.sum("reports"))
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        latest.merge(newest(batch), lambda stored, new: newest(stored.unionByName(new)), batch_id)
+def death_totals_table(spark: SparkSession, path: str) -> ChangeLog:
+    """The table of ``track_death_totals``: sums for each continent and reported date."""
 
-    counted = reports(observations, measures, ids=LOAD_ORDER).withColumn("reports", F.lit(1))
-    return for_each_batch(counted, apply, checkpoint, every)
+    def added(rows: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in ("new_deaths", "reports", "reported")]
+        return rows.groupBy("continent", "date").agg(*sums)
+
+    return ChangeLog(spark, path, added)
 
 
 def track_death_totals(
-    observations: DataFrame, location_info: DataFrame, totals: Table, checkpoint: str, every: str | None = None
+    observations: DataFrame, location_info: DataFrame, totals: ChangeLog, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep the number of reports and the sum of new deaths for each continent and reported date."""
     locations = current_locations(location_info, Continents.NOT_EMPTY)
     continents = materialize_if_large(locations.select("location", or_missing("continent")))
 
-    def add(stored: DataFrame, new: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in ("new_deaths", "reports", "reported")]
-        return stored.unionByName(new).groupBy("continent", "date").agg(*sums)
-
     def apply(batch: DataFrame, batch_id: int) -> None:
-        totals.merge(daily_deaths(lookup_join(batch, continents, "location"), ["continent"]), add, batch_id)
+        totals.add(daily_deaths(lookup_join(batch, continents, "location"), ["continent"]), batch_id)
 
     return for_each_batch(reports(observations, ["new_deaths"]), apply, checkpoint, every)

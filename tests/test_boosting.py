@@ -1,143 +1,86 @@
-"""The tree learner, held against an exhaustive search and against held-out rows."""
+"""Training with MLlib, and the export of its trees."""
 
-from dataclasses import replace
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.linalg import Vectors
 
 from epiloom.ml import boosting, trees
 from epiloom.ml.settings import PRODUCTION, BoostingSettings
-from tests.support import session_settings
 
-INPUTS = {"a": "a", "b": "b", "c": "c"}
-ONE_FULL_TREE = BoostingSettings(trees=1, max_depth=3, learning_rate=1.0, row_sample=1.0, feature_sample=1.0)
+UNSAMPLED = {"row_sample": 1.0, "feature_sample": 1.0}
 
 
-def examples(count: int, seed: int, whole: bool = False) -> dict[str, np.ndarray]:
-    """Rows whose target depends on a, on b and on whether b is missing; c is constant."""
+def examples(count: int, seed: int) -> dict[str, np.ndarray]:
+    """Rows whose target depends on a, on b, on whether b is missing and on the indicator d; c is constant."""
     chance = np.random.default_rng(seed)
-    a, b = chance.integers(8, size=(2, count)).astype(float) if whole else chance.uniform(0, 8, (2, count))
+    (a, b), d = chance.uniform(0, 8, (2, count)), chance.integers(2, size=count).astype(float)
     b[chance.random(count) < 0.2] = np.nan
-    target = 5 * np.sin(a) + np.where(np.isnan(b), 9, a * b / 8) + chance.normal(0, 0.3, count)
-    return {"obs_id": np.arange(count), "a": a, "b": b, "c": np.ones(count), "target": target}
+    target = 5 * np.sin(a) + np.where(np.isnan(b), 9, a * b / 8) - 4 * d + chance.normal(0, 0.3, count)
+    return {"a": a, "b": b, "c": np.ones(count), "d": d, "target": target}
 
 
-def fit(spark, data: dict, *candidates: BoostingSettings, tasks: int = 1) -> list[trees.TreeEnsemble]:
-    table = pa.table({name: pa.array(values, from_pandas=True) for name, values in data.items()})
-    return boosting.fit_boosted_trees(spark.createDataFrame(table), INPUTS, candidates, tasks)
+def fit(spark, data: dict, *candidates: BoostingSettings) -> list[trees.TreeEnsemble]:
+    columns = {name: pa.array(values, from_pandas=True) for name, values in data.items()}
+    rows = spark.createDataFrame(pa.table(columns | {"obs_id": np.arange(len(data["target"]))}))
+    return boosting.fit_boosted_trees(rows, {name: name for name in data if name != "target"}, candidates)
 
 
 def predict(model: trees.TreeEnsemble, data: dict) -> np.ndarray:
     return model.predict(data, len(data["target"]))
 
 
-def r_squared(model: trees.TreeEnsemble, data: dict) -> float:
-    return 1 - np.mean((data["target"] - predict(model, data)) ** 2) / data["target"].var()
+def test_exported_trees_score_like_mllib_and_predict_held_out_rows(spark):
+    held_out = examples(300, seed=2)
+    with mock.patch.object(boosting, "_exported", wraps=boosting._exported) as export:
+        (model,) = fit(spark, examples(3000, seed=1), BoostingSettings(trees=20, learning_rate=0.3))
+    _, fitted, slots = export.call_args.args
+    columns = [(held_out[slot.feature], slot.fill) for slot in slots]
+    filled = [np.isnan(values) if fill is None else np.nan_to_num(values, nan=fill) for values, fill in columns]
+    expected = [fitted.predict(Vectors.dense(row)) for row in np.column_stack(filled)]
+    assert np.allclose(predict(model, held_out), expected)
+    assert 1 - np.mean((held_out["target"] - expected) ** 2) / held_out["target"].var() > 0.98
+    assert len(model.nodes["tree_id"].unique()) == 20 and max(model.nodes["node_depth"].to_pylist()) == 5
+    assert model.features == ["a", "b", "d"]
 
 
-def exhaustive_tree(data: dict, residuals: np.ndarray, rows: np.ndarray, depth: int) -> np.ndarray:
-    """The leaf values of ``rows``, trying every threshold with missing values on either side."""
+def test_each_further_tree_takes_the_stated_share_of_the_residual(spark):
+    a, b = np.tile([0.0, 0, 1, 1], 10), np.tile([0.0, 1, 0, 1], 10)
+    data = {"a": a, "b": b, "target": 100 * a + 2 * b}
+    (model,) = fit(spark, data, BoostingSettings(trees=4, max_depth=1, learning_rate=0.03, **UNSAMPLED))
+    assert np.allclose(data["target"] - predict(model, data), (2 * b - 1) * 0.97**3)
 
-    def merit(part: np.ndarray) -> float:
-        return residuals[part].sum() ** 2 / (part.sum() + 1)
 
-    sides = [
-        rows & np.where(np.isnan(data[name]), missing_left, data[name] < threshold)
-        for name in INPUTS
-        for threshold in range(9)
-        for missing_left in (True, False)
-    ]
-    sides = [left for left in sides if min(left.sum(), (rows & ~left).sum()) >= 4]
-    left = max(sides, key=lambda left: merit(left) + merit(rows & ~left), default=None)
-    if depth == 0 or left is None or merit(left) + merit(rows & ~left) <= merit(rows):
-        return rows * residuals[rows].sum() / (rows.sum() + 1)
-    return sum(exhaustive_tree(data, residuals, side, depth - 1) for side in (left, rows & ~left))
+def test_the_production_learner_has_the_full_settings(spark):
+    learner = boosting.learner(PRODUCTION)
+    assert (learner.getMaxIter(), learner.getMaxDepth(), learner.getMinInstancesPerNode()) == (500, 5, 4)
+    assert (learner.getSubsamplingRate(), learner.getFeatureSubsetStrategy()) == (0.7, "0.7")
 
 
-@pytest.mark.parametrize("tasks", [1, 3])
-def test_one_tree_equals_an_exhaustive_search(spark, tasks):
-    data = examples(300, seed=1, whole=True)
-    mean = data["target"].mean()
-    expected = mean + exhaustive_tree(data, data["target"] - mean, np.ones(300, bool), depth=3)
-    assert np.allclose(predict(*fit(spark, data, ONE_FULL_TREE, tasks=tasks), data), expected)
-
-
-def test_stumps_grown_one_per_pass_equal_textbook_boosting(spark):
-    data = examples(300, seed=2, whole=True)
-    expected = np.full(300, data["target"].mean())
-    for _ in range(15):
-        expected += 0.3 * exhaustive_tree(data, data["target"] - expected, np.ones(300, bool), depth=1)
-    settings = replace(ONE_FULL_TREE, trees=15, max_depth=1, learning_rate=0.3, trees_per_pass=1)
-    assert np.allclose(predict(*fit(spark, data, settings), data), expected)
-
-
-def test_the_production_settings_predict_held_out_rows(spark):
-    (model,) = fit(spark, examples(3000, seed=3), PRODUCTION)
-    assert r_squared(model, examples(3000, seed=4)) > 0.98
-    assert len(model.nodes["tree_id"].unique()) == 500 and max(model.nodes["node_depth"].to_pylist()) == 5
-    assert model.features == ["a", "b"]
-
-
-def test_a_model_depends_neither_on_tasks_nor_on_other_candidates(spark):
-    data, settings = examples(500, seed=5, whole=True), BoostingSettings(trees=25, max_depth=2)
-    (alone,) = fit(spark, data, settings)
-    _, together = fit(spark, data, BoostingSettings(trees=7, max_depth=4, learning_rate=0.5), settings, tasks=4)
-    assert np.allclose(predict(alone, data), predict(together, data))
-
-
-@pytest.mark.parametrize("tasks", [1, 9])
-def test_many_shards_and_salted_sums_give_the_same_model(spark, monkeypatch, tasks):
-    data, settings = examples(900, seed=8, whole=True), BoostingSettings(trees=12, max_depth=3)
-    (expected,) = fit(spark, data, settings)
-    monkeypatch.setattr(boosting, "MAX_FAN_IN", 2)
-    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        (model,) = fit(spark, data, settings, tasks=tasks)
-    assert np.allclose(predict(model, data), predict(expected, data))
-
-
-def test_training_survives_the_loss_of_everything_cached(spark, monkeypatch):
-    data, settings = examples(300, seed=9, whole=True), BoostingSettings(trees=14, max_depth=1, trees_per_pass=1)
-    (expected,), grow = fit(spark, data, settings), boosting._grow
-
-    def grow_and_lose(shards, *groves):
-        grown = grow(shards, *groves)
-        shards.unpersist(blocking=True)
-        return grown
-
-    monkeypatch.setattr(boosting, "_grow", grow_and_lose)
-    assert np.allclose(predict(*fit(spark, data, settings, tasks=2), data), predict(expected, data))
-
-
-def test_overlapping_trees_predict_as_well_as_those_of_mllib(spark):
-    def vectors(data: dict):
-        filled = pa.table({name: np.nan_to_num(values, nan=-1) for name, values in data.items()})
-        return VectorAssembler(inputCols=list(INPUTS), outputCol="features").transform(spark.createDataFrame(filled))
-
-    training, test = examples(2000, seed=10), examples(2000, seed=11)
-    learner = GBTRegressor(labelCol="target", maxIter=50, stepSize=0.1, minInstancesPerNode=4, subsamplingRate=0.7)
-    theirs = learner.setSeed(0).fit(vectors(training).coalesce(1)).transform(vectors(test))
-    their_error = theirs.selectExpr("avg(pow(target - prediction, 2)) / var_pop(target)").first()[0]
-    (model,) = fit(spark, training, BoostingSettings(trees=50, learning_rate=0.1, trees_per_pass=3))
-    assert r_squared(model, test) > 1 - their_error - 0.01
+def test_rare_indicators_are_learned(spark):
+    indicators = {f"unit{number}": f"double(id % 40000 = {number})" for number in range(8)}
+    rows = spark.range(400_000).selectExpr("id AS obs_id", *[f"{sql} AS {name}" for name, sql in indicators.items()])
+    rows = rows.selectExpr("*", f"{' + '.join(indicators)} AS target")
+    settings = BoostingSettings(trees=1, max_depth=8, **UNSAMPLED)
+    (model,) = boosting.fit_boosted_trees(rows, {name: name for name in indicators}, [settings])
+    assert model.features == list(indicators)
 
 
 @pytest.mark.parametrize("count", [0, 1, 7])
 def test_too_few_rows_to_split_give_the_mean(spark, count):
     data = examples(count, seed=6)
-    (model,) = fit(spark, data, ONE_FULL_TREE, tasks=2)
+    (model,) = fit(spark, data, BoostingSettings(trees=2, **UNSAMPLED))
     assert np.allclose(predict(model, examples(5, seed=7)), data["target"].mean() if count else 0)
 
 
-def test_an_oversized_model_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(trees, "MAX_NODES", 3)
+def test_an_oversized_model_is_refused(spark):
     with pytest.raises(ValueError, match="at most 3 nodes"):
-        trees.TreeEnsemble.load(spark.range(9).toDF("node_id"))
+        trees.TreeEnsemble.load(spark.range(9).toDF("node_id"), max_nodes=3)
 
 
-@pytest.mark.parametrize("wrong", [{"trees": 0}, {"learning_rate": 0}, {"row_sample": 1.5}, {"l2_penalty": 0}])
+@pytest.mark.parametrize("wrong", [{"trees": 0}, {"learning_rate": 0}, {"row_sample": 1.5}, {"max_bins": 1}])
 def test_impossible_settings_are_refused(wrong):
     with pytest.raises(ValueError):
         BoostingSettings(**wrong)

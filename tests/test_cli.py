@@ -27,6 +27,16 @@ def test_from_downloads_to_scores_of_a_trained_model(spark, awkward_dir, tmp_pat
     assert Table(spark, f"{tmp_path}/grid").read().count() == 10
     assert all(words in caplog.text for words in ("rejected as malformed", "R-squared on", "best settings"))
 
+    model, feed = f"--model {tmp_path}/model", f"--feed-table {awkward_dir}/feed_files.parquet"
+    run(f"forecast {source} {model} --out {tmp_path}/week")
+    run(f"refresh {source} {model} --out {tmp_path}/refreshed")
+    run(f"load-and-score {feed} {source} {model} --out {tmp_path}/loaded --run second")
+    for name, file_format in (("week", "parquet"), ("refreshed", "parquet"), ("loaded", "json")):
+        assert Table(spark, f"{tmp_path}/{name}", file_format=file_format).read().first().score is not None
+    (scaled_nodes,) = (tmp_path / "model").glob("*/nodes")
+    with pytest.raises(ValueError, match="load a trained model as a whole"):
+        run(f"forecast {source} --nodes {scaled_nodes} --out {tmp_path}/week")
+
 
 def test_loading_and_scoring_with_a_node_table(spark, awkward_dir, tmp_path):
     inputs = f"--feed-table {awkward_dir}/feed_files.parquet --nodes {awkward_dir}/model_nodes.parquet"

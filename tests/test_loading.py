@@ -4,15 +4,29 @@ import json
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from epiloom.functions import strict_json
 from epiloom.operators import columns
-from epiloom.operators.flatten import SOURCE_ORDER, fact_cells, flatten, keys_of
+from epiloom.operators.flatten import STORED_ORDER, fact_cells, flatten, keys_of
+from epiloom.operators.panel import reports
 from epiloom.plans import loading
 from epiloom.plans.store import Store
 from epiloom.queries.catalog import QUERIES
+from epiloom.sources.feed import feed_records, parse_feed
 from epiloom.sources.inputs import read_input, read_inputs, read_landed_files
 from epiloom.sources.table import Table
-from tests.support import assert_same_rows, files_in, frame, plan_of, run_sql, sql_of, stopping_at
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    files_in,
+    frame,
+    plan_of,
+    run_sql,
+    session_settings,
+    sql_of,
+    stopping_at,
+)
 
 DAY = date(2021, 5, 3)
 
@@ -83,7 +97,7 @@ def test_a_replay_goes_on_with_the_first_unfinished_run(spark, awkward_dir, stor
     assert_same_rows(loading.replay_runs(requests, records, store), run_sql(awkward_dir, sql_of("replay_load_runs")))
     assert files_in(tmp_path / "store" / "locations") == locations
     sources = "SELECT record_id, generate_subscripts(data, 1) FROM raw_locations"
-    assert_same_rows(store.facts.read().select("record_id", "entry_no"), run_sql(awkward_dir, sources))
+    assert_same_rows(store.facts.read().select(*STORED_ORDER), run_sql(awkward_dir, sources))
 
 
 def test_rejected_files_are_set_aside_with_their_bodies(spark, awkward_dir, tmp_path):
@@ -111,13 +125,12 @@ def test_odd_keys_and_values_are_widened_unchanged_and_read_once(spark):
     entries = [dict.fromkeys(keys, text) for text in [*texts, "x" * 25_000]]
     facts = flatten(frame(spark, [{"record_id": 1, "data": [*entries, dict.fromkeys(keys), None]}], "raw_locations"))
     expected = [(1, place, *pair) for place, entry in enumerate(entries, start=1) for pair in entry.items()]
-    assert_same_rows(fact_cells(facts, SOURCE_ORDER), expected)
+    assert_same_rows(fact_cells(facts, STORED_ORDER), expected)
     assert plan_of(facts.where("date > '2021'")).count("from_json") == 1
 
 
-def test_a_feed_with_endless_keys_fails_instead_of_losing_some(spark, monkeypatch):
-    monkeypatch.setattr(columns, "MAX_DISCOVERED_COLUMNS", 2)
-    with pytest.raises(ValueError, match="more than 2 columns"):
+def test_a_feed_with_endless_keys_fails_instead_of_losing_some(spark):
+    with session_settings(spark, {columns.MAX_DISCOVERED_COLUMNS: "2"}), pytest.raises(ValueError, match="than 2 col"):
         flatten(frame(spark, [{"record_id": 1, "data": [{"a": "1", "b": "2", "c": "3"}]}], "raw_locations"))
 
 
@@ -126,3 +139,42 @@ def test_plain_json_files_can_be_loaded(spark, store, tmp_path):
     (tmp_path / "feed.json").write_text(json.dumps({"A": record}, indent=2))
     loading.load_feed(read_landed_files(spark, str(tmp_path / "feed.json")), store)
     assert_same_rows(cases_in(store), [("2021-05-03", "2.5")])
+
+
+def test_a_later_load_keeps_earlier_rejections(spark, store):
+    files = download(spark, {"2021-05-03": 3})
+    loading.load_feed(files, store)
+    loading.load_feed(files.withColumn("file_id", files.file_id + 10), store, DAY)
+    assert_same_rows(store.rejected_files.read().select("file_id"), [(2,), (12,)])
+
+
+def test_entry_keys_named_like_the_source_columns_keep_their_names(spark):
+    facts = flatten(frame(spark, [{"record_id": 7, "data": [{"record_id": "a", "entry_no": "b"}]}], "raw_locations"))
+    assert_same_rows(facts.select("record_id", "entry_no", *STORED_ORDER), [("a", "b", 7, 1)])
+
+
+def test_a_date_range_opens_no_file_of_another_month(spark, store, tmp_path):
+    loading.load_feed(download(spark, {"2021-04-30": 1, "2021-05-31": 2, "2021-06-01": 3}), store)
+    for file in files_in(tmp_path / "store" / "facts"):
+        if not file.parent.name.endswith("2021-05"):
+            file.write_bytes(b"damaged on purpose")
+    may = reports(store.observations(), ["new_cases"], since=date(2021, 5, 1), before=date(2021, 6, 1))
+    assert_same_rows(may.select("new_cases"), [(2.0,)])
+
+
+@pytest.mark.parametrize("name", ["validate_feed_files", "ingest_initial_load", "infer_feed_schema"])
+def test_bodies_that_are_streamed_give_the_same_results(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(strict_json, "LONGEST_VARIANT_TEXT", 0)
+    assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, sql_of(name))
+
+
+def test_a_body_beyond_the_variant_limit_gives_all_its_entries_to_many_tasks(spark):
+    record = json.dumps({"location": "Alba", "data": [{"date": "2021-05-03", "remark": "x" * 100_000}] * 10})
+    numbers = F.sequence(F.lit(1), F.col("id") + 140)
+    members = F.transform(numbers, lambda n: F.concat(F.lit('"'), n, F.lit(f'":{record}')))
+    body = F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}")).alias("body")
+    files = spark.range(0, 1, 1, 1).select(F.col("id").alias("file_id"), F.lit(200).alias("status_code"), body)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        records = feed_records(parse_feed(files.withColumn("fetched_at", F.lit(0))))
+        sizes = records.select(F.spark_partition_id(), F.size("data")).collect()
+    assert sum(size for _, size in sizes) == 1400 and len({task for task, _ in sizes}) > 1

@@ -1,6 +1,8 @@
 """The tables that the maintenance jobs write, beside the reports that they give."""
 
 import json
+from datetime import date
+from unittest import mock
 
 import pytest
 
@@ -11,7 +13,7 @@ from epiloom.queries.common_sql import MEASURE_LIST, TYPED
 from epiloom.schema import DECLARED_COLUMNS
 from epiloom.sources.inputs import read_input
 from epiloom.sources.table import Table
-from tests.support import assert_same_rows, rows_of, run_sql, sql_of, stopping_at
+from tests.support import assert_same_rows, files_in, frame, plan_of, rows_of, run_sql, sql_of, stopping_at
 
 
 @pytest.fixture
@@ -94,3 +96,28 @@ def test_exported_documents_read_back_without_loss(spark, request, tables_in):
         row["date"] = row["date"] and row["date"].isoformat()
         assert document == {name: value for name, value in row.items() if value is not None}
         assert field_count == len(document)
+
+
+def wide_shuffles(rows) -> int:
+    """Shuffles of whole rows: as columns, as a struct, or as the state of an aggregate that picks a row."""
+    exchanges = [step for step in plan_of(rows).split("\n\n") if ") Exchange" in step]
+    signs = ("total_cases#", "old#", "new#", "valueWithExtremum")
+    return sum(any(sign in step for sign in signs) for step in exchanges)
+
+
+def test_compaction_and_merging_shuffle_each_wide_input_once(spark, observations, as_if_large):
+    current = mock.Mock(spark=spark)
+    maintenance.compact_facts(observations, current, mock.Mock())
+    assert wide_shuffles(current.replace.call_args.args[0]) == 1
+    merged = maintenance.merged_with_actions(observations, observations.where("obs_id > 0"), ["obs_id"])
+    assert wide_shuffles(merged) == 2
+
+
+def test_a_merge_opens_no_untouched_month(spark, tables, tmp_path):
+    schema, april, may = "location string, date date, new_cases double", date(2021, 4, 1), date(2021, 5, 1)
+    facts = tables[0].replace(frame(spark, [("Alba", april, 1.0), ("Alba", may, 2.0)], schema))
+    for file in files_in(tmp_path):
+        if file.parent.name.endswith("2021-04"):
+            file.write_bytes(b"damaged on purpose")
+    maintenance.merge_rows(frame(spark, [("Alba", may, 3.0)], schema), facts, ["location", "date"])
+    assert_same_rows(facts.read(["2021-05"]), [("Alba", may, 3.0)])

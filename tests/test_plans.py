@@ -43,3 +43,13 @@ def test_feed_bodies_are_parsed_once(spark, sample_dir):
 @pytest.mark.parametrize("name", ["describe_columns", "target_correlations", "target_histograms", "baseline_r2"])
 def test_statistics_need_no_python_and_no_cross_join(spark, sample_dir, name):
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan(spark, sample_dir, name))
+
+
+@pytest.mark.parametrize("name", ["next_row_target", "rolling_case_mean"])
+def test_a_window_over_a_hot_location_scans_only_for_the_edge_it_needs(spark, awkward_dir, as_if_large, name):
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan(spark, awkward_dir, name), re.MULTILINE)) == 2
+
+
+@pytest.mark.parametrize("name", ["location_target_correlations", "target_line_fits", "location_box_stats"])
+def test_an_analysis_of_one_location_picks_it_in_the_scan(spark, awkward_dir, name):
+    assert "EqualTo(location,Alba)" in plan_of(QUERIES[name](spark, awkward_dir, location="Alba"))

@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from epiloom.plans import scoring
+from epiloom.plans import end_to_end, rescoring, scoring
 from epiloom.plans.store import Store
 from epiloom.queries.common import saved_trees, stored_tables
 from epiloom.schema import DECLARED_COLUMNS, SCORING_END
@@ -53,7 +53,7 @@ def test_a_run_stopped_while_scoring_does_not_load_again(spark, scores, awkward_
     files, trees = read_input(spark, awkward_dir, "feed_files"), saved_trees(spark, awkward_dir)
 
     def run(name: str):
-        return scoring.load_and_score(files, Store(spark, str(tmp_path / "store")), trees, scores, name)
+        return end_to_end.load_and_score(files, Store(spark, str(tmp_path / "store")), trees, scores, name)
 
     with stopping_at(scores):
         run("monday")
@@ -63,3 +63,15 @@ def test_a_run_stopped_while_scoring_does_not_load_again(spark, scores, awkward_
     assert files_in(tmp_path / "store") == loaded
     assert_same_rows(run("tuesday").select(*expected.column_names), expected)
     assert files_in(tmp_path / "store") > loaded
+
+
+def test_a_stopped_refresh_is_made_up_and_a_repeated_one_scores_nothing(spark, inputs, tmp_path):
+    observations, *model = inputs
+    scores = Table.by_month(spark, str(tmp_path))
+    rescoring.refresh_scores(observations.where("obs_id % 7 != 0"), *model, scores)
+    with stopping_at(scores):
+        rescoring.refresh_scores(*inputs, scores)
+    refreshed = rescoring.refresh_scores(*inputs, scores).collect()
+    assert {row.action for row in refreshed} == {"inserted", "rescored"} and len(refreshed) < scores.read().count()
+    folders = scores.folders()
+    assert rescoring.refresh_scores(*inputs, scores).isEmpty() and scores.folders() == folders

@@ -1,18 +1,30 @@
 """Streams give the batch result whatever the batches, their order, and the stops between them."""
 
 import random
+import shutil
 from collections.abc import Callable
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from epiloom.queries.catalog import QUERIES
 from epiloom.queries.common import saved_trees
 from epiloom.schema import DECLARED_COLUMNS
-from epiloom.sources.inputs import read_input, stream_input
+from epiloom.sources.changes import ChangeLog
+from epiloom.sources.inputs import SCHEMAS, read_input, stream_input
 from epiloom.sources.table import Table
 from epiloom.streaming import documents, facts, features
-from tests.support import assert_same_rows, run_sql, sql_of, stopping_at
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    assert_same_rows,
+    files_in,
+    frame,
+    run_sql,
+    sql_of,
+    stopping_at,
+)
 
 
 class Landing:
@@ -26,6 +38,9 @@ class Landing:
         path = str(self.folder / name)
         return Table.by_month(self.spark, path, month_of) if month_of else Table(self.spark, path)
 
+    def log(self, open_table: Callable) -> ChangeLog:
+        return open_table(self.spark, str(self.folder / "changes"))
+
     def run(self, name: str, start: Callable, stopped: Table, order: str | None = None) -> None:
         """Stream four files, one per batch. The second batch fails at ``stopped`` and is replayed."""
         rows = pq.read_table(f"{self.data_dir}/{name}.parquet")
@@ -56,7 +71,7 @@ def landing(spark, awkward_dir, tmp_path):
 
 
 def test_feed_ingest(landing):
-    current, rejected = landing.table("facts", "date"), landing.table("rejected")
+    current, rejected = landing.log(facts.feed_facts_table), landing.table("rejected")
     landing.run("feed_files", lambda files: facts.ingest_feed(files, current, rejected, landing.checkpoint), current)
     landing.assert_final(current, "stream_feed_ingest", file_id="record_id.file_id")
     unusable = f"SELECT file_id FROM ({sql_of('validate_feed_files')}) WHERE verdict <> 'accepted'"
@@ -64,13 +79,13 @@ def test_feed_ingest(landing):
 
 
 def test_latest_facts(landing):
-    latest = landing.table("latest", "date")
+    latest = landing.log(facts.latest_facts_table)
     landing.run("observations", lambda rows: facts.track_latest_facts(rows, latest, landing.checkpoint), latest)
     landing.assert_final(latest, "stream_latest_facts")
 
 
 def test_death_totals_also_when_a_finished_batch_is_replayed(spark, landing):
-    totals, locations = landing.table("totals"), read_input(spark, landing.data_dir, "location_info")
+    totals, locations = landing.log(facts.death_totals_table), read_input(spark, landing.data_dir, "location_info")
 
     def start(rows):
         return facts.track_death_totals(rows, locations, totals, landing.checkpoint)
@@ -86,17 +101,17 @@ def test_death_totals_also_when_a_finished_batch_is_replayed(spark, landing):
 
 @pytest.mark.parametrize("order", [None, "date"], ids=["random", "by date"])
 def test_case_means(landing, as_if_large, order):
-    table = landing.table("features", "date")
+    table = landing.log(features.case_means_table)
     landing.run("observations", lambda rows: features.track_case_means(rows, table, landing.checkpoint), table, order)
     landing.assert_final(table, "stream_rolling_case_mean")
 
 
 def test_latest_scores(spark, landing):
-    recent, scores = landing.table("recent"), landing.table("scores")
+    scores = landing.log(features.latest_scores_table)
     model = read_input(spark, landing.data_dir, "location_info"), saved_trees(spark, landing.data_dir)
 
     def start(rows):
-        return features.track_latest_scores(rows, *model, recent, scores, landing.checkpoint)
+        return features.track_latest_scores(rows, *model, scores, landing.checkpoint)
 
     landing.run("observations", start, scores)
     landing.assert_final(scores, "stream_latest_scores")
@@ -122,3 +137,46 @@ def test_key_discovery(landing):
 
     landing.run("fact_documents", start, seen)
     landing.assert_final(keys, "stream_key_discovery", first_doc_id="first.doc_id")
+
+
+@pytest.fixture
+def nothing_landed(awkward_dir, tmp_path) -> Path:
+    """A data folder whose streamed tables are empty folders."""
+    streamed = [f"{name}.parquet" for name in ("observations", "feed_files", "fact_documents")]
+    folder = shutil.copytree(awkward_dir, tmp_path / "data", ignore=shutil.ignore_patterns(*streamed))
+    for name in streamed:
+        (folder / name).mkdir()
+    return folder
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name.startswith("stream_")])
+def test_before_any_file_lands_the_result_is_empty(spark, nothing_landed, empty_dir, name):
+    assert_matches_sql(QUERIES[name](spark, str(nothing_landed)), empty_dir, sql_of(name))
+
+
+@pytest.mark.parametrize(("name", "most_rows"), [("latest_facts", 1), ("rolling_case_mean", 6), ("latest_scores", 2)])
+def test_one_late_report_writes_only_a_few_rows(spark, nothing_landed, tmp_path, name, most_rows):
+    days = [f"2021-{month:02d}-{day:02d}" for month in range(1, 7) for day in range(1, 29)]
+    history = [{"location": location, "date": day} for location in ("Alba", "Zed", "alba") for day in days]
+    rows = [row | {"obs_id": n, "new_cases": str(n)} for n, row in enumerate([*history, history[70]])]
+    for part, landed in enumerate([rows[:-1], rows[-1:]]):
+        before, file = files_in(tmp_path / "out"), nothing_landed / f"observations.parquet/{part}.parquet"
+        pq.write_table(arrow_table(landed, SCHEMAS["observations"]), file)
+        QUERIES[f"stream_{name}"](spark, str(nothing_landed), str(tmp_path / "out"))
+    assert 0 < sum(pq.read_metadata(file).num_rows for file in files_in(tmp_path / "out") - before) <= most_rows
+
+
+def test_changes_are_compacted_and_their_folders_reclaimed(spark, tmp_path):
+    def summed(rows):
+        return rows.groupBy("key").sum("n").toDF("key", "n")
+
+    def open_log() -> ChangeLog:
+        return ChangeLog(spark, str(tmp_path), summed, max_folders=2)
+
+    change = frame(spark, [("a", 1), ("a", 1)], "key string, n bigint")
+    (of_earlier_run,) = open_log().add(change).folders()
+    log = open_log().add(change).add(change)
+    assert len(log.folders()) == 1 and len(log.superseded()) == 3
+    log.reclaim()
+    assert log.superseded() == [of_earlier_run]
+    assert_same_rows(log.read(), [("a", 6)])

@@ -1,19 +1,23 @@
 """The jobs that train: which rows they use, what they save, and how well the models predict."""
 
 from datetime import date
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from epiloom.ml.model import BASE_FEATURES, NextDayModel
+from epiloom.ml.model import BASE_FEATURES, Encoding, NextDayModel
 from epiloom.ml.settings import BoostingSettings
-from epiloom.plans import training
+from epiloom.plans import end_to_end, scoring, training
+from epiloom.plans.store import Store
 from epiloom.queries.catalog import QUERIES
 from epiloom.queries.common import stored_tables
-from epiloom.queries.common_sql import PANEL
+from epiloom.queries.common_sql import CASE_MEAN, FEED, LOCATIONS, PANEL, codes, newest
 from epiloom.queries.forecasting_sql import SCORABLE
-from tests.support import assert_same_rows, run_sql
+from epiloom.sources.inputs import read_input
+from epiloom.sources.table import Table
+from tests.support import assert_same_rows, files_in, run_sql, sql_of, stopping_at
 
 # For tests of the bookkeeping around a model, where its accuracy plays no part.
 SMALL = BoostingSettings(trees=10, max_depth=2)
@@ -117,3 +121,94 @@ def test_the_backtest_uses_the_rows_before_each_month(spark, odd_dir):
 def test_a_retrained_model_beats_the_constant(spark, sample_dir):
     (month,) = training.backtest_by_month(*stored_tables(spark, sample_dir), test_start=date(2022, 10, 1)).collect()
     assert month.model_rmse < month.constant_rmse
+
+
+def test_later_rows_do_not_change_the_encoding_of_a_month(spark, awkward_dir, monkeypatch):
+    observations, location_info = stored_tables(spark, awkward_dir)
+    changed = observations.withColumn("tests_units", F.expr("if(date >= '2022-04-01', 'later', tests_units)"))
+    encodings, fit = [], Encoding.fit
+    monkeypatch.setattr(Encoding, "fit", lambda rows: encodings.append(encoding := fit(rows)) or encoding)
+    training.backtest_by_month(changed, location_info, forecast_start=date(2022, 7, 1), settings=BoostingSettings(1, 1))
+    april, june = sorted(encodings, key=lambda encoding: len(encoding.features))
+    assert set(june.features) - set(april.features) == {"tests_units=later"}
+
+
+def test_a_planted_variable_ranks_first(spark, awkward_dir):
+    encoding, examples = training.build_examples(*stored_tables(spark, awkward_dir))
+    planted = examples.withColumn(encoding.inputs["reproduction_rate"], F.col("target"))
+    model = NextDayModel.fit(encoding, planted.checkpoint(), SMALL)
+    assert model.importance(spark).first().variable == "reproduction_rate"
+
+
+def test_a_served_model_scores_like_the_scoring_job(spark, awkward_dir, tmp_path):
+    observations, location_info = stored_tables(spark, awkward_dir)
+    telling = observations.withColumn("new_cases", F.expr("if(tests_units IS NULL, '900', new_cases)"))
+    model, _ = training.fit_model(telling, location_info, settings=BoostingSettings(trees=6, learning_rate=0.5))
+    first, last = date(2022, 4, 1), date(2022, 11, 7)
+    stored = scoring.score_range_with_model(observations, location_info, model, Table.by_month(spark, str(tmp_path)))
+    rows = scoring.reports_to_score(observations, scoring.coded_locations(location_info, model.scorer), first, last)
+    served = scoring.score_reports(rows, model.scorer)
+    assert_same_rows(served.select("obs_id", "score"), stored.select("obs_id", "score"))
+
+
+def test_the_forecast_and_the_stream_agree(spark, odd_dir):
+    week = QUERIES["serve_trained_model"](spark, odd_dir, SMALL).toArrow().to_pandas()
+    expected = f"""WITH {SCORABLE}
+        SELECT location, obs_id, new_cases_avg_3g FROM scorable {newest("location", "date, obs_id")}"""
+    expected, first = run_sql(odd_dir, expected).to_pandas(), week[week.step == 1]
+    assert list(week) == ["location", "step", "obs_id", "new_cases_avg_3g", "score", "stream_score"]
+    assert len(week) == 7 * len(expected) == 7 * len(first.round(6).merge(expected.round(6)))
+    assert np.isfinite(week.score).all() and (first.score == first.stream_score).all()
+
+
+def test_the_two_pass_model_has_the_survivors_and_their_features(spark, odd_dir):
+    result = QUERIES["train_two_pass_model"](spark, odd_dir, SMALL)
+    expected = f"""WITH {LOCATIONS},
+        survivors AS (SELECT *, {CASE_MEAN} AS mean FROM ({sql_of("two_pass_target")}) JOIN locations USING (location)
+                      WHERE continent <> '')
+        SELECT obs_id, location, date, if(date < DATE '2022-04-01', 'train', 'test'), mean, continent_num,
+               location_num, target
+        FROM survivors JOIN {codes("continent", "survivors")} USING (continent)
+        JOIN {codes("location", "survivors")} USING (location)"""
+    assert_same_rows(result.drop("prediction"), run_sql(odd_dir, expected))
+    assert result.where("prediction IS NULL OR isnan(prediction)").isEmpty()
+
+
+def test_a_run_from_downloads_to_trained_scores_resumes_with_scoring(spark, awkward_dir, tmp_path):
+    files, scores = read_input(spark, awkward_dir, "feed_files"), Table.by_month(spark, str(tmp_path / "scores"))
+
+    def run():
+        store, model_path = Store(spark, f"{tmp_path}/run/store"), f"{tmp_path}/run/model"
+        return end_to_end.load_train_and_score(files, store, model_path, scores, "monday", settings=SMALL)
+
+    with stopping_at(scores):
+        run()
+    before, scored = files_in(tmp_path / "run"), run()
+    expected = f"""WITH {FEED},
+        locations AS (SELECT location, continent FROM records {newest("location", "fetched_at, file_id, member")}),
+        days AS (SELECT *, lead(new_cases) OVER (PARTITION BY location ORDER BY date) AS target
+                 FROM feed_days JOIN locations USING (location) WHERE continent IS NOT NULL)
+        SELECT location, date, target, location IN (
+            SELECT location FROM days WHERE date < DATE '2022-04-01' AND target IS NOT NULL AND continent <> '')
+        FROM days WHERE date BETWEEN DATE '2022-04-01' AND DATE '2022-11-07'"""
+    assert_same_rows(scored.select("location", "date", "target", "location_seen"), run_sql(awkward_dir, expected))
+    assert files_in(tmp_path / "run") == before and all(np.isfinite(row.score) for row in scored.collect())
+
+
+def test_a_model_without_training_rows_serves_null_scores(spark, empty_dir):
+    model, _ = training.fit_model(*stored_tables(spark, empty_dir))
+    assert np.isnan(model.scorer.predict({}, 2)).all()
+    assert QUERIES["feed_to_trained_scores"](spark, empty_dir).isEmpty()
+
+
+def test_models_of_over_fifty_thousand_rows_are_accurate(spark, sample_dir, tmp_path):
+    tables = stored_tables(spark, str(Path(sample_dir).with_name("sf0.1")))
+    brisk = BoostingSettings(trees=15, learning_rate=0.3)
+    model, examples = training.fit_model(*tables, settings=brisk)
+    tested = model.predict(examples.where("date >= '2022-04-01'")).toArrow().to_pandas()
+    assert model.training_rows > 50_000
+    assert 1 - ((tested.target - tested.prediction) ** 2).mean() / tested.target.var(ddof=0) > 0.3
+    scored = scoring.score_range_with_model(*tables, model, Table.by_month(spark, str(tmp_path)))
+    assert scored.select("score", "new_cases").toArrow().to_pandas().corr("spearman").iloc[0, 1] > 0.5
+    months = training.backtest_by_month(*tables, test_start=date(2022, 8, 1), settings=brisk).collect()
+    assert sum(month.model_rmse < month.constant_rmse for month in months) > len(months) / 2
