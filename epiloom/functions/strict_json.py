@@ -35,15 +35,19 @@ def parse_as(name: str, data_type: str) -> Column:
 def parse_objects(name: str, member_type: str) -> Column:
     """A JSON object of any length as a map from its names to ``member_type``; other members than objects are null.
 
-    A long text is checked and cut into its members by a streaming parser, and each is then read by itself.
+    A long text is checked and cut into its members by a streaming parser. Each member then becomes
+    a variant of its own or, if one is too long even for that, is read as text.
     """
 
-    def member(_: Column, text: Column) -> Column:
+    def from_text(_: Column, text: Column) -> Column:
         return F.when(text.rlike(_STARTS_OBJECT), F.from_json(text, member_type))
 
+    members = F.coalesce(
+        F.transform_values(F.from_json(name, "map<string, variant>"), lambda _, value: value.try_cast(member_type)),
+        F.transform_values(F.from_json(name, "map<string, string>"), from_text),
+    )
     is_object = F.col(name).rlike(_STARTS_OBJECT) & _streams_to_the_end(name)
-    members = F.when(is_object, F.transform_values(F.from_json(name, "map<string, string>"), member))
-    return F.when(is_long(name), members).otherwise(parse_as(name, f"map<string, {member_type}>"))
+    return F.when(is_long(name), F.when(is_object, members)).otherwise(parse_as(name, f"map<string, {member_type}>"))
 
 
 def is_well_formed(name: str) -> Column:

@@ -35,8 +35,8 @@ def compact_facts(observations: DataFrame, current: Table, set_aside: Table) ->
     are counted from digests, so the wide rows are shuffled once.
     """
     placed = spread_if_small(placed_facts(observations), *DAY_KEY)
-    content = F.unhex(F.sha2(F.to_json(F.array(*DECLARED_COLUMNS)), 256))
-    versions = placed.groupBy(*DAY_KEY).agg(F.count_distinct(content).alias("versions"))
+    content = F.unhex(F.sha2(F.to_json(F.array(*DECLARED_COLUMNS)), 256)).alias("content")
+    versions = placed.select(*DAY_KEY, content).distinct().groupBy(*DAY_KEY).agg(F.count("*").alias("versions"))
     newest = latest_per_key(placed, DAY_KEY, LOAD_ORDER, stored_rows=F.count("*")).join(versions, list(DAY_KEY))
     writes = [lambda: current.replace(typed(newest)), lambda: set_aside.replace(observations.where(~is_placed()))]
     in_parallel(current.spark, writes)
