@@ -39,7 +39,7 @@ class QualityRules:
     max_class_distance: float = 0.15
     max_word_distance: float = 0.18
     # Chance, or one phone number, moves a text of n words by a divergence in proportion to 1 / n.
-    # This many bits over n are added to the squares of both limits.
+    # Together, the two divergences may exceed their limits by this many bits over n.
     short_text_allowance: float = 7.0
 
 
@@ -126,7 +126,7 @@ def _assessment(references: Sequence[Reference], rules: QualityRules) -> Column:
 
         def verdict(nearest: Column) -> Column:
             result = counts.withField("base_failed", failed)
-            result = result.withField("kept", ~failed & F.coalesce(nearest["excess"] <= 1, F.lit(True)))
+            result = result.withField("kept", ~failed & F.coalesce(nearest["excess"] <= 0, F.lit(True)))
             for name in ("reference_lang", "class_distance", "word_distance"):
                 result = result.withField(name, nearest[name])
             return result
@@ -153,59 +153,82 @@ def _counts(text: Column, words: Column, classes: Column) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    """Sorting the windows by hash puts equal ones side by side, so a long text costs n log n."""
+    """Each window becomes one number, its hash above its place. Sorting these puts equal windows side
+    by side, where their words are compared, so a long text costs n log n."""
 
-    def window(start: Column) -> Column:
-        return F.struct(F.xxhash64(words[start], words[start + 1], words[start + 2]).alias("hash"), start.alias("at"))
+    def covered(place_mask: Column) -> Column:
+        def window(start: Column) -> Column:
+            hashed = F.xxhash64(words[start], words[start + 1], words[start + 2])
+            return hashed.bitwiseOR(place_mask) - start
 
-    def covered(hashes: Column, starts: Column) -> Column:
-        ties = F.filter(F.sequence(F.lit(1), F.size(hashes) - 1), lambda n: hashes[n] == hashes[n - 1])
-        places = F.transform(ties, lambda n: F.array(*[starts[at] + step for at in (n - 1, n) for step in range(3)]))
-        return F.size(F.array_distinct(F.flatten(places)))
+        def count(windows: Column) -> Column:
+            def places(n: Column) -> Column:
+                first, second = ((windows[at].bitwiseOR(place_mask) - windows[at]).cast("int") for at in (n - 1, n))
+                one, other = (F.array(*[words[start + step] for step in range(3)]) for start in (first, second))
+                return F.when(one == other, F.array(*[start + step for start in (first, second) for step in range(3)]))
 
-    ordered = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), window))
-    return let(ordered, lambda both: let(both["hash"], lambda hashes: let(both["at"], lambda at: covered(hashes, at))))
+            def is_tie(n: Column) -> Column:
+                return windows[n].bitwiseOR(place_mask) == windows[n - 1].bitwiseOR(place_mask)
 
+            ties = F.filter(F.sequence(F.lit(1), F.size(windows) - 1), is_tie)
+            return F.size(F.array_distinct(F.flatten(F.array_compact(F.transform(ties, places)))))
+
+        return let(F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), window)), count)
+
+    return let(F.pow(2, F.ceil(F.log2(F.size(words)))).cast("bigint") - 1, covered)
 
-def _class_counts(text: Column, classes: Sequence[str] = tuple(CHARACTER_CLASSES.values())) -> Column:
-    """Each class is counted by removing it, so only the first pattern reads the whole text."""
-    if not classes:
-        return F.array(F.length(text))
-    return let(
-        F.regexp_replace(text, f"[{classes[0]}]+", ""),
-        lambda rest: F.concat(F.array(F.length(text) - F.length(rest)), _class_counts(rest, classes[1:])),
-    )
 
+def _class_counts(text: Column) -> Column:
+    """Each class is counted by removing it. Most of a text is a-z and spaces, which go first, in long runs."""
 
-def _word_counts(words: Column, common: Column) -> Column:
-    def counts(found: Column) -> Column:
-        each = F.transform(common, lambda word: F.size(found) - F.size(F.array_remove(found, word)))
-        return F.concat(each, F.array(F.size(words) - F.size(found)))
+    def by_removal(rest: Column, classes: list[str]) -> Column:
+        if not classes:
+            return F.array(F.length(rest))
+        return let(
+            F.regexp_replace(rest, f"[{classes[0]}]+", ""),
+            lambda left: F.concat(F.array(F.length(rest) - F.length(left)), by_removal(left, classes[1:])),
+        )
 
-    return let(F.filter(words, lambda word: F.array_contains(common, word)), counts)
+    def counts(rest: Column, spaces: Column) -> Column:
+        plain = F.array(F.octet_length(text) - F.octet_length(rest) - spaces, spaces)
+        others = by_removal(rest, list(CHARACTER_CLASSES.values()))
+        return F.zip_with(plain, others, lambda some, more: F.coalesce(some, F.lit(0)) + more)
+
+    n_spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+    return let(F.regexp_replace(text, "[a-z ]+", ""), lambda rest: let(n_spaces, lambda spaces: counts(rest, spaces)))
 
 
 def _nearest(words: Column, classes: Column, references: Sequence[Reference], rules: QualityRules) -> Column:
-    def limit(distance: float) -> Column:
-        return F.sqrt(distance**2 + rules.short_text_allowance / F.size(words))
+    def beyond(distance: Column, limit: float) -> Column:
+        return F.greatest(distance**2 - limit**2, F.lit(0.0))
+
+    def word_shares(common: Column) -> Column:
+        def shares(found: Column) -> Column:
+            each = F.transform(common, lambda word: F.size(found) - F.size(F.array_remove(found, word)))
+            return let(each, lambda counts: _shares(F.concat(counts, F.array(F.size(words) - _total(counts)))))
+
+        of_any_language = sorted({word for reference in references for word in reference.words})
+        return let(F.filter(words, lambda word: word.isin(of_any_language)), shares)
 
     def compared(reference: Column) -> Column:
         def result(distances: Column) -> Column:
-            excess = F.greatest(
-                distances[0] / limit(rules.max_class_distance), distances[1] / limit(rules.max_word_distance)
+            over = beyond(distances[0], rules.max_class_distance) + beyond(distances[1], rules.max_word_distance)
+            return F.struct(
+                (over - rules.short_text_allowance / F.size(words)).alias("excess"),
+                distances[1].alias("word_distance"),
+                distances[0].alias("class_distance"),
+                reference["lang"].alias("reference_lang"),
             )
-            named = [distances[0].alias("class_distance"), distances[1].alias("word_distance")]
-            return F.struct(excess.alias("excess"), reference["lang"].alias("reference_lang"), *named)
 
         of_classes = jensen_shannon_distance(_shares(classes), reference["classes"])
-        of_words = jensen_shannon_distance(let(_word_counts(words, reference["words"]), _shares), reference["shares"])
+        of_words = jensen_shannon_distance(word_shares(reference["words"]), reference["shares"])
         return let(F.array(of_classes, of_words), result)
 
     every = constant([asdict(reference) for reference in references], _REFERENCES)
     labelled = F.filter(every, lambda reference: reference["lang"] == F.coalesce("lang", F.lit(UNLABELLED)))
     return let(
         F.array_min(F.transform(labelled, compared)),
-        lambda own: F.when(own["excess"] <= 1, own).otherwise(F.array_min(F.transform(every, compared))),
+        lambda own: F.when(own["excess"] <= 0, own).otherwise(F.array_min(F.transform(every, compared))),
     )
 
 
