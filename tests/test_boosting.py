@@ -37,8 +37,12 @@ def test_exported_trees_score_like_mllib_and_predict_held_out_rows(spark):
     with mock.patch.object(boosting, "_exported", wraps=boosting._exported) as export:
         (model,) = fit(spark, examples(3000, seed=1), BoostingSettings(trees=20, learning_rate=0.3))
     _, fitted, slots = export.call_args.args
-    columns = [(held_out[slot.feature], slot.fill) for slot in slots]
-    filled = [np.isnan(values) if fill is None else np.nan_to_num(values, nan=fill) for values, fill in columns]
+    filled = [
+        np.isnan(held_out[slot.feature])
+        if slot.fill is None
+        else np.searchsorted(slot.edges, np.nan_to_num(held_out[slot.feature], nan=slot.fill))
+        for slot in slots
+    ]
     expected = [fitted.predict(Vectors.dense(row)) for row in np.column_stack(filled)]
     assert np.allclose(predict(model, held_out), expected)
     assert 1 - np.mean((held_out["target"] - expected) ** 2) / held_out["target"].var() > 0.98
