@@ -5,6 +5,7 @@ of cutting it into pieces, so no language is judged by cuts that were made for a
 expectation-maximisation over the distinct words of all labelled documents; prediction needs no shuffle.
 """
 
+import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
@@ -14,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epiloom.llm.batches import CHUNK_BYTES, map_chunks, map_texts, owners_of, runs_of_size, split_words
+from epiloom.llm.batches import CHUNK_BYTES, Words, map_chunks, map_texts, owners_of, runs_of_size, split_words
 from epiloom.llm.frames import spread, stored, with_fields
 from epiloom.llm.lattice import PieceTrie
 from epiloom.llm.vocabulary import load_model, text_pieces
@@ -22,7 +23,7 @@ from epiloom.llm.vocabulary import load_model, text_pieces
 UNDETERMINED = "und"
 
 # Letters times languages in one lattice; small enough for the processor's cache.
-_LATTICE_CELLS = 2**18
+_LATTICE_CELLS = 2**17
 
 
 @dataclass(frozen=True)
@@ -87,8 +88,15 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     return with_fields(spread(docs), predicted)
 
 
+def _plain_words(texts: pa.Array) -> Words:
+    """Spellings that differ only in A-Z or outer punctuation have the same lattice, so they count as one word."""
+    words = split_words(texts)
+    plain = pc.ascii_trim(pc.ascii_lower(words.distinct), string.punctuation).dictionary_encode()
+    return Words(plain.indices.to_numpy()[words.codes], plain.dictionary, words.counts)
+
+
 def _count_words(chunk: pa.RecordBatch) -> pa.RecordBatch:
-    words, labels = split_words(chunk["text"]), chunk["lang"].dictionary_encode()
+    words, labels = _plain_words(chunk["text"]), chunk["lang"].dictionary_encode()
     label_of_word = np.repeat(labels.indices.to_numpy().astype(np.int64), words.counts)
     pairs, counts = np.unique(label_of_word << 32 | words.codes, return_counts=True)
     columns = [labels.dictionary.take(pairs >> 32), words.distinct.take(pairs & (2**32 - 1)), counts]
@@ -128,7 +136,7 @@ def _add_expected_counts(counts: np.ndarray, words: pa.RecordBatch, models: Lang
 def _predict(texts: pa.Array, models: LanguageModels) -> pa.Array:
     best, scores = np.full(len(texts), len(models.languages)), np.zeros(len(texts))
     if models.languages:
-        words = split_words(texts)
+        words = _plain_words(texts)
         owners, by_language = owners_of(words.counts), models.word_scores(words.distinct)
         sums = np.array([np.bincount(owners, row[words.codes], len(texts)) for row in by_language])
         has_letter = sums[0] < 0
