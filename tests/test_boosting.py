@@ -50,16 +50,24 @@ def test_exported_trees_score_like_mllib_and_predict_held_out_rows(spark):
     assert model.features == ["a", "b", "d"]
 
 
-def test_each_further_tree_takes_the_stated_share_of_the_residual(spark):
+@pytest.mark.parametrize("depth", [2, 5, 7])
+def test_boosting_starts_at_the_mean_and_every_tree_takes_the_stated_share_of_the_residual(spark, depth):
     a, b = np.tile([0.0, 0, 1, 1], 10), np.tile([0.0, 1, 0, 1], 10)
-    data = {"a": a, "b": b, "target": 100 * a + 2 * b}
-    (model,) = fit(spark, data, BoostingSettings(trees=4, max_depth=1, learning_rate=0.03, **UNSAMPLED))
-    assert np.allclose(data["target"] - predict(model, data), (2 * b - 1) * 0.97**3)
+    data = {"a": a, "b": 3 * b, "target": 100 * a + 2 * b}
+    (model,) = fit(spark, data, BoostingSettings(trees=4, max_depth=depth, learning_rate=0.03, **UNSAMPLED))
+    assert np.allclose(data["target"] - predict(model, data), (data["target"] - 51) * 0.97**4)
+
+
+def test_the_first_tree_is_damped_under_row_and_feature_sampling(spark):
+    data = examples(30_000, seed=3)
+    (model,) = fit(spark, data, BoostingSettings(trees=1))
+    assert 0 < np.ptp(predict(model, data)) <= 0.03 * np.ptp(data["target"])
+    assert predict(model, data).mean() == pytest.approx(data["target"].mean(), abs=0.1)
 
 
 def test_the_production_learner_has_the_full_settings(spark):
     learner = boosting.learner(PRODUCTION)
-    assert (learner.getMaxIter(), learner.getMaxDepth(), learner.getMinInstancesPerNode()) == (500, 5, 4)
+    assert (learner.getMaxIter(), learner.getMaxDepth(), learner.getMinInstancesPerNode()) == (1 + 500, 5, 4)
     assert (learner.getSubsamplingRate(), learner.getFeatureSubsetStrategy()) == (0.7, "0.7")
 
 
