@@ -2,14 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epiloom.functions.parsing import date_sql, finite_number, number_sql, quoted, valid_date
+from epiloom.functions.parsing import finite_number, quoted, valid_date
 from epiloom.operators.columns import sketch_columns, summarize_columns, to_long, typed, typed_sql, with_all_columns
 from epiloom.operators.ranking import rank_within
 from epiloom.schema import MEASURES
 
+UNTYPABLE = "_untypable"
+
 
 def column_profile(stored: DataFrame) -> DataFrame:
     """Each column's type after typing, and its non-null values before and after."""
@@ -62,10 +64,11 @@ def ranked_categories(rows: DataFrame, names: Sequence[str], weight: str = "row_
     return ranked.drop("_lightness")
 
 
-def is_typable() -> Column:
-    """Whether a stored fact has a valid date and nothing but finite numbers among its measures."""
-    measures = f"forall(array({', '.join(MEASURES)}), text -> text IS NULL OR {number_sql('text')} IS NOT NULL)"
-    return F.expr(f"{date_sql('date')} IS NOT NULL AND {measures}")
+def typed_with_failures(facts: DataFrame) -> DataFrame:
+    """Stored facts, typed. ``UNTYPABLE`` holds the unchanged row if it has no valid date or loses a measure."""
+    both = typed(facts.withColumn(UNTYPABLE, F.struct("*")))
+    lost = " OR ".join(f"({name} IS NULL AND {UNTYPABLE}.{name} IS NOT NULL)" for name in MEASURES)
+    return both.withColumn(UNTYPABLE, F.when(F.expr(f"date IS NULL OR {lost}"), F.col(UNTYPABLE)))
 
 
 def failing_cells(facts: DataFrame) -> DataFrame:

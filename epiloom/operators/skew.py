@@ -21,7 +21,7 @@ _DEFAULT_HOT_KEY_ROWS = 50_000
 # The hot rows are cut into this many pieces per partition, as hashing puts some pieces together.
 PIECES_PER_PARTITION = 2
 
-_SALT = "_salt"
+SALT = "_salt"
 _ROW_IDS = ("obs_id", "record_id", "entry_no")
 
 
@@ -52,14 +52,23 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     keys = [on] if isinstance(on, str) else list(on)
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    hot, pieces = hot_keys(rows, keys[0]), PIECES_PER_PARTITION * shuffle_partitions(rows)
+    # Salting by content keeps a retried task's rows where they went the first time.
+    rows, copies = salted(rows, lookup, keys[0], _identity(rows))
+    return rows.join(copies, [*keys, SALT], how).drop(SALT)
+
+
+def salted(rows: DataFrame, lookup: DataFrame, key: str, identity: Sequence[Column]) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join on ``key``, with a further key ``SALT``.
+
+    Rows with a hot or null key are dealt over salts by their ``identity``, and the lookup's rows for
+    a hot key are repeated for each of its salts.
+    """
+    hot, pieces = hot_keys(rows, key), PIECES_PER_PARTITION * shuffle_partitions(rows)
     hot_rows = sum(hot.values())
     shares = constant({value: math.ceil(pieces * count / hot_rows) for value, count in hot.items()}, "map<string, int>")
-    salts = F.coalesce(F.try_element_at(shares, keys[0]), F.lit(1))
-    # Salting by content keeps a retried task's rows where they went the first time.
-    salt = F.pmod(F.hash(*_identity(rows)), F.when(F.isnull(keys[0]), pieces).otherwise(salts))
-    copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return rows.withColumn(_SALT, salt).join(copies, [*keys, _SALT], how).drop(_SALT)
+    salts = F.coalesce(F.try_element_at(shares, key), F.lit(1))
+    salt = F.pmod(F.hash(*identity), F.when(F.isnull(key), pieces).otherwise(salts))
+    return rows.withColumn(SALT, salt), lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
 
 
 def _identity(rows: DataFrame) -> list[Column]:

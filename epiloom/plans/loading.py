@@ -5,6 +5,7 @@ facts of its run date only, and no locations.
 """
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -88,15 +89,23 @@ def declared_view(facts: DataFrame) -> DataFrame:
     return typed(align(counted, [*FACT_COLUMNS, "other_values"]), keep=["date"])
 
 
-def replay_runs(requests: DataFrame, records: DataFrame, store: Store) -> DataFrame:
+def replay_runs(requests: DataFrame, records: DataFrame, store: Store, block_runs: int = 1000) -> DataFrame:
     """Work through load requests in ``run_id`` order; gives the log of all finished runs.
 
     A run is logged once its tables are written, and logged runs are skipped, so a stopped replay
-    goes on with the first unfinished run. One pass over the download serves all daily runs.
+    goes on with the first unfinished run. A queue of any length is fetched ``block_runs`` requests at a
+    time, and one pass over the download serves all daily runs of a block.
     """
     if store.load_runs.exists:
         requests = requests.join(store.load_runs.read(), "run_id", "left_anti")
-    runs = [(run_id, *_read_request(text)) for run_id, text in sorted(requests.select("run_id", "date_arg").collect())]
+    queue = waiting = requests.select("run_id", "date_arg")
+    while block := waiting.orderBy("run_id").take(block_runs):
+        _replay_block([(run_id, *_read_request(text)) for run_id, text in block], records, store)
+        waiting = queue.where(F.col("run_id") > block[-1].run_id)
+    return store.load_runs.read() if store.load_runs.exists else small_table(store.spark, [], _RUN_LOG)
+
+
+def _replay_block(runs: Sequence[tuple[int, str, date | None]], records: DataFrame, store: Store) -> None:
     facts, locations = flatten(records, store.facts.schema), location_rows(records)
     days = materialize(facts.where(F.col("date").isin([day.isoformat() for _, _, day in runs if day])))
     rows_by_day = dict(days.groupBy(F.to_date("date")).count().collect())
@@ -109,7 +118,6 @@ def replay_runs(requests: DataFrame, records: DataFrame, store: Store) -> DataFr
             _store_run(days, locations, store, run_date, append=False)
             counts = rows_by_day.get(run_date, 0), 0
         store.load_runs.append(small_table(store.spark, [(run_id, mode, run_date, *counts)], _RUN_LOG))
-    return store.load_runs.read() if store.load_runs.exists else small_table(store.spark, [], _RUN_LOG)
 
 
 def _read_request(date_arg: str | None) -> tuple[str, date | None]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from epiloom.operators.columns import align, typed
 from epiloom.operators.flatten import SOURCE_ORDER, entry_facts, pick_keys
 from epiloom.operators.panel import DAY_KEY, LOAD_ORDER, current_locations, is_placed, placed_facts, reports
-from epiloom.operators.profiling import failing_cells, is_typable
+from epiloom.operators.profiling import UNTYPABLE, failing_cells, typed_with_failures
 from epiloom.operators.ranking import latest_per_key
 from epiloom.schema import DECLARED_COLUMNS, FACT_COLUMNS, MEASURES
 from epiloom.session import in_parallel
@@ -19,10 +19,14 @@ from epiloom.sources.table import Table
 
 
 def separate_bad_values(observations: DataFrame, clean: Table, quarantine: Table) -> DataFrame:
-    """Store fully typable facts typed and all others unchanged; gives the cells that failed."""
+    """Store fully typable facts typed and all others unchanged; gives the cells that failed.
+
+    The facts are read and typed once, and then routed to the two tables.
+    """
+    checked = materialize(typed_with_failures(spread_if_small(observations, "obs_id")))
     writes = [
-        lambda: clean.replace(typed(spread_if_small(observations.where(is_typable()), "obs_id"))),
-        lambda: quarantine.replace(observations.where(~is_typable())),
+        lambda: clean.replace(checked.where(F.isnull(UNTYPABLE)).drop(UNTYPABLE)),
+        lambda: quarantine.replace(checked.where(F.isnotnull(UNTYPABLE)).select(f"{UNTYPABLE}.*")),
     ]
     in_parallel(clean.spark, writes)
     return failing_cells(quarantine.read())

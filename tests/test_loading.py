@@ -100,6 +100,13 @@ def test_a_replay_goes_on_with_the_first_unfinished_run(spark, awkward_dir, stor
     assert_same_rows(store.facts.read().select(*STORED_ORDER), run_sql(awkward_dir, sources))
 
 
+def test_a_long_queue_is_replayed_block_by_block(spark, awkward_dir, store):
+    requests, records = read_inputs(spark, awkward_dir, "run_requests", "raw_locations")
+    assert requests.count() > 3
+    replayed = loading.replay_runs(requests, records, store, block_runs=3)
+    assert_same_rows(replayed, run_sql(awkward_dir, sql_of("replay_load_runs")))
+
+
 def test_rejected_files_are_set_aside_with_their_bodies(spark, awkward_dir, tmp_path):
     quarantine = Table(spark, str(tmp_path))
     loading.validate_files(read_input(spark, awkward_dir, "feed_files"), quarantine)

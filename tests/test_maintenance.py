@@ -7,10 +7,11 @@ from unittest import mock
 import pytest
 
 from epiloom.operators.panel import current_locations
+from epiloom.operators.profiling import typed_with_failures
 from epiloom.plans import maintenance
 from epiloom.queries.catalog import QUERIES
 from epiloom.queries.common_sql import MEASURE_LIST, TYPED
-from epiloom.schema import DECLARED_COLUMNS
+from epiloom.schema import DECLARED_COLUMNS, MEASURES
 from epiloom.sources.inputs import read_input
 from epiloom.sources.table import Table
 from tests.support import assert_same_rows, files_in, frame, plan_of, rows_of, run_sql, sql_of, stopping_at
@@ -40,6 +41,10 @@ def test_every_row_is_either_typed_or_quarantined_unchanged(observations, tables
     assert_same_rows(clean.read().select(*typed.column_names), typed)
 
 
+def test_strict_typing_matches_each_cell_once(observations):
+    assert plan_of(typed_with_failures(observations)).count("RLIKE") == len(["date", *MEASURES])
+
+
 def test_compaction_accounts_for_every_row(observations, tables):
     current, set_aside = tables
     maintenance.compact_facts(observations, current, set_aside)
