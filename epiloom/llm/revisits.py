@@ -2,7 +2,7 @@
 
 A crawler that is told a page has not changed stores only the reply's headers. The page is the
 latest earlier full response for the same canonical URL, if its validators agree. All matching is done
-on headers; payloads are joined only at the end.
+on headers; payloads are joined only at the end, and shuffled once.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from epiloom.llm.frames import let, stored
 from epiloom.llm.warc import header_list, header_value
+from epiloom.operators.skew import SALT, salted
 
 # Headers that a 304 reply must not change: those of the connection and of the stored bytes (RFC 9111, 3.2).
 FIXED_HEADERS = (
@@ -58,14 +59,14 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     index = stored(records.select(*fields, canonical_url(F.col("url")).alias("canonical_url"), *kinds))
     revisits, responses = index.where("is_revisit"), index.where("is_full")
     dated = revisits.join(stored(_latest_earlier(revisits, responses)), ["canonical_url", "date"], "left")
-    judged = stored(dated.withColumn("outcome", _outcome()))
+    judged = stored(dated.withColumns({"outcome": _outcome(), "row": F.monotonically_increasing_id()}))
     is_served = F.col("outcome").isin("resolved", "unvalidated")
     served = judged.withColumn("payload_key", F.when(is_served, F.col("original.record_key")))
-    wanted = served.select("payload_key").dropna().distinct()
     payloads = records.select(F.col("record_key").alias("payload_key"), "payload")
-    payloads = payloads.join(wanted.hint("shuffle_hash"), "payload_key", "left_semi").dropDuplicates(["payload_key"])
-    # Between two stored tables Spark can split the revisits of one much-visited page over many tasks.
-    return served.join(stored(payloads), "payload_key", "left").select(
+    served, payloads = salted(served, payloads, "payload_key", [F.col("row")])
+    # Each task drops its own copies of a record first, and the join needs no further shuffle of the rest.
+    keys = ["payload_key", SALT]
+    return served.join(payloads.dropDuplicates(keys).hint("merge"), keys, "left").select(
         "record_id",
         "url",
         "canonical_url",

@@ -94,7 +94,7 @@ def parse_records(records: DataFrame) -> DataFrame:
 
 def header_value(head: Column, name: str) -> Column:
     """The first value of a header, whose name may be in any case; null if it is absent or empty."""
-    return F.get(F.regexp_extract_all(head, F.lit(rf"\n(?i:{name}):[ \t]*([^\r\n]*\S)"), 1), 0)
+    return F.nullif(F.regexp_extract(head, rf"\n(?i:{name}):[ \t]*([^\r\n]*\S)", 1), F.lit(""))
 
 
 def header_list(head: Column) -> Column:

@@ -2,6 +2,7 @@
 
 import gzip
 import random
+import re
 from datetime import UTC, datetime, timedelta
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from epiloom.llm.revisits import canonical_url, resolve_revisits
 from epiloom.llm.warc import parse_records, read_warc
 from tests.llm.corpus import with_clashes
-from tests.support import frame
+from tests.support import frame, plan_of, session_settings
 
 START = datetime(2024, 1, 1, tzinfo=UTC)
 BINARY = b"\xff\xfe\x00 no text \r\n\r\nWARC/1.1\r\n" * 40_000
@@ -96,6 +97,20 @@ def test_the_as_of_join_equals_brute_force(resolved):
         assert found[name] == ((max(earlier)[1], "unvalidated") if earlier else (None, "no_response"))
 
 
+def test_a_much_visited_page_is_served_by_several_tasks_after_one_shuffle(spark, as_if_large):
+    copies = [response("hot", "hot.test/", 0, body=b"hot")] * 50
+    visits = [revisit("again", "hot.test/", 1)] * 200
+    others = [response("cold", "cold.test/", 0), revisit("once", "cold.test/", 1), revisit("lost", "lost.test/", 1)]
+    records = frame(spark, [(content,) for content in (*copies, *visits, *others)], "record binary")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        result = resolve_revisits(parse_records(records))
+        rows = result.select("record_id", "payload", F.spark_partition_id().alias("task")).collect()
+        # One shuffle for the revisits and one for the payloads.
+        assert len(re.findall(r"\(\d+\) Exchange", plan_of(result))) == 2
+    assert sorted(row[:2] for row in rows) == [*[("again", b"hot")] * 200, ("lost", None), ("once", b"page")]
+    assert len({row.task for row in rows if row.record_id == "again"}) > 2
+
+
 def test_canonical_urls(spark):
     expected = {
         "HTTP://user:pw@WWW.Example.test.:443": "example.test/",
