@@ -43,14 +43,21 @@ def map_texts(
 
 def map_chunks(docs: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
     """The rows that a function makes of each chunk of documents. A null text is passed as empty."""
+    return map_chunks_of("text", docs.withColumn("text", whole_text()), function, schema)
+
+
+def map_chunks_of(
+    column: str, docs: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
+) -> DataFrame:
+    """As ``map_chunks``, with the chunks measured by the bytes of a column that is never null."""
     ship_library(docs.sparkSession)
 
     def chunkwise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in runs_of_size(pc.binary_length(batch["text"]).to_numpy(), CHUNK_BYTES):
+            for rows in runs_of_size(pc.binary_length(batch[column]).to_numpy(), CHUNK_BYTES):
                 yield function(batch[rows])
 
-    return docs.withColumn("text", whole_text()).mapInArrow(chunkwise, schema)
+    return docs.mapInArrow(chunkwise, schema)
 
 
 def offsets_of(counts: np.ndarray) -> np.ndarray:
@@ -96,12 +103,18 @@ class Words(NamedTuple):
     counts: np.ndarray
 
 
-def split_words(texts: pa.Array) -> Words:
-    """The runs of characters between ASCII white space."""
+def flat_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The runs of characters between ASCII white space, one after another, and how many each text has."""
     trimmed = pc.ascii_trim_whitespace(texts)
     lists = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
-    encoded = lists.flatten().dictionary_encode()
-    return Words(encoded.indices.to_numpy(), encoded.dictionary, lists.value_lengths().fill_null(0).to_numpy())
+    return lists.flatten(), lists.value_lengths().fill_null(0).to_numpy()
+
+
+def split_words(texts: pa.Array) -> Words:
+    """The ``flat_words`` of some texts, with a code for each distinct one."""
+    words, counts = flat_words(texts)
+    encoded = words.dictionary_encode()
+    return Words(encoded.indices.to_numpy(), encoded.dictionary, counts)
 
 
 def window_hashes(words: Words, width: int, pad_short: bool = False) -> tuple[np.ndarray, np.ndarray]:

@@ -3,7 +3,8 @@
 Tokens are the words with A-Z lower-cased, then one end token. Every count covers all training
 documents. The vocabulary grows with the corpus and stays a table. The contexts are grown one length
 per pass, and only from sequences that make up ``min_share`` of all tokens, so there are at most
-``1 / min_share`` of each length and they can be broadcast.
+``1 / min_share`` of each length and they can be broadcast. These passes read the texts as stored
+symbols, so that words are split and looked up only once for all of them.
 """
 
 import math
@@ -15,10 +16,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epiloom.llm.batches import Words, lists_of, map_chunks, offsets_of, split_words
+from epiloom.llm.batches import bytes_of, flat_words, lists_of, map_chunks, map_chunks_of, offsets_of
 from epiloom.llm.frames import spread, stored
 from epiloom.llm.suffix_tree import ABSENT, END, PSEUDO_COUNT, SuffixTree, as_tokens
 
+_SYMBOL = np.dtype("<i4")
 _PARTLY_SCORED = (
     "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, gain double, mean_context double, "
     "rare array<string>"
@@ -52,8 +54,9 @@ def fit_suffix_tree(
     if not tokens:
         alphabet = pa.table({"word": [END], "count": [0]})
     tree = SuffixTree.root(alphabet["word"].combine_chunks(), alphabet["count"].to_numpy(), denominator)
+    symbols = stored(_as_symbols(texts, tree))
     for _ in range(max_context):
-        frequent = _candidate_counts(texts, tree).where(is_frequent).toArrow().sort_by("key")
+        frequent = _candidate_counts(symbols, tree).where(is_frequent).toArrow().sort_by("key")
         if not len(frequent):
             break
         tree = tree.deepened(frequent["key"].to_numpy(), frequent["count"].to_numpy(), math.log(tokens), prior)
@@ -94,31 +97,43 @@ def _summed(counts: DataFrame, key: str) -> DataFrame:
     return counts.groupBy(key).agg(F.sum("count").alias("count"))
 
 
-def _lowered_words(chunk: pa.RecordBatch) -> Words:
-    return split_words(pc.ascii_lower(chunk["text"]))
+def _lowered_words(chunk: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
+    return flat_words(pc.ascii_lower(chunk["text"]))
 
 
 def _count_words(chunk: pa.RecordBatch) -> pa.RecordBatch:
-    words = _lowered_words(chunk)
-    tokens = pa.concat_arrays([words.distinct, pa.array([END], words.distinct.type)])
-    return pa.record_batch({"word": tokens, "count": np.append(np.bincount(words.codes), len(chunk))})
+    words, counts = _lowered_words(chunk)[0].value_counts().flatten()
+    tokens = pa.concat_arrays([words, pa.array([END], words.type)])
+    return pa.record_batch({"word": tokens, "count": np.append(counts.to_numpy(), len(chunk))})
 
 
-def _candidate_counts(texts: DataFrame, tree: SuffixTree) -> DataFrame:
+def _as_symbols(texts: DataFrame, tree: SuffixTree) -> DataFrame:
+    """Each text's ``symbols``, as bytes, which Spark moves in one piece where it would walk an array."""
     shared = texts.sparkSession.sparkContext.broadcast(tree)
 
+    def encode(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        words, lengths = _lowered_words(chunk)
+        by_text = np.split(shared.value.symbols_of(words).astype(_SYMBOL), offsets_of(lengths)[1:-1])
+        return pa.record_batch({"symbols": [symbols.tobytes() for symbols in by_text]})
+
+    return map_chunks(texts, encode, "symbols binary")
+
+
+def _candidate_counts(symbols: DataFrame, tree: SuffixTree) -> DataFrame:
+    shared = symbols.sparkSession.sparkContext.broadcast(tree)
+
     def count(chunk: pa.RecordBatch) -> pa.RecordBatch:
-        words = _lowered_words(chunk)
-        candidates = shared.value.candidates(as_tokens(shared.value.symbols_of(words), words.counts))
+        data, offsets = bytes_of(chunk["symbols"].cast(pa.binary()))
+        candidates = shared.value.candidates(as_tokens(data.view(_SYMBOL), np.diff(offsets) // _SYMBOL.itemsize))
         return pa.record_batch(list(np.unique(candidates, return_counts=True)), ["key", "count"])
 
-    return _summed(map_chunks(texts, count, "key bigint, count bigint"), "key")
+    return _summed(map_chunks_of("symbols", symbols, count, "key bigint, count bigint"), "key")
 
 
 def _score_as_if_rare_unknown(chunk: pa.RecordBatch, tree: SuffixTree, denominator: float) -> pa.RecordBatch:
-    words = _lowered_words(chunk)
+    words, lengths = _lowered_words(chunk)
     symbols = tree.symbols_of(words)
-    tokens, is_rare = as_tokens(symbols, words.counts), symbols == ABSENT
+    tokens, is_rare = as_tokens(symbols, lengths), symbols == ABSENT
 
     def by_text(values: np.ndarray) -> np.ndarray:
         values[tokens.starts] = 0
@@ -126,8 +141,8 @@ def _score_as_if_rare_unknown(chunk: pa.RecordBatch, tree: SuffixTree, denominat
 
     counts = np.append(tree.levels[0].counts, 0)
     depths, gains = tree.gains(tokens)
-    n_tokens = words.counts.astype(np.int64) + 1
-    rare_counts = np.diff(offsets_of(is_rare)[offsets_of(words.counts)])
+    n_tokens = lengths.astype(np.int64) + 1
+    rare_counts = np.diff(offsets_of(is_rare)[offsets_of(lengths)])
     return pa.record_batch(
         {
             "doc_id": chunk["doc_id"],
@@ -136,6 +151,6 @@ def _score_as_if_rare_unknown(chunk: pa.RecordBatch, tree: SuffixTree, denominat
             "base_score": by_text(np.log10((counts + PSEUDO_COUNT) / denominator)[tokens.symbols]),
             "gain": by_text(np.log10(gains)),
             "mean_context": by_text(depths) / n_tokens,
-            "rare": lists_of(words.distinct.take(words.codes[is_rare]), rare_counts),
+            "rare": lists_of(words.filter(is_rare), rare_counts),
         }
     )

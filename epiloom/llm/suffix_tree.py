@@ -13,7 +13,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from epiloom.llm.batches import Words, offsets_of, ranges
+from epiloom.llm.batches import offsets_of, ranges
 
 # No word is empty, so this token can end every text. It is symbol 0, and also the context of a first word.
 END = ""
@@ -79,10 +79,9 @@ class SuffixTree:
         level = Level(pd.Index(keys), counts, suffixes, probabilities, retained, backoffs)
         return replace(self, levels=(*self.levels, level))
 
-    def symbols_of(self, words: Words) -> np.ndarray:
+    def symbols_of(self, words: pa.Array) -> np.ndarray:
         """Each word's place in the alphabet, or ``ABSENT``."""
-        places = pc.index_in(words.distinct.cast(self.alphabet.type), self.alphabet)
-        return places.fill_null(ABSENT).to_numpy()[words.codes]
+        return pc.index_in(words.cast(self.alphabet.type), self.alphabet).fill_null(ABSENT).to_numpy()
 
     def candidates(self, tokens: Tokens) -> np.ndarray:
         """The key of each sequence, one token longer than the tree's, whose two shorter parts are frequent."""
