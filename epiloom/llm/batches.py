@@ -41,20 +41,26 @@ def map_texts(
     return chunkwise(F.make_valid_utf8(whole_text()))
 
 
-def map_chunks(docs: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+def map_chunks(
+    docs: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, chunk_bytes: int = CHUNK_BYTES
+) -> DataFrame:
     """The rows that a function makes of each chunk of documents. A null text is passed as empty."""
-    return map_chunks_of("text", docs.withColumn("text", whole_text()), function, schema)
+    return map_chunks_of("text", docs.withColumn("text", whole_text()), function, schema, chunk_bytes)
 
 
 def map_chunks_of(
-    column: str, docs: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
+    column: str,
+    docs: DataFrame,
+    function: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: str,
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """As ``map_chunks``, with the chunks measured by the bytes of a column that is never null."""
     ship_library(docs.sparkSession)
 
     def chunkwise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in runs_of_size(pc.binary_length(batch[column]).to_numpy(), CHUNK_BYTES):
+            for rows in runs_of_size(pc.binary_length(batch[column]).to_numpy(), chunk_bytes):
                 yield function(batch[rows])
 
     return docs.mapInArrow(chunkwise, schema)

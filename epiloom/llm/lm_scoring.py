@@ -1,14 +1,14 @@
 """Training a probabilistic suffix tree on a corpus, and scoring documents with it.
 
 Tokens are the words with A-Z lower-cased, then one end token. Every count covers all training
-documents. The vocabulary grows with the corpus and stays a table. The contexts are grown one length
-per pass, and only from sequences that make up ``min_share`` of all tokens, so there are at most
-``1 / min_share`` of each length and they can be broadcast. These passes read the texts as stored
-symbols, so that words are split and looked up only once for all of them.
+documents. The contexts are grown one length per pass, from every sequence that occurs ``min_count``
+times, however large the corpus is. So the tree grows with the corpus and stays in tables. What is
+broadcast has a fixed bound and only saves shuffling: results do not depend on it.
 """
 
 import math
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -16,54 +16,61 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epiloom.llm.batches import bytes_of, flat_words, lists_of, map_chunks, map_chunks_of, offsets_of
+from epiloom.llm.batches import flat_words, lists_of, map_chunks
 from epiloom.llm.frames import spread, stored
-from epiloom.llm.suffix_tree import ABSENT, END, PSEUDO_COUNT, SuffixTree, as_tokens
+from epiloom.llm.sequences import END, Sieve, Tokens
+from epiloom.llm.suffix_tree import PSEUDO_COUNT, WEIGHTS, SuffixTree
 
-_SYMBOL = np.dtype("<i4")
+BROADCAST_SEQUENCES = 500_000
+SIEVE_BYTES = 32 * 2**20
+
+# Spelled out, the sequences take many times the memory of their text.
+_CHUNK_BYTES = 2 * 2**20
 _PARTLY_SCORED = (
-    "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, gain double, mean_context double, "
-    "rare array<string>"
+    "doc_id bigint, n_tokens bigint, known double, base double, gain double, deeper double, rare array<string>"
 )
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """The tree, the ``word`` and ``count`` of every training token, their sum, and the root's denominator."""
+    """The tree, its stored ``weights``, the number of training tokens, and the root's denominator."""
 
     tree: SuffixTree
-    vocabulary: DataFrame
+    weights: DataFrame
     train_tokens: int
     denominator: float
 
 
 def fit_suffix_tree(
-    docs: DataFrame, max_context: int = 3, min_share: float = 1e-6, min_count: int = 5, prior: float = 20.0
+    docs: DataFrame, max_context: int = 3, *, min_count: int = 5, prior: float = 20.0, sieve_bytes: int = SIEVE_BYTES
 ) -> SuffixTreeModel:
     """Learn contexts of up to ``max_context`` tokens from all texts; a null one is just its end token.
 
     The divergence test asks for ln(N) for each probability of a context, N being the number of
     tokens. ``prior`` is the weight, in observations, of a context's suffix in its smoothing.
     """
+    if prior <= 0:
+        raise ValueError("prior must be above 0")
     texts = spread(docs.select("text"))
     vocabulary = stored(_summed(map_chunks(texts, _count_words, "word string, count bigint"), "word"))
     tokens, distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     denominator = tokens + PSEUDO_COUNT * (distinct + 1)
-    is_frequent = F.col("count") >= max(min_count, min_share * tokens)
-    alphabet = vocabulary.where(is_frequent | (F.col("word") == END)).toArrow().sort_by("word")
-    if not tokens:
-        alphabet = pa.table({"word": [END], "count": [0]})
-    tree = SuffixTree.root(alphabet["word"].combine_chunks(), alphabet["count"].to_numpy(), denominator)
-    symbols = stored(_as_symbols(texts, tree))
-    for _ in range(max_context):
-        frequent = _candidate_counts(symbols, tree).where(is_frequent).toArrow().sort_by("key")
-        if not len(frequent):
+    tree = SuffixTree.root(vocabulary, min_count, denominator)
+    for length in range(2, max_context + 2):
+        shorter = Sieve.of(tree.levels[-1].sequences, sieve_bytes)
+        if not shorter.cells.any():
             break
-        tree = tree.deepened(frequent["key"].to_numpy(), frequent["count"].to_numpy(), math.log(tokens), prior)
-    return SuffixTreeModel(tree, vocabulary, tokens, denominator)
+        frequent = _candidate_counts(texts, length, shorter).where(F.col("count") >= min_count)
+        tree = tree.deepened(frequent, math.log(tokens), prior)
+    return SuffixTreeModel(tree, stored(tree.weights()), tokens, denominator)
 
 
-def score_documents(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
+def score_documents(
+    docs: DataFrame,
+    model: SuffixTreeModel,
+    broadcast_sequences: int = BROADCAST_SEQUENCES,
+    sieve_bytes: int = SIEVE_BYTES,
+) -> DataFrame:
     """One row per input row: doc_id, n_tokens, n_known, base_score, score and mean_context.
 
     ``score`` is the log10 probability of the whole text, each token predicted from its longest
@@ -71,25 +78,28 @@ def score_documents(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     ``n_known`` counts the tokens seen in training. A null text counts as empty, a null or repeated
     ``doc_id`` is passed through, and other columns are ignored. A model of no texts scores 0.
 
-    Texts are not shuffled: frequent words are scored in place, and only the rare ones are joined
-    with the vocabulary.
+    Texts are not shuffled: up to ``broadcast_sequences`` of the most frequent sequences are scored
+    in place, and all others are joined with the model's weights.
     """
-    tree, denominator = docs.sparkSession.sparkContext.broadcast(model.tree), model.denominator
+    head = _most_frequent(model.weights, broadcast_sequences)
+    depths = pc.count_substring(head["sequence"], " ")
+    heads = [head.filter(pc.equal(depths, depth)) for depth in range(len(model.tree.levels))]
+    shared = docs.sparkSession.sparkContext.broadcast((heads, Sieve.of(model.weights, sieve_bytes)))
     texts = spread(docs.select(F.col("doc_id").cast("bigint"), "text"))
-    partly = map_chunks(texts, lambda chunk: _score_as_if_rare_unknown(chunk, tree.value, denominator), _PARTLY_SCORED)
+    partly = map_chunks(texts, lambda chunk: _score_in_place(chunk, *shared.value), _PARTLY_SCORED, _CHUNK_BYTES)
     partly = stored(partly.withColumn("row", F.monotonically_increasing_id()))
-    rare = partly.select("row", F.explode("rare").alias("word")).join(model.vocabulary.hint("shuffle_hash"), "word")
-    known = rare.groupBy("row").agg(
-        F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") / PSEUDO_COUNT + 1)).alias("rare_score")
-    )
-    base_score = F.col("base_score") + F.zeroifnull("rare_score")
-    return partly.join(known, "row", "left").select(
+    rare = partly.select("row", F.explode("rare").alias("sequence"))
+    rare = rare.join(model.weights.hint("shuffle_hash"), "sequence")
+    joined = rare.groupBy("row").agg(*[F.sum(name).alias(f"rare_{name}") for name in WEIGHTS])
+    known, base, gain, deeper = (F.col(name) + F.zeroifnull(f"rare_{name}") for name in WEIGHTS)
+    base_score = base + F.col("n_tokens") * math.log10(PSEUDO_COUNT / model.denominator)
+    return partly.join(joined, "row", "left").select(
         "doc_id",
         "n_tokens",
-        (F.col("n_known") + F.zeroifnull("rare_known")).alias("n_known"),
+        known.cast("bigint").alias("n_known"),
         base_score.alias("base_score"),
-        (base_score + F.col("gain")).alias("score"),
-        "mean_context",
+        (base_score + gain).alias("score"),
+        (deeper / F.col("n_tokens")).alias("mean_context"),
     )
 
 
@@ -97,60 +107,53 @@ def _summed(counts: DataFrame, key: str) -> DataFrame:
     return counts.groupBy(key).agg(F.sum("count").alias("count"))
 
 
-def _lowered_words(chunk: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
-    return flat_words(pc.ascii_lower(chunk["text"]))
-
-
 def _count_words(chunk: pa.RecordBatch) -> pa.RecordBatch:
-    words, counts = _lowered_words(chunk)[0].value_counts().flatten()
+    words, counts = flat_words(pc.ascii_lower(chunk["text"]))[0].value_counts().flatten()
     tokens = pa.concat_arrays([words, pa.array([END], words.type)])
     return pa.record_batch({"word": tokens, "count": np.append(counts.to_numpy(), len(chunk))})
 
 
-def _as_symbols(texts: DataFrame, tree: SuffixTree) -> DataFrame:
-    """Each text's ``symbols``, as bytes, which Spark moves in one piece where it would walk an array."""
-    shared = texts.sparkSession.sparkContext.broadcast(tree)
-
-    def encode(chunk: pa.RecordBatch) -> pa.RecordBatch:
-        words, lengths = _lowered_words(chunk)
-        by_text = np.split(shared.value.symbols_of(words).astype(_SYMBOL), offsets_of(lengths)[1:-1])
-        return pa.record_batch({"symbols": [symbols.tobytes() for symbols in by_text]})
-
-    return map_chunks(texts, encode, "symbols binary")
-
-
-def _candidate_counts(symbols: DataFrame, tree: SuffixTree) -> DataFrame:
-    shared = symbols.sparkSession.sparkContext.broadcast(tree)
+def _candidate_counts(texts: DataFrame, length: int, shorter: Sieve) -> DataFrame:
+    """The counts of the sequences whose two shorter parts may be frequent; no other can be frequent itself."""
+    shared = texts.sparkSession.sparkContext.broadcast(shorter)
 
     def count(chunk: pa.RecordBatch) -> pa.RecordBatch:
-        data, offsets = bytes_of(chunk["symbols"].cast(pa.binary()))
-        candidates = shared.value.candidates(as_tokens(data.view(_SYMBOL), np.diff(offsets) // _SYMBOL.itemsize))
-        return pa.record_batch(list(np.unique(candidates, return_counts=True)), ["key", "count"])
-
-    return _summed(map_chunks_of("symbols", symbols, count, "key bigint, count bigint"), "key")
-
-
-def _score_as_if_rare_unknown(chunk: pa.RecordBatch, tree: SuffixTree, denominator: float) -> pa.RecordBatch:
-    words, lengths = _lowered_words(chunk)
-    symbols = tree.symbols_of(words)
-    tokens, is_rare = as_tokens(symbols, lengths), symbols == ABSENT
-
-    def by_text(values: np.ndarray) -> np.ndarray:
-        values[tokens.starts] = 0
-        return np.add.reduceat(values, tokens.starts)
-
-    counts = np.append(tree.levels[0].counts, 0)
-    depths, gains = tree.gains(tokens)
-    n_tokens = lengths.astype(np.int64) + 1
-    rare_counts = np.diff(offsets_of(is_rare)[offsets_of(lengths)])
+        tokens = Tokens(chunk["text"])
+        passes = shared.value.passes(tokens.hashes(length - 1))
+        starts = np.flatnonzero(passes & np.roll(passes, -1) & (tokens.left >= length))
+        return pa.record_batch(tokens.spelled(starts, length).value_counts().flatten(), ["sequence", "count"])
+
+    return _summed(map_chunks(texts, count, "sequence string, count bigint", _CHUNK_BYTES), "sequence")
+
+
+def _most_frequent(weights: DataFrame, limit: int) -> pa.Table:
+    """At most ``limit`` rows, taken in whole bands of like counts so that the table need not be sorted."""
+    band = F.floor(F.log(1.1, F.col("count")))
+    bands = sorted(weights.groupBy(band).count().collect(), reverse=True)
+    taken = [row[0] for row, rows in zip(bands, accumulate(row[1] for row in bands)) if rows <= limit]
+    return weights.where(band.isin(taken)).drop("count").toArrow().combine_chunks()
+
+
+def _score_in_place(chunk: pa.RecordBatch, heads: list[pa.Table], sieve: Sieve) -> pa.RecordBatch:
+    """Each text's sums of the weights in ``heads``, one for each length, and the ``rare`` sequences left to look up."""
+    tokens = Tokens(chunk["text"])
+    sums, rare, rare_owners = {name: np.zeros(len(chunk)) for name in WEIGHTS}, [], []
+    for length, head in enumerate(heads, 1):
+        # END alone has the weights of both the opening context and the closing token, so it is taken only once.
+        starts = np.flatnonzero(sieve.passes(tokens.hashes(length)) & (tokens.left >= max(length, 2)))
+        sequences, owners = tokens.spelled(starts, length), tokens.owners[starts]
+        rows = pc.index_in(sequences, head["sequence"].cast(sequences.type)).fill_null(-1).to_numpy()
+        for name in WEIGHTS:
+            sums[name] += np.bincount(owners, np.append(head[name], 0)[rows], len(chunk))
+        rare.append(sequences.filter(rows < 0))
+        rare_owners.append(owners[rows < 0])
+    owners = np.concatenate(rare_owners)
+    by_text = pa.concat_arrays(rare).take(np.argsort(owners, kind="stable"))
     return pa.record_batch(
         {
             "doc_id": chunk["doc_id"],
-            "n_tokens": n_tokens,
-            "n_known": by_text(np.sign(counts)[tokens.symbols]),
-            "base_score": by_text(np.log10((counts + PSEUDO_COUNT) / denominator)[tokens.symbols]),
-            "gain": by_text(np.log10(gains)),
-            "mean_context": by_text(depths) / n_tokens,
-            "rare": lists_of(words.filter(is_rare), rare_counts),
+            "n_tokens": tokens.n_words.astype(np.int64) + 1,
+            **sums,
+            "rare": lists_of(by_text, np.bincount(owners, minlength=len(chunk))),
         }
     )

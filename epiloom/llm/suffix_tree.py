@@ -1,131 +1,111 @@
-"""A probabilistic suffix tree over words (Ron, Singer and Tishby, 1996), held in flat arrays.
+"""A probabilistic suffix tree over words (Ron, Singer and Tishby, 1996), held in tables.
 
 The root predicts a word by its smoothed count. A longer context has its own probabilities for the
 words that often follow it, and shares the rest out as its suffix does. It is retained only if that
 diverges from its suffix's prediction by more than the extra probabilities cost to state.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from epiloom.llm.batches import offsets_of, ranges
+from epiloom.llm.frames import stored
+from epiloom.session import small_table
 
-# No word is empty, so this token can end every text. It is symbol 0, and also the context of a first word.
-END = ""
 # What the root adds to the count of every token, and of the one unknown token.
 PSEUDO_COUNT = 0.1
-ABSENT = -1
+WEIGHTS = ("known", "base", "gain", "deeper")
 
+_RETAINED = "context string, total bigint, backoff double, deeper int"
 
-class Level(NamedTuple):
-    """The frequent token sequences of one length; the last two fields are indexed by those one shorter."""
-
-    keys: pd.Index
-    counts: np.ndarray
-    suffixes: np.ndarray
-    probabilities: np.ndarray
-    retained: np.ndarray
-    backoffs: np.ndarray
 
+class Level(NamedTuple):
+    """The frequent token ``sequences`` of one length, and the ``retained`` contexts among those one shorter.
 
-class Tokens(NamedTuple):
-    """Texts as one array of symbols: for each an opening END at ``starts``, its words, and END."""
+    A sequence has its ``count``, and the ``probability`` of its last token by a context of ``depth`` tokens.
+    A context occurs ``total`` times, scales the probabilities of its rare followers by ``backoff``, and has
+    ``deeper`` more tokens than its longest retained suffix.
+    """
 
-    symbols: np.ndarray
-    starts: np.ndarray
+    sequences: DataFrame
+    retained: DataFrame
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """``alphabet`` lists the frequent tokens; level n holds the frequent sequences of n + 1 of them."""
+    """``vocabulary`` has every token's ``word`` and ``count``; level n holds the frequent sequences of n + 1."""
 
-    alphabet: pa.Array
+    vocabulary: DataFrame
     levels: tuple[Level, ...]
 
     @classmethod
-    def root(cls, alphabet: pa.Array, counts: np.ndarray, denominator: float) -> "SuffixTree":
+    def root(cls, vocabulary: DataFrame, min_count: int, denominator: float) -> "SuffixTree":
         """The tree without any context."""
-        nothing = np.zeros(0)
-        probabilities = (counts + PSEUDO_COUNT) / denominator
-        suffixes = np.zeros(len(counts), np.int64)
-        return cls(alphabet, (Level(pd.RangeIndex(len(counts)), counts, suffixes, probabilities, nothing, nothing),))
+        sequences = vocabulary.where(F.col("count") >= min_count).select(
+            F.col("word").alias("sequence"),
+            "count",
+            ((F.col("count") + PSEUDO_COUNT) / denominator).alias("probability"),
+            F.lit(0).alias("depth"),
+        )
+        return cls(vocabulary, (Level(sequences, small_table(vocabulary.sparkSession, [], _RETAINED)),))
 
-    def deepened(self, keys: np.ndarray, counts: np.ndarray, penalty: float, prior: float) -> "SuffixTree":
-        """The tree with contexts one token longer, given the frequent ones among ``candidates``.
+    def deepened(self, frequent: DataFrame, penalty: float, prior: float) -> "SuffixTree":
+        """The tree with contexts one token longer, given the ``count`` of each frequent ``sequence`` they begin.
 
         A context passes if its count times its Kullback-Leibler divergence from its suffix exceeds
         ``penalty`` for each of its frequent followers. Its probabilities are smoothed with ``prior``
         observations of its suffix's.
         """
-        shorter = self.levels[-1]
-        contexts, symbols = np.divmod(keys, len(self.alphabet))
-        suffixes = shorter.keys.get_indexer(shorter.suffixes[contexts] * len(self.alphabet) + symbols)
-        inherited, totals = shorter.probabilities[suffixes], shorter.counts[contexts]
-
-        def by_context(values: np.ndarray | None) -> np.ndarray:
-            return np.bincount(contexts, values, len(shorter.counts))
-
-        others, others_inherit = shorter.counts - by_context(counts), 1 - by_context(inherited)
-        divergence = by_context(counts * np.log(counts / (totals * inherited)))
-        divergence += others * np.log(np.maximum(others, 1) / (np.maximum(shorter.counts, 1) * others_inherit))
-        retained = divergence > penalty * np.maximum(by_context(None), 1)
-        probabilities = np.where(retained[contexts], (counts + prior * inherited) / (totals + prior), inherited)
-        backoffs = np.where(retained, (others / others_inherit + prior) / (shorter.counts + prior), 1.0)
-        level = Level(pd.Index(keys), counts, suffixes, probabilities, retained, backoffs)
-        return replace(self, levels=(*self.levels, level))
-
-    def symbols_of(self, words: pa.Array) -> np.ndarray:
-        """Each word's place in the alphabet, or ``ABSENT``."""
-        return pc.index_in(words.cast(self.alphabet.type), self.alphabet).fill_null(ABSENT).to_numpy()
-
-    def candidates(self, tokens: Tokens) -> np.ndarray:
-        """The key of each sequence, one token longer than the tree's, whose two shorter parts are frequent."""
-        sequences = tokens.symbols
-        for level in self.levels[1:]:
-            sequences = self._longer(sequences, tokens, level)
-        return self._extensions(sequences, tokens)[1]
-
-    def gains(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
-        """For each token, the length of its longest retained context, and how many times likelier than the
-        root that context makes it. For a rare token this does not depend on which one it is."""
-        sequences, root = tokens.symbols, self.levels[0].probabilities
-        depths, gains = np.zeros(len(sequences), np.int64), np.ones(len(sequences))
-        for depth, level in enumerate(self.levels[1:], 1):
-            contexts = _preceding(sequences, tokens)
-            sequences = self._longer(sequences, tokens, level)
-            places = np.flatnonzero((contexts != ABSENT) & level.retained[contexts])
-            depths[places] = depth
-            gains[places] *= level.backoffs[contexts[places]]
-            places = places[sequences[places] != ABSENT]
-            gains[places] = level.probabilities[sequences[places]] / root[tokens.symbols[places]]
-        return depths, gains
-
-    def _extensions(self, sequences: np.ndarray, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
-        contexts = _preceding(sequences, tokens)
-        places = np.flatnonzero((contexts != ABSENT) & (sequences != ABSENT))
-        return places, contexts[places].astype(np.int64) * len(self.alphabet) + tokens.symbols[places]
-
-    def _longer(self, sequences: np.ndarray, tokens: Tokens, level: Level) -> np.ndarray:
-        places, keys = self._extensions(sequences, tokens)
-        longer = np.full_like(sequences, ABSENT)
-        longer[places] = level.keys.get_indexer(keys)
-        return longer
-
-
-def as_tokens(symbols: np.ndarray, counts: np.ndarray) -> Tokens:
-    """Put END before and after the symbols of each text."""
-    offsets = offsets_of(counts + 2)
-    padded = np.zeros(offsets[-1], np.int32)
-    padded[ranges(offsets[:-1] + 1, counts)] = symbols
-    return Tokens(padded, offsets[:-1])
-
-
-def _preceding(sequences: np.ndarray, tokens: Tokens) -> np.ndarray:
-    contexts = np.roll(sequences, 1)
-    contexts[tokens.starts] = ABSENT
-    return contexts
+        shorter, depth = self.levels[-1].sequences, len(self.levels)
+        suffixes = shorter.select(F.col("sequence").alias("suffix"), F.col("probability").alias("inherited"), "depth")
+        followers = frequent.withColumn("suffix", F.substring_index("sequence", " ", -depth))
+        followers = stored(followers.join(suffixes.hint("shuffle_hash"), "suffix").drop("suffix"))
+        followers = followers.withColumn("context", F.substring_index("sequence", " ", depth))
+        retained = stored(_retained_contexts(followers, shorter, depth, penalty, prior))
+        own = (F.col("count") + prior * F.col("inherited")) / (F.col("total") + prior)
+        sequences = followers.join(retained, "context", "left").select(
+            "sequence",
+            "count",
+            F.coalesce(own, "inherited").alias("probability"),
+            (F.col("depth") + F.zeroifnull("deeper")).alias("depth"),
+            F.log10(own / (F.col("inherited") * F.col("backoff"))).alias("gain"),
+        )
+        return SuffixTree(self.vocabulary, (*self.levels, Level(stored(sequences), retained)))
+
+    def weights(self) -> DataFrame:
+        """Each ``sequence`` that bears on a score, its ``count``, and the ``WEIGHTS`` that every occurrence adds.
+
+        A token is ``known`` and adds ``base`` to the log10 probability of an unknown one. A retained context
+        adds its backoff as ``gain``, and each of its frequent followers the step from there to its own
+        probability. Over a token's contexts, ``gain`` thus adds up to the prediction of the longest retained
+        one, and ``deeper`` to its length.
+        """
+        base = F.log10(F.col("count") / PSEUDO_COUNT + 1).alias("base")
+        parts = [self.vocabulary.select(F.col("word").alias("sequence"), "count", F.lit(1).alias("known"), base)]
+        as_context = ["context AS sequence", "total AS count", "log10(backoff) AS gain", "deeper"]
+        parts += [level.retained.selectExpr(as_context) for level in self.levels]
+        parts += [level.sequences.select("sequence", "count", "gain").dropna() for level in self.levels[1:]]
+        rows = reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), parts)
+        sums = [F.zeroifnull(F.sum(name)).alias(name) for name in WEIGHTS]
+        return rows.groupBy("sequence").agg(F.max("count").alias("count"), *sums)
+
+
+def _retained_contexts(followers: DataFrame, shorter: DataFrame, depth: int, penalty: float, prior: float) -> DataFrame:
+    count, total = F.col("count"), F.col("total")
+    contexts = followers.groupBy("context").agg(
+        F.count("*").alias("followers"),
+        F.sum(count).alias("followed"),
+        F.sum(count * F.log(count / F.col("inherited"))).alias("surprise"),
+        (1 - F.sum("inherited")).alias("others_inherit"),
+        (depth - F.max("depth")).alias("deeper"),
+    )
+    totals = shorter.select(F.col("sequence").alias("context"), count.alias("total"))
+    others = total - F.col("followed")
+    others_scaled = F.when(others > 0, others / F.col("others_inherit"))
+    divergence = F.col("surprise") + F.zeroifnull(others * F.log(others_scaled)) - total * F.log(total)
+    backoff = (F.zeroifnull(others_scaled) + prior) / (total + prior)
+    passed = contexts.hint("shuffle_hash").join(totals, "context").where(divergence > penalty * F.col("followers"))
+    return passed.select("context", "total", backoff.alias("backoff"), "deeper")

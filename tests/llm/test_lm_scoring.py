@@ -63,11 +63,32 @@ def test_scores_equal_a_plain_tree_whose_distributions_sum_to_one(spark, as_if_l
     assert usual.score > unusual.score + 1 and usual.mean_context > 1
 
 
+def test_a_phrase_keeps_its_contexts_among_millions_of_other_tokens(spark):
+    phrase = "quiet harbour lights"
+    model = fit_suffix_tree(documents(spark, [*["x " * 100_000] * 60, *[phrase] * 5]))
+    found = score_documents(documents(spark, [phrase]), model).first()
+    assert model.train_tokens > 6_000_000
+    assert found.mean_context == 1
+    assert found.score == pytest.approx(math.log10(5 / (65 + 20) * (5 / (5 + 20)) ** 3), abs=1e-4)
+
+
+def test_scores_do_not_depend_on_what_is_broadcast(spark, as_if_large):
+    training = documents(spark, [phrased(seed) for seed in range(200)])
+    docs = documents(spark, [*(phrased(seed) for seed in range(190, 220)), *ODD_TEXTS])
+    expected = by_id(score_documents(docs, fit_suffix_tree(training)))
+    unsieved = fit_suffix_tree(training, sieve_bytes=8)
+    for broadcast_sequences, sieve_bytes in [(0, 8), (30, 256)]:
+        found = by_id(score_documents(docs, unsieved, broadcast_sequences, sieve_bytes))
+        assert {key: tuple(row) for key, row in found.items()} == {
+            key: pytest.approx(tuple(row), rel=1e-9) for key, row in expected.items()
+        }
+
+
 def test_independent_words_retain_no_context(spark):
     chance = random.Random(1)
     texts = " ".join(chance.choices([*"abcdefghij", "\n"], k=30_000)).split("\n")
     tree = fit_suffix_tree(documents(spark, texts), max_context=2).tree
-    assert len(tree.levels) == 3 and not any(level.retained.any() for level in tree.levels)
+    assert len(tree.levels) == 3 and all(level.retained.isEmpty() for level in tree.levels)
 
 
 def test_empty_tables_and_repeated_rows(spark):
