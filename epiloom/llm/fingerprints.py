@@ -8,7 +8,7 @@ long one contains can be read from the two sketches. Built-in functions only.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epiloom.llm.frames import let, spread, stored, whole_text, with_fields, words_of
+from epiloom.llm.frames import WORD, let, spread, stored, whole_text, with_fields, words_of
 
 SHINGLE_WORDS = 5
 FRACTION = 1 / 8
@@ -33,6 +33,14 @@ def sketch(text: Column, shingle_words: int = SHINGLE_WORDS, fraction: float = F
     return let(F.transform(words_of(text), lambda word: F.xxhash64(word)), retained)
 
 
+def fingerprint(text: Column, sketched: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
+    """A text's sketch, or the hashes of all its shingles if that is empty; only a text without words has none.
+
+    A sketch is empty only where a text has few distinct shingles. ``downsample`` gives the sketch back.
+    """
+    return F.when(F.size(sketched) > 0, sketched).otherwise(sketch(text, shingle_words, fraction=1))
+
+
 def downsample(hashes: Column, fraction: float) -> Column:
     """The sketch that the same text has at a smaller fraction."""
     if not 0 < fraction <= 1:
@@ -52,11 +60,30 @@ def containment(part: Column, whole: Column) -> Column:
 
 
 def likeness(first: Column, second: Column) -> Column:
-    """The containment of the smaller sketch in the larger; 1 if both are empty and 0 if one is."""
+    """The containment of the smaller sketch in the larger; 1 if both are empty and 0 if one is.
+
+    An empty sketch says nothing about its text, so texts are compared by ``text_likeness``.
+    """
     shared = F.try_divide(F.size(F.array_intersect(first, second)), F.least(F.size(first), F.size(second)))
     return F.coalesce(shared, (first == second).cast("double"))
 
 
+def text_likeness(
+    first: Column, second: Column, first_sketch: Column, second_sketch: Column, shingle_words: int = SHINGLE_WORDS
+) -> Column:
+    """The ``likeness`` of two texts: estimated from their sketches, or exact on all shingles if one is empty.
+
+    A text without words is like an equal text only; null counts as empty.
+    """
+    first, second = (F.coalesce(text, F.lit("")) for text in (first, second))
+    in_full = F.array(*[sketch(text, shingle_words, fraction=1) for text in (first, second)])
+    return (
+        F.when((F.size(first_sketch) > 0) & (F.size(second_sketch) > 0), likeness(first_sketch, second_sketch))
+        .when(first.rlike(WORD) & second.rlike(WORD), let(in_full, lambda both: likeness(both[0], both[1])))
+        .otherwise((first == second).cast("double"))
+    )
+
+
 def as_text(hashes: Column) -> Column:
     """A sketch as hexadecimal numbers joined by commas."""
     return F.lower(F.array_join(F.transform(hashes, lambda value: F.hex(value)), ","))

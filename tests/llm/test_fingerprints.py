@@ -42,6 +42,15 @@ def test_empty_sketches_are_like_each_other_only(spark):
     assert found.collect() == [(1.0, None), (0.0, None), (1.0, 1.0)]
 
 
+def test_texts_with_empty_sketches_are_compared_on_all_shingles(spark):
+    texts = [("a b c", "d e f"), ("a b c", "a b c"), ("a b c d e f", "a b c d e g"), ("", " "), (None, ""), ("", "a")]
+    pairs = frame(spark, texts, "a string, b string")
+    first, second = sketch(pairs.a, fraction=1e-9), sketch(pairs.b, fraction=1e-9)
+    columns = [fingerprints.text_likeness(pairs.a, pairs.b, first, second), fingerprints.fingerprint(pairs.a, first)]
+    found = [(alike, len(hashes)) for alike, hashes in pairs.select(columns).collect()]
+    assert found == [(0.0, 1), (1.0, 1), (0.5, 2), (0.0, 0), (1.0, 0), (0.0, 0)]
+
+
 def test_documents_are_held_against_a_merged_collection(spark):
     collection = fingerprints.merge_all(with_sketches(documents(spark, [prose(1, 2000), prose(2, 2000)] * 2)))
     texts = [prose(1, 500), f"{prose(2, 1000)} {prose(3, 1000)}", prose(4, 500), None]
