@@ -51,7 +51,7 @@ def test_no_segmentation_is_cheaper():
 def test_spans_count_code_points_and_are_ordered_by_start_then_kind(spark):
     text = f'\U0001f600 Token = "{HEX}" AKIA{"Z7" * 8} AKIA{"Z" * 15} {HEX[:23]} secret:abcde ſecret=abcdefgh'
     (row,) = scan_secrets(documents(spark, [text])).collect()
-    expected = [("assign", 11, 35), ("hex", 11, 35), ("credential", 11, 35), ("access", 37, 57)]
+    expected = [("assign", 2, 35), ("hex", 11, 35), ("credential", 11, 35), ("access", 37, 57)]
     assert [secret[:3] for secret in row.secrets] == expected
 
 
@@ -88,3 +88,12 @@ def test_the_query_counts_like_sql_without_a_shuffle(spark, corpus_dir):
     for row in result.collect():
         base = ",".join(span for span in row.spans.split(",") if not span.startswith("credential"))
         assert row.base_sha256 == hashlib.sha256(base.encode()).hexdigest()
+
+
+def test_an_assignment_is_reported_with_its_name_and_redacted_without(spark, tmp_path):
+    docs = documents(spark, [f"é API_KEY': '{HEX}'", f"AKIA{'Z7' * 8}TOKEN=aaaaaa", "token=short"])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found, redacted = by_id(queries.secret_spans(spark, str(tmp_path))), by_id(redact_secrets(docs))
+    spans = ["assign:2:37,hex:13:37", "access:0:25,assign:20:32", ""]
+    assert [found[n].base_sha256 for n in range(3)] == [hashlib.sha256(text.encode()).hexdigest() for text in spans]
+    assert [redacted[n].text for n in range(3)] == ["é API_KEY': '[REDACTED]'", "[REDACTED]=[REDACTED]", "token=short"]
