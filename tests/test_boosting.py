@@ -9,6 +9,7 @@ from pyspark.ml.linalg import Vectors
 
 from epiloom.ml import boosting, trees
 from epiloom.ml.settings import PRODUCTION, BoostingSettings
+from tests.support import frame, plan_of
 
 UNSAMPLED = {"row_sample": 1.0, "feature_sample": 1.0}
 
@@ -80,6 +81,14 @@ def test_rare_indicators_are_learned(spark):
     assert model.features == list(indicators)
 
 
+def test_a_bin_holds_its_upper_edge_and_is_found_without_a_pass_over_all_edges(spark):
+    rows = frame(spark, [(value,) for value in (-1.0, -0.0, 0.25, 0.5, 0.75, 2.0, None)], "a double")
+    slots = [boosting._Slot("a", "a", 0.6, False, [0.0, 0.5, 1.0]), boosting._Slot("a", "a", None, True)]
+    binned = rows.select(boosting._bins(spark, slots))
+    assert [bins for (bins,) in binned.collect()] == [[0, 0], [0, 0], [1, 0], [1, 0], [2, 0], [3, 0], [2, 1]]
+    assert "lambdafunction" not in plan_of(binned)
+
+
 @pytest.mark.parametrize("count", [0, 1, 7])
 def test_too_few_rows_to_split_give_the_mean(spark, count):
     data = examples(count, seed=6)
