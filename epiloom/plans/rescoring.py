@@ -1,6 +1,6 @@
 """Scores and late reports: bringing stored scores up to date, and recovering those of past days."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from epiloom.ml.trees import TreeEnsemble
 from epiloom.operators.columns import typed
 from epiloom.operators.features import LOOKBACK, case_mean
 from epiloom.operators.panel import DAY_KEY, LOAD_ORDER, reports, text_reports
-from epiloom.operators.ranking import first_per_key
+from epiloom.operators.ranking import first_per_key, latest_per_key
 from epiloom.operators.series import REPORT_ORDER, over_series
 from epiloom.operators.skew import lookup_join
 from epiloom.plans.scoring import coded_locations, score_reports
@@ -41,7 +41,8 @@ def refresh_scores(observations: DataFrame, location_info: DataFrame, trees: Tre
         current = current.selectExpr("*", "string(NULL) AS old_window", "double(NULL) AS old_score")
     action = F.when(F.isnull("old_window"), "inserted").otherwise("rescored").alias("action")
     stale = materialize(current.select("obs_id", "window", CASE_MEAN, action, "old_score"))
-    scored = _scored(observations, stale.select("obs_id", "window", CASE_MEAN), locations, trees)
+    chosen = broadcast_if_small(stale.select("obs_id", "window", CASE_MEAN))
+    scored = _scored(text_reports(observations).join(chosen, "obs_id"), locations, trees)
     scores.upsert(scored.select("obs_id", *DAY_KEY, "window", CASE_MEAN, "score"), ["obs_id"])
     return stale.select("obs_id", "action", "old_score")
 
@@ -72,20 +73,34 @@ def scores_as_known(
         by_then = F.filter("reports", lambda report: report["known_from"] <= run_date)
         return F.struct(run_date.alias("run_date"), F.slice(by_then, 1, LOOKBACK + 1).alias("window"))
 
-    days = by_location.select(F.inline(F.transform("run_dates", window_on)))
+    days = by_location.select("location", F.inline(F.transform("run_dates", window_on)))
     cases = F.array_compact(F.reverse("window.new_cases"))
     mean = F.try_divide(F.aggregate(cases, F.lit(0.0), lambda total, value: total + value), F.size(cases))
-    states = days.groupBy(F.col("window")[0]["obs_id"].alias("obs_id"), mean.alias(CASE_MEAN))
-    states = materialize(states.agg(F.collect_list("run_date").alias("run_dates")))
-    scored = _scored(observations, states, materialize(coded_locations(location_info, trees)), trees)
-    final = reports(observations, ["new_cases"], ids=LOAD_ORDER, newest_only=True)
-    actuals = final.select("location", F.date_sub("date", 1).alias("date"), F.col("new_cases").alias("actual"))
-    return scored.join(actuals, list(DAY_KEY), "left").select(
+    newest = [F.col("window")[0][name].alias(name) for name in REPORT_ORDER]
+    states = days.groupBy("location", *newest, mean.alias(CASE_MEAN))
+    states = materialize(states.agg(F.collect_list("run_date").alias("run_dates")).drop("location"))
+    rows = _chosen_reports(observations, states, first, last)
+    scored = _scored(rows, materialize(coded_locations(location_info, trees)), trees)
+    following = reports(observations, ["new_cases"], before=last + timedelta(days=2), ids=LOAD_ORDER)
+    final = latest_per_key(following.withColumn("date", F.date_sub("date", 1)), DAY_KEY, LOAD_ORDER)
+    actuals = final.select(*DAY_KEY, F.col("new_cases").alias("actual"))
+    return scored.hint("shuffle_hash").join(actuals, list(DAY_KEY), "left").select(
         F.explode("run_dates").alias("run_date"), "location", "obs_id", "date", CASE_MEAN, "score", "actual"
     )
 
 
-def _scored(observations: DataFrame, chosen: DataFrame, locations: DataFrame, trees: TreeEnsemble) -> DataFrame:
-    """The stored rows that ``chosen`` names, with its columns, scored with its case mean."""
-    rows = text_reports(observations).join(broadcast_if_small(chosen), "obs_id")
+def _chosen_reports(observations: DataFrame, chosen: DataFrame, first: date, last: date) -> DataFrame:
+    """The stored rows up to ``last`` that ``chosen`` names by obs_id and date, with its columns.
+
+    Few rows from before ``first`` are chosen, however long the history is, so they are picked in the
+    scan. Hashing the narrow side spares sorting the wide rows.
+    """
+    older = broadcast_if_small(materialize(chosen.where(F.col("date") < first).select("obs_id")))
+    history = text_reports(observations, before=first).join(older, "obs_id", "left_semi")
+    rows = text_reports(observations, since=first, before=last + timedelta(days=1)).unionByName(history)
+    return rows.join(chosen.drop("date").hint("shuffle_hash"), "obs_id")
+
+
+def _scored(rows: DataFrame, locations: DataFrame, trees: TreeEnsemble) -> DataFrame:
+    """Stored rows that have their case mean, typed and scored."""
     return score_reports(lookup_join(typed(spread_if_small(rows, "obs_id")), locations, "location"), trees)

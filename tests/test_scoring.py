@@ -1,7 +1,7 @@
 """What the scoring jobs leave in the score table."""
 
 import json
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
@@ -10,8 +10,9 @@ from epiloom.plans.store import Store
 from epiloom.queries.common import saved_trees, stored_tables
 from epiloom.schema import DECLARED_COLUMNS, SCORING_END
 from epiloom.sources.inputs import read_input
+from epiloom.sources.sizes import SMALL_INPUT_BYTES
 from epiloom.sources.table import Table
-from tests.support import assert_same_rows, files_in, run_sql, sql_of, stopping_at
+from tests.support import assert_same_rows, files_in, frame, run_sql, session_settings, sql_of, stopping_at
 
 
 @pytest.fixture
@@ -75,3 +76,29 @@ def test_a_stopped_refresh_is_made_up_and_a_repeated_one_scores_nothing(spark, i
     assert {row.action for row in refreshed} == {"inserted", "rescored"} and len(refreshed) < scores.read().count()
     folders = scores.folders()
     assert rescoring.refresh_scores(*inputs, scores).isEmpty() and scores.folders() == folders
+
+
+def wide_rows_shuffled(node) -> int:
+    """The rows with all their measures that went through the shuffles of an executed plan."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return wide_rows_shuffled(node.executedPlan())
+    if node.nodeName().endswith("QueryStage"):
+        return wide_rows_shuffled(node.plan())
+    is_wide = node.nodeName() == "Exchange" and "total_cases" in node.output().toString()
+    own = node.metrics().apply("shuffleRecordsWritten").value() if is_wide else 0
+    return own + sum(wide_rows_shuffled(node.children().apply(place)) for place in range(node.children().size()))
+
+
+def test_scores_of_past_days_do_not_shuffle_the_whole_history(spark, inputs):
+    first, last = date(2022, 4, 1), date(2022, 11, 7)
+    days = [first + timedelta(days=offset) for offset in range(-801, 300)]
+    reports = [{"obs_id": n, "location": "A", "date": str(day), "new_cases": str(n)} for n, day in enumerate(days)]
+    facts = frame(spark, reports, "observations").drop("loaded_at")
+    facts = facts.selectExpr("*", "cast(date AS timestamp_ntz) AS loaded_at")
+    locations = frame(spark, [{"info_id": 1, "location": "A", "continent": "B"}], "location_info")
+    with session_settings(spark, {SMALL_INPUT_BYTES: "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = rescoring.scores_as_known(facts, locations, inputs[-1], first, last)
+        found = sorted((row.run_date, row.obs_id, row.new_cases_avg_3g, row.actual) for row in result.collect())
+    newest = {first + timedelta(days=offset): offset + 801 for offset in range((last - first).days + 1)}
+    assert found == [(day, number, number - 1, number + 1) for day, number in newest.items()]
+    assert 0 < wide_rows_shuffled(result._jdf.queryExecution().executedPlan()) <= 2 * len(set(newest.values()))
