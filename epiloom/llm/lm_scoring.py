@@ -8,6 +8,7 @@ broadcast has a fixed bound and only saves shuffling: results do not depend on i
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 from itertools import accumulate
 
 import numpy as np
@@ -18,16 +19,24 @@ from pyspark.sql import functions as F
 
 from epiloom.llm.batches import flat_words, lists_of, map_chunks
 from epiloom.llm.frames import spread, stored
-from epiloom.llm.sequences import END, Sieve, Tokens
+from epiloom.llm.sequences import END, PAGES, Sieve, Tokens, Trie, frequent_in
 from epiloom.llm.suffix_tree import PSEUDO_COUNT, WEIGHTS, SuffixTree
+from epiloom.sources.sizes import shuffle_partitions
 
 BROADCAST_SEQUENCES = 500_000
 SIEVE_BYTES = 32 * 2**20
 
 # Spelled out, the sequences take many times the memory of their text.
 _CHUNK_BYTES = 2 * 2**20
-_PARTLY_SCORED = (
-    "doc_id bigint, n_tokens bigint, known double, base double, gain double, deeper double, rare array<string>"
+# Sequences are added up in buckets of about this many at most, which suits the processor's caches.
+_BUCKET_TOKENS = 100_000
+_BUCKETS_PER_PARTITION = 4
+# The rare sequences are joined in shares, by their length in bytes. Only one share's shuffles are on disk at a time.
+_SHARES = ("rare0", "rare1", "rare2")
+_PARTLY_SCORED = ", ".join(
+    ["doc_id bigint", "n_tokens bigint"]
+    + [f"{name} double" for name in WEIGHTS]
+    + [f"{name} array<string>" for name in _SHARES]
 )
 
 
@@ -56,11 +65,12 @@ def fit_suffix_tree(
     tokens, distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     denominator = tokens + PSEUDO_COUNT * (distinct + 1)
     tree = SuffixTree.root(vocabulary, min_count, denominator)
+    buckets = max(math.ceil(tokens / _BUCKET_TOKENS), _BUCKETS_PER_PARTITION * shuffle_partitions(texts))
     for length in range(2, max_context + 2):
         shorter = Sieve.of(tree.levels[-1].sequences, sieve_bytes)
         if not shorter.cells.any():
             break
-        frequent = _candidate_counts(texts, length, shorter).where(F.col("count") >= min_count)
+        frequent = _frequent_sequences(texts, length, shorter, min_count, buckets)
         tree = tree.deepened(frequent, math.log(tokens), prior)
     return SuffixTreeModel(tree, stored(tree.weights()), tokens, denominator)
 
@@ -82,14 +92,14 @@ def score_documents(
     in place, and all others are joined with the model's weights.
     """
     head = _most_frequent(model.weights, broadcast_sequences)
-    depths = pc.count_substring(head["sequence"], " ")
-    heads = [head.filter(pc.equal(depths, depth)) for depth in range(len(model.tree.levels))]
-    shared = docs.sparkSession.sparkContext.broadcast((heads, Sieve.of(model.weights, sieve_bytes)))
+    trie = Trie(head["sequence"].combine_chunks(), len(model.tree.levels))
+    weights = {name: head[name].to_numpy().astype(float) for name in WEIGHTS}
+    shared = docs.sparkSession.sparkContext.broadcast((trie, weights, Sieve.of(model.weights, sieve_bytes)))
     texts = spread(docs.select(F.col("doc_id").cast("bigint"), "text"))
     partly = map_chunks(texts, lambda chunk: _score_in_place(chunk, *shared.value), _PARTLY_SCORED, _CHUNK_BYTES)
     partly = stored(partly.withColumn("row", F.monotonically_increasing_id()))
-    rare = partly.select("row", F.explode("rare").alias("sequence"))
-    rare = rare.join(model.weights.hint("shuffle_hash"), "sequence")
+    shares = [stored(_rare_sums(partly, model.weights, share)) for share in range(len(_SHARES))]
+    rare = reduce(lambda first, second: first.unionByName(second), shares)
     joined = rare.groupBy("row").agg(*[F.sum(name).alias(f"rare_{name}") for name in WEIGHTS])
     known, base, gain, deeper = (F.col(name) + F.zeroifnull(f"rare_{name}") for name in WEIGHTS)
     base_score = base + F.col("n_tokens") * math.log10(PSEUDO_COUNT / model.denominator)
@@ -113,17 +123,29 @@ def _count_words(chunk: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({"word": tokens, "count": np.append(counts.to_numpy(), len(chunk))})
 
 
-def _candidate_counts(texts: DataFrame, length: int, shorter: Sieve) -> DataFrame:
-    """The counts of the sequences whose two shorter parts may be frequent; no other can be frequent itself."""
+def _frequent_sequences(texts: DataFrame, length: int, shorter: Sieve, min_count: int, buckets: int) -> DataFrame:
+    """The sequences that occur ``min_count`` times, with their counts. Both their shorter parts must do so too."""
     shared = texts.sparkSession.sparkContext.broadcast(shorter)
 
     def count(chunk: pa.RecordBatch) -> pa.RecordBatch:
         tokens = Tokens(chunk["text"])
         passes = shared.value.passes(tokens.hashes(length - 1))
         starts = np.flatnonzero(passes & np.roll(passes, -1) & (tokens.left >= length))
-        return pa.record_batch(tokens.spelled(starts, length).value_counts().flatten(), ["sequence", "count"])
+        return tokens.pages(starts, length, buckets)
 
-    return _summed(map_chunks(texts, count, "sequence string, count bigint", _CHUNK_BYTES), "sequence")
+    def add_up(pages: pa.Table) -> pa.Table:
+        return frequent_in(pages, min_count)
+
+    by_bucket = map_chunks(texts, count, PAGES, _CHUNK_BYTES).groupBy("bucket")
+    return by_bucket.applyInArrow(add_up, "sequence string, count bigint")
+
+
+def _rare_sums(partly: DataFrame, weights: DataFrame, share: int) -> DataFrame:
+    """Each ``row``'s sums of the weights of one share of its rare sequences."""
+    rare = partly.select("row", F.explode(_SHARES[share]).alias("sequence"))
+    weights = weights.where(F.octet_length("sequence") % len(_SHARES) == share)
+    by_row = rare.join(weights.hint("shuffle_hash"), "sequence").groupBy("row")
+    return by_row.agg(*[F.sum(name).alias(name) for name in WEIGHTS])
 
 
 def _most_frequent(weights: DataFrame, limit: int) -> pa.Table:
@@ -134,26 +156,24 @@ def _most_frequent(weights: DataFrame, limit: int) -> pa.Table:
     return weights.where(band.isin(taken)).drop("count").toArrow().combine_chunks()
 
 
-def _score_in_place(chunk: pa.RecordBatch, heads: list[pa.Table], sieve: Sieve) -> pa.RecordBatch:
-    """Each text's sums of the weights in ``heads``, one for each length, and the ``rare`` sequences left to look up."""
+def _score_in_place(chunk: pa.RecordBatch, head: Trie, weights: dict[str, np.ndarray], sieve: Sieve) -> pa.RecordBatch:
+    """Each text's sums of the ``weights`` of the sequences in ``head``, and the rare sequences left to look up."""
     tokens = Tokens(chunk["text"])
     sums, rare, rare_owners = {name: np.zeros(len(chunk)) for name in WEIGHTS}, [], []
-    for length, head in enumerate(heads, 1):
+    for length, rows in enumerate(head.rows(tokens), 1):
         # END alone has the weights of both the opening context and the closing token, so it is taken only once.
-        starts = np.flatnonzero(sieve.passes(tokens.hashes(length)) & (tokens.left >= max(length, 2)))
-        sequences, owners = tokens.spelled(starts, length), tokens.owners[starts]
-        rows = pc.index_in(sequences, head["sequence"].cast(sequences.type)).fill_null(-1).to_numpy()
+        fits = tokens.left >= max(length, 2)
+        found, others = np.flatnonzero(fits & (rows >= 0)), np.flatnonzero(fits & (rows < 0))
+        owners, rows = tokens.owners[found], rows[found]
         for name in WEIGHTS:
-            sums[name] += np.bincount(owners, np.append(head[name], 0)[rows], len(chunk))
-        rare.append(sequences.filter(rows < 0))
-        rare_owners.append(owners[rows < 0])
-    owners = np.concatenate(rare_owners)
-    by_text = pa.concat_arrays(rare).take(np.argsort(owners, kind="stable"))
-    return pa.record_batch(
-        {
-            "doc_id": chunk["doc_id"],
-            "n_tokens": tokens.n_words.astype(np.int64) + 1,
-            **sums,
-            "rare": lists_of(by_text, np.bincount(owners, minlength=len(chunk))),
-        }
-    )
+            sums[name] += np.bincount(owners, weights[name][rows], len(chunk))
+        starts = others[sieve.passes(tokens.hashes(length)[others])]
+        rare.append(tokens.spelled(starts, length))
+        rare_owners.append(tokens.owners[starts])
+    sequences, owners = pa.concat_arrays(rare), np.concatenate(rare_owners)
+    by_text, shares = np.argsort(owners, kind="stable"), {}
+    share_of = pc.binary_length(sequences).to_numpy()[by_text] % len(_SHARES)
+    for share, name in enumerate(_SHARES):
+        taken = by_text[share_of == share]
+        shares[name] = lists_of(sequences.take(taken), np.bincount(owners[taken], minlength=len(chunk)))
+    return pa.record_batch({"doc_id": chunk["doc_id"], "n_tokens": tokens.n_words.astype(np.int64) + 1} | sums | shares)

@@ -1,24 +1,29 @@
 """Runs of consecutive tokens, and a filter that spares spelling out and shuffling most that a table lacks.
 
-A sequence is identified by its spelling, the tokens joined by spaces. Hashes serve only the filter.
+A sequence is identified by its spelling, the tokens joined by spaces. Hashes only filter and route.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epiloom.llm.batches import map_chunks_of, offsets_of, owners_of, ranges, split_words
+from epiloom.llm.batches import bytes_of, lists_of, map_chunks_of, offsets_of, owners_of, ranges, split_words
 
 # No word is empty, so this token can end every text. It is also the context of a first word.
 END = ""
+# Many sequences in one row, each a line with a 32-bit count. That is far cheaper to shuffle than a row for each.
+PAGES = "bucket int, sequences string, counts binary"
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SEQUENCES_PER_CELL = 3
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 class Tokens:
@@ -47,6 +52,64 @@ class Tokens:
         tokens = [self._distinct.take(self._codes[starts + place]) for place in range(length)]
         return pc.binary_join_element_wise(*tokens, pa.scalar(" ", self._distinct.type))
 
+    def numbers_in(self, vocabulary: pa.Array) -> np.ndarray:
+        """For each place, where its token stands in a vocabulary; the vocabulary's size if it does not."""
+        numbers = pc.index_in(self._distinct, vocabulary.cast(self._distinct.type))
+        return numbers.fill_null(len(vocabulary)).to_numpy()[self._codes]
+
+    def pages(self, starts: np.ndarray, length: int, buckets: int) -> pa.RecordBatch:
+        """The sequences that start at some places, counted, as ``PAGES``. Equal ones always get the same bucket."""
+        hashes = self.hashes(length)[starts]
+        # Sorting by hash brings buckets together, and equal sequences; a collision only splits a count in parts.
+        keys = np.sort(hashes & ~_FIRST_BYTES[4] | starts.astype(np.uint64))
+        starts = (keys & _FIRST_BYTES[4]).astype(np.int64)
+        differs = [np.diff(self._codes[starts + place], prepend=-1) != 0 for place in range(length)]
+        firsts = np.flatnonzero(np.any(differs, axis=0))
+        filled, sizes = np.unique(_cells(keys[firsts], buckets), return_counts=True)
+        lines = pc.binary_join(lists_of(self.spelled(starts[firsts], length).cast(pa.string()), sizes), "\n")
+        offsets, runs = 4 * offsets_of(sizes).astype(np.int32), np.diff(firsts, append=len(keys)).astype("<i4")
+        counts = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(runs)])
+        return pa.record_batch({"bucket": filled, "sequences": lines, "counts": counts})
+
+
+def frequent_in(pages: pa.Table, min_count: int) -> pa.Table:
+    """Each ``sequence`` whose ``count`` over some ``PAGES`` reaches ``min_count``."""
+    encoded = pc.split_pattern(pages["sequences"].combine_chunks(), "\n").flatten().dictionary_encode()
+    parts = np.frombuffer(b"".join(pages["counts"].to_numpy()), "<i4")
+    counts = np.bincount(encoded.indices.to_numpy(), parts).astype(np.int64)
+    return pa.table({"sequence": encoded.dictionary, "count": counts}).filter(counts >= min_count)
+
+
+class Trie:
+    """Finds some distinct sequences in texts, exactly and token by token, so that nothing is spelled out."""
+
+    def __init__(self, sequences: pa.Array, longest: int):
+        lists = pc.split_pattern(sequences, " ")
+        tokens, lengths = lists.flatten().dictionary_encode(), lists.value_lengths().to_numpy()
+        numbers, firsts = tokens.indices.to_numpy(), offsets_of(lengths)[:-1]
+        self._vocabulary, self._levels = tokens.dictionary, []
+        nodes = np.zeros(len(sequences), np.int64)
+        for place in range(longest):
+            reaching, ending = np.flatnonzero(lengths > place), np.flatnonzero(lengths == place + 1)
+            nodes[reaching], edges = pd.factorize(self._edges(nodes[reaching], numbers[firsts[reaching] + place]))
+            rows = np.full(len(edges), -1, np.int32)
+            rows[nodes[ending]] = ending
+            self._levels.append((pd.Index(edges), rows))
+
+    def rows(self, tokens: Tokens) -> Iterator[np.ndarray]:
+        """For each length from 1, the row of the sequence at each place, or -1; meaningless past a text's end."""
+        numbers = tokens.numbers_in(self._vocabulary)
+        starts, nodes = np.arange(len(numbers)), np.zeros(len(numbers), np.int64)
+        for place, (edges, rows) in enumerate(self._levels):
+            nodes = edges.get_indexer(self._edges(nodes, numbers.take(starts + place, mode="clip")))
+            starts, nodes = starts[nodes >= 0], nodes[nodes >= 0]
+            found = np.full(len(numbers), -1)
+            found[starts] = rows[nodes]
+            yield found
+
+    def _edges(self, nodes: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+        return nodes * (len(self._vocabulary) + 1) + numbers
+
 
 @dataclass(frozen=True)
 class Sieve:
@@ -75,8 +138,19 @@ class Sieve:
 
 
 def _token_hashes(tokens: pa.Array) -> np.ndarray:
-    spellings = tokens.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+    """Tokens of up to 16 bytes, which nearly all are, are read as two numbers and hashed all at once."""
+    data, offsets = bytes_of(tokens.cast(pa.string()))
+    eights = np.ndarray(len(data) + 9, "<u8", np.pad(data, (0, 16)), strides=(1,))
+    sizes = np.diff(offsets)
+    hashes = (sizes.astype(np.uint64) + np.uint64(1)) * _ODD_MULTIPLIER
+    for skipped in (0, 8):
+        hashes ^= eights[offsets[:-1] + skipped] & _FIRST_BYTES[np.clip(sizes - skipped, 0, 8)]
+        for _ in range(2):
+            hashes *= _ODD_MULTIPLIER
+            hashes ^= hashes >> np.uint64(32)
+    spellings = tokens.filter(sizes > 16).cast(pa.binary()).to_numpy(zero_copy_only=False)
+    hashes[sizes > 16] = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+    return hashes
 
 
 def _factors(length: int) -> np.ndarray:
@@ -90,8 +164,11 @@ def _sequence_hashes(sequences: pa.Array) -> np.ndarray:
     return np.add.reduceat(terms, offsets_of(lengths)[:-1])
 
 
+def _cells(hashes: np.ndarray, size: int) -> np.ndarray:
+    return (((hashes >> np.uint64(32)) * np.uint64(size)) >> np.uint64(32)).astype(np.int32)
+
+
 def _marks(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """For each hash, one of ``size`` cells and up to three bits in it."""
-    cells = ((hashes >> np.uint64(32)) * np.uint64(size)) >> np.uint64(32)
     first, second, third = (np.uint64(1) << ((hashes >> np.uint64(shift)) & np.uint64(63)) for shift in (14, 20, 26))
-    return cells.astype(np.int32), (first | second | third).view(np.int64)
+    return _cells(hashes, size), (first | second | third).view(np.int64)

@@ -5,10 +5,14 @@ import random
 from collections import Counter, defaultdict
 from functools import cache
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from epiloom.llm import queries, queries_sql
 from epiloom.llm.lm_scoring import fit_suffix_tree, score_documents
+from epiloom.llm.sequences import Tokens, Trie, frequent_in
 from tests.llm.corpus import ODD_TEXTS, assert_matches_sql, by_id, documents, lowered, with_clashes, words
 
 
@@ -84,6 +88,22 @@ def test_scores_do_not_depend_on_what_is_broadcast(spark, as_if_large):
         }
 
 
+def test_a_chunk_sends_one_row_to_each_bucket_and_the_counts_stay_exact():
+    texts, buckets = [*(phrased(seed) for seed in range(200)), *ODD_TEXTS[1:] * 2], 7
+    chunks = [Tokens(pa.array(part)) for part in (texts[::2], texts[1::2])]
+    pages = pa.Table.from_batches([chunk.pages(np.flatnonzero(chunk.left >= 2), 2, buckets) for chunk in chunks])
+    assert len(pages) == len(chunks) * buckets
+    found = pa.concat_tables(frequent_in(pages.filter(pc.field("bucket") == bucket), 2) for bucket in range(buckets))
+    pairs = Counter(f"{context[-1]} {token}" for text in texts for context, token in PlainTree.events(text))
+    assert sorted(zip(*found.to_pydict().values())) == sorted(pair for pair in pairs.items() if pair[1] >= 2)
+
+
+def test_a_trie_finds_its_sequences_but_not_their_beginnings():
+    rows = Trie(pa.array(["a b c", "b", " a", "c "]), 3).rows(Tokens(pa.array(["A b x a b c"])))
+    found = [{place: row for place, row in enumerate(level) if row >= 0} for level in rows]
+    assert found == [{2: 1, 5: 1}, {0: 2, 6: 3}, {4: 0}]
+
+
 def test_independent_words_retain_no_context(spark):
     chance = random.Random(1)
     texts = " ".join(chance.choices([*"abcdefghij", "\n"], k=30_000)).split("\n")
