@@ -5,6 +5,7 @@ from datetime import date, timedelta
 
 import pytest
 
+from epiloom.ml.trees import TreeEnsemble
 from epiloom.plans import end_to_end, rescoring, scoring
 from epiloom.plans.store import Store
 from epiloom.queries.common import saved_trees, stored_tables
@@ -89,15 +90,18 @@ def wide_rows_shuffled(node) -> int:
     return own + sum(wide_rows_shuffled(node.children().apply(place)) for place in range(node.children().size()))
 
 
-def test_scores_of_past_days_do_not_shuffle_the_whole_history(spark, inputs):
+def test_scores_of_past_days_do_not_shuffle_the_whole_history(spark):
     first, last = date(2022, 4, 1), date(2022, 11, 7)
     days = [first + timedelta(days=offset) for offset in range(-801, 300)]
     reports = [{"obs_id": n, "location": "A", "date": str(day), "new_cases": str(n)} for n, day in enumerate(days)]
     facts = frame(spark, reports, "observations").drop("loaded_at")
     facts = facts.selectExpr("*", "cast(date AS timestamp_ntz) AS loaded_at")
     locations = frame(spark, [{"info_id": 1, "location": "A", "continent": "B"}], "location_info")
+    root = {"node_id": 0, "node_depth": 0, "feature": "total_cases", "yes_id": 1, "no_id": 1, "missing_id": 1}
+    leaf = {"node_id": 1, "node_depth": 1, "feature": "", "is_leaf": True, "leaf_value": 1.0}
+    trees = TreeEnsemble.load(frame(spark, [node | {"threshold": 0.0} for node in (root, leaf)], "model_nodes"))
     with session_settings(spark, {SMALL_INPUT_BYTES: "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        result = rescoring.scores_as_known(facts, locations, inputs[-1], first, last)
+        result = rescoring.scores_as_known(facts, locations, trees, first, last)
         found = sorted((row.run_date, row.obs_id, row.new_cases_avg_3g, row.actual) for row in result.collect())
     newest = {first + timedelta(days=offset): offset + 801 for offset in range((last - first).days + 1)}
     assert found == [(day, number, number - 1, number + 1) for day, number in newest.items()]
