@@ -7,37 +7,48 @@ broadcast has a fixed bound and only saves shuffling: results do not depend on i
 """
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import accumulate
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epiloom.llm.batches import flat_words, lists_of, map_chunks
-from epiloom.llm.frames import spread, stored
-from epiloom.llm.sequences import END, PAGES, Sieve, Tokens, Trie, frequent_in
+from epiloom.llm.batches import map_chunks
+from epiloom.llm.frames import spread, stored, stored_briefly
+from epiloom.llm.sequence_pages import (
+    GROUP_SEQUENCES,
+    PAGES,
+    bucket_count,
+    cells_of,
+    groups_in,
+    in_groups,
+    paged,
+    side_of,
+    unpaged,
+)
+from epiloom.llm.sequences import Sieve, Tokens, Trie, frequent_in, sequence_hashes
 from epiloom.llm.suffix_tree import PSEUDO_COUNT, WEIGHTS, SuffixTree
-from epiloom.sources.sizes import shuffle_partitions
+from epiloom.session import ship_library
 
 BROADCAST_SEQUENCES = 500_000
 SIEVE_BYTES = 32 * 2**20
 
 # Spelled out, the sequences take many times the memory of their text.
 _CHUNK_BYTES = 2 * 2**20
-# Sequences are added up in buckets of about this many at most, which suits the processor's caches.
-_BUCKET_TOKENS = 100_000
-_BUCKETS_PER_PARTITION = 4
-# The rare sequences are joined in shares, by their length in bytes. Only one share's shuffles are on disk at a time.
-_SHARES = ("rare0", "rare1", "rare2")
-_PARTLY_SCORED = ", ".join(
-    ["doc_id bigint", "n_tokens bigint"]
-    + [f"{name} double" for name in WEIGHTS]
-    + [f"{name} array<string>" for name in _SHARES]
-)
+# This much of the weights is paged at a time; one Arrow batch would leave the pages nearly empty.
+_WEIGHT_CHUNK_BYTES = 8 * 2**20
+# The documents are scored in shares. Only one share's rare sequences are on disk at a time.
+_SHARES = 3
+_MODEL_SIDE, _TEXT_SIDE = 0, 1
+_SUMS = ", ".join(["row bigint", *(f"{name} double" for name in WEIGHTS)])
+# A row is either a text or a page, and null in the columns of the other.
+_PARTLY_SCORED = f"doc_id bigint, n_tokens bigint, {_SUMS}, {PAGES}"
 
 
 @dataclass(frozen=True)
@@ -51,26 +62,32 @@ class SuffixTreeModel:
 
 
 def fit_suffix_tree(
-    docs: DataFrame, max_context: int = 3, *, min_count: int = 5, prior: float = 20.0, sieve_bytes: int = SIEVE_BYTES
+    docs: DataFrame,
+    max_context: int = 3,
+    *,
+    min_count: int = 5,
+    prior: float = 20.0,
+    sieve_bytes: int = SIEVE_BYTES,
+    group_sequences: int = GROUP_SEQUENCES,
 ) -> SuffixTreeModel:
     """Learn contexts of up to ``max_context`` tokens from all texts; a null one is just its end token.
 
     The divergence test asks for ln(N) for each probability of a context, N being the number of
     tokens. ``prior`` is the weight, in observations, of a context's suffix in its smoothing.
+    A task adds up about ``group_sequences`` sequences at a time, at most.
     """
     if prior <= 0:
         raise ValueError("prior must be above 0")
     texts = spread(docs.select("text"))
-    vocabulary = stored(_summed(map_chunks(texts, _count_words, "word string, count bigint"), "word"))
+    vocabulary = _vocabulary(texts, group_sequences)
     tokens, distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     denominator = tokens + PSEUDO_COUNT * (distinct + 1)
     tree = SuffixTree.root(vocabulary, min_count, denominator)
-    buckets = max(math.ceil(tokens / _BUCKET_TOKENS), _BUCKETS_PER_PARTITION * shuffle_partitions(texts))
     for length in range(2, max_context + 2):
         shorter = Sieve.of(tree.levels[-1].sequences, sieve_bytes)
         if not shorter.cells.any():
             break
-        frequent = _frequent_sequences(texts, length, shorter, min_count, buckets)
+        frequent = _frequent_sequences(texts, length, shorter, min_count, tokens, group_sequences)
         tree = tree.deepened(frequent, math.log(tokens), prior)
     return SuffixTreeModel(tree, stored(tree.weights()), tokens, denominator)
 
@@ -80,6 +97,7 @@ def score_documents(
     model: SuffixTreeModel,
     broadcast_sequences: int = BROADCAST_SEQUENCES,
     sieve_bytes: int = SIEVE_BYTES,
+    group_sequences: int = GROUP_SEQUENCES,
 ) -> DataFrame:
     """One row per input row: doc_id, n_tokens, n_known, base_score, score and mean_context.
 
@@ -89,43 +107,63 @@ def score_documents(
     ``doc_id`` is passed through, and other columns are ignored. A model of no texts scores 0.
 
     Texts are not shuffled: up to ``broadcast_sequences`` of the most frequent sequences are scored
-    in place, and all others are joined with the model's weights.
+    in place, and all others are joined with the model's weights, of which a task holds about
+    ``group_sequences`` at most. ``docs`` is read several times and must give the same rows each time.
     """
     head = _most_frequent(model.weights, broadcast_sequences)
     trie = Trie(head["sequence"].combine_chunks(), len(model.tree.levels))
     weights = {name: head[name].to_numpy().astype(float) for name in WEIGHTS}
     shared = docs.sparkSession.sparkContext.broadcast((trie, weights, Sieve.of(model.weights, sieve_bytes)))
-    texts = spread(docs.select(F.col("doc_id").cast("bigint"), "text"))
-    partly = map_chunks(texts, lambda chunk: _score_in_place(chunk, *shared.value), _PARTLY_SCORED, _CHUNK_BYTES)
-    partly = stored(partly.withColumn("row", F.monotonically_increasing_id()))
-    shares = [stored(_rare_sums(partly, model.weights, share)) for share in range(len(_SHARES))]
-    rare = reduce(lambda first, second: first.unionByName(second), shares)
-    joined = rare.groupBy("row").agg(*[F.sum(name).alias(f"rare_{name}") for name in WEIGHTS])
-    known, base, gain, deeper = (F.col(name) + F.zeroifnull(f"rare_{name}") for name in WEIGHTS)
-    base_score = base + F.col("n_tokens") * math.log10(PSEUDO_COUNT / model.denominator)
-    return partly.join(joined, "row", "left").select(
+    texts, buckets = docs.select(F.col("doc_id").cast("bigint"), "text"), bucket_count(docs)
+    weight_count = model.weights.count()
+
+    def in_place(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        return _score_in_place(chunk, *shared.value, buckets)
+
+    def sums_of(share: int, model_pages: DataFrame) -> DataFrame:
+        taken = spread(texts.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(_SHARES)) == share))
+        taken = taken.withColumn("row", F.monotonically_increasing_id())
+        with stored_briefly(map_chunks(taken, in_place, _PARTLY_SCORED, _CHUNK_BYTES)) as partly:
+            pages = partly.where(F.isnull("row")).select(model_pages.columns).unionByName(model_pages)
+            rare = in_groups(pages, weight_count, group_sequences).mapInArrow(_rare_sums, _SUMS)
+            parts = partly.where(F.isnotnull("row")).unionByName(rare, allowMissingColumns=True)
+            sums = [F.sum(name).alias(name) for name in ("n_tokens", *WEIGHTS)]
+            return stored(parts.groupBy("row").agg(F.max("doc_id").alias("doc_id"), *sums).drop("row"))
+
+    with stored_briefly(_weight_pages(model.weights, buckets)) as model_pages:
+        shares = [sums_of(share, model_pages) for share in range(_SHARES)]
+    base_score = F.col("base") + F.col("n_tokens") * math.log10(PSEUDO_COUNT / model.denominator)
+    return reduce(lambda first, second: first.unionByName(second), shares).select(
         "doc_id",
         "n_tokens",
-        known.cast("bigint").alias("n_known"),
+        F.col("known").cast("bigint").alias("n_known"),
         base_score.alias("base_score"),
-        (base_score + gain).alias("score"),
-        (deeper / F.col("n_tokens")).alias("mean_context"),
+        (base_score + F.col("gain")).alias("score"),
+        (F.col("deeper") / F.col("n_tokens")).alias("mean_context"),
     )
 
 
-def _summed(counts: DataFrame, key: str) -> DataFrame:
-    return counts.groupBy(key).agg(F.sum("count").alias("count"))
+def _summed(pages: DataFrame, min_count: int, most_sequences: int, group_sequences: int) -> DataFrame:
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for runs in groups_in(batches):
+            yield from frequent_in(pa.Table.from_batches(runs), min_count).to_batches()
+
+    return in_groups(pages, most_sequences, group_sequences).mapInArrow(add_up, "sequence string, count bigint")
 
 
-def _count_words(chunk: pa.RecordBatch) -> pa.RecordBatch:
-    words, counts = flat_words(pc.ascii_lower(chunk["text"]))[0].value_counts().flatten()
-    tokens = pa.concat_arrays([words, pa.array([END], words.type)])
-    return pa.record_batch({"word": tokens, "count": np.append(counts.to_numpy(), len(chunk))})
+def _vocabulary(texts: DataFrame, group_sequences: int) -> DataFrame:
+    """Every token's ``word`` and ``count``, stored."""
+    buckets = bucket_count(texts)
+    with stored_briefly(map_chunks(texts, lambda chunk: Tokens(chunk["text"]).token_pages(buckets), PAGES)) as pages:
+        (lines,) = pages.agg(F.zeroifnull(F.sum("lines"))).first()
+        return stored(_summed(pages, 1, lines, group_sequences).withColumnRenamed("sequence", "word"))
 
 
-def _frequent_sequences(texts: DataFrame, length: int, shorter: Sieve, min_count: int, buckets: int) -> DataFrame:
+def _frequent_sequences(
+    texts: DataFrame, length: int, shorter: Sieve, min_count: int, token_count: int, group_sequences: int
+) -> DataFrame:
     """The sequences that occur ``min_count`` times, with their counts. Both their shorter parts must do so too."""
-    shared = texts.sparkSession.sparkContext.broadcast(shorter)
+    shared, buckets = texts.sparkSession.sparkContext.broadcast(shorter), bucket_count(texts)
 
     def count(chunk: pa.RecordBatch) -> pa.RecordBatch:
         tokens = Tokens(chunk["text"])
@@ -133,19 +171,50 @@ def _frequent_sequences(texts: DataFrame, length: int, shorter: Sieve, min_count
         starts = np.flatnonzero(passes & np.roll(passes, -1) & (tokens.left >= length))
         return tokens.pages(starts, length, buckets)
 
-    def add_up(pages: pa.Table) -> pa.Table:
-        return frequent_in(pages, min_count)
-
-    by_bucket = map_chunks(texts, count, PAGES, _CHUNK_BYTES).groupBy("bucket")
-    return by_bucket.applyInArrow(add_up, "sequence string, count bigint")
-
-
-def _rare_sums(partly: DataFrame, weights: DataFrame, share: int) -> DataFrame:
-    """Each ``row``'s sums of the weights of one share of its rare sequences."""
-    rare = partly.select("row", F.explode(_SHARES[share]).alias("sequence"))
-    weights = weights.where(F.octet_length("sequence") % len(_SHARES) == share)
-    by_row = rare.join(weights.hint("shuffle_hash"), "sequence").groupBy("row")
-    return by_row.agg(*[F.sum(name).alias(name) for name in WEIGHTS])
+    return _summed(map_chunks(texts, count, PAGES, _CHUNK_BYTES), min_count, token_count, group_sequences)
+
+
+def _weight_pages(weights: DataFrame, buckets: int) -> DataFrame:
+    """Every sequence with its ``WEIGHTS``, in the bucket to which texts send it."""
+    ship_library(weights.sparkSession)
+
+    def pages_of(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        chunk = pa.Table.from_batches(batches)
+        sequences = chunk["sequence"].combine_chunks()
+        values = np.column_stack([chunk[name].to_numpy().astype(np.float64) for name in WEIGHTS])
+        bucket = cells_of(sequence_hashes(sequences), buckets)
+        order = np.argsort(bucket, kind="stable")
+        return paged(sequences.take(order), values[order], bucket[order], side=_MODEL_SIDE)
+
+    def chunkwise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
+        for batch in filter(len, batches):
+            waiting.append(batch)
+            if sum(held.nbytes for held in waiting) >= _WEIGHT_CHUNK_BYTES:
+                yield pages_of(waiting)
+                waiting = []
+        if waiting:
+            yield pages_of(waiting)
+
+    return weights.select("sequence", *WEIGHTS).mapInArrow(chunkwise, PAGES)
+
+
+def _rare_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Partial sums of the weights of each ``row``'s rare sequences. Only the model's side of a group is held."""
+    for runs in groups_in(batches):
+        model = []
+        for run in runs:
+            if side_of(run) == _MODEL_SIDE:
+                model.append(unpaged(run, np.float64))
+                continue
+            sequences, rows = unpaged(run, np.int64)
+            for known, weights in model:
+                places = pc.index_in(sequences, known).fill_null(-1).to_numpy()
+                owners, distinct = pd.factorize(rows.ravel()[places >= 0])
+                found = weights[places[places >= 0]]
+                if len(found):
+                    sums = {name: np.bincount(owners, column) for name, column in zip(WEIGHTS, found.T)}
+                    yield pa.record_batch({"row": distinct} | sums)
 
 
 def _most_frequent(weights: DataFrame, limit: int) -> pa.Table:
@@ -156,10 +225,12 @@ def _most_frequent(weights: DataFrame, limit: int) -> pa.Table:
     return weights.where(band.isin(taken)).drop("count").toArrow().combine_chunks()
 
 
-def _score_in_place(chunk: pa.RecordBatch, head: Trie, weights: dict[str, np.ndarray], sieve: Sieve) -> pa.RecordBatch:
-    """Each text's sums of the ``weights`` of the sequences in ``head``, and the rare sequences left to look up."""
+def _score_in_place(
+    chunk: pa.RecordBatch, head: Trie, weights: dict[str, np.ndarray], sieve: Sieve, buckets: int
+) -> pa.RecordBatch:
+    """Each text's sums of the ``weights`` of the sequences in ``head``, and pages of the rare ones left to look up."""
     tokens = Tokens(chunk["text"])
-    sums, rare, rare_owners = {name: np.zeros(len(chunk)) for name in WEIGHTS}, [], []
+    sums, rare, rare_owners, rare_buckets = {name: np.zeros(len(chunk)) for name in WEIGHTS}, [], [], []
     for length, rows in enumerate(head.rows(tokens), 1):
         # END alone has the weights of both the opening context and the closing token, so it is taken only once.
         fits = tokens.left >= max(length, 2)
@@ -167,13 +238,15 @@ def _score_in_place(chunk: pa.RecordBatch, head: Trie, weights: dict[str, np.nda
         owners, rows = tokens.owners[found], rows[found]
         for name in WEIGHTS:
             sums[name] += np.bincount(owners, weights[name][rows], len(chunk))
-        starts = others[sieve.passes(tokens.hashes(length)[others])]
+        hashes = tokens.hashes(length)
+        starts = others[sieve.passes(hashes[others])]
         rare.append(tokens.spelled(starts, length))
         rare_owners.append(tokens.owners[starts])
-    sequences, owners = pa.concat_arrays(rare), np.concatenate(rare_owners)
-    by_text, shares = np.argsort(owners, kind="stable"), {}
-    share_of = pc.binary_length(sequences).to_numpy()[by_text] % len(_SHARES)
-    for share, name in enumerate(_SHARES):
-        taken = by_text[share_of == share]
-        shares[name] = lists_of(sequences.take(taken), np.bincount(owners[taken], minlength=len(chunk)))
-    return pa.record_batch({"doc_id": chunk["doc_id"], "n_tokens": tokens.n_words.astype(np.int64) + 1} | sums | shares)
+        rare_buckets.append(cells_of(hashes[starts], buckets))
+    owners, bucket = np.concatenate(rare_owners), np.concatenate(rare_buckets)
+    order = np.argsort(bucket.astype(np.int64) * len(chunk) + owners)
+    rows = chunk["row"].to_numpy()[owners[order], None]
+    pages = paged(pa.concat_arrays(rare).take(order), rows, bucket[order], side=_TEXT_SIDE)
+    texts = {"doc_id": chunk["doc_id"], "n_tokens": tokens.n_words.astype(np.int64) + 1, "row": chunk["row"]}
+    both = pa.concat_tables([pa.table(texts | sums), pa.table(pages)], promote_options="default")
+    return both.combine_chunks().to_batches()[0]

@@ -5,6 +5,7 @@ A sequence is identified by its spelling, the tokens joined by spaces. Hashes on
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -14,12 +15,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epiloom.llm.batches import bytes_of, lists_of, map_chunks_of, offsets_of, owners_of, ranges, split_words
+from epiloom.llm.batches import bytes_of, map_chunks_of, offsets_of, owners_of, ranges, split_words
+from epiloom.llm.frames import collected
+from epiloom.llm.sequence_pages import cells_of, paged, unpaged
 
 # No word is empty, so this token can end every text. It is also the context of a first word.
 END = ""
-# Many sequences in one row, each a line with a 32-bit count. That is far cheaper to shuffle than a row for each.
-PAGES = "bucket int, sequences string, counts binary"
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SEQUENCES_PER_CELL = 3
@@ -41,21 +42,41 @@ class Tokens:
         self._distinct = pa.concat_arrays([pa.array([END], words.distinct.type), words.distinct])
         self._codes = np.zeros(offsets[-1], np.int32)
         self._codes[ranges(offsets[:-1] + 1, words.counts)] = words.codes + 1
-        self._hashes = _token_hashes(self._distinct)[self._codes]
+        self._distinct_hashes = _token_hashes(self._distinct)
+        self._hashes = [np.uint64(0)]
 
     def hashes(self, length: int) -> np.ndarray:
         """The hash of the sequence that starts at each place; meaningless where too few tokens are left."""
-        return sum(np.roll(self._hashes, -place) * factor for place, factor in enumerate(_factors(length)))
+        for place in range(len(self._hashes) - 1, length):
+            terms = (self._distinct_hashes * _factors(length)[place]).take(np.roll(self._codes, -place))
+            self._hashes.append(np.add(terms, self._hashes[-1], out=terms))
+        return self._hashes[length]
 
     def spelled(self, starts: np.ndarray, length: int) -> pa.Array:
         """The sequences that start at some places."""
-        tokens = [self._distinct.take(self._codes[starts + place]) for place in range(length)]
-        return pc.binary_join_element_wise(*tokens, pa.scalar(" ", self._distinct.type))
+        codes = [self._codes[place:].take(starts) + (len(self._distinct) if place else 0) for place in range(length)]
+        data, offsets = bytes_of(self._pieces.take(np.column_stack(codes).ravel()))
+        buffers = [None, pa.py_buffer(offsets[::length].copy()), pa.py_buffer(data)]
+        return pa.Array.from_buffers(pa.string(), len(starts), buffers)
+
+    @cached_property
+    def _pieces(self) -> pa.Array:
+        """Every distinct token as it begins a sequence, and then with the space before it."""
+        tokens = self._distinct.cast(pa.string())
+        return pa.concat_arrays([tokens, pc.binary_replace_slice(tokens, 0, 0, " ")])
 
     def numbers_in(self, vocabulary: pa.Array) -> np.ndarray:
         """For each place, where its token stands in a vocabulary; the vocabulary's size if it does not."""
-        numbers = pc.index_in(self._distinct, vocabulary.cast(self._distinct.type))
-        return numbers.fill_null(len(vocabulary)).to_numpy()[self._codes]
+        codes = pc.index_in(vocabulary.cast(self._distinct.type), self._distinct).fill_null(-1).to_numpy()
+        numbers = np.full(len(self._distinct), len(vocabulary), np.int32)
+        numbers[codes[codes >= 0]] = np.flatnonzero(codes >= 0)
+        return numbers.take(self._codes)
+
+    def token_pages(self, buckets: int) -> pa.RecordBatch:
+        """The words and the closing ENDs, counted, as ``PAGES``."""
+        counts, order = np.bincount(self._codes).astype(np.int32), np.argsort(self._distinct_hashes)
+        counts[0] = len(self.n_words)
+        return paged(self._distinct.take(order), counts[order, None], cells_of(self._distinct_hashes[order], buckets))
 
     def pages(self, starts: np.ndarray, length: int, buckets: int) -> pa.RecordBatch:
         """The sequences that start at some places, counted, as ``PAGES``. Equal ones always get the same bucket."""
@@ -63,21 +84,19 @@ class Tokens:
         # Sorting by hash brings buckets together, and equal sequences; a collision only splits a count in parts.
         keys = np.sort(hashes & ~_FIRST_BYTES[4] | starts.astype(np.uint64))
         starts = (keys & _FIRST_BYTES[4]).astype(np.int64)
-        differs = [np.diff(self._codes[starts + place], prepend=-1) != 0 for place in range(length)]
+        differs = [np.diff(self._codes[place:].take(starts), prepend=np.int32(-1)) != 0 for place in range(length)]
         firsts = np.flatnonzero(np.any(differs, axis=0))
-        filled, sizes = np.unique(_cells(keys[firsts], buckets), return_counts=True)
-        lines = pc.binary_join(lists_of(self.spelled(starts[firsts], length).cast(pa.string()), sizes), "\n")
-        offsets, runs = 4 * offsets_of(sizes).astype(np.int32), np.diff(firsts, append=len(keys)).astype("<i4")
-        counts = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(runs)])
-        return pa.record_batch({"bucket": filled, "sequences": lines, "counts": counts})
+        counts = np.diff(firsts, append=len(keys)).astype(np.int32)
+        return paged(self.spelled(starts[firsts], length), counts[:, None], cells_of(keys[firsts], buckets))
 
 
 def frequent_in(pages: pa.Table, min_count: int) -> pa.Table:
     """Each ``sequence`` whose ``count`` over some ``PAGES`` reaches ``min_count``."""
-    encoded = pc.split_pattern(pages["sequences"].combine_chunks(), "\n").flatten().dictionary_encode()
-    parts = np.frombuffer(b"".join(pages["counts"].to_numpy()), "<i4")
-    counts = np.bincount(encoded.indices.to_numpy(), parts).astype(np.int64)
-    return pa.table({"sequence": encoded.dictionary, "count": counts}).filter(counts >= min_count)
+    sequences, parts = unpaged(pages, np.int32)
+    encoded = sequences.dictionary_encode()
+    counts = np.bincount(encoded.indices.to_numpy(), parts.ravel()).astype(np.int64)
+    frequent = np.flatnonzero(counts >= min_count)
+    return pa.table({"sequence": encoded.dictionary.take(frequent).cast(pa.string()), "count": counts[frequent]})
 
 
 class Trie:
@@ -123,10 +142,10 @@ class Sieve:
         size = max(min(table.count() // _SEQUENCES_PER_CELL, max_bytes // 8), 1)
 
         def mark(chunk: pa.RecordBatch) -> pa.RecordBatch:
-            return pa.record_batch(list(_marks(_sequence_hashes(chunk["sequence"]), size)), ["cell", "bits"])
+            return pa.record_batch(list(_marks(sequence_hashes(chunk["sequence"]), size)), ["cell", "bits"])
 
         marks = map_chunks_of("sequence", table.select("sequence"), mark, "cell int, bits bigint")
-        marked = marks.groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow()
+        marked = collected(marks.groupBy("cell").agg(F.bit_or("bits").alias("bits")))
         cells = np.zeros(size, np.int64)
         cells[marked["cell"].to_numpy()] = marked["bits"].to_numpy()
         return cls(cells)
@@ -134,7 +153,7 @@ class Sieve:
     def passes(self, hashes: np.ndarray) -> np.ndarray:
         """Whether each of some ``Tokens.hashes`` may be that of one of the sequences."""
         cells, bits = _marks(hashes, len(self.cells))
-        return (self.cells[cells] & bits) == bits
+        return (self.cells.take(cells) & bits) == bits
 
 
 def _token_hashes(tokens: pa.Array) -> np.ndarray:
@@ -157,18 +176,15 @@ def _factors(length: int) -> np.ndarray:
     return np.cumprod(np.full(length, _ODD_MULTIPLIER))
 
 
-def _sequence_hashes(sequences: pa.Array) -> np.ndarray:
+def sequence_hashes(sequences: pa.Array) -> np.ndarray:
+    """The ``Tokens.hashes`` of sequences that are spelled out."""
     lists = pc.split_pattern(sequences, " ")
-    tokens, lengths = lists.flatten().dictionary_encode(), lists.value_lengths().to_numpy()
-    terms = _token_hashes(tokens.dictionary)[tokens.indices.to_numpy()] * _factors(lengths.max())[ranges(0, lengths)]
+    lengths = lists.value_lengths().to_numpy()
+    terms = _token_hashes(lists.flatten()) * _factors(lengths.max())[ranges(0, lengths)]
     return np.add.reduceat(terms, offsets_of(lengths)[:-1])
 
 
-def _cells(hashes: np.ndarray, size: int) -> np.ndarray:
-    return (((hashes >> np.uint64(32)) * np.uint64(size)) >> np.uint64(32)).astype(np.int32)
-
-
 def _marks(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """For each hash, one of ``size`` cells and up to three bits in it."""
     first, second, third = (np.uint64(1) << ((hashes >> np.uint64(shift)) & np.uint64(63)) for shift in (14, 20, 26))
-    return _cells(hashes, size), (first | second | third).view(np.int64)
+    return cells_of(hashes, size), (first | second | third).view(np.int64)

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epiloom.llm.frames import stored
+from epiloom.llm.frames import stored, stored_briefly
 from epiloom.session import small_table
 
 # What the root adds to the count of every token, and of the one unknown token.
@@ -62,18 +62,18 @@ class SuffixTree:
         shorter, depth = self.levels[-1].sequences, len(self.levels)
         suffixes = shorter.select(F.col("sequence").alias("suffix"), F.col("probability").alias("inherited"), "depth")
         followers = frequent.withColumn("suffix", F.substring_index("sequence", " ", -depth))
-        followers = stored(followers.join(suffixes.hint("shuffle_hash"), "suffix").drop("suffix"))
-        followers = followers.withColumn("context", F.substring_index("sequence", " ", depth))
-        retained = stored(_retained_contexts(followers, shorter, depth, penalty, prior))
-        own = (F.col("count") + prior * F.col("inherited")) / (F.col("total") + prior)
-        sequences = followers.join(retained, "context", "left").select(
-            "sequence",
-            "count",
-            F.coalesce(own, "inherited").alias("probability"),
-            (F.col("depth") + F.zeroifnull("deeper")).alias("depth"),
-            F.log10(own / (F.col("inherited") * F.col("backoff"))).alias("gain"),
-        )
-        return SuffixTree(self.vocabulary, (*self.levels, Level(stored(sequences), retained)))
+        with stored_briefly(followers.join(suffixes.hint("shuffle_hash"), "suffix").drop("suffix")) as followers:
+            followers = followers.withColumn("context", F.substring_index("sequence", " ", depth))
+            retained = stored(_retained_contexts(followers, shorter, depth, penalty, prior))
+            own = (F.col("count") + prior * F.col("inherited")) / (F.col("total") + prior)
+            sequences = followers.join(retained, "context", "left").select(
+                "sequence",
+                "count",
+                F.coalesce(own, "inherited").alias("probability"),
+                (F.col("depth") + F.zeroifnull("deeper")).alias("depth"),
+                F.log10(own / (F.col("inherited") * F.col("backoff"))).alias("gain"),
+            )
+            return SuffixTree(self.vocabulary, (*self.levels, Level(stored(sequences), retained)))
 
     def weights(self) -> DataFrame:
         """Each ``sequence`` that bears on a score, its ``count``, and the ``WEIGHTS`` that every occurrence adds.

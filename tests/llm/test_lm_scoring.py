@@ -4,16 +4,23 @@ import math
 import random
 from collections import Counter, defaultdict
 from functools import cache
+from pathlib import Path
+from unittest import mock
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
-from epiloom.llm import queries, queries_sql
+from epiloom.llm import lm_scoring, queries, queries_sql
+from epiloom.llm.batches import map_chunks
 from epiloom.llm.lm_scoring import fit_suffix_tree, score_documents
 from epiloom.llm.sequences import Tokens, Trie, frequent_in
+from epiloom.sources.storage import shared_folder
 from tests.llm.corpus import ODD_TEXTS, assert_matches_sql, by_id, documents, lowered, with_clashes, words
+from tests.support import files_in
 
 
 class PlainTree:
@@ -98,6 +105,38 @@ def test_a_chunk_sends_one_row_to_each_bucket_and_the_counts_stay_exact():
     assert sorted(zip(*found.to_pydict().values())) == sorted(pair for pair in pairs.items() if pair[1] >= 2)
 
 
+def test_a_chunk_sends_no_more_pages_in_a_larger_corpus(spark):
+    text = " ".join(f"w{number}" for number in range(5000))
+
+    def pages_sent(filler_texts: int) -> int:
+        with mock.patch.object(lm_scoring, "map_chunks", wraps=map_chunks) as mapped:
+            fit_suffix_tree(documents(spark, [*[text] * 5, *["x " * 100_000] * filler_texts]), max_context=1)
+        _, count_pairs, *_ = mapped.call_args.args
+        return len(count_pairs(pa.record_batch({"text": [text]})))
+
+    assert pages_sent(60) == pages_sent(0)
+
+
+def test_scoring_leaves_only_one_row_of_numbers_for_each_text_on_disk(spark):
+    docs = documents(spark, [phrased(seed) for seed in range(50)])
+    model, folder = fit_suffix_tree(docs, max_context=1), Path(urlparse(shared_folder(spark)).path)
+    before = files_in(folder)
+    assert score_documents(docs, model, broadcast_sequences=0).count() == 50
+    left = [pq.read_table(file) for file in files_in(folder) - before]
+    assert sum(map(len, left)) == 50
+    assert all(pa.types.is_primitive(kind) for table in left for kind in table.schema.types)
+
+
+def test_scores_do_not_depend_on_how_buckets_are_cut(spark):
+    docs = documents(spark, [*(phrased(seed) for seed in range(200)), *ODD_TEXTS])
+    expected = by_id(score_documents(docs, fit_suffix_tree(docs, max_context=1)))
+    cut = fit_suffix_tree(docs, max_context=1, group_sequences=1)
+    found = by_id(score_documents(docs, cut, broadcast_sequences=0, group_sequences=1))
+    assert {key: tuple(row) for key, row in found.items()} == {
+        key: pytest.approx(tuple(row), rel=1e-9) for key, row in expected.items()
+    }
+
+
 def test_a_trie_finds_its_sequences_but_not_their_beginnings():
     rows = Trie(pa.array(["a b c", "b", " a", "c "]), 3).rows(Tokens(pa.array(["A b x a b c"])))
     found = [{place: row for place, row in enumerate(level) if row >= 0} for level in rows]
