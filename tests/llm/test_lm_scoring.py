@@ -4,9 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from functools import cache
-from pathlib import Path
 from unittest import mock
-from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +16,7 @@ from epiloom.llm import lm_scoring, queries, queries_sql
 from epiloom.llm.batches import map_chunks
 from epiloom.llm.lm_scoring import fit_suffix_tree, score_documents
 from epiloom.llm.sequences import Tokens, Trie, frequent_in
-from epiloom.sources.storage import shared_folder
+from epiloom.sources import storage
 from tests.llm.corpus import ODD_TEXTS, assert_matches_sql, by_id, documents, lowered, with_clashes, words
 from tests.support import files_in
 
@@ -117,12 +115,12 @@ def test_a_chunk_sends_no_more_pages_in_a_larger_corpus(spark):
     assert pages_sent(60) == pages_sent(0)
 
 
-def test_scoring_leaves_only_one_row_of_numbers_for_each_text_on_disk(spark):
+def test_scoring_leaves_only_one_row_of_numbers_for_each_text_on_disk(spark, tmp_path, monkeypatch):
     docs = documents(spark, [phrased(seed) for seed in range(50)])
-    model, folder = fit_suffix_tree(docs, max_context=1), Path(urlparse(shared_folder(spark)).path)
-    before = files_in(folder)
+    model = fit_suffix_tree(docs, max_context=1)
+    monkeypatch.setattr(storage, "shared_folder", lambda spark: str(tmp_path))
     assert score_documents(docs, model, broadcast_sequences=0).count() == 50
-    left = [pq.read_table(file) for file in files_in(folder) - before]
+    left = [pq.read_table(file) for file in files_in(tmp_path)]
     assert sum(map(len, left)) == 50
     assert all(pa.types.is_primitive(kind) for table in left for kind in table.schema.types)
 

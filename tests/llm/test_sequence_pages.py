@@ -1,5 +1,7 @@
 """Shuffling sequences in compressed pages."""
 
+from itertools import groupby
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -24,9 +26,10 @@ def test_a_large_bucket_is_cut_into_bounded_groups_that_keep_equal_sequences_tog
     pages = spark.createDataFrame(pa.Table.from_batches(sides), PAGES)
     grouped = in_groups(pages, len(numbers) * bucket_count(pages), group_sequences).toArrow()
     seen = []
-    for first, second in groups_in(grouped.to_batches(7)):
-        (spelled, values), (others, _) = unpaged(first, np.int64), unpaged(second, np.int64)
-        assert (side_of(first), side_of(second)) == (0, 1)
+    for runs in groups_in(grouped.to_batches(7)):
+        by_side = [(side, pa.Table.from_batches(alike)) for side, alike in groupby(runs, side_of)]
+        assert [side for side, _ in by_side] == [0, 1]
+        (spelled, values), (others, _) = (unpaged(alike, np.int64) for _, alike in by_side)
         assert spelled.to_pylist() == others.to_pylist() == [f"word {number}" for number in values.ravel()]
         assert len(spelled) <= 2 * group_sequences
         seen += values.ravel().tolist()
