@@ -6,6 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import functions as F
 
 from epiloom.ml import boosting, trees
 from epiloom.ml.settings import PRODUCTION, BoostingSettings
@@ -66,6 +68,19 @@ def test_the_first_tree_is_damped_under_row_and_feature_sampling(spark):
     assert predict(model, data).mean() == pytest.approx(data["target"].mean(), abs=0.1)
 
 
+@pytest.mark.parametrize(("most_rows", "waves"), [(400, 1), (300, 2)])
+def test_rows_that_keep_all_cores_busy_are_fitted_in_whole_waves_of_even_tasks(spark, monkeypatch, most_rows, waves):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(boosting, "MIN_TASK_ROWS", 100)
+    monkeypatch.setattr(boosting, "MAX_TASK_ROWS", most_rows)
+    rows = spark.range(400 * cores).selectExpr("struct(id) AS obs_id", "double(id % 2) AS a", "id % 2 * 100D AS target")
+    with mock.patch.object(GBTRegressor, "fit", autospec=True, side_effect=GBTRegressor.fit) as learn:
+        (model,) = boosting.fit_boosted_trees(rows, {"a": "a"}, [BoostingSettings(trees=2, **UNSAMPLED)])
+    sizes = [size for _, size in learn.call_args.args[1].groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == max(2, waves * cores) and max(sizes) < 2 * min(sizes)
+    assert np.allclose(model.predict({"a": np.array([0.0, 1.0])}, 2), [50 * 0.97**2, 100 - 50 * 0.97**2])
+
+
 def test_the_production_learner_has_the_full_settings(spark):
     learner = boosting.learner(PRODUCTION)
     assert (learner.getMaxIter(), learner.getMaxDepth(), learner.getMinInstancesPerNode()) == (1 + 500, 5, 4)
