@@ -1,12 +1,17 @@
 """The jobs that train: which rows they use, what they save, and how well the models predict."""
 
+import threading
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
+from epiloom.ml import boosting
 from epiloom.ml.model import BASE_FEATURES, Encoding, NextDayModel
 from epiloom.ml.settings import BoostingSettings
 from epiloom.plans import end_to_end, scoring, training
@@ -108,6 +113,35 @@ def test_the_backtest_uses_the_rows_before_each_month(spark, odd_dir):
     assert result.where("(model_rmse IS NULL) != (constant_rmse IS NULL)").isEmpty()
 
 
+def backtest_fits(spark, data_dir: str) -> list[tuple[int, int]]:
+    """The thread and the number of tasks of each fit in a backtest of four months."""
+    fits, fit = [], GBTRegressor.fit
+
+    def recorded(learner, table):
+        fits.append((threading.get_ident(), table.rdd.getNumPartitions()))
+        return fit(learner, table)
+
+    observations, location_info = stored_tables(spark, data_dir)
+    any_day = F.expr("string(date_add('2022-02-01', pmod(hash(obs_id), 180)))")
+    with mock.patch.object(GBTRegressor, "fit", recorded):
+        tables = observations.withColumn("date", any_day), location_info
+        training.backtest_by_month(*tables, forecast_start=date(2022, 8, 1), settings=BoostingSettings(1, 1))
+    return fits
+
+
+def test_months_that_run_together_share_the_cores(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 8)
+    monkeypatch.setattr(boosting, "MIN_TASK_ROWS", 1)
+    assert [tasks for _, tasks in backtest_fits(spark, awkward_dir)] == [4] * 4
+
+
+def test_months_too_large_to_be_held_together_take_turns(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
+    monkeypatch.setattr(boosting, "MAX_TASK_ROWS", 10)
+    threads = [thread for thread, _ in backtest_fits(spark, awkward_dir)]
+    assert len(threads) == 4 and len(set(threads)) == 1
+
+
 def test_a_retrained_model_beats_the_constant(spark, sample_dir):
     (month,) = training.backtest_by_month(*stored_tables(spark, sample_dir), test_start=date(2022, 10, 1)).collect()
     assert month.model_rmse < month.constant_rmse
