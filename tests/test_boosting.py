@@ -111,6 +111,33 @@ def test_too_few_rows_to_split_give_the_mean(spark, count):
     assert np.allclose(predict(model, examples(5, seed=7)), data["target"].mean() if count else 0)
 
 
+def test_features_are_summarized_by_one_set_of_aggregates_however_many_they_are(spark):
+    columns = {
+        "spread": "double(id)",
+        "indicator": "double(id % 2)",
+        "gappy_indicator": "if(id < 2, double(id), NULL)",
+        "gappy_constant": "if(id < 2, 7D, NULL)",
+        "constant": "7D",
+        "absent": "double(NULL)",
+    }
+    features = [f"{sql} AS {name}" for name, sql in columns.items()]
+    rows = spark.range(4).selectExpr("id AS obs_id", "double(id) AS target", *features)
+    with (
+        mock.patch.object(type(rows), "collect", autospec=True, side_effect=type(rows).collect) as collect,
+        mock.patch.object(boosting, "_bins", wraps=boosting._bins) as bins,
+    ):
+        boosting.fit_boosted_trees(rows, {name: name for name in columns}, [PRODUCTION])
+    assert [slot[1:] for slot in bins.call_args.args[1]] == [
+        ("spread", 1.5, False, [0, 1, 2, 3]),
+        ("indicator", 0.5, True, [0]),
+        ("gappy_indicator", 0.5, False, [0, 1]),
+        ("gappy_indicator", None, True, ()),
+        ("gappy_constant", None, True, ()),
+    ]
+    plans = "".join(plan_of(call.args[0]) for call in collect.call_args_list)
+    assert max(line.count("approx_percentile(") for line in plans.splitlines()) == 1
+
+
 def test_an_oversized_model_is_refused(spark):
     with pytest.raises(ValueError, match="at most 3 nodes"):
         trees.TreeEnsemble.load(spark.range(9).toDF("node_id"), max_nodes=3)
