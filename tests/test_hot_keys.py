@@ -4,10 +4,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from epiloom.operators import ranking, skew
+from epiloom.operators import features, ranking, skew
 from epiloom.operators.features import with_case_mean, with_target
 from epiloom.operators.series import over_series
 from epiloom.schema import CASE_MEAN
+from epiloom.sources.storage import materialize
 from tests.support import assert_same_rows, frame, plan_of, session_settings
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -129,3 +130,19 @@ def test_rows_without_a_key_are_spread_too(reports, uncoalesced):
 def test_the_first_rows_of_a_key_are_cut_before_the_shuffle(reports):
     plan = plan_of(ranking.first_per_key(reports, ["location"], ["obs_id"], 3))
     assert "row_number(), 3, Partial" in plan
+
+
+@pytest.mark.parametrize(("kept", "hot"), [("true", {"hot"}), ("location != 'hot'", set())])
+def test_only_hot_locations_are_stored_between_passes_of_the_target(spark, reports, monkeypatch, kept, hot):
+    rows, stored = reports.where(kept), []
+    locations = frame(spark, [("hot", 1), ("place1", 2), ("place3", 3)], "location string, trait int")
+    monkeypatch.setattr(features, "materialize_if_large", lambda part: stored.append(materialize(part)) or stored[-1])
+    labelled = features.labelled_in_passes(rows, locations, passes=2)
+    along = Window.partitionBy("location").orderBy("date", "obs_id")
+    labels = {"target": F.lead("new_cases").over(along), "target_date": F.lead("date").over(along)}
+    for _ in range(2):
+        rows = rows.withColumns(labels).dropna(subset="target")
+    recent = along.rowsBetween(-2, 0)
+    means = {"values_used": F.count("new_cases").over(recent), CASE_MEAN: F.avg("new_cases").over(recent)}
+    assert_same_rows(labelled, rows.withColumns(means).join(locations, "location"))
+    assert {row.location for part in stored for row in part.collect()} == hot
